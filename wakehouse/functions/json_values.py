@@ -27,19 +27,23 @@ def with_json_value(rows: DataFrame, text: Column, into: str) -> DataFrame:
     return compute_once(rows.withColumn(into, wrapped), {into: value})
 
 
-def with_json_elements(rows: DataFrame, text: Column, into: str) -> DataFrame:
-    """Add column `into`: the elements of a JSON array, or a lone object as the only element.
+def parse_elements(rows: DataFrame, column: str, into: str) -> DataFrame:
+    """Replace a text column by the elements of its JSON array. A lone object is one element, blank text none.
 
-    It is null unless the text is exactly one complete array or object. Each element is a VARIANT of its
-    own, so Spark's limit on the size of a VARIANT applies to records and not to files.
+    The result is null unless the text is blank or exactly one complete array or object. Each element is a
+    VARIANT of its own, so Spark's limit on the size of a VARIANT applies to records and not to files.
     """
-    as_array = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    text, others = F.col(column), [name for name in rows.columns if name != column]
+    is_array = text.rlike(r"\A\s*+\[")
+    as_array = F.when(is_array, text).when(text.rlike(r"\A\s*+\{"), F.concat(F.lit("["), text, F.lit("]")))
+    as_array = as_array.when(text.rlike(r"\A\s*+\z"), "[]")
     wrapped = F.concat(F.lit("["), as_array, F.lit(f',["{_END_MARKER}"]]'))
-    parsed = rows.withColumn(into, F.from_json(wrapped, "array<array<variant>>", _STRICT_JSON))
-    elements = F.get(into, 0)
-    complete = as_text(F.get(F.get(into, 1), 0)) == _END_MARKER
-    single_value = text.rlike(r"\A\s*\[") | (F.size(elements) == 1)
-    return parsed.withColumn(into, F.when(complete & single_value, elements))
+    parsed = F.from_json(wrapped, "array<array<variant>>", _STRICT_JSON)
+
+    elements, complete = F.get(into, 0), as_text(F.get(F.get(into, 1), 0)) == _END_MARKER
+    one_value = complete & (F.col("is_array") | (F.size(elements) <= 1))
+    rows = rows.select(*others, is_array.alias("is_array"), parsed.alias(into))
+    return rows.select(*others, F.when(one_value, elements).alias(into))
 
 
 def members(value: Column, names: Iterable[str]) -> Column:

@@ -16,20 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakehouse.ingest.merge import event_weeks, insert_missing
-from wakehouse.ingest.quarantine import quarantine_entries
-from wakehouse.ingest.records import OK, ReadLimits, Volume, file_verdicts, records_of_landing
+from wakehouse.ingest.quarantine import quarantine_entries, rejected_text
+from wakehouse.ingest.records import LANDED_FILE, OK, ReadLimits, Volume, file_verdicts, records_of_landing
 from wakehouse.ingest.sensors import check_as_gps, is_loadable
 from wakehouse.operators.joins import keys_found_in
+from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse
-from wakehouse.tables import BY_UPLOAD_WEEK, MEASUREMENTS, QUARANTINE, REGISTRY
+from wakehouse.tables import MEASUREMENTS, QUARANTINE, REGISTRY
 
 log = logging.getLogger(__name__)
 
 DUPLICATE = "duplicate"
 
+_READING_COLUMNS = [name for name in MEASUREMENTS.columns if name != "recorded_at"]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -52,7 +55,7 @@ def load_files(
 ) -> LoadReport:
     """Load the listed files of a landing area as one batch, and clear those that are dealt with."""
     with Scratch(warehouse.spark) as scratch:
-        batch = FileBatch(landing, files, warehouse.snapshot(), scratch, limits)
+        batch = FileBatch.read(landing, files, warehouse.snapshot(), scratch, limits)
         report = warehouse.transact(batch.write)
         batch.clear_landing()
     log.info("%s", report)
@@ -69,71 +72,80 @@ def load_concurrently(landing: LandingArea, warehouse_path: str, offers: Sequenc
     return run_together(spark, workers)
 
 
+@dataclass(frozen=True)
 class FileBatch:
     """Files that have been read and checked, and can be written as often as conflicts require.
 
-    `outcomes` has a row for each file that is dealt with: its listing columns and its `verdict`, which is
-    'ok', 'duplicate' or the reason for rejecting it. A file that could not be read stays for a later batch.
+    `outcomes` has a row for each file that is dealt with, whose `verdict` is 'ok', 'duplicate' or the reason
+    for rejecting it. A file that could not be read has none, and stays for a later batch.
     """
 
-    def __init__(
-        self,
-        landing: LandingArea,
-        files: DataFrame,
-        seen: Snapshot,
-        scratch: Scratch,
-        limits: ReadLimits = ReadLimits(),
-    ):
-        self._landing, self._seen = landing, seen
+    landing: LandingArea
+    seen: Snapshot
+    volume: Volume
+    records: DataFrame
+    outcomes: DataFrame
+    event_weeks: list[int]
+    loadable_records: int
+    faults: int
+
+    @classmethod
+    def read(
+        cls, landing: LandingArea, files: DataFrame, seen: Snapshot, scratch: Scratch, limits: ReadLimits = ReadLimits()
+    ) -> FileBatch:
+        """Read and check the listed files that the registry of `seen` lacks, one copy of each key."""
         one_per_key = files.groupBy("file_key").agg(F.min(F.struct("bucket_name", "size_bytes")).alias("copy"))
         offered, figures = scratch.keep_and_measure(
             one_per_key.select("file_key", "copy.*"),
-            upload_weeks=F.collect_set(BY_UPLOAD_WEEK.value()),
+            upload_weeks=F.collect_set(REGISTRY.partitioning.value()),
             **Volume.aggregates(),
         )
-        self._upload_weeks = figures.pop("upload_weeks")
-        self._volume = Volume(**figures)
-
-        registered = keys_found_in(seen.read(REGISTRY, self._upload_weeks), offered, ["file_key"])
-        fresh = offered.join(registered, "file_key", "left_anti")
-        checked = check_as_gps(records_of_landing(landing, fresh, self._volume, limits))
-        checked = checked.withColumn("raw_text", F.when(~is_loadable(), F.to_json("record")))
-        self._records, figures = scratch.keep_and_measure(
-            checked.drop("record", "payload", "timestamp_text"), event_weeks=event_weeks()
-        )
-        self._event_weeks = figures["event_weeks"]
+        registered = keys_found_in(seen.read(REGISTRY, figures.pop("upload_weeks")), offered, ["file_key"])
+        fresh, known = (offered.join(registered, "file_key", how) for how in ("left_anti", "left_semi"))
+        volume = Volume(**figures)
 
-        verdicts = file_verdicts(self._records, is_loadable()).select("file_key", "verdict")
-        verdicts = verdicts.unionByName(registered.withColumn("verdict", F.lit(DUPLICATE)))
-        self.outcomes = scratch.keep(offered.join(verdicts, "file_key"))
+        checked = check_as_gps(records_of_landing(landing, fresh, volume, limits)).select(
+            "bucket_name", "file_fault", "names_seen", "fault", rejected_text(), *_READING_COLUMNS
+        )
+        records, figures = scratch.keep_and_measure(
+            stack(checked, known.select(*LANDED_FILE, F.lit(DUPLICATE).alias("file_fault"))),
+            event_weeks=event_weeks(),
+            loadable_records=F.count_if(is_loadable()),
+            faults=F.count_if(~is_loadable()),
+        )
+        outcomes = scratch.keep(file_verdicts(records, is_loadable(), LANDED_FILE))
+        return cls(landing, seen, volume, records, outcomes, **figures)
 
     def write(self, tx: Transaction) -> LoadReport:
-        """Write rows, then registry and quarantine, leaving out files that others have loaded meanwhile."""
-        taken = tx.base.read_added(REGISTRY, since=self._seen)
-        outcomes = self.outcomes.join(taken, "file_key", "left_anti")
-        accepted = outcomes.where(F.col("verdict") == OK)
-        rows = self._records.where(is_loadable()).join(taken, "file_key", "left_anti")
-
-        rows = rows.withColumn("recorded_at", F.current_timestamp())
-        added_rows = insert_missing(tx, rows, accepted, self._event_weeks)
-        register = partial(tx.append, REGISTRY, accepted)
-        set_aside = partial(tx.append, QUARANTINE, self._new_quarantine_entries(tx.base, outcomes))
-        loaded_files, entries = run_together(tx.base.spark, [register, set_aside])
-        return LoadReport(self._volume.files, loaded_files, added_rows, entries)
+        """Write rows, registry and quarantine, leaving out what other writers have dealt with meanwhile."""
+        for table in (MEASUREMENTS, REGISTRY, QUARANTINE):
+            tx.declare(table)
+        loaded, entries = run_together(tx.base.spark, [partial(self._load, tx), partial(self._set_aside, tx)])
+        return LoadReport(self.volume.files, *loaded, entries)
 
     def clear_landing(self) -> int:
         """Move the files that are dealt with to the archive. Call this only after `write` was published."""
-        return self._landing.archive(self.outcomes.repartition(self._volume.tasks(self._landing.spark)))
-
-    def _new_quarantine_entries(self, stored: Snapshot, outcomes: DataFrame) -> DataFrame:
-        """Rejected files with their whole text, and the bad records of accepted files."""
-        rejected = outcomes.where(~F.col("verdict").isin(OK, DUPLICATE))
-        files = self._landing.read_texts(rejected)
-        records = self._records.where(~is_loadable()).join(
-            outcomes.where(F.col("verdict") == OK), "file_key", "left_semi"
-        )
-        entries = quarantine_entries(files, "verdict", "file_text").unionByName(
-            quarantine_entries(records, "fault", "raw_text")
+        return self.landing.archive(self.outcomes.repartition(self.volume.tasks(self.landing.spark), "file_key"))
+
+    def _load(self, tx: Transaction) -> tuple[int, int]:
+        """Write the loadable records and then register their files. Returns the numbers of files and rows."""
+        if not self.loadable_records:
+            return 0, 0
+        taken = tx.base.read_added(REGISTRY, since=self.seen)
+        accepted = self.outcomes.where(F.col("verdict") == OK).join(taken, "file_key", "left_anti")
+        rows = self.records.where(is_loadable()).join(taken, "file_key", "left_anti")
+        added = insert_missing(tx, rows.withColumn("recorded_at", F.current_timestamp()), accepted, self.event_weeks)
+        return tx.append(REGISTRY, accepted), added
+
+    def _set_aside(self, tx: Transaction) -> int:
+        """Quarantine rejected files with their whole text, and the bad records of the others, once."""
+        if not self.faults:
+            return 0
+        files = self.landing.read_texts(self.outcomes.where(~F.col("verdict").isin(OK, DUPLICATE)))
+        accepted = self.outcomes.where(F.col("verdict") == OK)
+        records = self.records.where(~is_loadable()).join(accepted, "file_key", "left_semi")
+        entries = stack(
+            quarantine_entries(files, "verdict", "file_text"), quarantine_entries(records, "fault", "raw_text")
         )
-        earlier = stored.read(QUARANTINE, self._upload_weeks).join(self.outcomes, "file_key", "left_semi")
-        return entries.join(earlier.select("file_key", "reason").distinct(), ["file_key", "reason"], "left_anti")
+        earlier = tx.base.read(QUARANTINE).join(self.outcomes, "file_key", "left_semi").select("file_key", "reason")
+        return tx.append(QUARANTINE, entries.join(earlier.distinct(), earlier.columns, "left_anti").hint("rebalance"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakehouse.ingest.merge import event_weeks, insert_missing
 from wakehouse.ingest.records import OK, file_verdicts, is_complete, records_of_texts
-from wakehouse.ingest.sensors import check_as_gps, is_loadable, with_payload
+from wakehouse.ingest.sensors import NO_FAULT, check_as_gps, is_loadable, with_payload
 from wakehouse.operators.evaluation import use_all_cores
 from wakehouse.operators.joins import not_yet_in
 from wakehouse.session import run_together
@@ -30,6 +30,11 @@ def quarantine_entries(rows: DataFrame, reason: str, raw_text: str) -> DataFrame
     return rows.select("file_key", reason, raw_text, F.current_timestamp()).toDF(*QUARANTINE.columns)
 
 
+def rejected_text() -> Column:
+    """`raw_text`: a checked record as JSON text, if it cannot be loaded."""
+    return F.when(~is_loadable(), F.to_json("record")).alias("raw_text")
+
+
 def screen_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store and return a verdict on each file of a table of texts, and quarantine those that are not ok."""
     verdicts = file_verdicts(records_of_texts(files), is_complete())
@@ -51,8 +56,8 @@ def screen_records(tx: Transaction, raw_records: DataFrame) -> tuple[int, int]:
     checked = check_as_gps(with_payload(use_all_cores(raw_records)))
     with Scratch(tx.base.spark) as scratch:
         judged = scratch.keep(checked.select(*RAW_RECORDS.columns, F.col("fault").alias("reason")))
-        keep = partial(tx.append, GOOD_RECORDS, judged.where(F.col("reason").isNull()))
-        set_aside = partial(tx.append, QUARANTINED_RECORDS, judged.where(F.col("reason").isNotNull()))
+        keep = partial(tx.append, GOOD_RECORDS, judged.where(F.col("reason") == NO_FAULT))
+        set_aside = partial(tx.append, QUARANTINED_RECORDS, judged.where(F.col("reason") != NO_FAULT))
         good, bad = run_together(tx.base.spark, [keep, set_aside])
     return good, bad
 
@@ -71,7 +76,7 @@ def replay_quarantine(tx: Transaction) -> int:
     nothing. Its other records stay behind as entries of their own. Returns the number of rows added.
     """
     text_key = ["file_key", "text_id"]
-    entries = tx.base.read(QUARANTINE).withColumn("text_id", _text_id())
+    entries = tx.base.read(QUARANTINE).withColumn("text_id", F.sha2("raw_text", 256))
     texts = (
         not_yet_in(tx.base.read(REGISTRY), entries.where(F.col("raw_text").isNotNull()), ["file_key"])
         .groupBy(*text_key, F.col("raw_text").alias("file_text"))
@@ -80,8 +85,8 @@ def replay_quarantine(tx: Transaction) -> int:
     )
     with Scratch(tx.base.spark) as scratch:
         checked = check_as_gps(records_of_texts(scratch.keep(texts), [*text_key, "first_seen"]))
-        checked = checked.withColumn("raw_text", F.when(~is_loadable(), F.to_json("record")))
-        records, seen = scratch.keep_and_measure(checked.drop("record", "payload"), weeks=event_weeks())
+        checked = checked.select("*", rejected_text()).drop("record", "payload")
+        records, seen = scratch.keep_and_measure(checked, weeks=event_weeks())
 
         rows = records.where(is_loadable()).withColumn("recorded_at", F.current_timestamp())
         recovered = scratch.keep(rows.select(*text_key).distinct())
@@ -94,7 +99,3 @@ def replay_quarantine(tx: Transaction) -> int:
         register = partial(tx.append, REGISTRY, recovered.select("file_key").distinct())
         run_together(tx.base.spark, [register, partial(tx.replace, QUARANTINE, remaining)])
     return added
-
-
-def _text_id() -> Column:
-    return F.sha2("raw_text", 256)

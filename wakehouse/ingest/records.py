@@ -21,6 +21,7 @@ from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.scratch import checkpoint
 
 RECORD_FIELDS = ("source_id", "measurement", "timestamp", "values")
+LANDED_FILE = ["bucket_name", "file_key"]
 OK = "ok"
 
 _TASK_BYTES = 128 << 20
@@ -78,10 +79,10 @@ def records_of_texts(
 def records_of_landing(
     landing: LandingArea, files: DataFrame, volume: Volume, limits: ReadLimits = ReadLimits()
 ) -> DataFrame:
-    """The records of listed files with distinct keys. A file that cannot be read just now has no row."""
-    keys, tasks = ["file_key"], volume.tasks(landing.spark)
+    """The records of listed files. A file that cannot be read just now has no row."""
+    keys, tasks = LANDED_FILE, volume.tasks(landing.spark)
     is_large = F.col("size_bytes") > limits.whole_file_bytes
-    texts = landing.read_texts(files.where(~is_large).repartition(tasks, *keys))
+    texts = landing.read_texts(files.where(~is_large).select(*keys).repartition(tasks, *keys))
     parsed = parse_texts(texts.where(F.col("file_text").isNotNull()))
     if volume.largest_bytes <= limits.whole_file_bytes:
         return _records(keys, parsed)
@@ -99,7 +100,7 @@ def is_complete() -> Column:
     return source_id & measurement & timestamp_text & payload
 
 
-def file_verdicts(records: DataFrame, usable: Column) -> DataFrame:
+def file_verdicts(records: DataFrame, usable: Column, keys: Sequence[str] = ("file_key",)) -> DataFrame:
     """Per file its `verdict`, its `records` and those `usable_records` for which `usable` holds.
 
     The verdict is 'empty_file', 'malformed_file', 'schema_mismatch' if one of the four field names occurs in
@@ -112,10 +113,10 @@ def file_verdicts(records: DataFrame, usable: Column) -> DataFrame:
         F.lit(OK),
     )
     return (
-        records.groupBy("file_key", "file_fault")
+        records.groupBy(*keys, "file_fault")
         .agg(
             verdict.alias("verdict"),
-            F.count("record_no").alias("records"),
+            F.count_if(F.col("file_fault").isNull()).alias("records"),
             F.count_if(usable).alias("usable_records"),
         )
         .drop("file_fault")
@@ -123,25 +124,24 @@ def file_verdicts(records: DataFrame, usable: Column) -> DataFrame:
 
 
 def _records(keys: Sequence[str], whole_files: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
-    parsed = whole_files.withColumn("first_element_no", F.lit(0).cast("bigint"))
-    if pieces is not None:
-        parsed = parsed.unionByName(pieces)
-    elements = F.col("elements")
+    parsed = whole_files if pieces is None else whole_files.unionByName(pieces, allowMissingColumns=True)
+    first_no = F.lit(0).cast("bigint") if pieces is None else F.zeroifnull("first_element_no")
+    elements, fields = F.col("elements"), F.col("fields")
     fault = F.when(elements.isNull(), "malformed_file").when(F.size(elements) == 0, "empty_file")
-    records = parsed.withColumn("file_fault", fault).select(
-        *keys, "file_fault", "first_element_no", F.posexplode_outer(elements).alias("place", "record")
-    )
-
-    fields = F.col("fields")
     name_bits = (F.when(fields[name].isNotNull(), 1 << bit).otherwise(0) for bit, name in enumerate(RECORD_FIELDS))
-    return records.withColumn("fields", members(F.col("record"), RECORD_FIELDS)).select(
-        *keys,
-        "file_fault",
-        (F.col("first_element_no") + F.col("place")).alias("record_no"),
-        "record",
-        sum(name_bits).alias("names_seen"),
-        as_text(fields["source_id"]).alias("source_id"),
-        as_text(fields["measurement"]).alias("measurement"),
-        as_text(fields["timestamp"]).alias("timestamp_text"),
-        F.when(is_present(fields["values"]), fields["values"]).alias("payload"),
+    return (
+        parsed.select(*keys, elements, fault.alias("file_fault"), first_no.alias("first_no"))
+        .select(*keys, "file_fault", "first_no", F.posexplode_outer(elements).alias("place", "record"))
+        .select("*", members(F.col("record"), RECORD_FIELDS).alias("fields"))
+        .select(
+            *keys,
+            "file_fault",
+            (F.col("first_no") + F.col("place")).alias("record_no"),
+            "record",
+            sum(name_bits).alias("names_seen"),
+            as_text(fields["source_id"]).alias("source_id"),
+            as_text(fields["measurement"]).alias("measurement"),
+            as_text(fields["timestamp"]).alias("timestamp_text"),
+            F.when(is_present(fields["values"]), fields["values"]).alias("payload"),
+        )
     )

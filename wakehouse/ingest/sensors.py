@@ -15,6 +15,8 @@ from wakehouse.functions.times import iso_timestamp
 from wakehouse.ingest.records import is_complete
 from wakehouse.operators.evaluation import compute_once
 
+NO_FAULT = "none"
+
 
 @dataclass(frozen=True)
 class Sensor:
@@ -81,7 +83,7 @@ def check_records(records: DataFrame, sensors: Sequence[Sensor]) -> DataFrame:
     """Check the records of the given types, each by its own fields, and leave out all others.
 
     Adds the typed columns, `event_ts`, `date` (the day as the ship wrote it) and `fault`, which is
-    'missing_field', 'bad_values', 'bad_timestamp' or null.
+    'missing_field', 'bad_values', 'bad_timestamp' or NO_FAULT.
     """
     fields = F.col("fields")
     accepted, choices = [], {}
@@ -100,7 +102,7 @@ def check_records(records: DataFrame, sensors: Sequence[Sensor]) -> DataFrame:
 
 def is_loadable() -> Column:
     """Whether a checked record enters the warehouse. One with an unreadable time does, with a null time."""
-    return F.col("fault").isNull() | (F.col("fault") == "bad_timestamp")
+    return F.col("fault").isin(NO_FAULT, "bad_timestamp")
 
 
 def _checked(
@@ -114,6 +116,7 @@ def _checked(
         F.when(~is_complete(), "missing_field")
         .when(~accepted, "bad_values")
         .when(event_ts.isNull(), "bad_timestamp")
+        .otherwise(NO_FAULT)
     )
     date = F.when(event_ts.isNotNull(), F.substring(text, 1, 10).try_cast("date"))
     return compute_once(parsed, {"fault": fault, "event_ts": event_ts, "date": date, **values}).drop("fields")

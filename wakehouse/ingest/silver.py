@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakehouse.functions.json_values import members
 from wakehouse.ingest.quarantine import QUARANTINED_RECORDS
-from wakehouse.ingest.sensors import KNOWN_SENSORS, Sensor, check_records, with_payload
+from wakehouse.ingest.sensors import KNOWN_SENSORS, NO_FAULT, Sensor, check_records, with_payload
 from wakehouse.operators.evaluation import compute_once, use_all_cores
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
@@ -40,9 +40,9 @@ def rebuild_typed_tables(
         checked = check_records(with_payload(current.distinct()), sensors)
         checked = scratch.keep(checked.drop("payload").withColumnRenamed("fault", "reason"))
 
-        good = checked.where(F.col("reason").isNull())
+        good = checked.where(F.col("reason") == NO_FAULT)
         outputs = {typed_table(sensor): good.where(F.col("measurement") == sensor.name) for sensor in sensors}
-        outputs[QUARANTINED_RECORDS] = checked.where(F.col("reason").isNotNull())
+        outputs[QUARANTINED_RECORDS] = checked.where(F.col("reason") != NO_FAULT)
         counts = run_together(tx.base.spark, [partial(tx.replace, *output) for output in outputs.items()])
     return {table.name: count for table, count in zip(outputs, counts)}
 

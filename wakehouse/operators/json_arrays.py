@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from wakehouse.functions.json_values import with_json_elements
+from wakehouse.functions.json_values import parse_elements
 from wakehouse.sources.scratch import checkpoint
 
 _NESTING = "struct<change: int, comma_depth: int, commas: int, first_comma: int, end_depth: int, ends: int>"
@@ -29,12 +29,8 @@ _OUTLINE = (
 
 
 def parse_texts(files: DataFrame) -> DataFrame:
-    """Replace `file_text` by `elements`: none for blank text, null unless it is one array or object."""
-    text = F.col("file_text")
-    text_or_empty_array = F.when(text.rlike(r"\A\s*+\z"), "[]").otherwise(text)
-    return with_json_elements(files.withColumn("file_text", text_or_empty_array), text, "elements").drop(
-        "file_text"
-    )
+    """Replace `file_text` by its `elements`, parsing each file in one piece. They are null if it is malformed."""
+    return parse_elements(files, "file_text", "elements")
 
 
 def cut_into_blocks(files: DataFrame, keys: Sequence[str], block_bytes: int, tasks: int) -> DataFrame:

@@ -31,6 +31,7 @@ DEFAULT_BUCKET = "telemetry"
 ARCHIVE_FOLDER = "_archive"
 LISTING = "bucket_name string, file_key string, size_bytes bigint, modified_at timestamp"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FLAT_NAME_PREFIX = "key-"
 _ARROW_BATCH_BYTES = 16 << 20
 _ARROW_BATCH_ROWS = 10_000
@@ -59,6 +60,9 @@ class LandingArea:
     def watch(self, files_per_batch: int) -> DataFrame:
         """A stream of LISTING rows for files as they appear. Spark leaves out empty and hidden files."""
         self.root.create()
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            # Spark looks up the files of each batch again, by default with a task of its own for every file.
+            self.spark.conf.set(_LISTING_TASKS, max(8, self.spark.sparkContext.defaultParallelism))
         files = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -93,12 +97,12 @@ class LandingArea:
         return contents.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
 
     def read_blocks(self, files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
-        """The `file_key`, `block_no` and `content` of each block of the files; null if it cannot be read."""
+        """One row per block of each listed file, with `block_no` and `content`, which is null if unreadable."""
         last_block = F.floor(F.col("size_bytes") / block_bytes)
         block_no = F.explode(F.sequence(F.lit(0), last_block)).alias("block_no")
         blocks = files.select("bucket_name", "file_key", block_no).repartition(tasks, "file_key", "block_no")
         read = partial(self.store.read, block_bytes=block_bytes)
-        return _map_rows(blocks, read, "file_key string, block_no bigint, content binary")
+        return _map_rows(blocks, read, "bucket_name string, file_key string, block_no bigint, content binary")
 
     def archive(self, files: DataFrame) -> int:
         """Clear files out of their buckets into a new folder of the archive. Nothing is deleted."""

@@ -19,7 +19,7 @@ from wakehouse.sources.landing import DEFAULT_BUCKET, LandingArea
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from wakehouse.streaming.runner import start_stream
-from wakehouse.tables import BY_UPLOAD_WEEK, FILE_MESSAGES, MEASUREMENTS, QUARANTINE, REGISTRY, Table, weekly
+from wakehouse.tables import FILE_MESSAGES, MEASUREMENTS, QUARANTINE, REGISTRY, Table, weekly
 
 _BY_QUEUE_WEEK = weekly("queue_week", "enqueued_at")
 
@@ -56,25 +56,25 @@ class Consumer:
 
     def handle(self, messages: DataFrame) -> None:
         """Deal with one batch of messages. Handling a message again changes nothing."""
-        with Scratch(self.warehouse.spark) as scratch:
+        spark = self.warehouse.spark
+        with Scratch(spark) as scratch:
             decoded, weeks = scratch.keep_and_measure(
                 decode(messages.distinct(), self.default_bucket).select(
                     *FILE_MESSAGES.columns, "bucket_name", "file_key"
                 ),
                 queued=F.collect_set(_BY_QUEUE_WEEK.value()),
-                uploaded=F.collect_set(BY_UPLOAD_WEEK.value()),
+                uploaded=F.collect_set(REGISTRY.partitioning.value()),
             )
             seen = self.warehouse.snapshot()
             found = scratch.keep(self._look_up(decoded, seen.read(REGISTRY, weeks["uploaded"])))
-            batch = FileBatch(self.landing, found.where(F.col("size_bytes").isNotNull()), seen, scratch)
+            batch = FileBatch.read(self.landing, found.where(F.col("size_bytes").isNotNull()), seen, scratch)
 
-            def write(tx: Transaction) -> None:
-                batch.write(tx)
-                files = scratch.keep(_file_outcomes(tx.base, weeks["uploaded"], decoded, found, batch.outcomes))
+            def settle(tx: Transaction) -> None:
+                files = _file_outcomes(tx.base, weeks["uploaded"], decoded, found, batch.outcomes)
                 new = not_yet_in(tx.base.read(HANDLED_MESSAGES, weeks["queued"]), decoded, ["message_id"])
-                self._settle(tx, new.join(files, new["file_key"].eqNullSafe(files["named_file"])))
+                self._record(tx, new.join(scratch.keep(files), F.col("file_key").eqNullSafe(F.col("named_file"))))
 
-            self.warehouse.transact(write)
+            self.warehouse.transact(lambda tx: run_together(spark, [partial(batch.write, tx), partial(settle, tx)]))
             batch.clear_landing()
 
     def _look_up(self, decoded: DataFrame, registry: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ class Consumer:
         spread = wanted.repartition(self.warehouse.spark.sparkContext.defaultParallelism, "file_key")
         return self.landing.look_up(spread, self.retry_pause_sec)
 
-    def _settle(self, tx: Transaction, handled: DataFrame) -> None:
+    def _record(self, tx: Transaction, handled: DataFrame) -> None:
         failed = handled.where(F.col("outcome").isin("not_found", "unreadable"))
         dead = failed.withColumn("retry_count", F.greatest("retry_count", F.lit(self.retry_limit)))
         writes = [partial(tx.append, HANDLED_MESSAGES, handled), partial(tx.append, DEAD_LETTERS, dead)]
@@ -112,17 +112,16 @@ def _file_outcomes(
 ) -> DataFrame:
     """The `outcome` and `error_text` of each `named_file` of a batch, null standing for no file."""
 
-    def known_to(table: Table, outcome: str) -> DataFrame:
-        keys = keys_found_in(stored.read(table, upload_weeks), decoded, ["file_key"])
-        return keys.withColumn("outcome", F.lit(outcome))
+    def known_to(table: DataFrame, outcome: str) -> DataFrame:
+        return table.join(decoded, "file_key", "left_semi").select("file_key", F.lit(outcome).alias("outcome"))
 
     failure = F.when(F.col("file_key").isNull(), "unreadable").otherwise("not_found")
     verdict = F.when(F.col("verdict") == OK, "loaded").otherwise("rejected")
     evidence = stack(
         found.select("file_key", "error_text", failure.alias("outcome")),
         read.select("file_key", verdict.alias("outcome")),
-        known_to(REGISTRY, "duplicate"),
-        known_to(QUARANTINE, "rejected"),
+        known_to(stored.read(REGISTRY, upload_weeks), "duplicate"),
+        known_to(stored.read(QUARANTINE), "rejected"),
     )
     return evidence.groupBy(F.col("file_key").alias("named_file")).agg(
         _outcome(F.min(_rank(F.col("outcome")))).alias("outcome"),

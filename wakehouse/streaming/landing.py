@@ -43,7 +43,7 @@ def start_loading(
     def handle_batch(files: DataFrame, batch_no: int) -> None:
         started_at, clock = datetime.now(UTC), time.monotonic()
         with Scratch(warehouse.spark) as scratch:
-            batch = FileBatch(landing, files, warehouse.snapshot(), scratch)
+            batch = FileBatch.read(landing, files, warehouse.snapshot(), scratch)
 
             def write_and_log(tx: Transaction) -> None:
                 report = batch.write(tx)

@@ -59,9 +59,6 @@ def weekly(column: str, instant: str) -> Partitioning:
     return Partitioning(column, lambda: slot_no(instant, WEEK))
 
 
-# A key carries its upload time, so the folder in which to look it up follows from the key alone.
-BY_UPLOAD_WEEK = Partitioning("upload_week", lambda: slot_no(key_upload_time(F.col("file_key")), WEEK))
-
 MEASUREMENTS = Table(
     "measurements",
     {
@@ -84,12 +81,17 @@ LEGACY_MEASUREMENTS = Table(
     {name: sql_type for name, sql_type in MEASUREMENTS.columns.items() if name != "file_key"},
 )
 
-REGISTRY = Table("processed_files", {"file_key": "string"}, BY_UPLOAD_WEEK, write_key="file_key")
+# A key carries its upload time, so the folder in which to look it up follows from the key alone.
+REGISTRY = Table(
+    "processed_files",
+    {"file_key": "string"},
+    Partitioning("upload_week", lambda: slot_no(key_upload_time(F.col("file_key")), WEEK)),
+    write_key="file_key",
+)
 
 QUARANTINE = Table(
     "quarantined_inputs",
     {"file_key": "string", "reason": "string", "raw_text": "string", "first_seen": "timestamp"},
-    BY_UPLOAD_WEEK,
     write_key="file_key",
 )
 
