@@ -60,6 +60,11 @@ def records_per_hour(measurements: DataFrame, now: datetime, hours: int = 24) ->
     )
 
 
+def records_per_day(measurements: DataFrame, today: date, days: int = 30) -> DataFrame:
+    """Records per date, from `days` before today on."""
+    return _since(measurements, today, days).groupBy("date").agg(F.count("*").alias("records"))
+
+
 def daily_totals(recent: DataFrame) -> DataFrame:
     """The `records` and `active_ships` of each date in a result of `ship_days`."""
     return recent.groupBy("date").agg(F.sum("records").alias("records"), F.count("*").alias("active_ships"))
@@ -102,7 +107,14 @@ def latest_positions(measurements: DataFrame) -> DataFrame:
 
 
 def newest_rows(measurements: DataFrame, limit: int = 10) -> DataFrame:
-    """The most recent readings. The other columns decide ties, so the result is repeatable."""
+    """The most recent readings. The other columns decide ties, so the result is repeatable.
+
+    The times alone are scanned first. The other columns are then read only where a time is recent enough.
+    """
+    newest = measurements.select("event_ts").dropna().orderBy(F.desc("event_ts")).limit(limit)
+    found, threshold = newest.agg(F.count("*"), F.unix_micros(F.min("event_ts"))).first()
+    if found == limit:
+        measurements = measurements.where(F.col("event_ts") >= F.timestamp_micros(F.lit(threshold)))
     others = (name for name in measurements.columns if name != "event_ts")
     return measurements.orderBy(F.desc("event_ts"), *others).limit(limit)
 

@@ -6,11 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from wakehouse.analytics import panels
 from wakehouse.analytics.metrics import FLEET, FLEET_SUMMARY, Filters, Period
-from wakehouse.operators.shapes import fold, stack
+from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction
@@ -40,6 +39,8 @@ DASHBOARDS = {
     ),
 }
 
+_NUMBER_TYPES = ("int", "bigint", "double")
+
 
 def panel_table_name(panel: str) -> str:
     """The stored table that holds a panel."""
@@ -53,10 +54,9 @@ def publish_dashboards(
 
     One scan builds a summary that feeds all panels; only two of them read the measurements again.
     """
-    both_periods = FLEET.slice(measurements, period.with_previous(), filters)
     rows = FLEET.slice(measurements, period, filters)
     with Scratch(tx.base.spark) as scratch:
-        history = scratch.keep(panels.kpi_summary(both_periods, period, panels.WRITE_GROUP))
+        history = scratch.keep(panels.kpi_summary(FLEET.slice(measurements, filters=filters), period))
         summary = FLEET_SUMMARY.slice(history, period)
         daily = partial(panels.daily_series, summary, view=FLEET_SUMMARY)
         busiest = partial(panels.busiest, summary, view=FLEET_SUMMARY)
@@ -73,9 +73,9 @@ def publish_dashboards(
             "top_types": busiest("measurement", 20),
             "speed_by_type": panels.speed_by_measurement(summary, view=FLEET_SUMMARY),
             "fleet_speed": FLEET_SUMMARY.query(summary, measures=["avg_speed"]),
-            "ranked_sources": panels.ranked_sources(summary),
+            "ranked_sources": panels.ranked_sources(summary, view=FLEET_SUMMARY),
             "speed_histogram": panels.speed_histogram(rows),
-            "latest_writes": panels.latest_writes(rows, summary=summary),
+            "latest_writes": panels.latest_writes(rows),
         }
         writes = [
             partial(tx.replace, Table.shaped_like(panel_table_name(panel), result), result)
@@ -91,19 +91,16 @@ def read_dashboards(stored: Snapshot) -> DataFrame:
     """
 
     def numbers_of(panel: str) -> DataFrame:
-        rows = stored.stored(panel_table_name(panel))
-        numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-        naming = [name for name in rows.columns if name not in numeric or name == "bin_no"]
-        shown_on = [dashboard for dashboard, shown in DASHBOARDS.items() if panel in shown]
-        wide = rows.select(
-            F.explode(F.lit(shown_on)).alias("dashboard"),
-            F.lit(panel).alias("panel"),
-            F.concat_ws(" | ", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in naming)).alias(
-                "label"
-            ),
-            *(F.col(name).cast("double") for name in numeric),
+        columns = stored.columns[panel_table_name(panel)]
+        fields = [name for name, sql_type in columns.items() if sql_type in _NUMBER_TYPES and name != "bin_no"]
+        naming = ", ".join(f"ifnull(string({name}), '')" for name in columns if name not in fields)
+        numbers = ", ".join(f"'{name}', double({name})" for name in fields)
+        return stored.stored(panel_table_name(panel)).selectExpr(
+            f"'{panel}' AS panel",
+            f"array_join(array({naming}), ' | ') AS label",
+            f"stack({len(fields)}, {numbers}) AS (field, value)",
         )
-        fields = {name: name for name in numeric if name not in naming}
-        return fold(wide, ["dashboard", "panel", "label"], fields, "field", "value")
 
-    return stack(*map(numbers_of, sorted({panel for shown in DASHBOARDS.values() for panel in shown})))
+    numbers = stack(*map(numbers_of, sorted({panel for shown in DASHBOARDS.values() for panel in shown})))
+    shown_on = F.array(*(F.when(F.col("panel").isin(*shown), dashboard) for dashboard, shown in DASHBOARDS.items()))
+    return numbers.select(F.explode(F.array_compact(shown_on)).alias("dashboard"), "*")

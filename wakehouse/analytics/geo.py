@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.operators.grid import label_regions
-from wakehouse.sources.scratch import checkpoint
+from wakehouse.sources.scratch import Scratch, checkpoint
 from wakehouse.sources.warehouse import Snapshot, Transaction
 from wakehouse.tables import MEASUREMENTS, Partitioning, Table
 
@@ -30,10 +30,10 @@ def index_positions(tx: Transaction, measurements: DataFrame) -> int:
 
 def latitude_band(stored: Snapshot, south: float, north: float) -> DataFrame:
     """Readings, ships and speed per cell between two latitudes, inclusive. Other zones are not read."""
-    positions = stored.read_folders(POSITIONS, stored.folders_of(POSITIONS), with_partition=True)
-    zones = (math.floor(latitude) // _ZONE_DEGREES for latitude in (south, north))
+    zones = range(math.floor(south) // _ZONE_DEGREES, math.floor(north) // _ZONE_DEGREES + 1)
     return (
-        positions.where(F.col("lat_zone").between(*zones) & F.col("latitude").between(south, north))
+        stored.read(POSITIONS, zones)
+        .where(F.col("latitude").between(south, north))
         .groupBy(*_CELL)
         .agg(
             F.count("*").alias("readings"),
@@ -55,7 +55,9 @@ def anchorage_areas(measurements: DataFrame, still_knots: float = 0.5) -> DataFr
     cells = visits.groupBy(*_CELL).agg(F.sum("readings").alias("readings"))
 
     area = ["area_lat_cell", "area_lon_cell"]
-    areas = checkpoint(label_regions(cells.select(*_CELL).toDF("row", "col")).toDF(*_CELL, *area))
+    with Scratch(measurements.sparkSession) as scratch:
+        regions = label_regions(cells.select(*_CELL).toDF("row", "col"), scratch)
+        areas = checkpoint(regions.select("row", "col", "region.*").toDF(*_CELL, *area))
     sizes = areas.groupBy(*area).agg(F.count("*").alias("area_cells"))
     ships = visits.join(areas, _CELL).groupBy(*area).agg(F.count_distinct("source_id").alias("area_ships"))
     joined = cells.join(areas, _CELL).join(sizes.join(ships, area), area)

@@ -1,9 +1,13 @@
-"""The metrics layer: measures are declared once and asked for by name, by any dimensions."""
+"""The metrics layer: measures are declared once and asked for by name, by any dimensions.
+
+Spark copies every input row once per distinct count or grouping set. So rows are first summarized into far
+fewer rows of partial totals, and the measures are evaluated over those.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import Any
 
@@ -11,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.functions.times import HOUR, MINUTE, slot_start, utc_day
+from wakehouse.operators.instants import count_instants
+from wakehouse.operators.shapes import stack
 from wakehouse.tables import MEASUREMENTS, Table
 
 # For each time grain, the name of its column and how it follows from a timestamp.
@@ -56,14 +62,50 @@ class Between:
 Filters = Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class Measure:
+    """A SQL aggregate `total` over a summary, which must have the aggregates `parts` and be grouped by `keys`."""
+
+    total: str
+    parts: Mapping[str, str] = field(default_factory=dict)
+    keys: tuple[str, ...] = ()
+
+
+ROW_COUNT = Measure("COALESCE(SUM(row_count), 0)", {"row_count": "COUNT(*)"})
+
+# The distinct values of a view's time column. There are nearly as many as rows, so they get a summary of their own.
+DISTINCT_TIMES = Measure("COALESCE(SUM(time_count), 0)")
+
+
+def distinct(column: str) -> Measure:
+    """The exact number of distinct non-null values."""
+    return Measure(f"COUNT(DISTINCT {column})", keys=(column,))
+
+
+def combined(function: str, column: str) -> Measure:
+    """MIN, MAX, SUM or another SQL aggregate that gives the same when it is applied to its own results."""
+    part = f"{column}_{function.lower()}"
+    return Measure(f"{function}({part})", {part: f"{function}({column})"})
+
+
+def mean(column: str) -> Measure:
+    """The mean of the non-null values."""
+    parts = {f"{column}_sum": f"SUM({column})", f"{column}_count": f"COUNT({column})"}
+    return Measure(f"TRY_DIVIDE(SUM({column}_sum), SUM({column}_count))", parts)
+
+
 @dataclass(frozen=True)
 class MetricsView:
-    """A table, its time column, its dimensions, and its measures as named SQL aggregates."""
+    """A table, its time column, its dimensions and its named measures.
+
+    A view that is `summarized` takes a result of `summarize` in the place of the table's rows.
+    """
 
     table: Table
     time_column: str
     dimensions: tuple[str, ...]
-    measures: Mapping[str, str]
+    measures: Mapping[str, Measure]
+    summarized: bool = False
 
     def slice(self, rows: DataFrame, period: Period | None = None, filters: Filters | None = None) -> DataFrame:
         """The rows in a period that pass all filters. The conditions reach the Parquet scan."""
@@ -72,10 +114,23 @@ class MetricsView:
             rows = rows.where(_passes(F.col(name), wanted))
         return rows.where(period.holds(self.time_column)) if period else rows
 
-    def aggregates(self, measures: Sequence[str]) -> list[Column]:
-        """The named measures as aggregate columns."""
+    def summarize(self, rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """Partial totals from which the measures can be had for the keys, or for any of them."""
+        _require_known("measure", measures, self.measures)
+        if self.summarized:
+            return rows
+        chosen = [ROW_COUNT, *(self.measures[name] for name in measures)]
+        parts = {name: sql for measure in chosen for name, sql in measure.parts.items()}
+        all_keys = dict.fromkeys([*keys, *(key for measure in chosen for key in measure.keys)])
+        summary = rows.groupBy(*all_keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in parts.items()))
+        if DISTINCT_TIMES in chosen:
+            return stack(summary, count_instants(rows, keys, self.time_column, "time_count"))
+        return summary
+
+    def totals(self, measures: Sequence[str]) -> list[Column]:
+        """The named measures as aggregates over a summary."""
         _require_known("measure", measures, self.measures)
-        return [F.expr(self.measures[name]).alias(name) for name in measures]
+        return [F.expr(f"{self.measures[name].total} AS `{name}`") for name in measures]
 
     def query(
         self,
@@ -96,17 +151,16 @@ class MetricsView:
         Unknown names raise ValueError.
         """
         _require_known("dimension", dimensions, self.dimensions)
-        rows = self.slice(rows, period, filters)
-        groups = {name: F.col(name) for name in dimensions}
+        rows, groups = self.slice(rows, period, filters), list(dimensions)
+        measures = measures or list(self.measures)
         if grain:
             _require_known("grain", [grain], GRAINS)
             name, cut = GRAINS[grain]
-            groups = {name: cut(self.time_column), **groups}
-            rows = rows.where(F.col(self.time_column).isNotNull())
+            rows = rows.where(F.isnotnull(self.time_column)).withColumn(name, cut(self.time_column))
+            groups.insert(0, name)
 
-        grouped = rows.groupBy(*(column.alias(name) for name, column in groups.items()))
-        result = grouped.agg(*self.aggregates(measures or list(self.measures)))
-        _require_known("order column", (name.removeprefix("-") for name in order), result.columns)
+        result = self.summarize(rows, groups, measures).groupBy(*groups).agg(*self.totals(measures))
+        _require_known("order column", (name.removeprefix("-") for name in order), [*groups, *measures])
         if groups and (order or limit is not None):
             ranking = (F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order)
             result = result.orderBy(*ranking, *groups)
@@ -114,12 +168,13 @@ class MetricsView:
 
     def by_each_dimension(self, rows: DataFrame) -> DataFrame:
         """All measures for each `dimension` and `member` in turn, and for 'all'. A null member reads ''."""
-        names, measures = self.dimensions, self.aggregates(list(self.measures))
+        names, totals = self.dimensions, self.totals(list(self.measures))
+        summary = self.summarize(rows, names, list(self.measures))
         dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in names))
         member = F.coalesce(*(F.col(name).cast("string") for name in names), F.lit(""))
-        sets = rows.groupingSets([[name] for name in names], *names)
-        parts = sets.agg(dimension.alias("dimension"), member.alias("member"), *measures).drop(*names)
-        return parts.unionByName(rows.agg(F.lit("all").alias("dimension"), F.lit("").alias("member"), *measures))
+        sets = summary.groupingSets([[name] for name in names], *names)
+        parts = sets.agg(dimension.alias("dimension"), member.alias("member"), *totals).drop(*names)
+        return parts.unionByName(summary.agg(F.lit("all").alias("dimension"), F.lit("").alias("member"), *totals))
 
 
 FLEET = MetricsView(
@@ -127,65 +182,38 @@ FLEET = MetricsView(
     time_column="event_ts",
     dimensions=("file_key", "measurement", "source_id", "event_ts", "date", "recorded_at"),
     measures={
-        "total_rows": "COUNT(*)",
-        "distinct_files": "COUNT(DISTINCT file_key)",
-        "distinct_measurements": "COUNT(DISTINCT measurement)",
-        "distinct_sources": "COUNT(DISTINCT source_id)",
-        "distinct_event_timestamps": "COUNT(DISTINCT event_ts)",
-        "avg_speed": "AVG(speed_knots)",
-        "min_speed": "MIN(speed_knots)",
-        "max_speed": "MAX(speed_knots)",
-        "sum_speed": "SUM(speed_knots)",
-        "avg_latitude": "AVG(latitude)",
-        "avg_longitude": "AVG(longitude)",
-        "sum_latitude": "SUM(latitude)",
-        "sum_longitude": "SUM(longitude)",
+        "total_rows": ROW_COUNT,
+        "distinct_files": distinct("file_key"),
+        "distinct_measurements": distinct("measurement"),
+        "distinct_sources": distinct("source_id"),
+        "distinct_event_timestamps": DISTINCT_TIMES,
+        "avg_speed": mean("speed_knots"),
+        "min_speed": combined("MIN", "speed_knots"),
+        "max_speed": combined("MAX", "speed_knots"),
+        "sum_speed": combined("SUM", "speed_knots"),
+        "avg_latitude": mean("latitude"),
+        "avg_longitude": mean("longitude"),
+        "sum_latitude": combined("SUM", "latitude"),
+        "sum_longitude": combined("SUM", "longitude"),
     },
 )
 
-# The measures of FLEET that can be had, with equal results, from the far fewer rows that `summarize` leaves.
-FLEET_SUMMARY = replace(
-    FLEET,
-    dimensions=("file_key", "measurement", "source_id", "date", "recorded_at"),
-    measures={
-        "total_rows": "COALESCE(SUM(row_count), 0)",
-        "distinct_files": "COUNT(DISTINCT file_key)",
-        "distinct_measurements": "COUNT(DISTINCT measurement)",
-        "distinct_sources": "COUNT(DISTINCT source_id)",
-        "avg_speed": "TRY_DIVIDE(SUM(speed_sum), SUM(speed_count))",
-        "min_speed": "MIN(speed_min)",
-        "max_speed": "MAX(speed_max)",
-    },
-)
+FLEET_SUMMARY = replace(FLEET, summarized=True)
 
-# The telemetry overview, also over the rows of `summarize`.
-OVERVIEW = replace(
-    FLEET,
+# The telemetry overview.
+OVERVIEW = MetricsView(
+    MEASUREMENTS,
+    time_column="event_ts",
     dimensions=("source_id", "measurement", "date"),
     measures={
-        "total_events": FLEET_SUMMARY.measures["total_rows"],
-        "unique_ships": FLEET_SUMMARY.measures["distinct_sources"],
-        "avg_speed": FLEET_SUMMARY.measures["avg_speed"],
-        "max_speed": FLEET_SUMMARY.measures["max_speed"],
+        "total_events": ROW_COUNT,
+        "unique_ships": distinct("source_id"),
+        "avg_speed": mean("speed_knots"),
+        "max_speed": combined("MAX", "speed_knots"),
     },
 )
 
 
-def summarize(measurements: DataFrame, *keys: str | Column) -> DataFrame:
-    """Partial totals per key, which can be added up again. `event_ts` is that of the group's newest row.
-
-    Spark copies every input row once per distinct count or grouping set, so it pays to shrink the input first.
-    """
-    return measurements.groupBy(*keys).agg(
-        F.max("event_ts").alias("event_ts"),
-        F.count("*").alias("row_count"),
-        F.count("speed_knots").alias("speed_count"),
-        F.sum("speed_knots").alias("speed_sum"),
-        F.min("speed_knots").alias("speed_min"),
-        F.max("speed_knots").alias("speed_max"),
-    )
-
-
 def _passes(column: Column, wanted: Any) -> Column:
     if isinstance(wanted, Between):
         return column.between(wanted.low, wanted.high)

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakehouse.analytics.metrics import FLEET, FLEET_SUMMARY, MetricsView, Period, summarize
-from wakehouse.functions.times import utc_day
+from wakehouse.analytics.metrics import FLEET, MetricsView, Period
+from wakehouse.functions.times import DAY, slot_start, utc_day
 from wakehouse.operators.shapes import fold, histogram
 
 KPIS = (
@@ -24,25 +24,28 @@ KPIS = (
     "min_speed",
     "max_speed",
 )
-KPI_DIMENSIONS = ("source_id", "measurement", "file_key")
 WRITE_GROUP = ("date", "recorded_at", "source_id", "measurement", "file_key")
 MAX_CHART_DAYS = 500
 
 _SPEED_STATS = {"min_speed": "min", "avg_speed": "avg", "max_speed": "max"}
 
 
-def kpi_summary(measurements: DataFrame, period: Period, keys: Sequence[str] = KPI_DIMENSIONS) -> DataFrame:
-    """A summary for FLEET_SUMMARY in which no group spans two UTC days or the start of the period."""
-    day, in_period = utc_day("event_ts").alias("day"), period.holds("event_ts").alias("in_period")
-    return summarize(measurements, *keys, day, in_period).drop("day", "in_period")
+def kpi_summary(measurements: DataFrame, period: Period) -> DataFrame:
+    """A summary of the KPIS over a period and the one before it, by day and by what the KPIS count.
+
+    Its times are moved back to the start of their UTC day, but never out of their period.
+    """
+    both = period.with_previous()
+    period_start = F.when(period.holds("event_ts"), period.start).otherwise(both.start)
+    coarse_time = F.greatest(slot_start("event_ts", DAY), period_start)
+    return FLEET.summarize(FLEET.slice(measurements, both).withColumn("event_ts", coarse_time), ["event_ts"], KPIS)
 
 
 def kpi_comparison(summary: DataFrame, period: Period, measures: Sequence[str] = KPIS) -> DataFrame:
     """Each measure of a `kpi_summary` over a period against the period before, with its change."""
-    rows = FLEET_SUMMARY.slice(summary, period.with_previous())
-    periods = rows.groupBy(period.holds("event_ts").alias("is_current")).agg(*FLEET_SUMMARY.aggregates(measures))
+    periods = summary.groupBy(period.holds("event_ts").alias("is_current")).agg(*FLEET.totals(measures))
     # A period without rows has no group, so the measures of no rows (counts of 0) stand by for it.
-    no_rows = rows.limit(0).agg(*FLEET_SUMMARY.aggregates(measures))
+    no_rows = summary.limit(0).agg(*FLEET.totals(measures))
     values = periods.unionByName(no_rows, allowMissingColumns=True)
     values = values.withColumns({name: F.col(name).cast("double") for name in measures})
 
@@ -90,26 +93,17 @@ def speed_histogram(measurements: DataFrame, max_bins: int = 30) -> DataFrame:
     return histogram(measurements, "speed_knots", max_bins)
 
 
-def ranked_sources(summary: DataFrame, limit: int = 10) -> DataFrame:
-    """The busiest ships of a summary, numbered, with their distinct files and sensor types."""
-    top = busiest(summary, "source_id", limit, ["distinct_files", "distinct_measurements"], FLEET_SUMMARY)
+def ranked_sources(rows: DataFrame, limit: int = 10, view: MetricsView = FLEET) -> DataFrame:
+    """The busiest ships, numbered, with their distinct files and sensor types. Only those few are ranked."""
+    top = busiest(rows, "source_id", limit, ["distinct_files", "distinct_measurements"], view)
     rank = F.row_number().over(Window.orderBy(F.desc("total_rows"), "source_id"))
     return top.select(rank.alias("ship_rank"), "*")
 
 
-def latest_writes(measurements: DataFrame, limit: int = 200, summary: DataFrame | None = None) -> DataFrame:
-    """Volume and speed of the most recently written groups of rows.
-
-    Counting distinct times for all groups would shuffle nearly every row. So the groups are chosen first, from
-    a `summary` by WRITE_GROUP if there is one, and only their rows are counted. At most `limit` are broadcast.
-    """
-    groups = (measurements if summary is None else summary).select(*WRITE_GROUP).distinct()
-    latest = groups.orderBy(F.desc("recorded_at"), *WRITE_GROUP).limit(limit)
-    latest = latest.toDF(*(f"chosen_{name}" for name in WRITE_GROUP))
-    same_group = [F.col(name).eqNullSafe(F.col(f"chosen_{name}")) for name in WRITE_GROUP]
-    rows = measurements.join(F.broadcast(latest), same_group, "left_semi")
+def latest_writes(measurements: DataFrame, limit: int = 200) -> DataFrame:
+    """Volume and speed of the most recently written groups of rows."""
     measures = ["total_rows", "distinct_event_timestamps", "avg_speed"]
-    return FLEET.query(rows, WRITE_GROUP, measures, order=["-recorded_at"], limit=limit)
+    return FLEET.query(measurements, WRITE_GROUP, measures, order=["-recorded_at"], limit=limit)
 
 
 def rolling_distincts(measurements: DataFrame, days: int = 30, precision: int = 14) -> DataFrame:

@@ -70,7 +70,7 @@ def advance_rollup(tx: Transaction, measurements: DataFrame, until: datetime | N
     with Scratch(tx.base.spark) as scratch:
         increment, seen = scratch.keep_and_measure(
             _combine(as_totals),
-            rows=F.sum("records"),
+            records=F.sum("records"),
             weeks=F.collect_set(DAILY_ROLLUP.partitioning.value()),
             mark=F.unix_micros(F.max("last_recorded_at")),
         )
@@ -78,7 +78,7 @@ def advance_rollup(tx: Transaction, measurements: DataFrame, until: datetime | N
             stored = tx.base.read(DAILY_ROLLUP, seen["weeks"])
             tx.replace(DAILY_ROLLUP, _combine(stored.unionByName(increment)), seen["weeks"])
             tx.marks[DAILY_ROLLUP.name] = seen["mark"]
-    return seen["rows"] or 0
+    return seen["records"] or 0
 
 
 def read_rollup(stored: Snapshot) -> DataFrame:

@@ -1,7 +1,8 @@
 """Strict JSON parsing and typed access to parsed values.
 
 Values are held as VARIANT, which keeps each value's own JSON type. One odd field therefore affects only
-itself, and a quoted number can be told from a number. Every accessor gives null instead of failing.
+itself, and a quoted number can be told from a number. Accessors take the SQL name of such a value, like
+"fields.lat", and give null instead of failing.
 """
 
 from __future__ import annotations
@@ -13,91 +14,109 @@ from pyspark.sql import functions as F
 
 from wakehouse.operators.evaluation import compute_once
 
-# Spark's parsers stop after the first value and ignore what follows it. Text is therefore parsed inside a
-# wrapper that ends with this marker: it is one complete value only if the marker is found in its place.
-_END_MARKER = "end-7f3a9c1e"
+# Spark's parser stops after the first value and ignores what follows it. Text is therefore parsed as the first
+# element of an array whose second is this marker: it is one complete value only if the marker is in its place.
+_END_MARKER = "end_7f3a9c1e"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JSON type that each SQL type of a parsed value stands for, by the start of its name.
+_JSON_TYPES = {
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "STR": "string",
+    "BOO": "boolean",
+    "VOI": "null",
+    "ARR": "array",
+    "OBJ": "object",
+}
 
-def with_json_value(rows: DataFrame, text: Column, into: str) -> DataFrame:
+
+def with_json_value(rows: DataFrame, text: str, into: str) -> DataFrame:
     """Add column `into`: the parsed text, or null unless it is exactly one complete JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    complete = F.try_variant_get(into, "$[1]", "string") == _END_MARKER
-    value = F.when(complete, F.try_variant_get(into, "$[0]", "variant"))
-    return compute_once(rows.withColumn(into, wrapped), {into: value})
+    parsed = rows.withColumn(into, _parse_before(F.col(text), f'"{_END_MARKER}"', "variant"))
+    return compute_once(parsed, {into: F.when(as_text(f"get({into}, 1)") == _END_MARKER, F.get(into, 0))})
+
+
+def with_json_fields(rows: DataFrame, text: str, names: Iterable[str], into: str) -> DataFrame:
+    """Add column `into`: the `members` of the parsed text. This is faster, as other fields are only skimmed."""
+    parsed = _parse_before(F.col(text), f'{{"{_END_MARKER}": 1}}', _struct_of([*names, _END_MARKER]))
+    complete = F.expr(f"get({into}, 1).{_END_MARKER} IS NOT NULL")
+    return compute_once(rows.withColumn(into, parsed), {into: F.when(complete, F.get(into, 0))})
 
 
-def parse_elements(rows: DataFrame, column: str, into: str) -> DataFrame:
+def parse_elements(rows: DataFrame, text: str, into: str) -> DataFrame:
     """Replace a text column by the elements of its JSON array. A lone object is one element, blank text none.
 
     The result is null unless the text is blank or exactly one complete array or object. Each element is a
     VARIANT of its own, so Spark's limit on the size of a VARIANT applies to records and not to files.
     """
-    text, others = F.col(column), [name for name in rows.columns if name != column]
-    is_array = text.rlike(r"\A\s*+\[")
-    as_array = F.when(is_array, text).when(text.rlike(r"\A\s*+\{"), F.concat(F.lit("["), text, F.lit("]")))
-    as_array = as_array.when(text.rlike(r"\A\s*+\z"), "[]")
-    wrapped = F.concat(F.lit("["), as_array, F.lit(f',["{_END_MARKER}"]]'))
-    parsed = F.from_json(wrapped, "array<array<variant>>", _STRICT_JSON)
+    rows = rows.withColumn("opener", F.regexp_extract(text, r"(?s)\A\s*+(.?)", 1))
+    as_array = F.expr(f"CASE opener WHEN '[' THEN {text} WHEN '{{' THEN '[' || {text} || ']' WHEN '' THEN '[]' END")
+    rows = rows.withColumn(into, _parse_before(as_array, f'["{_END_MARKER}"]', "array<variant>"))
+    complete = as_text(f"get(get({into}, 1), 0)") == _END_MARKER
+    one_value = F.expr(f"opener = '[' OR size(get({into}, 0)) <= 1")
+    return rows.withColumn(into, F.when(complete & one_value, F.get(into, 0))).drop(text, "opener")
 
-    elements, complete = F.get(into, 0), as_text(F.get(F.get(into, 1), 0)) == _END_MARKER
-    one_value = complete & (F.col("is_array") | (F.size(elements) <= 1))
-    rows = rows.select(*others, is_array.alias("is_array"), parsed.alias(into))
-    return rows.select(*others, F.when(one_value, elements).alias(into))
 
+def member(value: str, name: str) -> str:
+    """The SQL for one field of an object, which is null if absent, to pass to an accessor."""
+    return f"try_variant_get({value}, '$[\"{name}\"]')"
 
-def members(value: Column, names: Iterable[str]) -> Column:
+
+def members(value: str, names: Iterable[str]) -> Column:
     """A struct of the named fields of an object, each null if absent. Null if the value is no object."""
-    fields = ", ".join(f"`{name}`: variant" for name in names)
-    return F.try_variant_get(value, "$", f"struct<{fields}>")
+    return _convert(value, _struct_of(names))
 
 
-def all_members(value: Column) -> Column:
+def all_members(value: str) -> Column:
     """A map of all fields of an object. Null if the value is no object."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+    return _convert(value, "map<string, variant>")
 
 
-def is_present(value: Column) -> Column:
+def is_present(value: str) -> Column:
     """True unless the value is absent or JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    return F.expr(f"{value} IS NOT NULL AND NOT is_variant_null({value})")
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: str) -> Column:
     """One of 'number', 'string', 'boolean', 'null', 'array' and 'object'."""
-    names = {
-        "BIG": "number",
-        "DEC": "number",
-        "DOU": "number",
-        "STR": "string",
-        "BOO": "boolean",
-        "VOI": "null",
-        "ARR": "array",
-        "OBJ": "object",
-    }
-    lookup = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
-    return lookup[_sql_type_prefix(value)]
-
-
-def as_text(value: Column) -> Column:
+    names = ", ".join(f"'{sql_type}', '{name}'" for sql_type, name in _JSON_TYPES.items())
+    return F.expr(f"map({names})[{_sql_type(value)}]")
+
+
+def as_text(value: str) -> Column:
     """A string as it is and any other value as JSON text; null for JSON null."""
-    return F.try_variant_get(value, "$", "string")
+    return _convert(value, "string")
 
 
-def as_string(value: Column) -> Column:
+def as_string(value: str) -> Column:
     """The value if it is a JSON string."""
-    return F.when(_sql_type_prefix(value) == "STR", as_text(value))
+    return _convert(value, "string", only_from=["STR"])
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: str) -> Column:
     """The value if it is a JSON integer of at most 64 bits."""
-    return F.when(_sql_type_prefix(value) == "BIG", F.try_variant_get(value, "$", "bigint"))
+    return _convert(value, "bigint", only_from=["BIG"])
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: str) -> Column:
     """The value as a double if it is a JSON number."""
-    return F.when(_sql_type_prefix(value).isin("BIG", "DEC", "DOU"), F.try_variant_get(value, "$", "double"))
+    return _convert(value, "double", only_from=["DEC", "BIG", "DOU"])
+
+
+def _parse_before(text: Column, marker: str, sql_type: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{sql_type}>", _STRICT_JSON)
+
+
+def _struct_of(names: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: variant' for name in names)}>"
+
+
+def _convert(value: str, to: str, only_from: Iterable[str] = ()) -> Column:
+    converted, types = f"try_variant_get({value}, '$', '{to}')", ", ".join(f"'{name}'" for name in only_from)
+    return F.expr(f"CASE WHEN {_sql_type(value)} IN ({types}) THEN {converted} END" if types else converted)
 
 
-def _sql_type_prefix(value: Column) -> Column:
-    """The start of the value's SQL type name: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID and so on."""
-    return F.substring(F.schema_of_variant(value), 1, 3)
+def _sql_type(value: str) -> str:
+    return f"left(schema_of_variant({value}), 3)"

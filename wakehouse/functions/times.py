@@ -63,11 +63,10 @@ def load_lag() -> Column:
     return F.unix_seconds("recorded_at") - F.unix_seconds("event_ts")
 
 
-def iso_timestamp(text: Column) -> Column:
-    """The instant that ISO text names, taken as UTC if it has no zone. Null for any other text.
+def iso_timestamp(text: str) -> Column:
+    """The instant that a column of ISO text names, taken as UTC if it has no zone. Null for any other text.
 
     A plain cast would also accept bare dates, padded text and zone names, which ships never send on purpose.
     """
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_ISO_TIMESTAMP), zoned.try_cast("timestamp"))
+    zoned = f"IF(endswith({text}, 'Z') OR substr({text}, -6, 1) IN ('+', '-'), {text}, {text} || 'Z')"
+    return F.when(F.rlike(text, F.lit(_ISO_TIMESTAMP)), F.expr(f"TRY_CAST({zoned} AS TIMESTAMP)"))

@@ -7,11 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakehouse.functions.json_values import all_members, as_text, json_type
+from wakehouse.functions.json_values import all_members, as_text, json_type, member
 from wakehouse.functions.times import floor_div
 from wakehouse.ingest.sensors import GPS, with_payload
 from wakehouse.operators.evaluation import use_all_cores
-from wakehouse.tables import RAW_RECORDS, Table
+from wakehouse.tables import RAW_RECORD_KEY, RAW_RECORDS, Table
 
 BRONZE = Table(RAW_RECORDS.name, {**RAW_RECORDS.columns, "value_fields": "int"})
 
@@ -28,7 +28,7 @@ def bronze_rows(records: DataFrame) -> DataFrame:
         "timestamp_text",
         F.to_json("payload").alias("values_json"),
         F.current_timestamp().alias("loaded_at"),
-        F.array_size(F.map_keys(all_members(F.col("payload")))).alias("value_fields"),
+        F.array_size(F.map_keys(all_members("payload"))).alias("value_fields"),
     )
 
 
@@ -53,7 +53,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def chunk_summary(lines: DataFrame) -> DataFrame:
     """The size of each chunk, and the unparsed timestamps of its first and its last record."""
-    timestamp = as_text(F.try_variant_get("record", "$.timestamp", "variant"))
+    timestamp = as_text(member("record", "timestamp"))
     return (
         lines.select("file_key", "chunk_no", "record_no", timestamp.alias("timestamp"))
         .groupBy("file_key", "chunk_no")
@@ -70,11 +70,12 @@ def field_census(raw_records: DataFrame, known_fields: Collection[str] = tuple(G
 
     A new row here is the first sign of a change upstream. `in_warehouse` marks the `known_fields`.
     """
-    fields = with_payload(use_all_cores(raw_records)).select(
-        "measurement", "source_id", "loaded_at", F.explode(all_members(F.col("payload")))
+    fields = with_payload(use_all_cores(raw_records, *RAW_RECORD_KEY)).select(
+        "measurement", "source_id", "loaded_at", F.explode_outer(all_members("payload"))
     )
     return (
-        fields.groupBy("measurement", F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+        fields.where(F.isnotnull("key"))
+        .groupBy("measurement", F.col("key").alias("field_name"), json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("source_id").alias("ships"),

@@ -15,22 +15,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakehouse.ingest.merge import event_weeks, insert_missing
+from wakehouse.functions.file_keys import key_upload_time
+from wakehouse.ingest.merge import event_weeks, missing_rows
 from wakehouse.ingest.quarantine import quarantine_entries, rejected_text
 from wakehouse.ingest.records import LANDED_FILE, OK, ReadLimits, Volume, file_verdicts, records_of_landing
 from wakehouse.ingest.sensors import check_as_gps, is_loadable
-from wakehouse.operators.joins import keys_found_in
+from wakehouse.operators.joins import narrow_to, not_in
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.landing import LandingArea
+from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
-from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse
-from wakehouse.tables import MEASUREMENTS, QUARANTINE, REGISTRY
+from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse, labels_of
+from wakehouse.tables import BY_UPLOAD_WEEK, MEASUREMENTS, QUARANTINE, REGISTRY
 
 log = logging.getLogger(__name__)
 
 DUPLICATE = "duplicate"
 
+# The label of measurement folders whose files were registered in the transaction that wrote their rows.
+REGISTERED = "registered"
+
+# The mark that holds the upload time, in seconds, before which retention may have dropped registry entries.
+REGISTRY_CUTOFF = "registry_cutoff"
+
 _READING_COLUMNS = [name for name in MEASUREMENTS.columns if name != "recorded_at"]
 
 
@@ -55,7 +63,7 @@ def load_files(
 ) -> LoadReport:
     """Load the listed files of a landing area as one batch, and clear those that are dealt with."""
     with Scratch(warehouse.spark) as scratch:
-        batch = FileBatch.read(landing, files, warehouse.snapshot(), scratch, limits)
+        batch = FileBatch(landing, files, warehouse.snapshot(), scratch, limits)
         report = warehouse.transact(batch.write)
         batch.clear_landing()
     log.info("%s", report)
@@ -72,80 +80,93 @@ def load_concurrently(landing: LandingArea, warehouse_path: str, offers: Sequenc
     return run_together(spark, workers)
 
 
-@dataclass(frozen=True)
 class FileBatch:
-    """Files that have been read and checked, and can be written as often as conflicts require.
+    """Listed files, read and checked once, that can then be written as often as conflicts require.
 
-    `outcomes` has a row for each file that is dealt with, whose `verdict` is 'ok', 'duplicate' or the reason
-    for rejecting it. A file that could not be read has none, and stays for a later batch.
+    Of each key one copy is read, and none if the registry of the snapshot `seen` has it. `outcomes` has a row
+    for each file that is dealt with, whose `verdict` is 'ok', 'duplicate' or the reason for rejecting it.
+    A file that could not be read has none, and stays for a later batch.
     """
 
-    landing: LandingArea
-    seen: Snapshot
-    volume: Volume
-    records: DataFrame
-    outcomes: DataFrame
-    event_weeks: list[int]
-    loadable_records: int
-    faults: int
-
-    @classmethod
-    def read(
-        cls, landing: LandingArea, files: DataFrame, seen: Snapshot, scratch: Scratch, limits: ReadLimits = ReadLimits()
-    ) -> FileBatch:
-        """Read and check the listed files that the registry of `seen` lacks, one copy of each key."""
+    def __init__(
+        self,
+        landing: LandingArea,
+        files: DataFrame,
+        seen: Snapshot,
+        scratch: Scratch,
+        limits: ReadLimits = ReadLimits(),
+    ):
+        self._landing, self._seen, self._scratch = landing, seen, scratch
         one_per_key = files.groupBy("file_key").agg(F.min(F.struct("bucket_name", "size_bytes")).alias("copy"))
-        offered, figures = scratch.keep_and_measure(
+        self._offered, self._offer = scratch.keep_and_measure(
             one_per_key.select("file_key", "copy.*"),
-            upload_weeks=F.collect_set(REGISTRY.partitioning.value()),
-            **Volume.aggregates(),
+            volume=Volume.aggregate(),
+            upload_weeks=F.collect_set(BY_UPLOAD_WEEK.value()),
+            first_upload=F.min(F.unix_seconds(key_upload_time(F.col("file_key")))),
         )
-        registered = keys_found_in(seen.read(REGISTRY, figures.pop("upload_weeks")), offered, ["file_key"])
-        fresh, known = (offered.join(registered, "file_key", how) for how in ("left_anti", "left_semi"))
-        volume = Volume(**figures)
+        self._volume = Volume(*self._offer["volume"])
 
-        checked = check_as_gps(records_of_landing(landing, fresh, volume, limits)).select(
+        registered = self._narrow(seen.read(REGISTRY, self._offer["upload_weeks"])).distinct()
+        fresh, known = (self._offered.join(registered, "file_key", how) for how in ("left_anti", "left_semi"))
+        checked = check_as_gps(records_of_landing(landing, fresh, self._volume, limits)).select(
             "bucket_name", "file_fault", "names_seen", "fault", rejected_text(), *_READING_COLUMNS
         )
-        records, figures = scratch.keep_and_measure(
+        self._records, self._found = scratch.keep_and_measure(
             stack(checked, known.select(*LANDED_FILE, F.lit(DUPLICATE).alias("file_fault"))),
             event_weeks=event_weeks(),
-            loadable_records=F.count_if(is_loadable()),
+            loadable=F.count_if(is_loadable()),
             faults=F.count_if(~is_loadable()),
         )
-        outcomes = scratch.keep(file_verdicts(records, is_loadable(), LANDED_FILE))
-        return cls(landing, seen, volume, records, outcomes, **figures)
+        self.outcomes = scratch.keep(file_verdicts(self._records, is_loadable(), LANDED_FILE))
 
     def write(self, tx: Transaction) -> LoadReport:
         """Write rows, registry and quarantine, leaving out what other writers have dealt with meanwhile."""
         for table in (MEASUREMENTS, REGISTRY, QUARANTINE):
             tx.declare(table)
         loaded, entries = run_together(tx.base.spark, [partial(self._load, tx), partial(self._set_aside, tx)])
-        return LoadReport(self.volume.files, *loaded, entries)
+        return LoadReport(self._volume.files, *loaded, entries)
 
-    def clear_landing(self) -> int:
+    def clear_landing(self) -> None:
         """Move the files that are dealt with to the archive. Call this only after `write` was published."""
-        return self.landing.archive(self.outcomes.repartition(self.volume.tasks(self.landing.spark), "file_key"))
+        self._landing.archive(self.outcomes.repartition(self._volume.tasks(self._landing.spark), "file_key"))
 
     def _load(self, tx: Transaction) -> tuple[int, int]:
         """Write the loadable records and then register their files. Returns the numbers of files and rows."""
-        if not self.loadable_records:
+        if not self._found["loadable"]:
             return 0, 0
-        taken = tx.base.read_added(REGISTRY, since=self.seen)
+        taken = tx.base.read_added(REGISTRY, since=self._seen)
         accepted = self.outcomes.where(F.col("verdict") == OK).join(taken, "file_key", "left_anti")
-        rows = self.records.where(is_loadable()).join(taken, "file_key", "left_anti")
-        added = insert_missing(tx, rows.withColumn("recorded_at", F.current_timestamp()), accepted, self.event_weeks)
+        rows = self._records.where(is_loadable()).join(taken, "file_key", "left_anti")
+        if folders := self._folders_to_merge_with(tx.base):
+            rows = missing_rows(rows, self._narrow(tx.base.read_folders(MEASUREMENTS, folders)), self._scratch)
+        rows = rows.withColumn("recorded_at", F.current_timestamp())
+        added = tx.append(MEASUREMENTS, rows, sized_for(tx.base.spark, self._found["loadable"]), [REGISTERED])
         return tx.append(REGISTRY, accepted), added
 
+    def _folders_to_merge_with(self, stored: Snapshot) -> list[str]:
+        """The folders that may hold rows of the batch's files although the registry lacks them.
+
+        Those that this loader wrote cannot, so in steady operation the table is not read at all. The exception
+        is a file so old that retention may have dropped its entry.
+        """
+        folders = stored.folders_of(MEASUREMENTS, self._found["event_weeks"])
+        first_upload, cutoff = self._offer["first_upload"], stored.marks.get(REGISTRY_CUTOFF)
+        if first_upload is not None and cutoff is not None and first_upload <= cutoff:
+            return folders
+        return [folder for folder in folders if REGISTERED not in labels_of(folder)]
+
     def _set_aside(self, tx: Transaction) -> int:
         """Quarantine rejected files with their whole text, and the bad records of the others, once."""
-        if not self.faults:
+        if not self._found["faults"]:
             return 0
-        files = self.landing.read_texts(self.outcomes.where(~F.col("verdict").isin(OK, DUPLICATE)))
-        accepted = self.outcomes.where(F.col("verdict") == OK)
-        records = self.records.where(~is_loadable()).join(accepted, "file_key", "left_semi")
+        rejected = self.outcomes.where(~F.col("verdict").isin(OK, DUPLICATE))
+        files = self._landing.read_texts(rejected.repartition(self._volume.tasks(tx.base.spark), "file_key"))
+        records = self._records.where(~is_loadable()).join(rejected, "file_key", "left_anti")
         entries = stack(
             quarantine_entries(files, "verdict", "file_text"), quarantine_entries(records, "fault", "raw_text")
         )
-        earlier = tx.base.read(QUARANTINE).join(self.outcomes, "file_key", "left_semi").select("file_key", "reason")
-        return tx.append(QUARANTINE, entries.join(earlier.distinct(), earlier.columns, "left_anti").hint("rebalance"))
+        earlier = self._narrow(tx.base.read(QUARANTINE, self._offer["upload_weeks"]))
+        return tx.append(QUARANTINE, not_in(entries, earlier, ["file_key", "reason"]))
+
+    def _narrow(self, stored: DataFrame) -> DataFrame:
+        return narrow_to(stored, self._offered, "file_key", self._volume.files)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.ingest.sensors import check_as_gps, is_loadable, with_payload
+from wakehouse.operators.joins import narrow_to
+from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction
 from wakehouse.tables import MEASUREMENTS
@@ -25,27 +27,27 @@ def merge_insert_only(tx: Transaction, rows: DataFrame) -> int:
     """Add the rows whose MERGE_KEY the table did not have before, and return their number.
 
     Stored rows are never changed. Null equals nothing, so rows without a time are always added, and repeats
-    within `rows` are all added.
+    within `rows` are all added. Of two writers that merge rows of the same file at once, one starts over.
     """
-    with Scratch(tx.base.spark) as scratch:
-        rows, seen = scratch.keep_and_measure(rows.select(*MEASUREMENTS.columns), weeks=event_weeks())
-        return insert_missing(tx, rows, scratch.keep(rows.select("file_key").distinct()), seen["weeks"])
+    spark = tx.base.spark
+    with Scratch(spark) as scratch:
+        rows, batch = scratch.keep_and_measure(rows.select(*MEASUREMENTS.columns), weeks=event_weeks())
+        files, distinct = scratch.keep_and_measure(rows.select("file_key").distinct())
+        stored = narrow_to(tx.base.read(MEASUREMENTS, batch["weeks"]), files, "file_key", distinct["rows"])
+        guarded = replace(MEASUREMENTS, write_key="file_key")
+        return tx.append(guarded, missing_rows(rows, stored, scratch), sized_for(spark, batch["rows"]))
 
 
 def event_weeks() -> Column:
     """Aggregate: the partitions of the measurements table in which rows with a time could have a match."""
-    return F.collect_set(F.when(F.col("event_ts").isNotNull(), MEASUREMENTS.partitioning.value()))
+    return F.collect_set(F.when(F.isnotnull("event_ts"), MEASUREMENTS.partitioning.value()))
 
 
-def insert_missing(tx: Transaction, rows: DataFrame, files: DataFrame, weeks: Collection[int]) -> int:
-    """`merge_insert_only` for a caller that has the rows' distinct file keys and `event_weeks` at hand.
+def missing_rows(rows: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows whose MERGE_KEY is not among the stored ones, which have been narrowed to the rows' files.
 
-    Only three columns of those weeks are read, and cut down to the batch's files. What is left is usually
-    nothing or very little, so neither the table nor the batch has to be shuffled for the merge.
+    That usually leaves few keys or none. They are written out first, so that Spark knows this and does not
+    shuffle the rows for the merge.
     """
-    if not tx.base.folders_of(MEASUREMENTS, weeks):
-        return tx.append(MEASUREMENTS, rows)
-    stored = tx.base.read(MEASUREMENTS, weeks).select(*MERGE_KEY)
-    with Scratch(tx.base.spark) as scratch:
-        present = scratch.keep(stored.join(files.select("file_key"), "file_key", "left_semi").distinct())
-        return tx.append(MEASUREMENTS, rows.join(present, MERGE_KEY, "left_anti"))
+    present, found = scratch.keep_and_measure(stored.select(*MERGE_KEY).distinct())
+    return rows.join(present, MERGE_KEY, "left_anti") if found["rows"] else rows

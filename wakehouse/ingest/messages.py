@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.functions.file_keys import key_ship, key_type
-from wakehouse.functions.json_values import as_integer, as_string, members, with_json_value
+from wakehouse.functions.json_values import as_integer, as_string, with_json_fields
 from wakehouse.functions.times import floor_div, iso_timestamp
-from wakehouse.operators.joins import not_yet_in
+from wakehouse.operators.joins import not_in
 from wakehouse.session import run_together
 from wakehouse.sources.landing import DEFAULT_BUCKET
+from wakehouse.sources.layouts import MIN_ROWS_PER_FILE
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction
 from wakehouse.tables import Table
@@ -25,7 +26,16 @@ DEAD_LETTER_QUEUE = "files.dlq"
 
 # The rule of thumb by which a file's output is sized before the file is read.
 BYTES_PER_ROW = 150
-ROWS_PER_OUTPUT_FILE = 50_000
+
+# The columns of a decoded message, and the fields of its body that they come from.
+MESSAGE_FIELDS = {
+    "file_key": "file_key",
+    "source_id": "source_id",
+    "measurement": "measurement",
+    "bucket_name": "source_bucket",
+    "size": "size",
+    "published_at": "timestamp",
+}
 
 _ROUTE_COLUMNS = {
     "attempt_id": "bigint",
@@ -41,30 +51,25 @@ OUTBOXES = {
 }
 
 
-def decode(messages: DataFrame, default_bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Add `file_key`, `source_id`, `measurement`, `bucket_name`, `size` and `published_at`.
+def decode(
+    messages: DataFrame, columns: Sequence[str] = tuple(MESSAGE_FIELDS), default_bucket: str = DEFAULT_BUCKET
+) -> DataFrame:
+    """Add the given columns of MESSAGE_FIELDS, by default all, from each message's body.
 
     All are null unless the body is one complete JSON object. A field that is absent or of another kind is
-    null and leaves the others intact. Fields that a query does not use are not extracted.
+    null and leaves the others intact.
     """
-
-    def field(name: str) -> Column:
-        return F.try_variant_get("body", f"$.{name}", "variant")
-
-    is_object = members(F.col("body"), ["source_bucket"]).isNotNull()
-    bucket_name = F.when(is_object, F.coalesce(as_string(field("source_bucket")), F.lit(default_bucket)))
-    return with_json_value(messages, F.col("message_json"), "body").select(
-        *messages.columns,
-        *(as_string(field(name)).alias(name) for name in ("file_key", "source_id", "measurement")),
-        bucket_name.alias("bucket_name"),
-        as_integer(field("size")).alias("size"),
-        iso_timestamp(as_string(field("timestamp"))).alias("published_at"),
-    )
+    parsed = with_json_fields(messages, "message_json", [MESSAGE_FIELDS[name] for name in columns], "body")
+    values = {name: (as_integer if name == "size" else as_string)(f"body.{MESSAGE_FIELDS[name]}") for name in columns}
+    if "bucket_name" in values:
+        values["bucket_name"] = F.when(F.isnotnull("body"), F.coalesce(values["bucket_name"], F.lit(default_bucket)))
+    decoded = parsed.withColumns(values).drop("body")
+    return decoded.withColumn("published_at", iso_timestamp("published_at")) if "published_at" in values else decoded
 
 
-def naming_a_file(messages: DataFrame) -> DataFrame:
-    """The decoded messages that have a `file_key`."""
-    return decode(messages).where(F.col("file_key").isNotNull())
+def naming_a_file(messages: DataFrame, *columns: str) -> DataFrame:
+    """The messages that have a `file_key`, with that and any other given columns decoded."""
+    return decode(messages, ["file_key", *columns]).where(F.isnotnull("file_key"))
 
 
 def is_announcement() -> Column:
@@ -73,13 +78,13 @@ def is_announcement() -> Column:
 
 
 def output_plan(
-    messages: DataFrame, bytes_per_row: int = BYTES_PER_ROW, rows_per_file: int = ROWS_PER_OUTPUT_FILE
+    messages: DataFrame, bytes_per_row: int = BYTES_PER_ROW, rows_per_file: int = MIN_ROWS_PER_FILE
 ) -> DataFrame:
     """For each announced file, the rows to expect from its size and the data files that they should fill."""
     estimated_rows = floor_div(F.col("size"), bytes_per_row)
     output_parts = F.greatest(floor_div(estimated_rows, rows_per_file), F.lit(1))
     return (
-        naming_a_file(messages)
+        naming_a_file(messages, "size")
         .groupBy("file_key")
         .agg(F.coalesce(F.max("size"), F.lit(0)).alias("size"))
         .withColumns(
@@ -129,7 +134,7 @@ def failure_routes(attempts: DataFrame, messages: DataFrame, retry_limit: int =
 def post_routes(tx: Transaction, routes: DataFrame) -> dict[str, int]:
     """Add each route to its queue's outbox unless its attempt was routed before. Returns counts by queue."""
     with Scratch(tx.base.spark) as scratch:
-        new = not_yet_in(posted_routes(tx.base), scratch.keep(routes), ["attempt_id"])
+        new = scratch.keep(not_in(routes, posted_routes(tx.base), ["attempt_id"]))
         posts = [
             partial(tx.append, outbox, new.where(F.col("target_queue") == queue))
             for queue, outbox in OUTBOXES.items()

@@ -7,15 +7,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakehouse.ingest.merge import event_weeks, insert_missing
+from wakehouse.ingest.merge import event_weeks, missing_rows
 from wakehouse.ingest.records import OK, file_verdicts, is_complete, records_of_texts
 from wakehouse.ingest.sensors import NO_FAULT, check_as_gps, is_loadable, with_payload
 from wakehouse.operators.evaluation import use_all_cores
-from wakehouse.operators.joins import not_yet_in
+from wakehouse.operators.joins import narrow_to, not_in
 from wakehouse.session import run_together
+from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction, Warehouse
-from wakehouse.tables import QUARANTINE, RAW_RECORDS, REGISTRY, Table
+from wakehouse.tables import MEASUREMENTS, QUARANTINE, RAW_RECORD_KEY, RAW_RECORDS, REGISTRY, Table
 
 FILE_VERDICTS = Table(
     "file_verdicts",
@@ -44,7 +45,7 @@ def screen_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     def set_aside(tx: Transaction) -> None:
         bad = verdicts.where(F.col("verdict") != OK).select("file_key", F.col("verdict").alias("reason"))
         with Scratch(warehouse.spark) as scratch:
-            new = scratch.keep(not_yet_in(tx.base.read(QUARANTINE), bad, ["file_key", "reason"]))
+            new = scratch.keep(not_in(bad, tx.base.read(QUARANTINE), ["file_key", "reason"]))
             tx.append(QUARANTINE, quarantine_entries(files.join(new, "file_key"), "reason", "file_text"))
 
     warehouse.transact(set_aside)
@@ -53,7 +54,7 @@ def screen_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
 def screen_records(tx: Transaction, raw_records: DataFrame) -> tuple[int, int]:
     """Add each raw record to the good ones or, with its reason, to the quarantined. Returns both counts."""
-    checked = check_as_gps(with_payload(use_all_cores(raw_records)))
+    checked = check_as_gps(with_payload(use_all_cores(raw_records, *RAW_RECORD_KEY)))
     with Scratch(tx.base.spark) as scratch:
         judged = scratch.keep(checked.select(*RAW_RECORDS.columns, F.col("fault").alias("reason")))
         keep = partial(tx.append, GOOD_RECORDS, judged.where(F.col("reason") == NO_FAULT))
@@ -78,7 +79,7 @@ def replay_quarantine(tx: Transaction) -> int:
     text_key = ["file_key", "text_id"]
     entries = tx.base.read(QUARANTINE).withColumn("text_id", F.sha2("raw_text", 256))
     texts = (
-        not_yet_in(tx.base.read(REGISTRY), entries.where(F.col("raw_text").isNotNull()), ["file_key"])
+        not_in(entries.where(F.isnotnull("raw_text")), tx.base.read(REGISTRY), ["file_key"])
         .groupBy(*text_key, F.col("raw_text").alias("file_text"))
         .agg(F.min("first_seen").alias("first_seen"))
         .withColumn("size_bytes", F.octet_length("file_text"))
@@ -89,13 +90,20 @@ def replay_quarantine(tx: Transaction) -> int:
         records, seen = scratch.keep_and_measure(checked, weeks=event_weeks())
 
         rows = records.where(is_loadable()).withColumn("recorded_at", F.current_timestamp())
-        recovered = scratch.keep(rows.select(*text_key).distinct())
-        added = insert_missing(tx, rows, recovered, seen["weeks"])
+        recovered, distinct = scratch.keep_and_measure(rows.select(*text_key).distinct())
+        if not distinct["rows"]:
+            return 0
+        if tx.base.folders_of(MEASUREMENTS, seen["weeks"]):
+            stored = narrow_to(tx.base.read(MEASUREMENTS, seen["weeks"]), recovered, "file_key", distinct["rows"])
+            rows = missing_rows(rows, stored, scratch)
 
         left_over = records.where(~is_loadable()).join(recovered, text_key, "left_semi")
         remaining = entries.join(recovered, text_key, "left_anti").unionByName(
             left_over.withColumnRenamed("fault", "reason").select(*entries.columns)
         )
-        register = partial(tx.append, REGISTRY, recovered.select("file_key").distinct())
-        run_together(tx.base.spark, [register, partial(tx.replace, QUARANTINE, remaining)])
-    return added
+        writes = [
+            partial(tx.append, MEASUREMENTS, rows, sized_for(tx.base.spark, seen["rows"])),
+            partial(tx.append, REGISTRY, recovered.select("file_key").distinct()),
+            partial(tx.replace, QUARANTINE, remaining),
+        ]
+        return run_together(tx.base.spark, writes)[0]

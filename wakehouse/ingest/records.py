@@ -14,13 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakehouse.functions.json_values import as_text, is_present, members
+from wakehouse.functions.json_values import as_text, is_present, member
 from wakehouse.operators.evaluation import use_all_cores
 from wakehouse.operators.json_arrays import cut_into_blocks, parse_blocks, parse_texts
 from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.scratch import checkpoint
 
-RECORD_FIELDS = ("source_id", "measurement", "timestamp", "values")
+# The four fields of a record, and the columns that hold them.
+RECORD_FIELDS = {
+    "source_id": "source_id",
+    "measurement": "measurement",
+    "timestamp": "timestamp_text",
+    "values": "payload",
+}
 LANDED_FILE = ["bucket_name", "file_key"]
 OK = "ok"
 
@@ -49,13 +55,9 @@ class Volume:
     largest_bytes: int
 
     @staticmethod
-    def aggregates() -> dict[str, Column]:
-        """The fields of a Volume as aggregates over rows with `size_bytes`."""
-        return {
-            "files": F.count("*"),
-            "total_bytes": F.coalesce(F.sum("size_bytes"), F.lit(0)),
-            "largest_bytes": F.coalesce(F.max("size_bytes"), F.lit(0)),
-        }
+    def aggregate() -> Column:
+        """The fields of a Volume, as a struct, over rows with `size_bytes`."""
+        return F.expr("struct(count(*), coalesce(sum(size_bytes), 0), coalesce(max(size_bytes), 0))")
 
     def tasks(self, spark: SparkSession) -> int:
         """Enough tasks to use every core, and to give none of them much more than 128 MB."""
@@ -67,12 +69,11 @@ def records_of_texts(
     files: DataFrame, keys: Sequence[str] = ("file_key",), limits: ReadLimits = ReadLimits()
 ) -> DataFrame:
     """The records of a table of files with `file_text` and `size_bytes`, in which `keys` name one file."""
-    volume = Volume(*files.agg(*Volume.aggregates().values()).first())
     is_large = F.col("size_bytes") > limits.whole_file_bytes
-    parsed = parse_texts(use_all_cores(files.where(~is_large).select(*keys, "file_text")))
-    if volume.largest_bytes <= limits.whole_file_bytes:
+    parsed = parse_texts(use_all_cores(files.where(~is_large).select(*keys, "file_text"), *keys))
+    if files.where(is_large).isEmpty():
         return _records(keys, parsed)
-    blocks = cut_into_blocks(files.where(is_large), keys, limits.block_bytes, volume.tasks(files.sparkSession))
+    blocks = cut_into_blocks(files.where(is_large), keys, limits.block_bytes)
     return _records(keys, parsed, parse_blocks(checkpoint(blocks), keys))
 
 
@@ -94,10 +95,7 @@ def records_of_landing(
 
 def is_complete() -> Column:
     """Whether all four fields of a record are there and not null."""
-    source_id, measurement, timestamp_text, payload = (
-        F.col(name).isNotNull() for name in ("source_id", "measurement", "timestamp_text", "payload")
-    )
-    return source_id & measurement & timestamp_text & payload
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in RECORD_FIELDS.values()))
 
 
 def file_verdicts(records: DataFrame, usable: Column, keys: Sequence[str] = ("file_key",)) -> DataFrame:
@@ -124,24 +122,19 @@ def file_verdicts(records: DataFrame, usable: Column, keys: Sequence[str] = ("fi
 
 
 def _records(keys: Sequence[str], whole_files: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
-    parsed = whole_files if pieces is None else whole_files.unionByName(pieces, allowMissingColumns=True)
-    first_no = F.lit(0).cast("bigint") if pieces is None else F.zeroifnull("first_element_no")
-    elements, fields = F.col("elements"), F.col("fields")
-    fault = F.when(elements.isNull(), "malformed_file").when(F.size(elements) == 0, "empty_file")
-    name_bits = (F.when(fields[name].isNotNull(), 1 << bit).otherwise(0) for bit, name in enumerate(RECORD_FIELDS))
+    parsed = whole_files.withColumn("first_element_no", F.expr("0L"))
+    if pieces is not None:
+        parsed = parsed.unionByName(pieces)
+    fault = "CASE WHEN elements IS NULL THEN 'malformed_file' WHEN size(elements) = 0 THEN 'empty_file' END"
+    placed = parsed.withColumn("file_fault", F.expr(fault)).selectExpr(
+        *keys, "file_fault", "first_element_no", "posexplode_outer(elements) AS (place, record)"
+    )
+    name_bits = (f"IF({member('record', name)} IS NULL, 0, {1 << bit})" for bit, name in enumerate(RECORD_FIELDS))
+    every_name = (1 << len(RECORD_FIELDS)) - 1
+    texts = {column: as_text(member("record", name)) for name, column in RECORD_FIELDS.items() if name != "values"}
     return (
-        parsed.select(*keys, elements, fault.alias("file_fault"), first_no.alias("first_no"))
-        .select(*keys, "file_fault", "first_no", F.posexplode_outer(elements).alias("place", "record"))
-        .select("*", members(F.col("record"), RECORD_FIELDS).alias("fields"))
-        .select(
-            *keys,
-            "file_fault",
-            (F.col("first_no") + F.col("place")).alias("record_no"),
-            "record",
-            sum(name_bits).alias("names_seen"),
-            as_text(fields["source_id"]).alias("source_id"),
-            as_text(fields["measurement"]).alias("measurement"),
-            as_text(fields["timestamp"]).alias("timestamp_text"),
-            F.when(is_present(fields["values"]), fields["values"]).alias("payload"),
-        )
+        placed.selectExpr(*keys, "file_fault", "first_element_no + place AS record_no", "record")
+        .withColumns({**texts, "payload": F.expr(member("record", "values"))})
+        .withColumn("payload", F.when(is_present("payload"), F.col("payload")))
+        .withColumn("names_seen", F.when(is_complete(), every_name).otherwise(F.expr(" + ".join(name_bits))))
     )

@@ -22,7 +22,7 @@ NO_FAULT = "none"
 class Sensor:
     """A sensor type: for each of its columns the payload fields that may fill it, the first number winning.
 
-    Its methods take `fields`, the struct that `members` makes of a payload.
+    Its expressions work on a column called `fields`, the struct that `members` makes of a payload.
     """
 
     name: str
@@ -33,17 +33,21 @@ class Sensor:
         """All payload fields that the type reads."""
         return [name for names in self.columns.values() for name in names]
 
-    def values(self, fields: Column) -> dict[str, Column]:
+    def values(self) -> dict[str, Column]:
         """The typed columns. A field that is absent or no number gives null."""
         return {
-            column: F.coalesce(*(as_number(fields[name]) for name in names))
+            column: F.coalesce(*(as_number(f"fields.`{name}`") for name in names))
             for column, names in self.columns.items()
         }
 
-    def accepts(self, fields: Column) -> Column:
-        """Whether the payload is an object in which each field of the type is a number, null or absent."""
-        sound = (as_number(fields[name]).isNotNull() | ~is_present(fields[name]) for name in self.field_names)
-        return reduce(operator.and_, sound, fields.isNotNull())
+    def has_bad_value(self) -> Column:
+        """Whether one of the typed columns is null although the payload holds something for it."""
+        unread = (
+            F.isnull(column) & is_present(f"fields.`{name}`")
+            for column, names in self.columns.items()
+            for name in names
+        )
+        return reduce(operator.or_, unread)
 
 
 GPS = Sensor("gps", {"latitude": ["lat"], "longitude": ["lon"], "speed_knots": ["speed_knots"]})
@@ -68,15 +72,14 @@ def with_payload(raw_records: DataFrame) -> DataFrame:
 
     It is null for JSON null. Text that is no JSON becomes a JSON string: it is there, but it is no object.
     """
-    parsed = with_json_value(raw_records, F.col("values_json"), "payload")
-    payload = F.coalesce("payload", F.col("values_json").cast("variant"))
-    return parsed.withColumn("payload", F.when(is_present(payload), payload))
+    parsed = with_json_value(raw_records, "values_json", "payload")
+    payload = "IF(is_variant_null(payload), NULL, coalesce(payload, CAST(values_json AS VARIANT)))"
+    return parsed.withColumn("payload", F.expr(payload))
 
 
 def check_as_gps(records: DataFrame) -> DataFrame:
     """Check records of any type for the warehouse, which has only the GPS columns. See `check_records`."""
-    fields = F.col("fields")
-    return _checked(records, GPS.field_names, GPS.accepts(fields), GPS.values(fields))
+    return _checked(records, GPS.field_names, GPS.values(), GPS.has_bad_value())
 
 
 def check_records(records: DataFrame, sensors: Sequence[Sensor]) -> DataFrame:
@@ -85,38 +88,36 @@ def check_records(records: DataFrame, sensors: Sequence[Sensor]) -> DataFrame:
     Adds the typed columns, `event_ts`, `date` (the day as the ship wrote it) and `fault`, which is
     'missing_field', 'bad_values', 'bad_timestamp' or NO_FAULT.
     """
-    fields = F.col("fields")
-    accepted, choices = [], {}
+    bad_values, choices = [], {}
     for sensor in sensors:
         of_type = F.col("measurement") == sensor.name
-        accepted.append(of_type & sensor.accepts(fields))
-        for column, value in sensor.values(fields).items():
+        bad_values.append(of_type & sensor.has_bad_value())
+        for column, value in sensor.values().items():
             choices.setdefault(column, []).append(F.when(of_type, value))
     return _checked(
         records.where(F.col("measurement").isin([sensor.name for sensor in sensors])),
         sorted({name for sensor in sensors for name in sensor.field_names}),
-        reduce(operator.or_, accepted),
         {column: F.coalesce(*values) for column, values in choices.items()},
+        reduce(operator.or_, bad_values),
     )
 
 
 def is_loadable() -> Column:
     """Whether a checked record enters the warehouse. One with an unreadable time does, with a null time."""
-    return F.col("fault").isin(NO_FAULT, "bad_timestamp")
+    return F.expr(f"fault IN ('{NO_FAULT}', 'bad_timestamp')")
 
 
 def _checked(
-    records: DataFrame, field_names: Sequence[str], accepted: Column, values: Mapping[str, Column]
+    records: DataFrame, field_names: Sequence[str], values: Mapping[str, Column], has_bad_value: Column
 ) -> DataFrame:
-    text, event_ts = F.col("timestamp_text"), F.col("event_ts")
     parsed = records.withColumns(
-        {"fields": members(F.col("payload"), field_names), "event_ts": iso_timestamp(text)}
+        {"fields": members("payload", field_names), "event_ts": iso_timestamp("timestamp_text")}
     )
+    date = F.expr("CASE WHEN event_ts IS NOT NULL THEN TRY_CAST(left(timestamp_text, 10) AS DATE) END")
     fault = (
         F.when(~is_complete(), "missing_field")
-        .when(~accepted, "bad_values")
-        .when(event_ts.isNull(), "bad_timestamp")
+        .when(F.isnull("fields") | has_bad_value, "bad_values")
+        .when(F.isnull("event_ts"), "bad_timestamp")
         .otherwise(NO_FAULT)
     )
-    date = F.when(event_ts.isNotNull(), F.substring(text, 1, 10).try_cast("date"))
-    return compute_once(parsed, {"fault": fault, "event_ts": event_ts, "date": date, **values}).drop("fields")
+    return compute_once(parsed.withColumns({"date": date, **values}), {"fault": fault}).drop("fields")

@@ -16,7 +16,7 @@ from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction
-from wakehouse.tables import Table
+from wakehouse.tables import RAW_RECORD_KEY, Table
 
 
 def typed_table(sensor: Sensor) -> Table:
@@ -63,10 +63,10 @@ def append_payloads(tx: Transaction, raw_records: DataFrame, sensor: Sensor) ->
 
     Columns that the stored table lacks are added to it. Its old files are not touched, and read them as null.
     """
-    of_type = use_all_cores(raw_records.where(F.col("measurement") == sensor.name))
-    parsed = compute_once(with_payload(of_type), {"fields": members(F.col("payload"), sensor.field_names)})
+    of_type = use_all_cores(raw_records.where(F.col("measurement") == sensor.name), *RAW_RECORD_KEY)
+    parsed = compute_once(with_payload(of_type), {"fields": members("payload", sensor.field_names)})
     objects = parsed.where(F.col("fields").isNotNull())
-    return tx.append(payload_table(sensor), objects.withColumns(sensor.values(F.col("fields"))))
+    return tx.append(payload_table(sensor), objects.withColumns(sensor.values()))
 
 
 def _superseded_reads(raw_records: DataFrame) -> DataFrame:

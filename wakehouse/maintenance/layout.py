@@ -11,16 +11,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wakehouse.functions.times import WEEK, slot_no
+from wakehouse.ingest.loader import REGISTERED
+from wakehouse.operators.evaluation import split_count
 from wakehouse.sources.folders import data_files
-from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse, partition_of
-from wakehouse.tables import MEASUREMENTS, Table
+from wakehouse.sources.layouts import clustered
+from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse, labels_of, partition_of
+from wakehouse.tables import MEASUREMENTS, Table, weeks_between
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
-_CLUSTERED = "clustered-"
+_COMPACTED = "compacted"
 
 
 @dataclass(frozen=True)
@@ -33,27 +35,18 @@ class CompactionReport:
     bytes_after: int
 
 
-def append_clustered(tx: Transaction, table: Table, rows: DataFrame, tasks: int | None = None) -> int:
-    """Add rows so that each data file covers its own narrow range of the table's sort order.
-
-    Ranges are drawn from a sample and so hold equally many rows, however crowded some time or ship is. The
-    input split decides ties, which lets even one sort key be shared out. By default Spark sizes the tasks.
-    """
-    partition = [table.partitioning.value()] if table.partitioning else []
-    order = [*partition, *table.sort_by, F.spark_partition_id()]
-    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
-    return tx.append(table, ranged, rebalance=False, label=_CLUSTERED)
+def store_clustered(warehouse: Warehouse, table: Table, scan: DataFrame) -> int:
+    """Replace a table by the rows of a file scan, in data files that each cover a narrow range of its order."""
+    tasks = max(split_count(scan), warehouse.spark.sparkContext.defaultParallelism)
+    return warehouse.replace(table, scan, clustered(tasks))
 
 
 def scan_time_range(stored: Snapshot, start: datetime, end: datetime, source_id: str | None = None) -> DataFrame:
     """The measurements read from `start` to `end`, both inclusive, of all ships or one.
 
-    Other weeks' folders are pruned, and Parquet statistics skip what lies outside the range in the rest.
+    Other weeks' folders are not even listed, and Parquet statistics skip what lies outside the range in the rest.
     """
-    rows = stored.read_folders(MEASUREMENTS, stored.folders_of(MEASUREMENTS), with_partition=True)
-    week = MEASUREMENTS.partitioning.column
-    in_weeks = F.col(week).between(*(slot_no(F.lit(limit), WEEK) for limit in (start, end)))
-    rows = rows.where(in_weeks & F.col("event_ts").between(start, end)).drop(week)
+    rows = stored.read(MEASUREMENTS, weeks_between(start, end)).where(F.col("event_ts").between(start, end))
     return rows if source_id is None else rows.where(F.col("source_id") == source_id)
 
 
@@ -83,15 +76,20 @@ def compact(
     """
 
     def rewrite(tx: Transaction) -> list[Row]:
-        sizes = folder_sizes(tx.base, tx.base.folders_of(table))
-        partitions = _fragmented_partitions(table, sizes, target_file_bytes)
-        small = [size for partition in partitions for size in partition]
-        if small:
-            folders = [size.folder for size in small]
-            full_files = math.ceil(sum(size.bytes for size in small) / target_file_bytes)
-            tasks = max(full_files, min(len(partitions), warehouse.spark.sparkContext.defaultParallelism) // 2)
-            tx.retire(table, folders)
-            append_clustered(tx, table, tx.base.read_folders(table, folders), tasks)
+        sizes, retired = folder_sizes(tx.base, tx.base.folders_of(table)), []
+        # Rows that are known to be registered are kept apart from others, so that loads can go on skipping them.
+        for registered in (True, False):
+            alike = [size for size in sizes if (REGISTERED in labels_of(size.folder)) == registered]
+            if partitions := _fragmented_partitions(table, alike, target_file_bytes):
+                small = [size for partition in partitions for size in partition]
+                full_files = math.ceil(sum(size.bytes for size in small) / target_file_bytes)
+                tasks = max(full_files, min(len(partitions) // 2, warehouse.spark.sparkContext.defaultParallelism))
+                folders = [size.folder for size in small]
+                labels = [_COMPACTED, REGISTERED] if registered else [_COMPACTED]
+                tx.append(table, tx.base.read_folders(table, folders), clustered(tasks), labels)
+                retired += folders
+        if retired:
+            tx.retire(table, retired)
         return sizes
 
     before = warehouse.transact(rewrite)
@@ -105,7 +103,7 @@ def compact(
 
 
 def _fragmented_partitions(table: Table, sizes: list[Row], target_file_bytes: int) -> list[list[Row]]:
-    """The folders of small files, for each partition that has several such files and some not yet clustered."""
+    """The folders of small files, for each partition that has several such files and some not yet compacted."""
     small = defaultdict(list)
     for size in sizes:
         if size.bytes / size.files < target_file_bytes / 2:
@@ -113,6 +111,5 @@ def _fragmented_partitions(table: Table, sizes: list[Row], target_file_bytes: in
     return [
         folders
         for folders in small.values()
-        if sum(size.files for size in folders) > 1
-        and any(f"/write={_CLUSTERED}" not in size.folder for size in folders)
+        if sum(size.files for size in folders) > 1 and any(_COMPACTED not in labels_of(size.folder) for size in folders)
     ]

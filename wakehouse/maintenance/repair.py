@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.ingest.merge import MERGE_KEY
+from wakehouse.operators.joins import narrow_to
 from wakehouse.operators.shapes import stack
 from wakehouse.sources.scratch import Scratch, checkpoint
 from wakehouse.sources.warehouse import Transaction, Warehouse
@@ -37,19 +38,23 @@ def remove_double_loads(tx: Transaction) -> int:
         .agg((F.min("recorded_at") < F.max("recorded_at")).alias("again"))
         .where("again")
     )
-    write = F.struct(*MERGE_KEY, "recorded_at").alias("write")
     with Scratch(tx.base.spark) as scratch:
-        suspects = rows.join(scratch.keep(written_again), "file_key", "left_semi")
-        writes = suspects.select(*MERGE_KEY, "recorded_at").distinct()
-        first = writes.groupBy(*MERGE_KEY).agg(F.min("recorded_at").alias("recorded_at"))
-        later = writes.select(write).join(first.select(write), "write", "left_anti").select("write.*")
-        later, seen = scratch.keep_and_measure(later, weeks=F.collect_set(MEASUREMENTS.partitioning.value()))
+        files, counted = scratch.keep_and_measure(written_again)
+        suspects = narrow_to(rows.where(F.isnotnull("file_key")), files, "file_key", counted["rows"])
+        doubled = (
+            suspects.groupBy(*MERGE_KEY)
+            .agg(F.min("recorded_at").alias("first_write"), F.max("recorded_at").alias("last_write"))
+            .where("first_write < last_write")
+        )
+        doubled, seen = scratch.keep_and_measure(doubled, weeks=F.collect_set(MEASUREMENTS.partitioning.value()))
 
         removed = 0
-        if seen["weeks"]:
+        if seen["rows"]:
             affected = tx.base.read(MEASUREMENTS, seen["weeks"])
-            repaired = affected.select("*", write).join(later.select(write), "write", "left_anti")
-            removed = affected.count() - tx.replace(MEASUREMENTS, repaired, seen["weeks"])
+            same_key = [affected[name].eqNullSafe(doubled[name]) for name in MERGE_KEY]
+            repaired = affected.join(doubled, [*same_key, F.expr("recorded_at > first_write")], "left_anti")
+            kept = tx.replace(MEASUREMENTS, repaired, seen["weeks"])
+            removed = affected.count() - kept
     log.info("Removed %d rows of double loads", removed)
     return removed
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.functions.file_keys import key_upload_time
+from wakehouse.ingest.loader import REGISTRY_CUTOFF
 from wakehouse.monitoring.landing import LANDING_LIFETIME, expired_files
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
@@ -32,6 +33,7 @@ def apply_retention(
     file still lies in the landing area, from where it would otherwise be loaded again.
     """
     cutoff = now - period
+    tx.marks[REGISTRY_CUTOFF] = max(int(cutoff.timestamp()), tx.base.marks.get(REGISTRY_CUTOFF, 0))
     is_old = F.coalesce(key_upload_time(F.col("file_key")) < cutoff, F.lit(False))
     still_landed = checkpoint(listing.where(is_old).select("file_key", F.lit(True).alias("landed")).distinct())
     marked = {

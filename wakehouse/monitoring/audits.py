@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wakehouse.functions.times import utc_day
 from wakehouse.ingest.messages import naming_a_file
 from wakehouse.monitoring.deliveries import is_dead_letter
+from wakehouse.operators.instants import count_instants
 from wakehouse.operators.intervals import with_overlap_count
 from wakehouse.operators.shapes import count_side_by_side, stack
 from wakehouse.session import small_frame
@@ -95,13 +96,17 @@ def check_no_loss(states: DataFrame) -> LossCheck:
 
 def double_loaded_files(measurements: DataFrame) -> DataFrame:
     """The files that were written more than once, or whose rows repeat a ship and a time."""
+    of_files = measurements.where(F.isnotnull("file_key"))
+    writes = of_files.groupBy("file_key", "recorded_at").count()
+    # The null times of a ship count as one key.
+    keys = count_instants(of_files, ["file_key", "source_id"], "event_ts", "keys").fillna({"keys": 1})
     return (
-        measurements.where(F.col("file_key").isNotNull())
+        stack(writes, keys)
         .groupBy("file_key")
         .agg(
-            F.count("*").alias("table_rows"),
-            F.count_distinct(F.struct("source_id", "event_ts")).alias("distinct_keys"),
-            F.count_distinct("recorded_at").alias("writes"),
+            F.sum("count").alias("table_rows"),
+            F.sum("keys").alias("distinct_keys"),
+            F.count("recorded_at").alias("writes"),
         )
         .where((F.col("writes") > 1) | (F.col("table_rows") > F.col("distinct_keys")))
     )

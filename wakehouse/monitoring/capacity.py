@@ -39,7 +39,7 @@ def rows_from_size(messages: DataFrame, measurements: DataFrame) -> DataFrame:
     size, rows, count = F.col("size").cast("double"), F.col("rows").cast("double"), F.count("*")
     examples = (
         stack(
-            naming_a_file(messages).select("file_key", "size"),
+            naming_a_file(messages, "size").select("file_key", "size"),
             measurements.select("file_key", F.lit(1).alias("rows")),
         )
         .groupBy("file_key")
@@ -62,7 +62,7 @@ def timed_loads(attempts: DataFrame, messages: DataFrame) -> DataFrame:
     """Each file's first successful attempt, with its `worker_id`, the announced `size` and `actual_sec`."""
     first = F.min(F.struct("started_at", "attempt_id", "finished_at", "message_id", "worker_id"))
     loads = attempts.where(has_succeeded() & F.col("file_key").isNotNull()).groupBy("file_key")
-    sizes = decode(messages).where(F.col("size") > 0).select("message_id", "size").distinct()
+    sizes = decode(messages, ["size"]).where(F.col("size") > 0).select("message_id", "size").distinct()
     return (
         loads.agg(first.alias("first"))
         .select("file_key", "first.*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wakehouse.functions.file_keys import key_ship
 from wakehouse.functions.times import whole_seconds_between
 from wakehouse.ingest.messages import naming_a_file
+from wakehouse.operators.joins import not_in, with_flag
 
 LANDING_LIFETIME = timedelta(days=1)
 
@@ -18,7 +19,7 @@ def inventory(listing: DataFrame, registry: DataFrame) -> DataFrame:
     """Files and bytes per bucket and ship prefix, and how many of the files are still to be loaded."""
     prefix = F.coalesce(key_ship(F.col("file_key")), F.lit(""))
     return (
-        _flag(listing, registry, "processed")
+        with_flag(listing, registry, "file_key", "processed")
         .groupBy("bucket_name", prefix.alias("prefix"))
         .agg(
             F.count("*").alias("files"),
@@ -34,15 +35,15 @@ def unsettled_files(
     listing: DataFrame, registry: DataFrame, quarantine: DataFrame, now: datetime, min_age_sec: int = 900
 ) -> DataFrame:
     """The listed files that are older than `min_age_sec` and are neither registered nor quarantined."""
-    settled = registry.select("file_key").union(quarantine.select("file_key")).distinct()
+    settled = registry.select("file_key").union(quarantine.select("file_key"))
     old = listing.where(F.col("modified_at") < now - timedelta(seconds=min_age_sec))
-    return old.join(settled, "file_key", "left_anti")
+    return not_in(old, settled, ["file_key"])
 
 
 def orphan_report(unsettled: DataFrame, messages: DataFrame, now: datetime) -> DataFrame:
     """For each of the `unsettled_files` its age, and whether any message ever announced it."""
     age_sec = whole_seconds_between("modified_at", F.lit(now)).alias("age_sec")
-    flagged = _flag(unsettled, naming_a_file(messages), "announced")
+    flagged = with_flag(unsettled, naming_a_file(messages), "file_key", "announced")
     return flagged.select("file_key", "bucket_name", "size_bytes", age_sec, "announced")
 
 
@@ -51,10 +52,5 @@ def expired_files(
 ) -> DataFrame:
     """The files whose lifetime is over. The records of those that are not `processed` were never loaded."""
     expired = listing.where(F.col("modified_at") <= now - lifetime)
-    return _flag(expired.select("file_key", "bucket_name", "size_bytes", "modified_at"), registry, "processed")
-
-
-def _flag(files: DataFrame, others: DataFrame, name: str) -> DataFrame:
-    """Add a column that tells whether a file's key occurs in another table."""
-    keys = others.select("file_key").distinct().withColumn(name, F.lit(True))
-    return files.join(keys, "file_key", "left").withColumn(name, F.col(name).isNotNull())
+    expired = expired.select("file_key", "bucket_name", "size_bytes", "modified_at")
+    return with_flag(expired, registry, "file_key", "processed")

@@ -14,14 +14,19 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, which would
     parse a JSON text once more for every field tested. It pushes nothing through a generator.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
+    computed = F.explode(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    return rows.withColumn("computed", computed).drop(*columns).select("*", "computed.*").drop("computed")
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan over the cluster if it has too few splits. Large inputs are not shuffled.
+def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a file scan over the cluster, by keys, if it has too few splits. Large inputs are not shuffled.
 
     JSON text compresses so well that a table of a few splits can hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if split_count(scan) < cores else scan
+
+
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks that read a file scan, which is a measure of its size. No job is run."""
+    return scan.rdd.getNumPartitions()

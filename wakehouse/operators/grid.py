@@ -1,84 +1,66 @@
-"""Connected regions of occupied grid cells, in two passes however long the chains of neighbours are."""
+"""Connected regions of occupied grid cells, however long the chains of neighbours are."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakehouse.sources.scratch import checkpoint
-
-Cell = tuple[int, int]
+from wakehouse.sources.scratch import Scratch
 
-_LABELS = "row int, col int, region_row int, region_col int"
-_FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
+_STEPS = [(down, right) for down in (-1, 0, 1) for right in (-1, 0, 1)]
+_LABEL_COLUMNS = ("row", "col", "label_row", "label_col")
 
 
-def label_regions(cells: DataFrame, tile_size: int = 128) -> DataFrame:
-    """Give each distinct `row` and `col` the least cell of its region, as `region_row` and `region_col`.
+def label_regions(cells: DataFrame, scratch: Scratch, tile_size: int = 128) -> DataFrame:
+    """Give each distinct `row` and `col` the least cell of its region, as the struct `region`.
 
-    Cells that touch at a side or a corner are neighbours. The first pass labels square tiles, each with a rim
-    of one cell, in parallel. The second joins labels that met on a rim. Both are bounded by the grid and not
-    by the data: on the 1,801 by 3,601 grid of tenths of a degree a tile holds at most 16,900 cells, and the
-    second pass sees at most about 200,000 links.
+    Cells that touch at a side or a corner are neighbours. Square tiles, each with a rim of one cell, are first
+    labelled in parallel; the tile size bounds what a task holds. Only labels that meet on a rim are then joined.
     """
 
     def tiles_near(axis: str) -> Column:
-        return F.array_distinct(F.array(*(F.floor((F.col(axis) + step) / tile_size) for step in (-1, 0, 1))))
-
-    copies = cells.select("row", "col", F.explode(tiles_near("row")).alias("tile_row"))
-    copies = copies.withColumn("tile_col", F.explode(tiles_near("col")))
-    by_tile = copies.groupBy("tile_row", "tile_col").applyInPandas(_label_tile, _LABELS)
-
-    label = F.struct("region_row", "region_col")
-    labelled = checkpoint(by_tile.groupBy("row", "col").agg(F.collect_set(label).alias("labels")))
-    links = (
-        labelled.select(F.array_min("labels").alias("one"), F.explode("labels").alias("other"))
-        .where(F.col("one") != F.col("other"))
-        .distinct()
-        .select("one.*", "other.*")
-        .toDF("row", "col", "other_row", "other_col")
-    )
-    joined = links.groupBy().applyInPandas(_join_labels, _LABELS)
-    renamed = joined.toDF("region_row", "region_col", "final_row", "final_col")
-    return (
-        labelled.select("row", "col", F.array_min("labels").alias("label"))
-        .select("row", "col", "label.*")
-        .join(renamed, ["region_row", "region_col"], "left")
-        .select(
-            "row",
-            "col",
-            F.coalesce("final_row", "region_row").alias("region_row"),
-            F.coalesce("final_col", "region_col").alias("region_col"),
-        )
-    )
+        return F.expr(f"explode(sequence(floor((`{axis}` - 1) / {tile_size}), floor((`{axis}` + 1) / {tile_size})))")
 
+    copies = cells.withColumn("tile_row", tiles_near("row")).withColumn("tile_col", tiles_near("col"))
+    schema = ", ".join(f"{name} int" for name in _LABEL_COLUMNS)
+    by_tile = copies.groupBy("tile_row", "tile_col").applyInArrow(_label_tile, schema)
 
-def _label_tile(tile: pd.DataFrame) -> pd.DataFrame:
-    cells = set(zip(tile["row"].tolist(), tile["col"].tolist()))
-    near = (((row, col), (row + down, col + right)) for row, col in cells for down, right in _FORWARD_STEPS)
-    return _least_linked(cells, (link for link in near if link[1] in cells))
+    labels = F.expr("collect_set(named_struct('row', label_row, 'col', label_col)) AS labels")
+    labelled = scratch.keep(by_tile.groupBy("row", "col").agg(labels).withColumn("node", F.array_min("labels")))
+    links = labelled.select("node", F.explode("labels").alias("other")).where("node <> other")
+    joined = labelled.join(least_connected(links, scratch), "node", "left")
+    return joined.select("row", "col", F.coalesce("least", "node").alias("region"))
 
 
-def _join_labels(links: pd.DataFrame) -> pd.DataFrame:
-    pairs = [(tuple(link[:2]), tuple(link[2:])) for link in links.to_numpy().tolist()]
-    return _least_linked({cell for pair in pairs for cell in pair}, pairs)
+def least_connected(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `node` of the links between `node` and `other`, with the `least` node that it is connected to.
 
-
-def _least_linked(cells: set[Cell], links: Iterable[tuple[Cell, Cell]]) -> pd.DataFrame:
-    """Union-find: each cell with the least cell that it is linked to."""
-    parent = {cell: cell for cell in cells}
-
-    def root(cell: Cell) -> Cell:
-        while parent[cell] != cell:
-            parent[cell] = parent[parent[cell]]
-            cell = parent[cell]
-        return cell
-
-    for link in links:
-        least, other = sorted(map(root, link))
-        parent[other] = least
-    labels = [(*cell, *root(cell)) for cell in cells]
-    return pd.DataFrame(labels, columns=["row", "col", "region_row", "region_col"])
+    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014), until every component is a star. The passes grow with the logarithm of a chain's length.
+    """
+    while True:
+        both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
+        both_ways = scratch.keep(both_ways)
+        nodes, seen = scratch.keep_and_measure(
+            both_ways.groupBy("node").agg(F.expr("least(node, min(other)) AS least"), F.count("*").alias("links")),
+            unsettled=F.expr("count_if(least < node AND links > 1)"),
+        )
+        if not seen["unsettled"]:
+            return nodes.drop("links")
+        large = both_ways.where("other > node").join(nodes, "node").selectExpr("other AS node", "least AS other")
+        lowest = large.groupBy("node").agg(F.min("other").alias("least"))
+        links = large.join(lowest, "node").selectExpr("IF(other = least, node, other) AS node", "least AS other")
+
+
+def _label_tile(tile: pa.Table) -> pa.Table:
+    """Flood each region of a tile from its least cell."""
+    unseen = set(zip(tile["row"].to_pylist(), tile["col"].to_pylist()))
+    labelled = []
+    for least in sorted(unseen):
+        frontier = {least} & unseen
+        while frontier:
+            unseen -= frontier
+            labelled += [(*cell, *least) for cell in frontier]
+            frontier = {(row + down, col + right) for row, col in frontier for down, right in _STEPS} & unseen
+    return pa.table([pa.array(column, pa.int32()) for column in zip(*labelled)], names=_LABEL_COLUMNS)

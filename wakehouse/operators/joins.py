@@ -1,21 +1,34 @@
-"""Joins of a batch with a stored table that may be far larger than it."""
+"""Membership tests of rows against a table that may repeat its keys, and may be far larger than they are."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+# Keys are broadcast as hashes of eight bytes, so this many take some tens of MB however long they are.
+MAX_BROADCAST_KEYS = 2_000_000
 
-def keys_found_in(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of a batch that a stored table has too."""
-    return stored.select(*keys).join(batch.select(*keys), list(keys), "left_semi").distinct()
 
+def not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys another table lacks. Its repeats are dropped before the shuffle."""
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti")
 
-def not_yet_in(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose keys a stored table lacks. The batch is read twice, so it should be stored.
 
-    A direct anti join cannot broadcast the batch, and would shuffle the whole table for a handful of rows.
-    Looking for the matches first lets Spark broadcast a batch that is small, and only scan the table.
+def with_flag(rows: DataFrame, others: DataFrame, key: str, into: str) -> DataFrame:
+    """Add column `into`, which tells whether a row's key occurs in another table."""
+    found = others.select(key).distinct().withColumn(into, F.lit(True))
+    return rows.join(found, key, "left").withColumn(into, F.isnotnull(into))
+
+
+def narrow_to(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """Cut a table down, while it is scanned, to rows that may share their key with a batch of known size.
+
+    Joining the result instead of the table saves shuffling the table. All matching rows are kept, and perhaps
+    others: a batch too large to broadcast leaves the table as it is, for the join to do the whole work.
     """
-    return batch.join(keys_found_in(stored, batch, keys), list(keys), "left_anti")
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("key_hash")))
+    return stored.join(hashes, F.xxhash64(key) == F.col("key_hash"), "left_semi")

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from wakehouse.functions.json_values import parse_elements
+from wakehouse.operators.evaluation import split_count
 from wakehouse.sources.scratch import checkpoint
 
 _NESTING = "struct<change: int, comma_depth: int, commas: int, first_comma: int, end_depth: int, ends: int>"
@@ -33,12 +34,13 @@ def parse_texts(files: DataFrame) -> DataFrame:
     return parse_elements(files, "file_text", "elements")
 
 
-def cut_into_blocks(files: DataFrame, keys: Sequence[str], block_bytes: int, tasks: int) -> DataFrame:
-    """Cut each `file_text` into rows of `block_no` and `content`, spread over the given number of tasks."""
+def cut_into_blocks(files: DataFrame, keys: Sequence[str], block_bytes: int) -> DataFrame:
+    """Cut each `file_text` of a file scan into rows of `block_no` and `content`, spread over all tasks."""
     whole = files.select(*keys, F.col("file_text").cast("binary").alias("content"))
     numbers = F.sequence(F.lit(0), F.floor(F.octet_length("content") / block_bytes).cast("int"))
     blocks = F.transform(numbers, lambda no: F.substring("content", no * block_bytes + 1, block_bytes))
     numbered = whole.select(*keys, F.posexplode(blocks).alias("block_no", "content"))
+    tasks = max(split_count(files), files.sparkSession.sparkContext.defaultParallelism)
     return numbered.repartition(tasks, *keys, "block_no")
 
 
@@ -48,7 +50,8 @@ def parse_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each row holds some neighbouring `elements` and `first_element_no`, the place of the first in the file.
     """
     cuts = checkpoint(_find_cuts(_outline_blocks(blocks, keys), keys))
-    pieces = _join_pieces(blocks.join(cuts.where("plausible"), [*keys, "block_no"]), keys)
+    # Spark cannot tell how large blocks are, and without the hint might choose to broadcast them.
+    pieces = _join_pieces(blocks.join(cuts.where("plausible").hint("shuffle_hash"), [*keys, "block_no"]), keys)
     parsed = checkpoint(parse_texts(pieces))
 
     stray_comma = (F.size("elements") == 0) & ~F.col("whole_file")

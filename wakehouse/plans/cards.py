@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from wakehouse.functions.times import day_of
 from wakehouse.plans.defaults import AS_OF, output_warehouse
 from wakehouse.plans.sql_parts import NOW, TODAY
 from wakehouse.sources.catalog import describe_views, open_tables, read_table, read_tables, register_views
-from wakehouse.tables import MEASUREMENTS, REGISTRY
+from wakehouse.tables import MEASUREMENTS, REGISTRY, weeks_between
 
 
 def headline_counts(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
@@ -32,7 +32,8 @@ FROM measurements
 
 def records_per_hour(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """Records per hour since this time yesterday."""
-    return cards.records_per_hour(read_table(spark, path, MEASUREMENTS), now)
+    recent = read_table(spark, path, MEASUREMENTS, weeks_between(now - timedelta(hours=24)))
+    return cards.records_per_hour(recent, now)
 
 
 RECORDS_PER_HOUR_SQL = f"""
@@ -43,7 +44,7 @@ FROM measurements WHERE event_ts >= {NOW} - INTERVAL 24 HOURS GROUP BY ALL
 
 def records_per_day(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """Records per day for the last 30 days."""
-    return cards.daily_totals(_last_30_days(spark, path, now)).select("date", "records")
+    return cards.records_per_day(read_table(spark, path, MEASUREMENTS), day_of(now))
 
 
 RECORDS_PER_DAY_SQL = f"""

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakehouse.analytics import panels
 from wakehouse.analytics.dashboards import publish_dashboards, read_dashboards
-from wakehouse.analytics.metrics import FLEET, FLEET_SUMMARY, OVERVIEW, Between, Filters, Period, summarize
+from wakehouse.analytics.metrics import FLEET, OVERVIEW, Between, Filters, Period
 from wakehouse.analytics.rollup import advance_rollup, read_rollup
 from wakehouse.plans.defaults import AS_OF, output_warehouse
 from wakehouse.plans.sql_parts import NOW
 from wakehouse.sources.catalog import read_table
-from wakehouse.tables import MEASUREMENTS
+from wakehouse.tables import MEASUREMENTS, weeks_between
 
 ROLLUP_CUTS = tuple(datetime(2026, 3, day, 12, tzinfo=UTC) for day in (1, 15, 16))
 
@@ -99,7 +99,7 @@ GROUP BY ALL
 
 def metrics_by_each_dimension(spark: SparkSession, path: str) -> DataFrame:
     """The telemetry overview: events, ships and speed in total, and by ship, sensor type and date in turn."""
-    return OVERVIEW.by_each_dimension(summarize(read_table(spark, path, OVERVIEW.table), *OVERVIEW.dimensions))
+    return OVERVIEW.by_each_dimension(read_table(spark, path, OVERVIEW.table))
 
 
 METRICS_BY_EACH_DIMENSION_SQL = """
@@ -115,7 +115,7 @@ FROM measurements GROUP BY GROUPING SETS ((source_id), (measurement), (date), ()
 def kpi_period_comparison(spark: SparkSession, path: str, now: datetime = AS_OF, days: int = 30) -> DataFrame:
     """The KPI grid: each headline measure against the period before."""
     period = Period.last_days(now, days)
-    rows = FLEET.slice(read_table(spark, path, FLEET.table), period.with_previous())
+    rows = _rows_around(spark, path, period.with_previous())
     return panels.kpi_comparison(panels.kpi_summary(rows, period), period)
 
 
@@ -135,8 +135,7 @@ GROUP BY measure
 
 def kpi_sparklines(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """The daily series drawn beside each KPI."""
-    summary = panels.kpi_summary(_period_rows(spark, path, now), Period.last_days(now))
-    return panels.daily_series(summary, panels.KPIS, FLEET_SUMMARY)
+    return panels.daily_series(_period_rows(spark, path, now), panels.KPIS)
 
 
 KPI_SPARKLINES_SQL = f"SELECT CAST(event_ts AS DATE) AS event_day, {_KPIS} FROM {_PERIOD} GROUP BY ALL"
@@ -236,7 +235,7 @@ ORDER BY recorded_at DESC, date NULLS FIRST, source_id, measurement, file_key NU
 
 def ranked_sources(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """The ranked table of the ten busiest ships, with their distinct files and sensor types."""
-    return panels.ranked_sources(summarize(_period_rows(spark, path, now), *panels.KPI_DIMENSIONS))
+    return panels.ranked_sources(_period_rows(spark, path, now))
 
 
 RANKED_SOURCES_SQL = f"""
@@ -260,8 +259,9 @@ def refresh_fleet_dashboards(
     output: str | None = None,
 ) -> DataFrame:
     """Publish every panel of both fleet dashboards in one step, and return all their numbers as stored."""
-    measurements, warehouse = read_table(spark, path, MEASUREMENTS), output_warehouse(spark, output)
-    warehouse.transact(lambda tx: publish_dashboards(tx, measurements, Period.last_days(now, days), filters))
+    period, warehouse = Period.last_days(now, days), output_warehouse(spark, output)
+    measurements = _rows_around(spark, path, period.with_previous())
+    warehouse.transact(lambda tx: publish_dashboards(tx, measurements, period, filters))
     return read_dashboards(warehouse.snapshot())
 
 
@@ -282,4 +282,10 @@ FROM measurements WHERE date IS NOT NULL GROUP BY ALL
 
 
 def _period_rows(spark: SparkSession, path: str, now: datetime) -> DataFrame:
-    return FLEET.slice(read_table(spark, path, FLEET.table), Period.last_days(now))
+    period = Period.last_days(now)
+    return FLEET.slice(_rows_around(spark, path, period), period)
+
+
+def _rows_around(spark: SparkSession, path: str, period: Period) -> DataFrame:
+    """The measurements, less the stored weeks that a period does not touch."""
+    return read_table(spark, path, MEASUREMENTS, weeks_between(period.start, period.end))

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from wakehouse.session import run_together
 from wakehouse.sources.catalog import Tables
+from wakehouse.sources.layouts import as_given
 from wakehouse.sources.scratch import new_work_folder
 from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.tables import Table
@@ -28,7 +29,7 @@ def working_copy(source: Tables, output: str | None, *tables: Table) -> Warehous
 
     def copy(tx: Transaction) -> None:
         missing = [table for table in tables if not tx.base.has(table.name)]
-        run_together(source.spark, [partial(tx.append, table, source.read(table)) for table in missing])
+        run_together(source.spark, [partial(tx.append, table, source.read(table), as_given) for table in missing])
 
     warehouse = output_warehouse(source.spark, output)
     warehouse.transact(copy)

@@ -23,7 +23,7 @@ from wakehouse.plans.sql_parts import (
 )
 from wakehouse.sources.catalog import open_tables, read_table
 from wakehouse.sources.scratch import new_work_folder
-from wakehouse.tables import LANDING_FILES, MEASUREMENTS, QUARANTINE, RAW_RECORDS, REGISTRY
+from wakehouse.tables import LANDING_FILES, MEASUREMENTS, QUARANTINE, RAW_RECORD_KEY, RAW_RECORDS, REGISTRY
 
 HEADING_ROLLOUT = datetime(2026, 2, 15, tzinfo=UTC)
 
@@ -98,7 +98,7 @@ def merge_insert_only(spark: SparkSession, path: str, output: str | None = None)
     """Merge the raw records into a copy of the measurements, adding only what is not there."""
     source = open_tables(spark, path)
     warehouse = working_copy(source, output, MEASUREMENTS)
-    rows = merge.flatten_raw_records(use_all_cores(source.read(RAW_RECORDS)))
+    rows = merge.flatten_raw_records(use_all_cores(source.read(RAW_RECORDS), *RAW_RECORD_KEY))
     warehouse.transact(partial(merge.merge_insert_only, rows=rows))
     return warehouse.read(MEASUREMENTS)
 

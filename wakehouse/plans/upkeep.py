@@ -11,7 +11,7 @@ from wakehouse.maintenance import layout, repair, retention
 from wakehouse.plans.defaults import AS_OF, output_warehouse, working_copy
 from wakehouse.plans.sql_parts import NOW
 from wakehouse.sources.catalog import open_tables, read_table, read_tables
-from wakehouse.sources.warehouse import Transaction
+from wakehouse.sources.layouts import as_given
 from wakehouse.tables import LANDING_FILES, LEGACY_MEASUREMENTS, MEASUREMENTS, QUARANTINE, REGISTRY
 
 
@@ -19,9 +19,9 @@ def migrate_legacy_table(spark: SparkSession, path: str, output: str | None = No
     """Store the legacy table, give it the `file_key` column in place, and append the current rows to it."""
     legacy, current = read_tables(spark, path, LEGACY_MEASUREMENTS, MEASUREMENTS)
     warehouse = output_warehouse(spark, output)
-    warehouse.replace(replace(MEASUREMENTS, columns=LEGACY_MEASUREMENTS.columns), legacy)
+    warehouse.replace(replace(MEASUREMENTS, columns=LEGACY_MEASUREMENTS.columns), legacy, as_given)
     repair.migrate(warehouse)
-    warehouse.append(MEASUREMENTS, current)
+    warehouse.append(MEASUREMENTS, current, as_given)
     return warehouse.snapshot().stored(MEASUREMENTS.name).select(*MEASUREMENTS.columns)
 
 
@@ -37,13 +37,8 @@ def clustered_range_scan(
     output: str | None = None,
 ) -> DataFrame:
     """Store all measurements clustered by time and ship, and read one time range from that table."""
-    measurements, warehouse = read_table(spark, path, MEASUREMENTS), output_warehouse(spark, output)
-
-    def store(tx: Transaction) -> None:
-        tx.retire(MEASUREMENTS, tx.base.folders_of(MEASUREMENTS))
-        layout.append_clustered(tx, MEASUREMENTS, measurements)
-
-    warehouse.transact(store)
+    warehouse = output_warehouse(spark, output)
+    layout.store_clustered(warehouse, MEASUREMENTS, read_table(spark, path, MEASUREMENTS))
     return layout.scan_time_range(warehouse.snapshot(), start, end, source_id)
 
 

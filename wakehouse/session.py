@@ -14,23 +14,23 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
-# Results depend on these, so they are also applied to sessions that were built elsewhere.
+# The jobs rely on these, so they are also applied to sessions that were built elsewhere.
 REQUIRED_SETTINGS = {
     # A name that occurs twice in a JSON object keeps its last value and does not spoil the record.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark's default timestamp encoding has no Parquet statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A join splits up a very common key even where the next step could have reused its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Micro-batches repeat the same few dozen plans: keep their generated code, and build them cheaply.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -46,7 +46,7 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Every source of this package calls it when opened."""
+    """Apply the settings that the jobs rely on. Every source of this package calls it when opened."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     return spark

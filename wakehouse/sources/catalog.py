@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,8 @@ class Export:
         """Whether the table is there."""
         return self.root.exists(f"{name}.parquet")
 
-    def read(self, table: Table) -> DataFrame:
-        """The declared columns of a table."""
+    def read(self, table: Table, partitions: Container[int] | None = None) -> DataFrame:
+        """The declared columns of a table. An export has no partitions to leave out."""
         return self.spark.read.schema(table.ddl).parquet(self._path(table.name))
 
     def stored(self, name: str) -> DataFrame:
@@ -50,9 +50,9 @@ def open_tables(spark: SparkSession, path: str) -> Tables:
     return Warehouse(spark, path).snapshot() if export.root.exists(VERSIONS_FOLDER) else export
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """One table of a warehouse or an export."""
-    return open_tables(spark, path).read(table)
+def read_table(spark: SparkSession, path: str, table: Table, partitions: Container[int] | None = None) -> DataFrame:
+    """One table of a warehouse or an export. Rows outside the given partitions may or may not be left out."""
+    return open_tables(spark, path).read(table, partitions)
 
 
 def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:

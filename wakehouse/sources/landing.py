@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from wakehouse.session import prepare, small_frame
 from wakehouse.sources.folders import Folder
@@ -33,6 +33,8 @@ LISTING = "bucket_name string, file_key string, size_bytes bigint, modified_at t
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FLAT_NAME_PREFIX = "key-"
+# A quoted key that is too long for one file name goes on in a folder, after this mark.
+_FLAT_NAME_BREAK = "+/"
 _ARROW_BATCH_BYTES = 16 << 20
 _ARROW_BATCH_ROWS = 10_000
 _MAX_VALUE_BYTES = 512 << 20
@@ -71,7 +73,8 @@ class LandingArea:
         )
         parts = F.split(F.substr(F.col("path"), F.lit(len(self.root.uri) + 2)), "/", 2)
         name = F.get(parts, 1)
-        key = F.try_url_decode(F.substr(name, F.lit(len(_FLAT_NAME_PREFIX) + 1))) if self.store.flat else name
+        quoted = F.replace(F.substr(name, F.lit(len(_FLAT_NAME_PREFIX) + 1)), F.lit(_FLAT_NAME_BREAK))
+        key = F.try_url_decode(quoted) if self.store.flat else name
         return files.select(
             F.get(parts, 0).alias("bucket_name"),
             key.alias("file_key"),
@@ -80,20 +83,16 @@ class LandingArea:
         ).where(F.col("file_key").isNotNull())
 
     def look_up(self, wanted: DataFrame, retry_pause_sec: float = 0.0) -> DataFrame:
-        """Open each `bucket_name` and `file_key`, giving its `size_bytes` or else an `error_text`.
+        """Open each `bucket_name` and `file_key`, adding its `size_bytes` or else an `error_text`.
 
         A file that cannot be opened is tried again as often as its `retries` column allows.
         """
-        return _map_rows(
-            wanted.select("bucket_name", "file_key", "retries"),
-            partial(self.store.look_up, retry_pause_sec=retry_pause_sec),
-            "bucket_name string, file_key string, size_bytes bigint, error_text string",
-        )
+        look_up = partial(self.store.look_up, retry_pause_sec=retry_pause_sec)
+        return _map_rows(wanted, look_up, f"{wanted.schema.toDDL()}, size_bytes bigint, error_text string")
 
     def read_texts(self, files: DataFrame) -> DataFrame:
         """Add `file_text` to listed files. It is null if a file cannot be read or does not fit in one value."""
-        schema = StructType([*files.schema, StructField("content", BinaryType())])
-        contents = _map_rows(files, self.store.read, schema.toDDL())
+        contents = _map_rows(files, self.store.read, f"{files.schema.toDDL()}, content binary")
         return contents.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
 
     def read_blocks(self, files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
@@ -104,11 +103,12 @@ class LandingArea:
         read = partial(self.store.read, block_bytes=block_bytes)
         return _map_rows(blocks, read, "bucket_name string, file_key string, block_no bigint, content binary")
 
-    def archive(self, files: DataFrame) -> int:
+    def archive(self, files: DataFrame) -> None:
         """Clear files out of their buckets into a new folder of the archive. Nothing is deleted."""
         folder = f"{ARCHIVE_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
         move = partial(self.store.move, folder=folder)
-        return _map_rows(files.select("bucket_name", "file_key"), move, "file_key string").count()
+        moved = _map_rows(files.select("bucket_name", "file_key"), move, "file_key string")
+        moved.write.format("noop").mode("append").save()
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,9 @@ class ObjectStore:
         bucket, key = file["bucket_name"], file["file_key"]
         if key is None:
             raise FileNotFoundError("no file key was given")
-        name = f"{bucket}/{_FLAT_NAME_PREFIX + quote(key, safe='') if self.flat else key}"
+        if self.flat:
+            key = _FLAT_NAME_PREFIX + _FLAT_NAME_BREAK.join(re.findall(".{1,200}", quote(key, safe="")))
+        name = f"{bucket}/{key}"
         if "/" in bucket or bucket == ARCHIVE_FOLDER or {"", ".", ".."} & set(name.split("/")):
             raise FileNotFoundError(f"{name} is not the name of a file in a bucket")
         return name
@@ -147,7 +149,8 @@ class ObjectStore:
             for found in fs.get_file_info(selector):
                 name = found.path.removeprefix(bucket)
                 if found.is_file:
-                    key = unquote(name.removeprefix(_FLAT_NAME_PREFIX)) if self.flat else name
+                    quoted = name.removeprefix(_FLAT_NAME_PREFIX).replace(_FLAT_NAME_BREAK, "")
+                    key = unquote(quoted) if self.flat else name
                     yield {**entry, "file_key": key, "size_bytes": found.size, "modified_at": found.mtime}
                 elif not recursive:
                     yield {**entry, "file_key": name}
@@ -185,10 +188,11 @@ class ObjectStore:
     def move(self, files: Iterable[dict], folder: str) -> Iterator[dict]:
         """Move files into a folder below the root, giving those that were still there to be moved."""
         fs, root = self.location
+        create_folder = cache(fs.create_dir)
         for file in files:
             name = self.name_of(file)
             target = f"{root}/{folder}/{name}"
-            fs.create_dir(target.rpartition("/")[0])
+            create_folder(target.rpartition("/")[0])
             try:
                 fs.move(f"{root}/{name}", target)
             except FileNotFoundError:

@@ -61,7 +61,7 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(self._shared.path(name))
 
     def keep_and_measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Like `keep`, and evaluate aggregates over the rows in the same pass."""
-        seen = Observation()
+        """Like `keep`, and in the same pass evaluate aggregates over the rows and count them, as "rows"."""
+        seen, aggregates = Observation(), {"rows": F.count("*"), **aggregates}
         kept = self.keep(rows.observe(seen, *(column.alias(name) for name, column in aggregates.items())))
         return kept, seen.get

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,23 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from wakehouse.ingest.loader import FileBatch
 from wakehouse.ingest.messages import RETRY_LIMIT, decode
 from wakehouse.ingest.records import OK
-from wakehouse.operators.joins import keys_found_in, not_yet_in
+from wakehouse.operators.joins import narrow_to, not_in, with_flag
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.landing import DEFAULT_BUCKET, LandingArea
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse
 from wakehouse.streaming.runner import start_stream
-from wakehouse.tables import FILE_MESSAGES, MEASUREMENTS, QUARANTINE, REGISTRY, Table, weekly
+from wakehouse.tables import BY_UPLOAD_WEEK, FILE_ATTEMPTS, FILE_MESSAGES, MEASUREMENTS, QUARANTINE, REGISTRY, Table
 
-_BY_QUEUE_WEEK = weekly("queue_week", "enqueued_at")
-
-HANDLED_MESSAGES = Table(
-    "handled_messages",
-    {"message_id": "bigint", "enqueued_at": "timestamp", "file_key": "string", "outcome": "string"},
-    _BY_QUEUE_WEEK,
-    write_key="message_id",
-)
+HANDLED_MESSAGES = replace(FILE_MESSAGES, columns={**FILE_MESSAGES.columns, "file_key": "string", "outcome": "string"})
 DEAD_LETTERS = Table("dead_letters", {**FILE_MESSAGES.columns, "error_text": "string"})
 
 # What became of a file. Where several messages name it, the first of these that applies to any counts.
@@ -37,11 +31,12 @@ OUTCOMES = ("loaded", "duplicate", "rejected", "not_found", "unreadable")
 
 @dataclass(frozen=True)
 class Consumer:
-    """Works off a stream of messages, a batch at a time.
+    """Works off a stream of messages, a batch at a time. Consumers that share a warehouse need their own names.
 
     A message is done when its row in HANDLED_MESSAGES is published, which happens in one transaction with
     the rows of its file. One whose file cannot be fetched is tried again until its retry count reaches
-    `retry_limit`, and then goes to DEAD_LETTERS with its error.
+    `retry_limit`, and then goes to DEAD_LETTERS with its error. Every try is noted in FILE_ATTEMPTS, with the
+    times of its batch, so that the reports on queue and deliveries work on the warehouse.
     """
 
     landing: LandingArea
@@ -49,91 +44,105 @@ class Consumer:
     retry_limit: int = RETRY_LIMIT
     default_bucket: str = DEFAULT_BUCKET
     retry_pause_sec: float = 1.0
+    name: str = "consumer"
 
-    def start(self, messages: DataFrame, every: str | None = None, name: str = "consumer") -> StreamingQuery:
-        """Start consuming. Consumers that share a warehouse need different names."""
-        return start_stream(messages, self.warehouse, name, lambda batch, _no: self.handle(batch), every)
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start consuming a stream with the columns of FILE_MESSAGES."""
+        return start_stream(messages, self.warehouse, self.name, lambda batch, _no: self.handle(batch), every)
 
     def handle(self, messages: DataFrame) -> None:
         """Deal with one batch of messages. Handling a message again changes nothing."""
-        spark = self.warehouse.spark
+        spark, started_at = self.warehouse.spark, datetime.now(UTC)
         with Scratch(spark) as scratch:
-            decoded, weeks = scratch.keep_and_measure(
-                decode(messages.distinct(), self.default_bucket).select(
-                    *FILE_MESSAGES.columns, "bucket_name", "file_key"
-                ),
-                queued=F.collect_set(_BY_QUEUE_WEEK.value()),
-                uploaded=F.collect_set(REGISTRY.partitioning.value()),
+            decoded, figures = scratch.keep_and_measure(
+                decode(messages.distinct(), ["bucket_name", "file_key"], self.default_bucket),
+                queue_weeks=F.collect_set(FILE_MESSAGES.partitioning.value()),
+                upload_weeks=F.collect_set(BY_UPLOAD_WEEK.value()),
             )
+            narrow = partial(narrow_to, batch=decoded, key="file_key", batch_rows=figures["rows"])
             seen = self.warehouse.snapshot()
-            found = scratch.keep(self._look_up(decoded, seen.read(REGISTRY, weeks["uploaded"])))
-            batch = FileBatch.read(self.landing, found.where(F.col("size_bytes").isNotNull()), seen, scratch)
+            sought = scratch.keep(self._look_up(decoded, narrow(seen.read(REGISTRY, figures["upload_weeks"]))))
+            batch = FileBatch(self.landing, sought.where(F.isnotnull("size_bytes")), seen, scratch)
 
             def settle(tx: Transaction) -> None:
-                files = _file_outcomes(tx.base, weeks["uploaded"], decoded, found, batch.outcomes)
-                new = not_yet_in(tx.base.read(HANDLED_MESSAGES, weeks["queued"]), decoded, ["message_id"])
-                self._record(tx, new.join(scratch.keep(files), F.col("file_key").eqNullSafe(F.col("named_file"))))
+                files = _file_outcomes(
+                    sought,
+                    batch.outcomes,
+                    registered_since=narrow(tx.base.read_added(REGISTRY, seen)),
+                    quarantined=narrow(tx.base.read(QUARANTINE, figures["upload_weeks"])),
+                )
+                earlier = narrow(tx.base.read(FILE_MESSAGES, figures["queue_weeks"]), key="message_id")
+                handled = not_in(decoded, earlier, ["message_id"]).join(files, F.expr("file_key <=> named_file"))
+                self._record(tx, scratch.keep(handled), started_at)
 
             self.warehouse.transact(lambda tx: run_together(spark, [partial(batch.write, tx), partial(settle, tx)]))
             batch.clear_landing()
 
     def _look_up(self, decoded: DataFrame, registry: DataFrame) -> DataFrame:
-        """Look for each unregistered file once, however many messages name it."""
+        """Look for each file once, however many messages name it. Nobody waits for one that is `registered`."""
         retries_left = self.retry_limit - F.coalesce("retry_count", F.lit(0))
         wanted = decoded.groupBy("bucket_name", "file_key").agg(F.max(retries_left).alias("retries"))
-        wanted = wanted.join(keys_found_in(registry, decoded, ["file_key"]), "file_key", "left_anti")
-        spread = wanted.repartition(self.warehouse.spark.sparkContext.defaultParallelism, "file_key")
+        wanted = with_flag(wanted, registry, "file_key", "registered")
+        wanted = wanted.withColumn("retries", F.expr("IF(registered, 0, retries)"))
+        spread = wanted.repartition(self.warehouse.spark.sparkContext.defaultParallelism, "bucket_name", "file_key")
         return self.landing.look_up(spread, self.retry_pause_sec)
 
-    def _record(self, tx: Transaction, handled: DataFrame) -> None:
-        failed = handled.where(F.col("outcome").isin("not_found", "unreadable"))
-        dead = failed.withColumn("retry_count", F.greatest("retry_count", F.lit(self.retry_limit)))
-        writes = [partial(tx.append, HANDLED_MESSAGES, handled), partial(tx.append, DEAD_LETTERS, dead)]
-        run_together(self.warehouse.spark, writes)
+    def _record(self, tx: Transaction, handled: DataFrame, started_at: datetime) -> None:
+        failed, first_try = F.isnotnull("error_text"), F.coalesce("retry_count", F.lit(0))
+        last_try = F.greatest(first_try, F.when(failed, self.retry_limit))
+        attempts = handled.withColumn("retry_count", F.explode(F.sequence(first_try, last_try))).withColumns(
+            {
+                "attempt_id": F.xxhash64("message_id", "retry_count"),
+                "worker_id": F.lit(self.name),
+                "started_at": F.lit(started_at),
+                "finished_at": F.current_timestamp(),
+            }
+        )
+        outputs = {
+            HANDLED_MESSAGES: handled,
+            FILE_ATTEMPTS: attempts,
+            DEAD_LETTERS: handled.where(failed).withColumn("retry_count", last_try).hint("rebalance"),
+        }
+        run_together(self.warehouse.spark, [partial(tx.append, *output) for output in outputs.items()])
 
 
 def outcome_per_file(stored: Snapshot) -> DataFrame:
     """For each announced file what became of it, the messages that named it, and its rows in the table."""
-    handled = stored.read(HANDLED_MESSAGES).select("file_key", _rank(F.col("outcome")).alias("rank"))
+    handled = stored.read(HANDLED_MESSAGES).select("file_key", "outcome")
     return (
-        stack(handled, stored.read(MEASUREMENTS).where(F.col("file_key").isNotNull()).select("file_key"))
+        stack(handled, stored.read(MEASUREMENTS).where(F.isnotnull("file_key")).select("file_key"))
         .groupBy("file_key")
         .agg(
-            _outcome(F.min("rank")).alias("outcome"),
-            F.count("rank").alias("messages"),
-            F.count_if(F.col("rank").isNull()).alias("table_rows"),
+            _best_outcome(),
+            F.count("outcome").alias("messages"),
+            F.count_if(F.isnull("outcome")).alias("table_rows"),
         )
         .where(F.col("messages") > 0)
     )
 
 
 def _file_outcomes(
-    stored: Snapshot, upload_weeks: list[int], decoded: DataFrame, found: DataFrame, read: DataFrame
+    sought: DataFrame, read: DataFrame, registered_since: DataFrame, quarantined: DataFrame
 ) -> DataFrame:
-    """The `outcome` and `error_text` of each `named_file` of a batch, null standing for no file."""
-
-    def known_to(table: DataFrame, outcome: str) -> DataFrame:
-        return table.join(decoded, "file_key", "left_semi").select("file_key", F.lit(outcome).alias("outcome"))
-
-    failure = F.when(F.col("file_key").isNull(), "unreadable").otherwise("not_found")
-    verdict = F.when(F.col("verdict") == OK, "loaded").otherwise("rejected")
+    """The `outcome` of each `named_file` of a batch, null standing for no file, and the `error_text` of failures."""
+    before_reading = "CASE WHEN registered THEN 'duplicate' WHEN file_key IS NULL THEN 'unreadable' ELSE 'not_found' END"
     evidence = stack(
-        found.select("file_key", "error_text", failure.alias("outcome")),
-        read.select("file_key", verdict.alias("outcome")),
-        known_to(stored.read(REGISTRY, upload_weeks), "duplicate"),
-        known_to(stored.read(QUARANTINE), "rejected"),
+        sought.selectExpr("file_key", "error_text", f"{before_reading} AS outcome"),
+        read.selectExpr("file_key", f"IF(verdict = '{OK}', 'loaded', 'rejected') AS outcome"),
+        registered_since.selectExpr("file_key", "'duplicate' AS outcome"),
+        quarantined.selectExpr("file_key", "'rejected' AS outcome"),
     )
-    return evidence.groupBy(F.col("file_key").alias("named_file")).agg(
-        _outcome(F.min(_rank(F.col("outcome")))).alias("outcome"),
-        F.coalesce(F.max("error_text"), F.lit("OSError: the file was there but could not be read")).alias(
-            "error_text"
-        ),
+    error_text = """CASE outcome
+        WHEN 'unreadable' THEN 'SchemaError: the message names no file'
+        WHEN 'not_found' THEN coalesce(error_text, 'OSError: the file was there but could not be read') END"""
+    return (
+        evidence.groupBy(F.col("file_key").alias("named_file"))
+        .agg(_best_outcome(), F.max("error_text").alias("error_text"))
+        .withColumn("error_text", F.expr(error_text))
     )
 
 
-def _rank(outcome: Column) -> Column:
-    return F.array_position(F.lit(list(OUTCOMES)), outcome).cast("int")
-
-
-def _outcome(rank: Column) -> Column:
-    return F.element_at(F.lit(list(OUTCOMES)), rank)
+def _best_outcome() -> Column:
+    """Aggregate: the `outcome` that comes first in OUTCOMES."""
+    in_order = F.lit(list(OUTCOMES))
+    return F.element_at(in_order, F.min(F.array_position(in_order, F.col("outcome"))).cast("int")).alias("outcome")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakehouse.functions.times import DAY, MICROS_PER_SECOND, WEEK, micros_between, seconds_between
-from wakehouse.operators.joins import not_yet_in
+from wakehouse.operators.joins import narrow_to
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.scratch import Scratch
@@ -21,17 +21,14 @@ from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.streaming.runner import start_stream, transact_once
 from wakehouse.tables import Table, weekly
 
-SEEN_MESSAGES = Table(
-    "queue_wait_messages",
-    {"message_id": "bigint", "enqueued_at": "timestamp"},
-    weekly("queue_week", "enqueued_at"),
-)
-SEEN_ATTEMPTS = Table(
-    "queue_wait_attempts",
-    {"attempt_id": "bigint", "message_id": "bigint", "worker_id": "string", "started_at": "timestamp"},
-    weekly("start_week", "started_at"),
+_IDENTITY = {"attempt_id": "bigint", "message_id": "bigint", "worker_id": "string"}
+
+# Every message and attempt seen so far, with the moment at which it was queued or started. Messages lack attempt_id.
+ARRIVALS = Table("queue_wait_arrivals", {**_IDENTITY, "moment": "timestamp"}, weekly("arrival_week", "moment"))
+
+QUEUE_WAITS = Table(
+    "queue_waits", {**_IDENTITY, "started_at": "timestamp", "wait_sec": "double"}, weekly("start_week", "started_at")
 )
-QUEUE_WAITS = Table("queue_waits", {**SEEN_ATTEMPTS.columns, "wait_sec": "double"}, SEEN_ATTEMPTS.partitioning)
 
 
 def start_queue_waits(
@@ -45,33 +42,34 @@ def start_queue_waits(
 
     It does not matter which of the two arrives first, how much later the other comes, or how often.
     """
-    arrivals = stack(messages.select(*SEEN_MESSAGES.columns), attempts.select(*SEEN_ATTEMPTS.columns))
-    second = F.unix_seconds(F.coalesce("enqueued_at", "started_at"))
+    arrivals = stack(
+        attempts.selectExpr(*_IDENTITY, "started_at AS moment"),
+        messages.selectExpr("message_id", "enqueued_at AS moment"),
+    )
+    second = F.unix_seconds("moment")
     reach = F.sequence(F.floor((second - max_wait_sec) / WEEK), F.floor((second + max_wait_sec) / WEEK))
 
     def handle_batch(rows: DataFrame, batch_no: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            rows, seen = scratch.keep_and_measure(rows.distinct(), weeks=F.flatten(F.collect_set(reach)))
-            job = partial(_match_batch, arrivals=rows, weeks=set(seen["weeks"]), max_wait_sec=max_wait_sec)
-            transact_once(warehouse, QUEUE_WAITS.name, batch_no, job)
+            rows, batch = scratch.keep_and_measure(rows, weeks=F.flatten(F.collect_set(reach)))
 
-    return start_stream(arrivals, warehouse, QUEUE_WAITS.name, handle_batch, every)
+            def match(tx: Transaction) -> None:
+                earlier = narrow_to(tx.base.read(ARRIVALS, set(batch["weeks"])), rows, "message_id", batch["rows"])
+                both = stack(earlier, rows.withColumn("is_new", F.lit(True)))
+                known = scratch.keep(both.groupBy(*ARRIVALS.columns).agg(F.expr("every(is_new IS TRUE) AS is_new")))
+                outputs = {QUEUE_WAITS: _new_waits(known, max_wait_sec), ARRIVALS: known.where("is_new")}
+                run_together(warehouse.spark, [partial(tx.append, *output) for output in outputs.items()])
 
+            transact_once(warehouse, QUEUE_WAITS.name, batch_no, match)
 
-def _match_batch(tx: Transaction, arrivals: DataFrame, weeks: set[int], max_wait_sec: int) -> None:
-    old_messages, old_attempts = tx.base.read(SEEN_MESSAGES, weeks), tx.base.read(SEEN_ATTEMPTS, weeks)
-    is_message = F.col("attempt_id").isNull()
-    messages = arrivals.where(is_message).select(*SEEN_MESSAGES.columns)
-    attempts = arrivals.where(~is_message).select(*SEEN_ATTEMPTS.columns)
-    new_messages = not_yet_in(old_messages, messages, ["message_id"])
-    new_attempts = not_yet_in(old_attempts, attempts, ["attempt_id"])
+    return start_stream(arrivals, warehouse, QUEUE_WAITS.name, handle_batch, every)
 
-    # A pair is found in the batch that brings the later of its two sides.
-    pairs = new_attempts.join(old_messages.unionByName(new_messages), "message_id").unionByName(
-        old_attempts.join(new_messages, "message_id")
-    )
-    in_time = micros_between("enqueued_at", "started_at").between(0, max_wait_sec * MICROS_PER_SECOND)
-    waits = pairs.where(in_time).withColumn("wait_sec", seconds_between("enqueued_at", "started_at"))
 
-    outputs = {QUEUE_WAITS: waits, SEEN_MESSAGES: new_messages, SEEN_ATTEMPTS: new_attempts}
-    run_together(tx.base.spark, [partial(tx.append, *output) for output in outputs.items()])
+def _new_waits(known: DataFrame, max_wait_sec: int) -> DataFrame:
+    """The pairs among distinct arrivals of which at least one side `is_new`, so that each is found once."""
+    messages = known.where(F.isnull("attempt_id"))
+    messages = messages.selectExpr("message_id", "moment AS enqueued_at", "is_new AS is_new_message")
+    attempts = known.where(F.isnotnull("attempt_id")).withColumnRenamed("moment", "started_at")
+    in_time = micros_between("enqueued_at", "started_at").between(0, max_wait_sec * MICROS_PER_SECOND)
+    pairs = attempts.join(messages, "message_id").where(in_time & F.expr("is_new OR is_new_message"))
+    return pairs.withColumn("wait_sec", seconds_between("enqueued_at", "started_at"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,11 @@ def weekly(column: str, instant: str) -> Partitioning:
     return Partitioning(column, lambda: slot_no(instant, WEEK))
 
 
+def weeks_between(start: datetime, end: datetime | None = None) -> range:
+    """The `weekly` partitions that hold the time from `start` to `end`, inclusive, or from `start` on."""
+    return range(int(start.timestamp() // WEEK), int(end.timestamp() // WEEK) + 1 if end else 1 << 31)
+
+
 MEASUREMENTS = Table(
     "measurements",
     {
@@ -82,16 +88,14 @@ LEGACY_MEASUREMENTS = Table(
 )
 
 # A key carries its upload time, so the folder in which to look it up follows from the key alone.
-REGISTRY = Table(
-    "processed_files",
-    {"file_key": "string"},
-    Partitioning("upload_week", lambda: slot_no(key_upload_time(F.col("file_key")), WEEK)),
-    write_key="file_key",
-)
+BY_UPLOAD_WEEK = Partitioning("upload_week", lambda: slot_no(key_upload_time(F.col("file_key")), WEEK))
+
+REGISTRY = Table("processed_files", {"file_key": "string"}, BY_UPLOAD_WEEK, write_key="file_key")
 
 QUARANTINE = Table(
     "quarantined_inputs",
     {"file_key": "string", "reason": "string", "raw_text": "string", "first_seen": "timestamp"},
+    BY_UPLOAD_WEEK,
     write_key="file_key",
 )
 
@@ -109,6 +113,8 @@ LANDING_FILES = Table(
 FILE_MESSAGES = Table(
     "file_messages",
     {"message_id": "bigint", "enqueued_at": "timestamp", "message_json": "string", "retry_count": "int"},
+    weekly("queue_week", "enqueued_at"),
+    write_key="message_id",
 )
 
 FILE_ATTEMPTS = Table(
@@ -123,8 +129,11 @@ FILE_ATTEMPTS = Table(
         "finished_at": "timestamp",
         "error_text": "string",
     },
+    weekly("start_week", "started_at"),
 )
 
+RAW_RECORD_KEY = ("file_key", "record_no")
+
 RAW_RECORDS = Table(
     "raw_records",
     {
