@@ -29,6 +29,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [(row[place] is not None, row[place]) for place in places])
 
 
+def values_of(result: DataFrame, column: str) -> list:
+    """The sorted values of one column."""
+    return [value for (value,) in rows_of(result.select(column))]
+
+
+def as_dict(result: DataFrame, key: str, *columns: str) -> dict:
+    """For each key its value of one column, or its tuple of several."""
+    rows = rows_of(result.select(key, *columns))
+    found = {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows}
+    assert len(found) == len(rows), f"{key} is not unique"
+    return found
+
+
 def assert_same(
     actual: DataFrame, expected: DataFrame | pa.Table, tolerances: Mapping[str, float] | None = None
 ) -> None:

@@ -59,9 +59,14 @@ def parse_elements(rows: DataFrame, text: str, into: str) -> DataFrame:
     return rows.withColumn(into, F.when(complete & one_value, F.get(into, 0))).drop(text, "opener")
 
 
-def member(value: str, name: str) -> str:
+def member(value: str, name: str, sql_type: str = "variant") -> str:
     """The SQL for one field of an object, which is null if absent, to pass to an accessor."""
-    return f"try_variant_get({value}, '$[\"{name}\"]')"
+    return f"try_variant_get({value}, '$[\"{name}\"]', '{sql_type}')"
+
+
+def member_text(value: str, name: str) -> Column:
+    """`as_text` of a `member`, in one step."""
+    return F.expr(member(value, name, "string"))
 
 
 def members(value: str, names: Iterable[str]) -> Column:
@@ -101,8 +106,8 @@ def as_integer(value: str) -> Column:
 
 
 def as_number(value: str) -> Column:
-    """The value as a double if it is a JSON number."""
-    return _convert(value, "double", only_from=["DEC", "BIG", "DOU"])
+    """The value as a double if it is a JSON number. As JSON text a quoted number keeps its quotes, and fails."""
+    return F.expr(f"IF(is_variant_null({value}), NULL, TRY_CAST(to_json({value}) AS DOUBLE))")
 
 
 def _parse_before(text: Column, marker: str, sql_type: str) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakehouse.functions.json_values import all_members, as_text, json_type, member
+from wakehouse.functions.json_values import all_members, json_type, member_text
 from wakehouse.functions.times import floor_div
 from wakehouse.ingest.sensors import GPS, with_payload
 from wakehouse.operators.evaluation import use_all_cores
@@ -20,16 +20,14 @@ _JSON_LINE = "file_key string, chunk_no int, record_no bigint, record variant"
 
 def bronze_rows(records: DataFrame) -> DataFrame:
     """Rows of the raw record table, loaded now, from the records of files."""
-    return records.where(F.col("record_no").isNotNull()).select(
-        "file_key",
-        F.col("record_no").cast("int"),
-        "source_id",
-        "measurement",
-        "timestamp_text",
-        F.to_json("payload").alias("values_json"),
-        F.current_timestamp().alias("loaded_at"),
-        F.array_size(F.map_keys(all_members("payload"))).alias("value_fields"),
-    )
+    rows = records.where(F.isnotnull("record_no")).withColumn("loaded_at", F.current_timestamp())
+    return rows.select("*", *payload_columns()).select(*BRONZE.columns)
+
+
+def payload_columns() -> list[Column]:
+    """A record's payload as JSON text, and its number of fields if it is an object."""
+    value_fields = F.array_size(F.map_keys(all_members("payload")))
+    return [F.to_json("payload").alias("values_json"), value_fields.alias("value_fields")]
 
 
 def write_json_lines(records: DataFrame, path: str, chunk_size: int = 1000) -> None:
@@ -53,7 +51,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def chunk_summary(lines: DataFrame) -> DataFrame:
     """The size of each chunk, and the unparsed timestamps of its first and its last record."""
-    timestamp = as_text(member("record", "timestamp"))
+    timestamp = member_text("record", "timestamp")
     return (
         lines.select("file_key", "chunk_no", "record_no", timestamp.alias("timestamp"))
         .groupBy("file_key", "chunk_no")

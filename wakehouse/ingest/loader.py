@@ -15,59 +15,81 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakehouse.functions.file_keys import key_upload_time
-from wakehouse.ingest.merge import event_weeks, missing_rows
-from wakehouse.ingest.quarantine import quarantine_entries, rejected_text
-from wakehouse.ingest.records import LANDED_FILE, OK, ReadLimits, Volume, file_verdicts, records_of_landing
+from wakehouse.ingest.batch import DUPLICATE, FileBatch, LoadReport, Offer
+from wakehouse.ingest.bronze import payload_columns
+from wakehouse.ingest.merge import event_weeks
+from wakehouse.ingest.quarantine import rejected_text
+from wakehouse.ingest.records import LANDED_FILE, ReadLimits, file_verdicts, records_of_landing
 from wakehouse.ingest.sensors import check_as_gps, is_loadable
-from wakehouse.operators.joins import narrow_to, not_in
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.landing import LandingArea
-from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
-from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse, labels_of
-from wakehouse.tables import BY_UPLOAD_WEEK, MEASUREMENTS, QUARANTINE, REGISTRY
+from wakehouse.sources.warehouse import Snapshot, Warehouse
+from wakehouse.tables import MEASUREMENTS, REGISTRY
 
 log = logging.getLogger(__name__)
 
-DUPLICATE = "duplicate"
-
-# The label of measurement folders whose files were registered in the transaction that wrote their rows.
-REGISTERED = "registered"
-
-# The mark that holds the upload time, in seconds, before which retention may have dropped registry entries.
-REGISTRY_CUTOFF = "registry_cutoff"
-
 _READING_COLUMNS = [name for name in MEASUREMENTS.columns if name != "recorded_at"]
 
 
 @dataclass(frozen=True)
-class LoadReport:
-    """What one batch did. Offered files that were not loaded were known, rejected or unreadable."""
-
-    offered_files: int
-    loaded_files: int
-    added_rows: int
-    quarantine_entries: int
+class Loader:
+    """Brings files from a landing area into a warehouse, whose tables it creates if they are absent.
 
+    The measurements table has only the GPS columns. With `keep_raw`, every record also goes to the raw layer
+    with its whole payload, from which tables for other sensor types can be built.
+    """
 
-def load_landing(spark: SparkSession, landing_path: str, warehouse_path: str, flat: bool = False) -> LoadReport:
-    """Load everything that lies in a landing area, creating the warehouse tables if they are absent."""
-    landing = LandingArea(spark, landing_path, flat)
-    return load_files(landing, Warehouse(spark, warehouse_path), landing.listing())
+    landing: LandingArea
+    warehouse: Warehouse
+    keep_raw: bool = False
+    limits: ReadLimits = ReadLimits()
+
+    def load(self, listing: DataFrame | None = None) -> LoadReport:
+        """Load the listed files, by default all, as one batch, and clear those that are dealt with."""
+        listing = self.landing.listing() if listing is None else listing
+        with Scratch(self.warehouse.spark) as scratch:
+            batch = self.read(listing, self.warehouse.snapshot(), scratch)
+            report = self.warehouse.transact(batch.write)
+            batch.clear_landing()
+        log.info("%s", report)
+        return report
+
+    def read(self, listing: DataFrame, seen: Snapshot, scratch: Scratch) -> FileBatch:
+        """Parse and check the listed files. Those in the registry of `seen` are not even opened."""
+        offer = Offer.of(listing, scratch)
+        registered = offer.entries_in(seen, REGISTRY).distinct()
+        fresh = offer.files.join(registered, "file_key", "left_anti")
+        known = offer.files.join(registered, "file_key", "left_semi")
+
+        raw_columns = ["record_no", "timestamp_text", *payload_columns()] if self.keep_raw else []
+        checked = check_as_gps(records_of_landing(self.landing, fresh, offer.volume, self.limits)).select(
+            "bucket_name", "file_fault", "names_seen", "fault", rejected_text(), *_READING_COLUMNS, *raw_columns
+        )
+        records, found = scratch.keep_and_measure(
+            stack(checked, known.select(*LANDED_FILE, F.lit(DUPLICATE).alias("file_fault"))),
+            weeks=event_weeks(),
+            loadable=F.count_if(is_loadable()),
+            faults=F.count_if(~is_loadable()),
+        )
+        return FileBatch(
+            self.landing,
+            scratch,
+            seen,
+            offer,
+            records,
+            outcomes=scratch.keep(file_verdicts(records, is_loadable(), LANDED_FILE)),
+            loadable_records=found["loadable"],
+            has_faults=found["faults"] > 0,
+            event_weeks=found["weeks"],
+            keep_raw=self.keep_raw,
+        )
 
 
-def load_files(
-    landing: LandingArea, warehouse: Warehouse, files: DataFrame, limits: ReadLimits = ReadLimits()
-) -> LoadReport:
-    """Load the listed files of a landing area as one batch, and clear those that are dealt with."""
-    with Scratch(warehouse.spark) as scratch:
-        batch = FileBatch(landing, files, warehouse.snapshot(), scratch, limits)
-        report = warehouse.transact(batch.write)
-        batch.clear_landing()
-    log.info("%s", report)
-    return report
+def load_landing(spark: SparkSession, landing_path: str, warehouse_path: str, flat: bool = False) -> LoadReport:
+    """Load everything that lies in the landing area at one path into the warehouse at another."""
+    return Loader(LandingArea(spark, landing_path, flat), Warehouse(spark, warehouse_path)).load()
 
 
 def load_concurrently(landing: LandingArea, warehouse_path: str, offers: Sequence[DataFrame]) -> list[LoadReport]:
@@ -76,97 +98,5 @@ def load_concurrently(landing: LandingArea, warehouse_path: str, offers: Sequenc
     Workers share nothing but the stored tables, so they could as well be separate applications.
     """
     spark = landing.spark
-    workers = [partial(load_files, landing, Warehouse(spark, warehouse_path), files) for files in offers]
+    workers = [partial(Loader(landing, Warehouse(spark, warehouse_path)).load, listing) for listing in offers]
     return run_together(spark, workers)
-
-
-class FileBatch:
-    """Listed files, read and checked once, that can then be written as often as conflicts require.
-
-    Of each key one copy is read, and none if the registry of the snapshot `seen` has it. `outcomes` has a row
-    for each file that is dealt with, whose `verdict` is 'ok', 'duplicate' or the reason for rejecting it.
-    A file that could not be read has none, and stays for a later batch.
-    """
-
-    def __init__(
-        self,
-        landing: LandingArea,
-        files: DataFrame,
-        seen: Snapshot,
-        scratch: Scratch,
-        limits: ReadLimits = ReadLimits(),
-    ):
-        self._landing, self._seen, self._scratch = landing, seen, scratch
-        one_per_key = files.groupBy("file_key").agg(F.min(F.struct("bucket_name", "size_bytes")).alias("copy"))
-        self._offered, self._offer = scratch.keep_and_measure(
-            one_per_key.select("file_key", "copy.*"),
-            volume=Volume.aggregate(),
-            upload_weeks=F.collect_set(BY_UPLOAD_WEEK.value()),
-            first_upload=F.min(F.unix_seconds(key_upload_time(F.col("file_key")))),
-        )
-        self._volume = Volume(*self._offer["volume"])
-
-        registered = self._narrow(seen.read(REGISTRY, self._offer["upload_weeks"])).distinct()
-        fresh, known = (self._offered.join(registered, "file_key", how) for how in ("left_anti", "left_semi"))
-        checked = check_as_gps(records_of_landing(landing, fresh, self._volume, limits)).select(
-            "bucket_name", "file_fault", "names_seen", "fault", rejected_text(), *_READING_COLUMNS
-        )
-        self._records, self._found = scratch.keep_and_measure(
-            stack(checked, known.select(*LANDED_FILE, F.lit(DUPLICATE).alias("file_fault"))),
-            event_weeks=event_weeks(),
-            loadable=F.count_if(is_loadable()),
-            faults=F.count_if(~is_loadable()),
-        )
-        self.outcomes = scratch.keep(file_verdicts(self._records, is_loadable(), LANDED_FILE))
-
-    def write(self, tx: Transaction) -> LoadReport:
-        """Write rows, registry and quarantine, leaving out what other writers have dealt with meanwhile."""
-        for table in (MEASUREMENTS, REGISTRY, QUARANTINE):
-            tx.declare(table)
-        loaded, entries = run_together(tx.base.spark, [partial(self._load, tx), partial(self._set_aside, tx)])
-        return LoadReport(self._volume.files, *loaded, entries)
-
-    def clear_landing(self) -> None:
-        """Move the files that are dealt with to the archive. Call this only after `write` was published."""
-        self._landing.archive(self.outcomes.repartition(self._volume.tasks(self._landing.spark), "file_key"))
-
-    def _load(self, tx: Transaction) -> tuple[int, int]:
-        """Write the loadable records and then register their files. Returns the numbers of files and rows."""
-        if not self._found["loadable"]:
-            return 0, 0
-        taken = tx.base.read_added(REGISTRY, since=self._seen)
-        accepted = self.outcomes.where(F.col("verdict") == OK).join(taken, "file_key", "left_anti")
-        rows = self._records.where(is_loadable()).join(taken, "file_key", "left_anti")
-        if folders := self._folders_to_merge_with(tx.base):
-            rows = missing_rows(rows, self._narrow(tx.base.read_folders(MEASUREMENTS, folders)), self._scratch)
-        rows = rows.withColumn("recorded_at", F.current_timestamp())
-        added = tx.append(MEASUREMENTS, rows, sized_for(tx.base.spark, self._found["loadable"]), [REGISTERED])
-        return tx.append(REGISTRY, accepted), added
-
-    def _folders_to_merge_with(self, stored: Snapshot) -> list[str]:
-        """The folders that may hold rows of the batch's files although the registry lacks them.
-
-        Those that this loader wrote cannot, so in steady operation the table is not read at all. The exception
-        is a file so old that retention may have dropped its entry.
-        """
-        folders = stored.folders_of(MEASUREMENTS, self._found["event_weeks"])
-        first_upload, cutoff = self._offer["first_upload"], stored.marks.get(REGISTRY_CUTOFF)
-        if first_upload is not None and cutoff is not None and first_upload <= cutoff:
-            return folders
-        return [folder for folder in folders if REGISTERED not in labels_of(folder)]
-
-    def _set_aside(self, tx: Transaction) -> int:
-        """Quarantine rejected files with their whole text, and the bad records of the others, once."""
-        if not self._found["faults"]:
-            return 0
-        rejected = self.outcomes.where(~F.col("verdict").isin(OK, DUPLICATE))
-        files = self._landing.read_texts(rejected.repartition(self._volume.tasks(tx.base.spark), "file_key"))
-        records = self._records.where(~is_loadable()).join(rejected, "file_key", "left_anti")
-        entries = stack(
-            quarantine_entries(files, "verdict", "file_text"), quarantine_entries(records, "fault", "raw_text")
-        )
-        earlier = self._narrow(tx.base.read(QUARANTINE, self._offer["upload_weeks"]))
-        return tx.append(QUARANTINE, not_in(entries, earlier, ["file_key", "reason"]))
-
-    def _narrow(self, stored: DataFrame) -> DataFrame:
-        return narrow_to(stored, self._offered, "file_key", self._volume.files)

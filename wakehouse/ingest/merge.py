@@ -8,18 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.ingest.sensors import check_as_gps, is_loadable, with_payload
+from wakehouse.operators.evaluation import use_all_cores
 from wakehouse.operators.joins import narrow_to
 from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction
-from wakehouse.tables import MEASUREMENTS
+from wakehouse.tables import MEASUREMENTS, RAW_RECORD_KEY
 
 MERGE_KEY = ["file_key", "source_id", "event_ts"]
 
 
 def flatten_raw_records(raw_records: DataFrame) -> DataFrame:
     """The loadable raw records as warehouse rows, recorded at the time at which they were read."""
-    loadable = check_as_gps(with_payload(raw_records)).where(is_loadable())
+    loadable = check_as_gps(with_payload(use_all_cores(raw_records, *RAW_RECORD_KEY))).where(is_loadable())
     return loadable.withColumnRenamed("loaded_at", "recorded_at").select(*MEASUREMENTS.columns)
 
 

@@ -101,17 +101,20 @@ def announcements(
 ) -> DataFrame:
     """A file-ready message, rebuilt from its key alone, for each file under a ship's prefix in a bucket.
 
-    A type that is not registered is announced as the first registered one.
+    A type that is not registered is announced as the first registered one. Only a bucket other than the default
+    is named in the message.
     """
     key = F.col("file_key")
     known_type = F.when(F.col("key_type").isin(*registered_types), F.col("key_type"))
-    timestamp = F.lit(published_at.isoformat()).alias("timestamp")
+    body = [key, "source_id", "measurement", F.lit(published_at.isoformat()).alias("timestamp"), "size"]
+    if bucket != DEFAULT_BUCKET:
+        body.append(F.lit(bucket).alias("source_bucket"))
     return (
         listing.where((F.col("bucket_name") == bucket) & key.contains("/"))
         .select(key, key_ship(key).alias("source_id"), key_type(key).alias("key_type"), "size_bytes")
         .withColumn("measurement", F.coalesce(known_type, F.lit(registered_types[0])))
         .withColumn("size", F.col("size_bytes"))
-        .withColumn("message_json", F.to_json(F.struct(key, "source_id", "measurement", timestamp, "size")))
+        .withColumn("message_json", F.to_json(F.struct(*body)))
         .drop("size_bytes")
     )
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakehouse.functions.json_values import as_text, is_present, member
+from wakehouse.functions.json_values import is_present, member, member_text
 from wakehouse.operators.evaluation import use_all_cores
 from wakehouse.operators.json_arrays import cut_into_blocks, parse_blocks, parse_texts
 from wakehouse.sources.landing import LandingArea
@@ -131,7 +131,7 @@ def _records(keys: Sequence[str], whole_files: DataFrame, pieces: DataFrame | No
     )
     name_bits = (f"IF({member('record', name)} IS NULL, 0, {1 << bit})" for bit, name in enumerate(RECORD_FIELDS))
     every_name = (1 << len(RECORD_FIELDS)) - 1
-    texts = {column: as_text(member("record", name)) for name, column in RECORD_FIELDS.items() if name != "values"}
+    texts = {column: member_text("record", name) for name, column in RECORD_FIELDS.items() if name != "values"}
     return (
         placed.selectExpr(*keys, "file_fault", "first_element_no + place AS record_no", "record")
         .withColumns({**texts, "payload": F.expr(member("record", "values"))})

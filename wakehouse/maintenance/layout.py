@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wakehouse.ingest.loader import REGISTERED
+from wakehouse.ingest.batch import REGISTERED
 from wakehouse.operators.evaluation import split_count
 from wakehouse.sources.folders import data_files
 from wakehouse.sources.layouts import clustered
@@ -72,36 +72,37 @@ def compact(
 
     Only partitions that have gained small files since their last compaction are touched, and in those only
     the small files. The new files replace the old in one step, and loads may go on meanwhile. The old files
-    stay for the readers of older versions until `vacuum` lets them go.
+    stay for the readers of older versions until a vacuum lets them go.
     """
-
-    def rewrite(tx: Transaction) -> list[Row]:
-        sizes, retired = folder_sizes(tx.base, tx.base.folders_of(table)), []
-        # Rows that are known to be registered are kept apart from others, so that loads can go on skipping them.
-        for registered in (True, False):
-            alike = [size for size in sizes if (REGISTERED in labels_of(size.folder)) == registered]
-            if partitions := _fragmented_partitions(table, alike, target_file_bytes):
-                small = [size for partition in partitions for size in partition]
-                full_files = math.ceil(sum(size.bytes for size in small) / target_file_bytes)
-                tasks = max(full_files, min(len(partitions) // 2, warehouse.spark.sparkContext.defaultParallelism))
-                folders = [size.folder for size in small]
-                labels = [_COMPACTED, REGISTERED] if registered else [_COMPACTED]
-                tx.append(table, tx.base.read_folders(table, folders), clustered(tasks), labels)
-                retired += folders
-        if retired:
-            tx.retire(table, retired)
-        return sizes
-
-    before = warehouse.transact(rewrite)
+    before = warehouse.transact(lambda tx: _rewrite_small_files(tx, tx.base.as_stored(table), target_file_bytes))
     stored = warehouse.snapshot()
-    after = folder_sizes(stored, stored.folders_of(table))
-    report = CompactionReport(
-        *(sum(size[figure] for size in sizes) for sizes in (before, after) for figure in ("files", "bytes"))
-    )
+    report = CompactionReport(*_totals(before), *_totals(folder_sizes(stored, stored.folders_of(table))))
     log.info("%s: %s", table.name, report)
     return report
 
 
+def _rewrite_small_files(tx: Transaction, table: Table, target_file_bytes: int) -> list[Row]:
+    """Returns the sizes of the table's folders before the rewrite."""
+    sizes, retired = folder_sizes(tx.base, tx.base.folders_of(table)), []
+    # Rows that are known to be registered are kept apart from others, so that loads can go on skipping them.
+    for labels in ([_COMPACTED, REGISTERED], [_COMPACTED]):
+        alike = [size for size in sizes if (REGISTERED in labels_of(size.folder)) == (REGISTERED in labels)]
+        if partitions := _fragmented_partitions(table, alike, target_file_bytes):
+            small = [size for partition in partitions for size in partition]
+            full_files = math.ceil(sum(size.bytes for size in small) / target_file_bytes)
+            tasks = max(full_files, min(len(partitions) // 2, tx.base.spark.sparkContext.defaultParallelism))
+            folders = [size.folder for size in small]
+            tx.append(table, tx.base.read_folders(table, folders), clustered(tasks), labels)
+            retired += folders
+    if retired:
+        tx.retire(table, retired)
+    return sizes
+
+
+def _totals(sizes: list[Row]) -> tuple[int, int]:
+    return sum(size.files for size in sizes), sum(size.bytes for size in sizes)
+
+
 def _fragmented_partitions(table: Table, sizes: list[Row], target_file_bytes: int) -> list[list[Row]]:
     """The folders of small files, for each partition that has several such files and some not yet compacted."""
     small = defaultdict(list)

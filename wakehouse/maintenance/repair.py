@@ -50,10 +50,11 @@ def remove_double_loads(tx: Transaction) -> int:
 
         removed = 0
         if seen["rows"]:
-            affected = tx.base.read(MEASUREMENTS, seen["weeks"])
+            table = tx.base.as_stored(MEASUREMENTS)
+            affected = tx.base.read(table, seen["weeks"])
             same_key = [affected[name].eqNullSafe(doubled[name]) for name in MERGE_KEY]
             repaired = affected.join(doubled, [*same_key, F.expr("recorded_at > first_write")], "left_anti")
-            kept = tx.replace(MEASUREMENTS, repaired, seen["weeks"])
+            kept = tx.replace(table, repaired, seen["weeks"])
             removed = affected.count() - kept
     log.info("Removed %d rows of double loads", removed)
     return removed

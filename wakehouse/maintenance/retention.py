@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.functions.file_keys import key_upload_time
-from wakehouse.ingest.loader import REGISTRY_CUTOFF
+from wakehouse.ingest.batch import REGISTRY_CUTOFF
 from wakehouse.monitoring.landing import LANDING_LIFETIME, expired_files
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together

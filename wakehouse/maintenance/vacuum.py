@@ -17,7 +17,9 @@ DEFAULT_RETENTION = timedelta(days=7)
 _REPORT = "table_name string, folder string, status string, files bigint, bytes bigint"
 
 
-def vacuum(warehouse: Warehouse, retention: timedelta = DEFAULT_RETENTION, dry_run: bool = False) -> DataFrame:
+def release_old_versions(
+    warehouse: Warehouse, retention: timedelta = DEFAULT_RETENTION, dry_run: bool = False
+) -> DataFrame:
     """Clear out what no reader needs, and return the `status` of every data folder and version.
 
     A version is needed until `retention` after it was superseded, which must exceed the longest query or load.
@@ -58,7 +60,7 @@ def vacuum(warehouse: Warehouse, retention: timedelta = DEFAULT_RETENTION, dry_r
 
 
 def vacuum_summary(report: DataFrame, stored: Snapshot) -> DataFrame:
-    """Sum up a report of `vacuum` by table and status. Live rows are counted by reading what is left."""
+    """Sum up a report of `release_old_versions` by table and status. Live rows are counted by reading them."""
     readable = (
         stored.stored(name).agg(
             F.lit(name).alias("table_name"), F.lit("live").alias("status"), F.count("*").alias("row_count")

@@ -1,25 +1,18 @@
-"""Audits of the warehouse: lost and doubled files, bad values, drifting schemas and tiny files."""
+"""Whether everything is there: files against the registry, the queue and the raw layer."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakehouse.functions.times import utc_day
+from wakehouse.ingest.merge import flatten_raw_records
 from wakehouse.ingest.messages import naming_a_file
 from wakehouse.monitoring.deliveries import is_dead_letter
 from wakehouse.operators.instants import count_instants
-from wakehouse.operators.intervals import with_overlap_count
 from wakehouse.operators.shapes import count_side_by_side, stack
-from wakehouse.session import small_frame
-from wakehouse.sources.catalog import Tables
-from wakehouse.tables import MEASUREMENTS
-
-# The least and the greatest plausible value of each reading.
-VALID_RANGES = {"latitude": (-90, 90), "longitude": (-180, 180), "speed_knots": (0, 25)}
 
 
 def rows_per_file(measurements: DataFrame, registry: DataFrame) -> DataFrame:
@@ -94,124 +87,24 @@ def check_no_loss(states: DataFrame) -> LossCheck:
     return LossCheck(counts, passed="lost" not in counts)
 
 
-def double_loaded_files(measurements: DataFrame) -> DataFrame:
-    """The files that were written more than once, or whose rows repeat a ship and a time."""
-    of_files = measurements.where(F.isnotnull("file_key"))
-    writes = of_files.groupBy("file_key", "recorded_at").count()
-    # The null times of a ship count as one key.
-    keys = count_instants(of_files, ["file_key", "source_id"], "event_ts", "keys").fillna({"keys": 1})
-    return (
-        stack(writes, keys)
-        .groupBy("file_key")
-        .agg(
-            F.sum("count").alias("table_rows"),
-            F.sum("keys").alias("distinct_keys"),
-            F.count("recorded_at").alias("writes"),
-        )
-        .where((F.col("writes") > 1) | (F.col("table_rows") > F.col("distinct_keys")))
-    )
-
-
-def overlapping_uploads(measurements: DataFrame) -> DataFrame:
-    """The files that cover some of the same time as other files of their ship, and how many others.
+def partial_loads(raw_records: DataFrame, measurements: DataFrame, registry: DataFrame) -> DataFrame:
+    """The files of which the table has some readings, but fewer than the raw layer knows of.
 
-    The merge key includes the file, so such readings are loaded twice.
+    A reading is a distinct ship and time, so repeats and second writes hide nothing. A file that is
+    `registered` is the worse case: no loader will look at it again, and only a merge can complete it.
     """
-    uploads = (
-        measurements.where(F.col("file_key").isNotNull() & F.col("event_ts").isNotNull())
-        .groupBy("source_id", "file_key")
-        .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
-    )
-    return with_overlap_count(uploads, ["source_id"], "overlapping_files").where(F.col("overlapping_files") > 0)
-
-
-def value_quality(measurements: DataFrame) -> DataFrame:
-    """Per sensor type, the rows with missing or implausible values. A row may count more than once."""
-
-    def missing(name: str) -> Column:
-        return F.col(name).isNull()
-
-    def implausible(name: str) -> Column:
-        return ~F.col(name).between(*VALID_RANGES[name])
-
-    faults = {
-        "no_file_key": missing("file_key"),
-        "no_time": missing("event_ts"),
-        "no_speed": missing("speed_knots"),
-        "no_position": missing("latitude") | missing("longitude"),
-        "bad_position": implausible("latitude") | implausible("longitude"),
-        "bad_speed": implausible("speed_knots"),
-        "date_mismatch": F.col("date") != utc_day("event_ts"),
-    }
-    return measurements.groupBy("measurement").agg(
-        F.count("*").alias("row_count"), *(F.count_if(fault).alias(name) for name, fault in faults.items())
-    )
-
-
-def daily_checksums(measurements: DataFrame) -> DataFrame:
-    """Figures per stored date that any rewrite of the table must leave as they are."""
-    uploads = measurements.groupBy("date", "source_id", "file_key").agg(
-        F.count("*").alias("row_count"),
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"),
-        F.sum("speed_knots").alias("sum_speed"),
+    upload = ["file_key", "source_id"]
+    evidence = stack(
+        count_instants(flatten_raw_records(raw_records), upload, "event_ts", "raw_readings"),
+        count_instants(measurements, upload, "event_ts", "table_readings"),
+        registry.select("file_key", F.lit(True).alias("registered")),
     )
-    return uploads.groupBy("date").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count_distinct("source_id").alias("ships"),
-        F.count_distinct("file_key").alias("uploads"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("sum_speed").alias("sum_speed"),
-    )
-
-
-def column_differences(stored: DataFrame, expected: Mapping[str, str]) -> list[tuple[str, str, str, str]]:
-    """Name, expected type, actual type and status ('ok', 'missing', 'extra', 'type_changed') of each column."""
-    actual = dict(stored.dtypes)
-
-    def status(name: str) -> str:
-        if name not in actual:
-            return "missing"
-        if name not in expected:
-            return "extra"
-        return "ok" if actual[name] == expected[name] else "type_changed"
-
-    return [(name, expected.get(name), actual.get(name), status(name)) for name in {**expected, **actual}]
-
-
-def schema_drift(
-    source: Tables, names: Iterable[str], expected: Mapping[str, str] = MEASUREMENTS.columns
-) -> DataFrame:
-    """Compare stored tables with the expected columns. Only their schemas are read."""
-    rows = [(name, *column) for name in names for column in column_differences(source.stored(name), expected)]
-    ddl = "table_name string, column_name string, expected_type string, actual_type string, status string"
-    return small_frame(source.spark, rows, ddl)
-
-
-def file_sizes(data_files: DataFrame) -> DataFrame:
-    """The `num_files` and `total_bytes` of a listing."""
-    return data_files.agg(
-        F.count("*").alias("num_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("total_bytes")
-    )
-
-
-def table_file_stats(source: Tables, names: Iterable[str], min_avg_kb: float = 1) -> DataFrame:
-    """Count and measure the data files of each table, and tell whether they are large enough on average."""
-    parts = [
-        figures.withColumn("table_name", F.lit(name))
-        for name in names
-        for figures in (file_sizes(source.data_files(name)), source.stored(name).agg(F.count("*").alias("rows")))
-    ]
-    avg_kb = F.coalesce(F.round(F.try_divide(F.max("total_bytes") / 1024, F.max("num_files")), 1), F.lit(0.0))
     return (
-        stack(*parts)
-        .groupBy("table_name")
+        evidence.groupBy("file_key")
         .agg(
-            F.max("num_files").alias("num_files"),
-            F.max("total_bytes").alias("total_bytes"),
-            avg_kb.alias("avg_kb"),
-            (avg_kb >= min_avg_kb).alias("passed"),
-            F.max("rows").alias("row_count"),
+            F.sum("raw_readings").alias("raw_readings"),
+            F.sum("table_readings").alias("table_readings"),
+            (F.count("registered") > 0).alias("registered"),
         )
+        .where(F.col("table_readings") < F.col("raw_readings"))
     )

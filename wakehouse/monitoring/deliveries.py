@@ -39,6 +39,11 @@ def is_dead_letter(retry_limit: int = RETRY_LIMIT) -> Column:
     return has_failed() & (F.col("retry_count") >= retry_limit)
 
 
+def error_type(error_text: str = "error_text") -> Column:
+    """The text of an error before its first colon."""
+    return F.substring_index(error_text, ":", 1)
+
+
 def delivery_status(attempts: DataFrame) -> DataFrame:
     """Where each file stands, 'done', 'dead_letter', 'retrying' or 'in_flight', and its last error."""
     status = (
@@ -64,7 +69,7 @@ def delivery_status(attempts: DataFrame) -> DataFrame:
 
 def error_classes(attempts: DataFrame, permanent: Collection[str] = PERMANENT_ERRORS) -> DataFrame:
     """Failures per error type, whether the type is 'permanent' or 'transient', and the retries it wasted."""
-    failures = attempts.where(has_failed()).withColumn("error_type", F.substring_index("error_text", ":", 1))
+    failures = attempts.where(has_failed()).withColumn("error_type", error_type())
     is_permanent = F.col("error_type").isin(*permanent)
     return (
         _once(failures, "error_type", "file_key", "retry_count")

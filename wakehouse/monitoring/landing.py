@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wakehouse.functions.file_keys import key_ship
 from wakehouse.functions.times import whole_seconds_between
-from wakehouse.ingest.messages import naming_a_file
+from wakehouse.ingest.messages import is_announcement, naming_a_file
 from wakehouse.operators.joins import not_in, with_flag
+from wakehouse.operators.shapes import stack
 
 LANDING_LIFETIME = timedelta(days=1)
 
@@ -54,3 +55,23 @@ def expired_files(
     expired = listing.where(F.col("modified_at") <= now - lifetime)
     expired = expired.select("file_key", "bucket_name", "size_bytes", "modified_at")
     return with_flag(expired, registry, "file_key", "processed")
+
+
+def upload_metrics(listing: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per ship prefix, the files and bytes that were ever announced or still lie there, and faults in announcing.
+
+    An unannounced file means that the ship's message was lost, and a reannouncement that one was sent again.
+    """
+    announced = naming_a_file(messages.where(is_announcement()), "size").select("message_id", "file_key", "size")
+    files = (
+        stack(announced.distinct(), listing.select("file_key", "size_bytes"))
+        .where(F.col("file_key").contains("/"))
+        .groupBy("file_key")
+        .agg(F.coalesce(F.max("size_bytes"), F.max("size")).alias("size"), F.count("message_id").alias("times"))
+    )
+    return files.groupBy(key_ship(F.col("file_key")).alias("source_id")).agg(
+        F.count("*").alias("files"),
+        F.try_sum("size").alias("total_bytes"),
+        F.count_if(F.col("times") == 0).alias("unannounced_files"),
+        F.sum(F.greatest(F.col("times") - 1, F.lit(0))).alias("reannouncements"),
+    )

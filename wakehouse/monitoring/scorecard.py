@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakehouse.functions.times import MINUTE, load_lag, slot_start
-from wakehouse.monitoring.audits import column_differences, file_sizes
 from wakehouse.monitoring.latency import LATENCY_LIMIT_SEC
+from wakehouse.monitoring.storage import column_differences, file_sizes
 from wakehouse.operators.running import integer_distribution
 from wakehouse.operators.shapes import count_side_by_side
 from wakehouse.session import run_together, small_frame
@@ -115,7 +115,7 @@ def run_checks(source: Tables, now: datetime) -> dict[str, Finding]:
     return dict(zip(checks, findings))
 
 
-def tally(findings: Sequence[Finding]) -> str:
+def tally(findings: Collection[Finding]) -> str:
     """How many of the checks passed."""
     return f"{sum(finding.passed for finding in findings)} of {len(findings)} checks passed"
 

@@ -13,18 +13,19 @@ from wakehouse.operators.intervals import gaps
 from wakehouse.operators.shapes import stack
 
 
+def last_loads(measurements: DataFrame) -> DataFrame:
+    """Each ship's `last_recorded_at`."""
+    return measurements.groupBy("source_id").agg(F.max("recorded_at").alias("last_recorded_at"))
+
+
 def silent_ships(
-    measurements: DataFrame, listing: DataFrame, now: datetime, patience: timedelta = timedelta(days=1)
+    loads: DataFrame, listing: DataFrame, now: datetime, patience: timedelta = timedelta(days=1)
 ) -> DataFrame:
-    """Ships from which nothing was loaded for longer than `patience`, and their files that landed since.
+    """The ships whose `last_loads` lie back longer than `patience`, and their files that landed since.
 
     Waiting files point to a fault in loading; none point to the ship or its link.
     """
-    silent = (
-        measurements.groupBy("source_id")
-        .agg(F.max("recorded_at").alias("last_recorded_at"))
-        .where(F.col("last_recorded_at") < now - patience)
-    )
+    silent = loads.where(F.isnotnull("source_id") & (F.col("last_recorded_at") < now - patience))
     files = listing.select(key_ship(F.col("file_key")).alias("source_id"), "modified_at")
     # An inner join of two fresh shuffles is one in which Spark can split up the files of a very busy ship.
     waiting = files.join(silent.hint("rebalance"), "source_id").where(

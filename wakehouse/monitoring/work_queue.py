@@ -1,13 +1,13 @@
-"""The work queue over time: its depth, and the announcements that flood it."""
+"""The work queue over time: what floods it, how deep it is, who waits in it and how many workers it needs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakehouse.functions.times import DAY, MINUTE, slot_no, slot_start
-from wakehouse.ingest.messages import is_announcement, naming_a_file
-from wakehouse.operators.running import running_totals
+from wakehouse.functions.times import DAY, HOUR, MINUTE, seconds_between, slot_no, slot_start, whole_seconds_between
+from wakehouse.ingest.messages import decode, is_announcement, naming_a_file
+from wakehouse.operators.running import integer_distribution, running_totals
 from wakehouse.operators.shapes import fold, stack
 
 
@@ -29,24 +29,71 @@ def duplicate_announcements(messages: DataFrame) -> DataFrame:
     )
 
 
-def queue_depth(messages: DataFrame, attempts: DataFrame) -> DataFrame:
-    """For each UTC minute with traffic: the messages that `arrived` and `departed`, and the `depth` after it.
+def message_stays(messages: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The `arrival` of each message in the queue and its `departure`, which is null while it is still there.
 
     A message departs when the first of its attempts finishes, failed or not, and never before it arrived.
     """
     queued, finished = F.min("enqueued_at"), F.min("finished_at")
-    stays = (
+    return (
         stack(messages.select("message_id", "enqueued_at"), attempts.select("message_id", "finished_at"))
         .groupBy("message_id")
         .agg(queued.alias("arrival"), F.when(finished.isNotNull(), F.greatest(queued, finished)).alias("departure"))
         .where(F.col("arrival").isNotNull())
     )
-    minutes = (
-        fold(stays, [], {"arrival": "in", "departure": "out"}, "way", "moment")
+
+
+def queue_depth(messages: DataFrame, attempts: DataFrame, slot_sec: int = MINUTE) -> DataFrame:
+    """For each `slot_start` with traffic: the messages that `arrived` and `departed`, and the `depth` after it."""
+    slots = (
+        fold(message_stays(messages, attempts), [], {"arrival": "in", "departure": "out"}, "way", "moment")
         .where(F.col("moment").isNotNull())
-        .groupBy(slot_start("moment", MINUTE).alias("minute_start"))
+        .groupBy(slot_start("moment", slot_sec).alias("slot_start"))
         .agg(F.count_if(F.col("way") == "in").alias("arrived"), F.count_if(F.col("way") == "out").alias("departed"))
         .withColumn("change", F.col("arrived") - F.col("departed"))
     )
-    depths = running_totals(minutes, [], "minute_start", slot_no("minute_start", DAY), {"depth": "change"})
-    return depths.drop("change")
+    return running_totals(slots, [], "slot_start", slot_no("slot_start", DAY), {"depth": "change"}).drop("change")
+
+
+def wait_by_size(messages: DataFrame, attempts: DataFrame) -> DataFrame:
+    """How long messages waited for their first delivery, by the power of ten of their file's size in bytes.
+
+    Small files should not wait longer than large ones, behind which they may be stuck. Waits are whole seconds.
+    """
+    sized = decode(messages, ["size"]).where(F.col("size") > 0).select("message_id", "size", "enqueued_at")
+    delivered = (
+        stack(sized, attempts.select("message_id", "started_at"))
+        .groupBy("message_id")
+        .agg(*(F.min(name).alias(name) for name in ("size", "enqueued_at", "started_at")))
+        .dropna()
+        .withColumn("from_bytes", F.expr("CAST(rpad('1', length(string(size)), '0') AS BIGINT)"))
+    )
+    wait = whole_seconds_between("enqueued_at", "started_at")
+    return integer_distribution(delivered, ["from_bytes"], wait, percent=99).toDF(
+        "from_bytes", "messages", "avg_wait_sec", "max_wait_sec", "p99_wait_sec"
+    )
+
+
+def workers_needed(messages: DataFrame, attempts: DataFrame, utilization: float = 0.7) -> DataFrame:
+    """For each UTC hour with traffic, the workers that would have emptied the queue in it, and those that ran.
+
+    An hour's work is the `backlog` at its start plus what `arrived`. Each message takes the mean time of a
+    finished attempt, and a worker is to be busy for the share `utilization` of the hour.
+    """
+    finished = attempts.where(F.isnotnull("finished_at")).select("attempt_id", "started_at", "finished_at").distinct()
+    mean_sec = finished.agg(F.avg(seconds_between("started_at", "finished_at"))).scalar()
+    active = attempts.groupBy(slot_start("started_at", HOUR).alias("slot_start")).agg(
+        F.count_distinct("worker_id").alias("active_workers")
+    )
+    work = F.col("depth") + F.col("departed")
+    return (
+        queue_depth(messages, attempts, HOUR)
+        .join(active, "slot_start", "left")
+        .select(
+            F.col("slot_start").alias("hour_start"),
+            (work - F.col("arrived")).alias("backlog"),
+            "arrived",
+            F.zeroifnull("active_workers").alias("active_workers"),
+            F.ceil(work * mean_sec / (HOUR * utilization)).alias("needed_workers"),
+        )
+    )

@@ -12,12 +12,17 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 
 def not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys another table lacks. Its repeats are dropped before the shuffle."""
-    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti")
+    """The rows whose keys another table lacks. Either side may repeat one key any number of times.
+
+    The other table's repeats are dropped before the shuffle. Spark splits up a hot key of the rows only if both
+    sides come straight from the join's own shuffle, which grouping by a struct and not by the keys ensures.
+    """
+    known = others.select(F.struct(*keys).alias("known")).distinct().select("known.*")
+    return rows.join(known, list(keys), "left_anti")
 
 
 def with_flag(rows: DataFrame, others: DataFrame, key: str, into: str) -> DataFrame:
-    """Add column `into`, which tells whether a row's key occurs in another table."""
+    """Add to rows that rarely share a key the column `into`, which tells whether another table has the key."""
     found = others.select(key).distinct().withColumn(into, F.lit(True))
     return rows.join(found, key, "left").withColumn(into, F.isnotnull(into))
 

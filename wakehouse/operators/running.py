@@ -37,15 +37,16 @@ def running_totals(
 
 
 def integer_distribution(
-    rows: DataFrame, keys: Sequence[str], value: Column, percent: int, bucket_width: int = 4096
+    rows: DataFrame, keys: Sequence[str], value: Column, percent: int, bucket_bits: int = 12
 ) -> DataFrame:
     """The `row_count`, `mean`, `greatest` and exact interpolated `percentile` of a whole number, per key.
 
     Keys and values must not be null. Equal values are counted before the shuffle, and only the one or two
     buckets that hold the percentile are put in order. Without keys there is one row, of nulls if no input.
     """
-    counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("times"))
-    counts = counts.withColumn("bucket", floor_div(F.col("value"), bucket_width))
+    # A bucket that cannot be null gets no filter from the join below, so both uses of `counts` share one scan.
+    counts = rows.groupBy(*keys, F.coalesce(value, F.lit(0)).alias("value")).agg(F.count("*").alias("times"))
+    counts = counts.withColumn("bucket", F.shiftright("value", bucket_bits))
 
     in_order = Window.partitionBy(*keys).orderBy("bucket")
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -6,3 +6,17 @@ a plan that writes does so in the warehouse at `output`, by default a new folder
 
 Below most plans stands a DuckDB query that states the same result in plain SQL. The tests compare the two.
 """
+
+from __future__ import annotations
+
+from importlib import import_module
+from pkgutil import iter_modules
+from types import ModuleType
+
+_HELPER_MODULES = ("defaults", "sql_parts")
+
+
+def plan_modules() -> list[ModuleType]:
+    """The modules whose public functions are plans."""
+    names = (found.name for found in iter_modules(__path__) if found.name not in _HELPER_MODULES)
+    return [import_module(f"{__name__}.{name}") for name in names]

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakehouse.monitoring import audits, inspection, scorecard
+from wakehouse.monitoring import audits, inspection, quality, scorecard, storage
 from wakehouse.plans.defaults import AS_OF
-from wakehouse.plans.sql_parts import LAG, MESSAGES
+from wakehouse.plans.sql_parts import LAG, MESSAGES, NOW, loadable_rows
 from wakehouse.sources.catalog import open_tables, read_table, read_tables
 from wakehouse.sources.scratch import checkpoint
 from wakehouse.tables import (
@@ -21,6 +22,7 @@ from wakehouse.tables import (
     QUARANTINE,
     RAW_RECORDS,
     REGISTRY,
+    weeks_between,
 )
 
 log = logging.getLogger(__name__)
@@ -47,6 +49,31 @@ def requirements_scorecard(spark: SparkSession, path: str, now: datetime = AS_OF
     return scorecard.as_scorecard(spark, scorecard.run_checks(open_tables(spark, path), now))
 
 
+def recent_latency(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
+    """The exact 99th percentile and the mean of the load lag over the readings of the last 20 minutes."""
+    recent = read_table(spark, path, MEASUREMENTS, weeks_between(now - scorecard.LATENCY_WINDOW))
+    return scorecard.recent_latency(recent, now)
+
+
+RECENT_LATENCY_SQL = f"""
+SELECT count(*) AS recent_rows,
+       coalesce(CAST(round(quantile_cont(CAST({LAG} AS DECIMAL(18, 4)), 0.99), 1) AS DOUBLE), 0) AS p99_sec,
+       coalesce(round(10 * sum({LAG}) / count(*)) / 10, 0) AS avg_sec
+FROM measurements WHERE event_ts >= {NOW} - INTERVAL 20 MINUTES
+"""
+
+
+def busiest_load_minutes(spark: SparkSession, path: str, limit: int = 10) -> DataFrame:
+    """The minutes in which the most different ships were loaded, which shows how parallel loading really is."""
+    return scorecard.busiest_load_minutes(read_table(spark, path, MEASUREMENTS), limit)
+
+
+BUSIEST_LOAD_MINUTES_SQL = """
+SELECT date_trunc('minute', recorded_at) AS minute_start, count(DISTINCT source_id) AS ships
+FROM measurements GROUP BY minute_start ORDER BY ships DESC, minute_start LIMIT 10
+"""
+
+
 def registry_differences(spark: SparkSession, path: str) -> DataFrame:
     """The files that are in the table but not in the registry, or the other way round."""
     return audits.registry_differences(*read_tables(spark, path, MEASUREMENTS, REGISTRY))
@@ -83,9 +110,24 @@ FROM (SELECT file_key FROM named UNION SELECT file_key FROM landing_files)
 """
 
 
+def partial_loads(spark: SparkSession, path: str) -> DataFrame:
+    """The files that were written only in part, judged by their records in the raw layer."""
+    return audits.partial_loads(*read_tables(spark, path, RAW_RECORDS, MEASUREMENTS, REGISTRY))
+
+
+PARTIAL_LOADS_SQL = f"""
+SELECT file_key, raw_readings, table_readings, file_key IN (SELECT file_key FROM processed_files) AS registered
+FROM (SELECT file_key, count(DISTINCT (source_id, event_ts)) AS raw_readings
+      FROM {loadable_rows("raw_records")} WHERE event_ts IS NOT NULL GROUP BY file_key)
+JOIN (SELECT file_key, count(DISTINCT (source_id, event_ts)) AS table_readings
+      FROM measurements WHERE event_ts IS NOT NULL GROUP BY file_key) USING (file_key)
+WHERE table_readings < raw_readings
+"""
+
+
 def double_loaded_files(spark: SparkSession, path: str) -> DataFrame:
     """The files whose rows were written more than once or repeat the merge key."""
-    return audits.double_loaded_files(read_table(spark, path, MEASUREMENTS))
+    return quality.double_loaded_files(read_table(spark, path, MEASUREMENTS))
 
 
 DOUBLE_LOADED_FILES_SQL = """
@@ -97,7 +139,7 @@ FROM measurements WHERE file_key IS NOT NULL GROUP BY file_key HAVING writes > 1
 
 def overlapping_uploads(spark: SparkSession, path: str) -> DataFrame:
     """The files of one ship that cover the same stretch of time."""
-    return audits.overlapping_uploads(read_table(spark, path, MEASUREMENTS))
+    return quality.overlapping_uploads(read_table(spark, path, MEASUREMENTS))
 
 
 OVERLAPPING_UPLOADS_SQL = """
@@ -113,7 +155,7 @@ GROUP BY ALL
 
 def value_quality_profile(spark: SparkSession, path: str) -> DataFrame:
     """Missing and out-of-range values per sensor type."""
-    return audits.value_quality(read_table(spark, path, MEASUREMENTS))
+    return quality.value_quality(read_table(spark, path, MEASUREMENTS))
 
 
 VALUE_QUALITY_PROFILE_SQL = """
@@ -127,9 +169,23 @@ FROM measurements GROUP BY measurement
 """
 
 
-def schema_drift(spark: SparkSession, path: str, tables: tuple[str, ...] = _DRIFT_TABLES) -> DataFrame:
+def name_variants(spark: SparkSession, path: str) -> DataFrame:
+    """Ship and sensor names that are other spellings of a more frequent one, and so split its figures."""
+    return quality.name_variants(read_table(spark, path, MEASUREMENTS))
+
+
+NAME_VARIANTS_SQL = """
+SELECT *, first(spelling) OVER alike AS usual_spelling, first(row_count) OVER alike AS usual_row_count
+FROM (SELECT column_name, spelling, count(*) AS row_count
+      FROM (UNPIVOT measurements ON source_id, measurement INTO NAME column_name VALUE spelling) GROUP BY ALL)
+WINDOW alike AS (PARTITION BY column_name, lower(strip_accents(trim(spelling))) ORDER BY row_count DESC, spelling)
+QUALIFY spelling <> usual_spelling
+"""
+
+
+def schema_drift(spark: SparkSession, path: str, tables: Sequence[str] = _DRIFT_TABLES) -> DataFrame:
     """Compare stored tables with the warehouse schema, column by column."""
-    return audits.schema_drift(open_tables(spark, path), tables)
+    return storage.schema_drift(open_tables(spark, path), tables)
 
 
 SCHEMA_DRIFT_SQL = " UNION ALL ".join(
@@ -147,4 +203,4 @@ SCHEMA_DRIFT_SQL = " UNION ALL ".join(
 
 def table_file_stats(spark: SparkSession, path: str) -> DataFrame:
     """The number and size of the data files of the table and the registry."""
-    return audits.table_file_stats(open_tables(spark, path), [MEASUREMENTS.name, REGISTRY.name])
+    return storage.table_file_stats(open_tables(spark, path), [MEASUREMENTS.name, REGISTRY.name])

@@ -56,10 +56,17 @@ def metrics_explore(
         "avg_latitude",
         "avg_longitude",
     ),
-    **options: object,
+    filters: Filters | None = None,
+    period: Period | None = None,
+    grain: str | None = None,
+    order: Sequence[str] = (),
+    limit: int | None = None,
 ) -> DataFrame:
-    """Any measures by any dimensions. The options are filters, period, grain, order and limit."""
-    return FLEET.query(read_table(spark, path, FLEET.table), dimensions, measures, **options)
+    """Any measures by any dimensions; by default volume, speed and position by ship, sensor type and date."""
+    rows = _rows_around(spark, path, period) if period else read_table(spark, path, FLEET.table)
+    return FLEET.query(
+        rows, dimensions, measures, filters=filters, period=period, grain=grain, order=order, limit=limit
+    )
 
 
 METRICS_EXPLORE_SQL = f"""

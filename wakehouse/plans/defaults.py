@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
-from wakehouse.session import run_together
-from wakehouse.sources.catalog import Tables
-from wakehouse.sources.layouts import as_given
+from wakehouse.sources.catalog import Tables, copy_tables
+from wakehouse.sources.message_queue import MessageQueue
 from wakehouse.sources.scratch import new_work_folder
-from wakehouse.sources.warehouse import Transaction, Warehouse
+from wakehouse.sources.warehouse import Warehouse
 from wakehouse.tables import Table
 
 # What plans take as "now" unless told otherwise. It is fixed so that a report over an export can be repeated;
@@ -24,13 +22,13 @@ def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse(spark, output or new_work_folder(spark, "warehouse"))
 
 
-def working_copy(source: Tables, output: str | None, *tables: Table) -> Warehouse:
-    """The output warehouse, with a copy of each of the given tables that it does not have yet."""
+def output_queue(spark: SparkSession, output: str | None) -> MessageQueue:
+    """The queue at `output`, or a new one in the shared folder."""
+    return MessageQueue(spark, output or new_work_folder(spark, "queue"))
 
-    def copy(tx: Transaction) -> None:
-        missing = [table for table in tables if not tx.base.has(table.name)]
-        run_together(source.spark, [partial(tx.append, table, source.read(table), as_given) for table in missing])
 
+def working_copy(source: Tables, output: str | None, *tables: Table) -> Warehouse:
+    """The output warehouse, with a copy of each of the given tables that it does not have yet."""
     warehouse = output_warehouse(source.spark, output)
-    warehouse.transact(copy)
+    warehouse.transact(lambda tx: copy_tables(tx, source, tables))
     return warehouse

@@ -6,11 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakehouse.maintenance.redrive import redrive_messages
 from wakehouse.monitoring import deliveries
-from wakehouse.plans.defaults import AS_OF, output_warehouse
+from wakehouse.plans.defaults import AS_OF, output_queue, output_warehouse
 from wakehouse.plans.sql_parts import ATTEMPTS, NOW, micros
 from wakehouse.sources.catalog import read_table, read_tables
-from wakehouse.tables import FILE_ATTEMPTS, MEASUREMENTS
+from wakehouse.sources.scratch import checkpoint
+from wakehouse.tables import FILE_ATTEMPTS, LANDING_FILES, MEASUREMENTS, REGISTRY
 
 
 def file_delivery_status(spark: SparkSession, path: str) -> DataFrame:
@@ -112,6 +114,20 @@ FROM (SELECT date_trunc('hour', finished_at) AS hour_start, count(*) AS dead_let
 """
 
 
+def redrive_dead_letters(spark: SparkSession, path: str, now: datetime = AS_OF, output: str | None = None) -> DataFrame:
+    """Queue the dead-lettered files that can still be loaded once more, at `output`, and list them."""
+    messages = checkpoint(redrive_messages(*read_tables(spark, path, FILE_ATTEMPTS, LANDING_FILES, REGISTRY), now))
+    output_queue(spark, output).publish(messages)
+    return messages.drop("message_json")
+
+
+REDRIVE_DEAD_LETTERS_SQL = f"""
+SELECT file_key, bucket_name, size_bytes, failures, split_part(last_error, ':', 1) AS error_type
+FROM ({FILE_DELIVERY_STATUS_SQL}) JOIN landing_files USING (file_key) ANTI JOIN processed_files USING (file_key)
+WHERE status = 'dead_letter' AND error_type NOT IN ('JSONDecodeError', 'SchemaError')
+"""
+
+
 def worker_crash_loops(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """Workers that died again and again in the middle of deliveries."""
     return deliveries.crash_loops(read_table(spark, path, FILE_ATTEMPTS), now)

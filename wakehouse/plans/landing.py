@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakehouse.ingest.messages import announcements
 from wakehouse.monitoring import landing
-from wakehouse.plans.defaults import AS_OF
+from wakehouse.plans.defaults import AS_OF, output_queue
 from wakehouse.plans.sql_parts import MESSAGES, NOW, micros
 from wakehouse.sources.catalog import read_table, read_tables
 from wakehouse.sources.landing import DEFAULT_BUCKET
-from wakehouse.sources.message_queue import MessageQueue
-from wakehouse.sources.scratch import new_work_folder
 from wakehouse.tables import FILE_MESSAGES, LANDING_FILES, QUARANTINE, REGISTRY
 
 
@@ -32,6 +30,22 @@ FROM landing_files GROUP BY bucket_name, prefix
 """
 
 
+def upload_metrics_per_ship(spark: SparkSession, path: str) -> DataFrame:
+    """The sending side of each ship: files and bytes uploaded, files never announced, and repeated announcements."""
+    return landing.upload_metrics(*read_tables(spark, path, LANDING_FILES, FILE_MESSAGES))
+
+
+UPLOAD_METRICS_PER_SHIP_SQL = f"""
+SELECT split_part(file_key, '/', 1) AS source_id, count(*) AS files,
+       TRY_CAST(sum(coalesce(size_bytes, size)) AS BIGINT) AS total_bytes,
+       count(*) - count(times) AS unannounced_files, CAST(coalesce(sum(times - 1), 0) AS BIGINT) AS reannouncements
+FROM (SELECT file_key, max(size) AS size, count(*) AS times FROM {MESSAGES}
+      WHERE coalesce(retry_count, 0) = 0 GROUP BY file_key)
+FULL JOIN landing_files USING (file_key)
+WHERE contains(file_key, '/') GROUP BY ALL
+"""
+
+
 def orphan_files(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """Landed files that should have been loaded by now, but are neither registered nor quarantined."""
     *tables, messages = read_tables(spark, path, LANDING_FILES, REGISTRY, QUARANTINE, FILE_MESSAGES)
@@ -67,7 +81,7 @@ def reannounce_landing_files(
 ) -> DataFrame:
     """Put a new message for every file under a ship's prefix on the queue at `output`, and return them."""
     messages = announcements(read_table(spark, path, LANDING_FILES), datetime.now(UTC), bucket, registered_types)
-    MessageQueue(spark, output or new_work_folder(spark, "queue")).publish(messages)
+    output_queue(spark, output).publish(messages)
     return messages
 
 

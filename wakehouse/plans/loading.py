@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wakehouse.ingest import bronze, merge, quarantine, silver
 from wakehouse.ingest.records import records_of_texts
 from wakehouse.ingest.sensors import GPS, GPS_WITH_HEADING
-from wakehouse.operators.evaluation import use_all_cores
 from wakehouse.plans.defaults import output_warehouse, working_copy
 from wakehouse.plans.sql_parts import (
     WAREHOUSE_COLUMNS,
@@ -23,7 +22,7 @@ from wakehouse.plans.sql_parts import (
 )
 from wakehouse.sources.catalog import open_tables, read_table
 from wakehouse.sources.scratch import new_work_folder
-from wakehouse.tables import LANDING_FILES, MEASUREMENTS, QUARANTINE, RAW_RECORD_KEY, RAW_RECORDS, REGISTRY
+from wakehouse.tables import LANDING_FILES, MEASUREMENTS, QUARANTINE, RAW_RECORDS, REGISTRY
 
 HEADING_ROLLOUT = datetime(2026, 2, 15, tzinfo=UTC)
 
@@ -98,7 +97,7 @@ def merge_insert_only(spark: SparkSession, path: str, output: str | None = None)
     """Merge the raw records into a copy of the measurements, adding only what is not there."""
     source = open_tables(spark, path)
     warehouse = working_copy(source, output, MEASUREMENTS)
-    rows = merge.flatten_raw_records(use_all_cores(source.read(RAW_RECORDS), *RAW_RECORD_KEY))
+    rows = merge.flatten_raw_records(source.read(RAW_RECORDS))
     warehouse.transact(partial(merge.merge_insert_only, rows=rows))
     return warehouse.read(MEASUREMENTS)
 

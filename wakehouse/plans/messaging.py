@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakehouse.ingest import messages
 from wakehouse.monitoring import work_queue
 from wakehouse.plans.defaults import output_warehouse
-from wakehouse.plans.sql_parts import ATTEMPTS, MESSAGES
+from wakehouse.plans.sql_parts import ATTEMPTS, MESSAGES, micros
 from wakehouse.sources.catalog import read_table, read_tables
 from wakehouse.tables import FILE_ATTEMPTS, FILE_MESSAGES
 
@@ -71,7 +71,8 @@ WHERE file_key IS NOT NULL GROUP BY file_key HAVING announcements >= 2
 
 def queue_depth_per_minute(spark: SparkSession, path: str) -> DataFrame:
     """The depth of the work queue after each minute with traffic."""
-    return work_queue.queue_depth(*read_tables(spark, path, FILE_MESSAGES, FILE_ATTEMPTS))
+    depths = work_queue.queue_depth(*read_tables(spark, path, FILE_MESSAGES, FILE_ATTEMPTS))
+    return depths.withColumnRenamed("slot_start", "minute_start")
 
 
 QUEUE_DEPTH_PER_MINUTE_SQL = """
@@ -87,3 +88,36 @@ FROM (SELECT date_trunc('minute', moment) AS minute_start, count(*) FILTER (is_a
              count(*) FILTER (NOT is_arrival) AS departed
       FROM moves GROUP BY ALL)
 """
+
+
+def queue_wait_by_size(spark: SparkSession, path: str) -> DataFrame:
+    """Whether small files get stuck behind large ones: the wait for a first delivery, by file size."""
+    return work_queue.wait_by_size(*read_tables(spark, path, FILE_MESSAGES, FILE_ATTEMPTS))
+
+
+QUEUE_WAIT_BY_SIZE_SQL = f"""
+SELECT from_bytes, count(*) AS messages, avg(wait) AS avg_wait_sec, max(wait) AS max_wait_sec,
+       quantile_cont(wait, 0.99) AS p99_wait_sec
+FROM (SELECT CAST(pow(10, length(CAST(size AS VARCHAR)) - 1) AS BIGINT) AS from_bytes,
+             CAST(floor({micros("enqueued_at", "min(started_at)")} / 1e6) AS BIGINT) AS wait
+      FROM {MESSAGES} JOIN file_attempts USING (message_id) WHERE size > 0 GROUP BY message_id, size, enqueued_at)
+GROUP BY from_bytes
+"""
+
+
+def worker_scaling_plan(spark: SparkSession, path: str, utilization: float = 0.7) -> DataFrame:
+    """Per hour, how many workers the queue called for and how many were at work."""
+    return work_queue.workers_needed(*read_tables(spark, path, FILE_MESSAGES, FILE_ATTEMPTS), utilization)
+
+
+WORKER_SCALING_PLAN_SQL = f"""
+SELECT *,
+       (SELECT count(DISTINCT worker_id) FROM file_attempts WHERE date_trunc('hour', started_at) = hour_start)
+           AS active_workers,
+       CAST(ceil((backlog + arrived) * (SELECT avg({micros("started_at", "finished_at")} / 1e6) FROM {ATTEMPTS})
+                 / (3600 * 0.7)) AS BIGINT) AS needed_workers
+FROM (SELECT date_trunc('hour', minute_start) AS hour_start,
+             first(depth - arrived + departed ORDER BY minute_start) AS backlog,
+             CAST(sum(arrived) AS BIGINT) AS arrived
+      FROM ({QUEUE_DEPTH_PER_MINUTE_SQL}) GROUP BY hour_start)
+"""

@@ -61,7 +61,8 @@ JOIN (SELECT file_key, {whole_seconds("max(event_ts)")} AS taken, {whole_seconds
 
 def silent_ships(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """Ships from which nothing has been loaded for a day, and whether files of theirs are waiting."""
-    return silence.silent_ships(*read_tables(spark, path, MEASUREMENTS, LANDING_FILES), now)
+    measurements, listing = read_tables(spark, path, MEASUREMENTS, LANDING_FILES)
+    return silence.silent_ships(silence.last_loads(measurements), listing, now)
 
 
 SILENT_SHIPS_SQL = f"""

@@ -11,7 +11,7 @@ from wakehouse.maintenance import layout, repair, retention
 from wakehouse.plans.defaults import AS_OF, output_warehouse, working_copy
 from wakehouse.plans.sql_parts import NOW
 from wakehouse.sources.catalog import open_tables, read_table, read_tables
-from wakehouse.sources.layouts import as_given
+from wakehouse.sources.layouts import copied_from
 from wakehouse.tables import LANDING_FILES, LEGACY_MEASUREMENTS, MEASUREMENTS, QUARANTINE, REGISTRY
 
 
@@ -19,9 +19,9 @@ def migrate_legacy_table(spark: SparkSession, path: str, output: str | None = No
     """Store the legacy table, give it the `file_key` column in place, and append the current rows to it."""
     legacy, current = read_tables(spark, path, LEGACY_MEASUREMENTS, MEASUREMENTS)
     warehouse = output_warehouse(spark, output)
-    warehouse.replace(replace(MEASUREMENTS, columns=LEGACY_MEASUREMENTS.columns), legacy, as_given)
+    warehouse.replace(replace(MEASUREMENTS, columns=LEGACY_MEASUREMENTS.columns), legacy, copied_from(legacy))
     repair.migrate(warehouse)
-    warehouse.append(MEASUREMENTS, current, as_given)
+    warehouse.append(MEASUREMENTS, current, copied_from(current))
     return warehouse.snapshot().stored(MEASUREMENTS.name).select(*MEASUREMENTS.columns)
 
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Container, Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakehouse.session import prepare, small_frame
+from wakehouse.session import prepare, run_together, small_frame
 from wakehouse.sources.folders import Folder, data_files
-from wakehouse.sources.warehouse import VERSIONS_FOLDER, Snapshot, Warehouse
+from wakehouse.sources.layouts import copied_from
+from wakehouse.sources.warehouse import VERSIONS_FOLDER, Snapshot, Transaction, Warehouse
 from wakehouse.tables import MEASUREMENTS, REGISTRY, Table
 
 
@@ -21,6 +22,10 @@ class Export:
         self.spark = prepare(spark)
         self.root = Folder(spark, path)
 
+    def names(self) -> list[str]:
+        """The names of all tables."""
+        return [name.removesuffix(".parquet") for name in self.root.entries() if name.endswith(".parquet")]
+
     def has(self, name: str) -> bool:
         """Whether the table is there."""
         return self.root.exists(f"{name}.parquet")
@@ -61,6 +66,13 @@ def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFram
     return [source.read(table) for table in tables]
 
 
+def copy_tables(tx: Transaction, source: Tables, tables: Iterable[Table]) -> dict[str, int]:
+    """Copy those of the tables that the warehouse does not have yet, and return the rows of each."""
+    scans = {table: source.read(table) for table in tables if not tx.base.has(table.name)}
+    copies = [partial(tx.append, table, scan, copied_from(scan)) for table, scan in scans.items()]
+    return {table.name: count for table, count in zip(scans, run_together(source.spark, copies))}
+
+
 def register_views(source: Tables, tables: Iterable[Table] = (MEASUREMENTS, REGISTRY)) -> list[str]:
     """Make tables available to the session's SQL under their plain names, without copying them.
 
@@ -76,6 +88,12 @@ def register_views(source: Tables, tables: Iterable[Table] = (MEASUREMENTS, REGI
     return names
 
 
+def register_all_views(source: Tables) -> None:
+    """Like `register_views`, and also every other table that is stored, such as dashboard panels."""
+    for name in set(source.names()) - set(register_views(source)):
+        source.stored(name).createOrReplaceTempView(name)
+
+
 def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """The row count and the columns that SQL sees under each name."""
 

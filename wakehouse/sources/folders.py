@@ -6,6 +6,7 @@ This is the only module that deletes anything, and it deletes only folders that
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +34,13 @@ class Folder:
         """Make the root folder if it is absent."""
         self._fs.mkdirs(self._at(""))
 
+    def entries(self) -> list[str]:
+        """The sorted names of the files and folders directly inside the root."""
+        return sorted(entry.getPath().getName() for entry in self._list(""))
+
     def subfolders(self, name: str = "") -> list[str]:
         """The sorted names of the folders directly inside an entry; none if it does not exist."""
-        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(entry.getPath().getName() for entry in self._list(name) if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -87,6 +91,9 @@ class Folder:
         _made_by_this_process.discard(path)
         return True
 
+    def _list(self, name: str) -> Iterable:
+        return self._fs.listStatus(self._at(name)) if self.exists(name) else []
+
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))
 

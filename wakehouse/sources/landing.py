@@ -7,37 +7,27 @@ a huge file in one task, and fail a whole batch because one announced file is mi
 
 from __future__ import annotations
 
-import logging
-import re
-import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cache, cached_property, partial
-from urllib.parse import quote, unquote
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakehouse.session import prepare, small_frame
 from wakehouse.sources.folders import Folder
+from wakehouse.sources.object_store import ARCHIVE_FOLDER, FLAT_BREAK, FLAT_PREFIX, ObjectStore
 
 DEFAULT_BUCKET = "telemetry"
-ARCHIVE_FOLDER = "_archive"
 LISTING = "bucket_name string, file_key string, size_bytes bigint, modified_at timestamp"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_FLAT_NAME_PREFIX = "key-"
-# A quoted key that is too long for one file name goes on in a folder, after this mark.
-_FLAT_NAME_BREAK = "+/"
 _ARROW_BATCH_BYTES = 16 << 20
 _ARROW_BATCH_ROWS = 10_000
-_MAX_VALUE_BYTES = 512 << 20
 
 
 class LandingArea:
@@ -54,7 +44,8 @@ class LandingArea:
 
     def listing(self) -> DataFrame:
         """One LISTING row per file, without reading any. Ships' folders are listed in parallel."""
-        buckets = [(name, "", None, None) for name in self.root.subfolders() if name != ARCHIVE_FOLDER]
+        folders = [name for name in self.root.subfolders() if name != ARCHIVE_FOLDER]
+        buckets = [(self.store.original_name(name), "", None, None) for name in folders]
         top_level = _map_rows(small_frame(self.spark, buckets, LISTING), self.store.open_folders, LISTING)
         spread = top_level.repartition(self.spark.sparkContext.defaultParallelism, "file_key")
         return _map_rows(spread, partial(self.store.open_folders, recursive=True), LISTING)
@@ -72,12 +63,9 @@ class LandingArea:
             .load(self.root.uri)
         )
         parts = F.split(F.substr(F.col("path"), F.lit(len(self.root.uri) + 2)), "/", 2)
-        name = F.get(parts, 1)
-        quoted = F.replace(F.substr(name, F.lit(len(_FLAT_NAME_PREFIX) + 1)), F.lit(_FLAT_NAME_BREAK))
-        key = F.try_url_decode(quoted) if self.store.flat else name
         return files.select(
-            F.get(parts, 0).alias("bucket_name"),
-            key.alias("file_key"),
+            self._original_name(F.get(parts, 0)).alias("bucket_name"),
+            self._original_name(F.get(parts, 1)).alias("file_key"),
             F.col("length").alias("size_bytes"),
             F.col("modificationTime").alias("modified_at"),
         ).where(F.col("file_key").isNotNull())
@@ -110,98 +98,10 @@ class LandingArea:
         moved = _map_rows(files.select("bucket_name", "file_key"), move, "file_key string")
         moved.write.format("noop").mode("append").save()
 
-
-@dataclass(frozen=True)
-class ObjectStore:
-    """The task side of a landing area. Its generators take and give rows as dictionaries."""
-
-    uri: str
-    flat: bool
-
-    @cached_property
-    def location(self) -> tuple[arrow_fs.FileSystem, str]:
-        """Arrow's client for the file system, and the root's path on it."""
-        if self.uri.startswith("file:"):
-            return arrow_fs.LocalFileSystem(), self.uri.removeprefix("file:")
-        return arrow_fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", self.uri))
-
-    def name_of(self, file: dict) -> str:
-        """A file's path below the root. Keys come from messages, so they must not lead out of the bucket."""
-        bucket, key = file["bucket_name"], file["file_key"]
-        if key is None:
-            raise FileNotFoundError("no file key was given")
-        if self.flat:
-            key = _FLAT_NAME_PREFIX + _FLAT_NAME_BREAK.join(re.findall(".{1,200}", quote(key, safe="")))
-        name = f"{bucket}/{key}"
-        if "/" in bucket or bucket == ARCHIVE_FOLDER or {"", ".", ".."} & set(name.split("/")):
-            raise FileNotFoundError(f"{name} is not the name of a file in a bucket")
-        return name
-
-    def open_folders(self, entries: Iterable[dict], recursive: bool = False) -> Iterator[dict]:
-        """Pass files on, and put its content in the place of each folder, which is an entry without size."""
-        fs, root = self.location
-        for entry in entries:
-            if entry["size_bytes"] is not None:
-                yield entry
-                continue
-            bucket = f"{root}/{entry['bucket_name']}/"
-            selector = arrow_fs.FileSelector(bucket + entry["file_key"], True, recursive)
-            for found in fs.get_file_info(selector):
-                name = found.path.removeprefix(bucket)
-                if found.is_file:
-                    quoted = name.removeprefix(_FLAT_NAME_PREFIX).replace(_FLAT_NAME_BREAK, "")
-                    key = unquote(quoted) if self.flat else name
-                    yield {**entry, "file_key": key, "size_bytes": found.size, "modified_at": found.mtime}
-                elif not recursive:
-                    yield {**entry, "file_key": name}
-
-    def look_up(self, files: Iterable[dict], retry_pause_sec: float) -> Iterator[dict]:
-        """Give each file's size or error. Failures wait together, so they do not hold up one another."""
-        while files:
-            failed = []
-            for file in files:
-                try:
-                    with self._open(file) as stream:
-                        yield {**file, "size_bytes": stream.size()}
-                except (OSError, pa.ArrowInvalid) as error:
-                    if file["retries"] > 0:
-                        failed.append({**file, "retries": file["retries"] - 1})
-                    else:
-                        yield {**file, "error_text": f"{type(error).__name__}: {error}"}
-            files = failed
-            time.sleep(retry_pause_sec if failed else 0)
-
-    def read(self, files: Iterable[dict], block_bytes: int | None = None) -> Iterator[dict]:
-        """Add the `content` of each file, or of its block `block_no`; None if it cannot be read."""
-        for file in files:
-            try:
-                with self._open(file) as stream:
-                    if block_bytes:
-                        stream.seek(file["block_no"] * block_bytes)
-                    fits = (block_bytes or stream.size()) <= _MAX_VALUE_BYTES
-                    content = stream.read(block_bytes) if fits else None
-            except OSError as error:
-                logging.getLogger(__name__).info("Cannot read %s: %s", file["file_key"], error)
-                content = None
-            yield {**file, "content": content}
-
-    def move(self, files: Iterable[dict], folder: str) -> Iterator[dict]:
-        """Move files into a folder below the root, giving those that were still there to be moved."""
-        fs, root = self.location
-        create_folder = cache(fs.create_dir)
-        for file in files:
-            name = self.name_of(file)
-            target = f"{root}/{folder}/{name}"
-            create_folder(target.rpartition("/")[0])
-            try:
-                fs.move(f"{root}/{name}", target)
-            except FileNotFoundError:
-                continue
-            yield file
-
-    def _open(self, file: dict) -> pa.NativeFile:
-        fs, root = self.location
-        return fs.open_input_file(f"{root}/{self.name_of(file)}")
+    def _original_name(self, stored: Column) -> Column:
+        if not self.store.flat:
+            return stored
+        return F.try_url_decode(F.replace(F.substr(stored, F.lit(len(FLAT_PREFIX) + 1)), F.lit(FLAT_BREAK)))
 
 
 def _map_rows(rows: DataFrame, step: Callable[[list[dict]], Iterator[dict]], ddl: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakehouse.operators.evaluation import split_count
 from wakehouse.tables import Table
 
 # Takes rows that have their table's partition column, and gives them back ready to be written.
@@ -31,6 +32,14 @@ def balanced(rows: DataFrame, table: Table) -> DataFrame:
     return rows.hint("rebalance", partition).sortWithinPartitions(partition, *table.sort_by)
 
 
+def whole_partitions(rows: DataFrame, table: Table) -> DataFrame:
+    """One sorted file for each partition, written side by side. Only for rows that are known to be few."""
+    if not table.partitioning:
+        return rows
+    partition, cores = table.partitioning.column, rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, partition).sortWithinPartitions(partition, *table.sort_by)
+
+
 def clustered(tasks: int) -> Layout:
     """Each task writes its own narrow range of the table's sort order.
 
@@ -47,6 +56,12 @@ def clustered(tasks: int) -> Layout:
 
 
 def sized_for(spark: SparkSession, row_count: int) -> Layout:
-    """Clustered by one task for a small load, by all cores for a larger one, and in full files beyond that."""
+    """A file per partition for a small load; clustered by all cores for a larger one, and in full files beyond."""
     worthwhile = min(row_count // MIN_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
-    return clustered(max(1, worthwhile, math.ceil(row_count / MAX_ROWS_PER_FILE)))
+    tasks = max(worthwhile, math.ceil(row_count / MAX_ROWS_PER_FILE))
+    return clustered(tasks) if tasks > 1 else whole_partitions
+
+
+def copied_from(scan: DataFrame) -> Layout:
+    """For a copy of a file scan: no shuffle, unless the scan has too few splits to keep the cores busy."""
+    return as_given if split_count(scan) >= scan.sparkSession.sparkContext.defaultParallelism else balanced

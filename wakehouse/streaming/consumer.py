@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakehouse.ingest.loader import FileBatch
+from wakehouse.ingest.loader import Loader
 from wakehouse.ingest.messages import RETRY_LIMIT, decode
 from wakehouse.ingest.records import OK
 from wakehouse.operators.joins import narrow_to, not_in, with_flag
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
-from wakehouse.sources.landing import DEFAULT_BUCKET, LandingArea
+from wakehouse.sources.landing import DEFAULT_BUCKET
 from wakehouse.sources.scratch import Scratch
-from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse
+from wakehouse.sources.warehouse import Snapshot, Transaction
 from wakehouse.streaming.runner import start_stream
 from wakehouse.tables import BY_UPLOAD_WEEK, FILE_ATTEMPTS, FILE_MESSAGES, MEASUREMENTS, QUARANTINE, REGISTRY, Table
 
@@ -39,8 +39,7 @@ class Consumer:
     times of its batch, so that the reports on queue and deliveries work on the warehouse.
     """
 
-    landing: LandingArea
-    warehouse: Warehouse
+    loader: Loader
     retry_limit: int = RETRY_LIMIT
     default_bucket: str = DEFAULT_BUCKET
     retry_pause_sec: float = 1.0
@@ -48,11 +47,12 @@ class Consumer:
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start consuming a stream with the columns of FILE_MESSAGES."""
-        return start_stream(messages, self.warehouse, self.name, lambda batch, _no: self.handle(batch), every)
+        return start_stream(messages, self.loader.warehouse, self.name, lambda rows, _no: self.handle(rows), every)
 
     def handle(self, messages: DataFrame) -> None:
         """Deal with one batch of messages. Handling a message again changes nothing."""
-        spark, started_at = self.warehouse.spark, datetime.now(UTC)
+        warehouse, started_at = self.loader.warehouse, datetime.now(UTC)
+        spark = warehouse.spark
         with Scratch(spark) as scratch:
             decoded, figures = scratch.keep_and_measure(
                 decode(messages.distinct(), ["bucket_name", "file_key"], self.default_bucket),
@@ -60,9 +60,9 @@ class Consumer:
                 upload_weeks=F.collect_set(BY_UPLOAD_WEEK.value()),
             )
             narrow = partial(narrow_to, batch=decoded, key="file_key", batch_rows=figures["rows"])
-            seen = self.warehouse.snapshot()
+            seen = warehouse.snapshot()
             sought = scratch.keep(self._look_up(decoded, narrow(seen.read(REGISTRY, figures["upload_weeks"]))))
-            batch = FileBatch(self.landing, sought.where(F.isnotnull("size_bytes")), seen, scratch)
+            batch = self.loader.read(sought.where(F.isnotnull("size_bytes")), seen, scratch)
 
             def settle(tx: Transaction) -> None:
                 files = _file_outcomes(
@@ -75,7 +75,7 @@ class Consumer:
                 handled = not_in(decoded, earlier, ["message_id"]).join(files, F.expr("file_key <=> named_file"))
                 self._record(tx, scratch.keep(handled), started_at)
 
-            self.warehouse.transact(lambda tx: run_together(spark, [partial(batch.write, tx), partial(settle, tx)]))
+            warehouse.transact(lambda tx: run_together(spark, [partial(batch.write, tx), partial(settle, tx)]))
             batch.clear_landing()
 
     def _look_up(self, decoded: DataFrame, registry: DataFrame) -> DataFrame:
@@ -84,8 +84,8 @@ class Consumer:
         wanted = decoded.groupBy("bucket_name", "file_key").agg(F.max(retries_left).alias("retries"))
         wanted = with_flag(wanted, registry, "file_key", "registered")
         wanted = wanted.withColumn("retries", F.expr("IF(registered, 0, retries)"))
-        spread = wanted.repartition(self.warehouse.spark.sparkContext.defaultParallelism, "bucket_name", "file_key")
-        return self.landing.look_up(spread, self.retry_pause_sec)
+        spread = wanted.repartition(wanted.sparkSession.sparkContext.defaultParallelism, "bucket_name", "file_key")
+        return self.loader.landing.look_up(spread, self.retry_pause_sec)
 
     def _record(self, tx: Transaction, handled: DataFrame, started_at: datetime) -> None:
         failed, first_try = F.isnotnull("error_text"), F.coalesce("retry_count", F.lit(0))
@@ -103,7 +103,7 @@ class Consumer:
             FILE_ATTEMPTS: attempts,
             DEAD_LETTERS: handled.where(failed).withColumn("retry_count", last_try).hint("rebalance"),
         }
-        run_together(self.warehouse.spark, [partial(tx.append, *output) for output in outputs.items()])
+        run_together(tx.base.spark, [partial(tx.append, *output) for output in outputs.items()])
 
 
 def outcome_per_file(stored: Snapshot) -> DataFrame:
@@ -125,7 +125,7 @@ def _file_outcomes(
     sought: DataFrame, read: DataFrame, registered_since: DataFrame, quarantined: DataFrame
 ) -> DataFrame:
     """The `outcome` of each `named_file` of a batch, null standing for no file, and the `error_text` of failures."""
-    before_reading = "CASE WHEN registered THEN 'duplicate' WHEN file_key IS NULL THEN 'unreadable' ELSE 'not_found' END"
+    before_reading = "IF(registered, 'duplicate', IF(file_key IS NULL, 'unreadable', 'not_found'))"
     evidence = stack(
         sought.selectExpr("file_key", "error_text", f"{before_reading} AS outcome"),
         read.selectExpr("file_key", f"IF(verdict = '{OK}', 'loaded', 'rejected') AS outcome"),

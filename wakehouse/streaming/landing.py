@@ -2,78 +2,38 @@
 
 from __future__ import annotations
 
-import time
-from dataclasses import astuple
-from datetime import UTC, datetime
-
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wakehouse.ingest.loader import FileBatch, load_files
-from wakehouse.session import small_frame
-from wakehouse.sources.landing import LandingArea
-from wakehouse.sources.scratch import Scratch
-from wakehouse.sources.warehouse import Transaction, Warehouse
+from wakehouse.ingest.loader import Loader
 from wakehouse.streaming.runner import start_stream
-from wakehouse.tables import Table
 
-BATCH_LOG = Table(
-    "load_batches",
-    {
-        "batch_no": "bigint",
-        "started_at": "timestamp",
-        "duration_sec": "double",
-        "offered_files": "bigint",
-        "loaded_files": "bigint",
-        "added_rows": "bigint",
-        "quarantine_entries": "bigint",
-    },
-)
+FILES_PER_BATCH = 10_000
 
 
-def start_loading(
-    landing: LandingArea, warehouse: Warehouse, files_per_batch: int = 10_000, every: str | None = None
-) -> StreamingQuery:
-    """Load files as they appear, a limited number at a time, and note each batch in BATCH_LOG.
+def start_loading(loader: Loader, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
+    """Load files as they appear, a limited number at a time. Each batch notes its figures in the load log.
 
     There is no watermark: a record is loaded however old it is. A batch that is repeated after a stop finds
     its files registered, and adds nothing.
     """
-
-    def handle_batch(files: DataFrame, batch_no: int) -> None:
-        started_at, clock = datetime.now(UTC), time.monotonic()
-        with Scratch(warehouse.spark) as scratch:
-            batch = FileBatch(landing, files, warehouse.snapshot(), scratch)
-
-            def write_and_log(tx: Transaction) -> None:
-                report = batch.write(tx)
-                entry = (batch_no, started_at, time.monotonic() - clock, *astuple(report))
-                tx.append(BATCH_LOG, small_frame(warehouse.spark, [entry], BATCH_LOG.ddl))
-
-            warehouse.transact(write_and_log)
-            batch.clear_landing()
-
-    return start_stream(landing.watch(files_per_batch), warehouse, "landing", handle_batch, every)
+    files = loader.landing.watch(files_per_batch)
+    return start_stream(files, loader.warehouse, "landing", lambda listing, _batch_no: loader.load(listing), every)
 
 
 def watch_landing(
-    landing: LandingArea,
-    warehouse: Warehouse,
-    files_per_batch: int = 10_000,
-    every: str | None = None,
-    sweep_every_sec: float = 600,
+    loader: Loader, files_per_batch: int = FILES_PER_BATCH, every: str | None = None, sweep_every_sec: float = 600
 ) -> None:
     """Run `start_loading` until the folder is worked off or, with an interval in `every`, until stopped.
 
     The stream offers each file once, and never an empty or hidden one. A batch load of whatever is left
     therefore sweeps up now and then, and at the end.
     """
-    stream = start_loading(landing, warehouse, files_per_batch, every)
+    stream = start_loading(loader, files_per_batch, every)
     try:
         ended = False
         while not ended:
             ended = stream.awaitTermination(sweep_every_sec)
             if ended or not stream.status["isDataAvailable"]:
-                load_files(landing, warehouse, landing.listing())
+                loader.load()
     finally:
         stream.stop()

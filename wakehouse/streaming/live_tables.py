@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from wakehouse.analytics.cards import latest_positions
 from wakehouse.functions.times import DAY, HOUR, WEEK, slot_no, slot_start
 from wakehouse.operators.intervals import merge_spans, slot_spans
+from wakehouse.sources.changes import follow
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.streaming.runner import start_stream, start_upserts, transact_once
-from wakehouse.tables import OTHER_PARTITION, Partitioning, Table
+from wakehouse.tables import MEASUREMENTS, OTHER_PARTITION, Partitioning, Table
 
 HOURLY_COUNTS = Table(
     "hourly_counts",
@@ -97,6 +98,21 @@ def start_reporting_sessions(
                 sessions = merge_spans(tx.base.read(table, weeks).unionByName(spans), ship, pause_sec)
                 tx.replace(table, sessions, weeks)
 
-            transact_once(warehouse, table.name, batch_no, merge)
+            if seen["rows"]:
+                transact_once(warehouse, table.name, batch_no, merge)
 
     return start_stream(measurements.select(*ship, "event_ts"), warehouse, table.name, handle_batch, every)
+
+
+def follow_measurements(warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
+    """Keep all three tables up to date with what is loaded into the warehouse that holds them."""
+
+    def loaded(follower: Table, *columns: str) -> DataFrame:
+        return follow(warehouse, MEASUREMENTS, follower.name, ["event_ts", *columns])
+
+    position = ("source_id", "latitude", "longitude", "speed_knots", "recorded_at")
+    return [
+        start_hourly_counts(loaded(HOURLY_COUNTS, "speed_knots"), warehouse, every),
+        start_latest_positions(loaded(LATEST_POSITIONS, *position), warehouse, every),
+        start_reporting_sessions(loaded(REPORTING_SESSIONS, "source_id"), warehouse, every=every),
+    ]

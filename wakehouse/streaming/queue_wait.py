@@ -16,10 +16,11 @@ from wakehouse.functions.times import DAY, MICROS_PER_SECOND, WEEK, micros_betwe
 from wakehouse.operators.joins import narrow_to
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
+from wakehouse.sources.changes import follow
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.streaming.runner import start_stream, transact_once
-from wakehouse.tables import Table, weekly
+from wakehouse.tables import FILE_ATTEMPTS, FILE_MESSAGES, Table, weekly
 
 _IDENTITY = {"attempt_id": "bigint", "message_id": "bigint", "worker_id": "string"}
 
@@ -65,6 +66,13 @@ def start_queue_waits(
     return start_stream(arrivals, warehouse, QUEUE_WAITS.name, handle_batch, every)
 
 
+def follow_deliveries(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep QUEUE_WAITS up to date with the messages and attempts that consumers note in the same warehouse."""
+    messages = follow(warehouse, FILE_MESSAGES, QUEUE_WAITS.name, ["message_id", "enqueued_at"])
+    attempts = follow(warehouse, FILE_ATTEMPTS, QUEUE_WAITS.name, [*_IDENTITY, "started_at"])
+    return start_queue_waits(messages, attempts, warehouse, every=every)
+
+
 def _new_waits(known: DataFrame, max_wait_sec: int) -> DataFrame:
     """The pairs among distinct arrivals of which at least one side `is_new`, so that each is found once."""
     messages = known.where(F.isnull("attempt_id"))

@@ -17,7 +17,7 @@ def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    handle_batch: Callable[[DataFrame, int], None],
+    handle_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
@@ -36,6 +36,17 @@ def start_stream(
     )
 
 
+def await_streams(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, or the wait is interrupted, stop the others."""
+    try:
+        running = list(streams)
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def transact_once(warehouse: Warehouse, name: str, batch_no: int, job: Callable[[Transaction], object]) -> None:
     """Run a batch's job unless its result is published already.
 
@@ -68,6 +79,7 @@ def start_upserts(
                 unchanged = tx.base.read(table, seen["partitions"]).join(changed, list(keys), "left_anti")
                 tx.replace(table, unchanged.unionByName(changed), seen["partitions"])
 
-            transact_once(warehouse, table.name, batch_no, upsert)
+            if seen["rows"]:
+                transact_once(warehouse, table.name, batch_no, upsert)
 
     return start_stream(aggregates, warehouse, table.name, handle_batch, every, "update")

@@ -110,6 +110,11 @@ LANDING_FILES = Table(
     },
 )
 
+# The same table without the files' content, which is all that the reports on the landing area need.
+LANDING_LISTING = Table(
+    LANDING_FILES.name, {name: sql_type for name, sql_type in LANDING_FILES.columns.items() if name != "file_text"}
+)
+
 FILE_MESSAGES = Table(
     "file_messages",
     {"message_id": "bigint", "enqueued_at": "timestamp", "message_json": "string", "retry_count": "int"},
@@ -146,3 +151,5 @@ RAW_RECORDS = Table(
         "loaded_at": "timestamp",
     },
 )
+
+CORE_TABLES = (MEASUREMENTS, REGISTRY, QUARANTINE, FILE_MESSAGES, FILE_ATTEMPTS, RAW_RECORDS)
