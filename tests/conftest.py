@@ -14,6 +14,9 @@ from wakehouse.session import build_session
 from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.warehouse import Warehouse
 
+# Thousands of tiny jobs finish sooner without the optimizing compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,8 +28,7 @@ def spark():
             # Results must not depend on the session's time zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "3g",
-            # Thousands of tiny jobs run sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

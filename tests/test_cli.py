@@ -88,5 +88,6 @@ def test_results_can_be_saved_whole(spark, wakehouse, fleet_export, tmp_path):
     assert_same(spark.read.parquet(str(tmp_path / "plan")), run_sql(fleet_export, TOP_SHIPS_SQL))
 
     question = ("--by", "source_id", "--measures", "total_rows", "--top-by", "total_rows", "--limit", 20)
-    wakehouse("--save", tmp_path / "asked", "metrics", fleet_export, *question, "--where", "date=2026-02-14..9999-01-01")
+    recent = ("--where", "date=2026-02-14..9999-01-01")
+    wakehouse("--save", tmp_path / "asked", "metrics", fleet_export, *question, *recent)
     assert rows_of(spark.read.parquet(str(tmp_path / "asked"))) == rows_of(run_sql(fleet_export, TOP_SHIPS_SQL))

@@ -101,9 +101,11 @@ def test_published_panels_equal_the_panels_on_their_own(spark, export, warehouse
 def test_one_filter_applies_to_every_panel(spark, awkward_export):
     numbers = dashboards.refresh_fleet_dashboards(spark, awkward_export, filters={"source_id": "ship-2"})
     counts = numbers.where("field IN ('total_rows', 'readings') OR label = 'total_rows' AND field = 'current_value'")
-    totals = {total for *_panel, total in counts.groupBy("dashboard", "panel").sum("value").collect()}
-    expected = run_sql(awkward_export, f"SELECT count(*) FROM measurements WHERE {IN_PERIOD} AND source_id = 'ship-2'")
-    assert totals == set(rows_of(expected)[0])
+    totals = counts.groupBy("dashboard", "panel").sum("value").collect()
+    sql = f"SELECT count(*), count(speed_knots) FROM measurements WHERE {IN_PERIOD} AND source_id = 'ship-2'"
+    ((rows, speeds),) = rows_of(run_sql(awkward_export, sql))
+    assert len(totals) == 14
+    assert all(total == (speeds if panel == "speed_histogram" else rows) for _dashboard, panel, total in totals)
 
 
 def test_a_refresh_replaces_all_cards(spark, awkward_export, warehouse):

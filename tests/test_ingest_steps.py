@@ -92,7 +92,8 @@ def test_a_new_column_leaves_the_old_files_alone(spark, warehouse):
 
 def test_each_failure_is_posted_once_to_one_outbox(spark, tmp_path, warehouse):
     attempts = [attempt(number, retry_count=number, error_text="Timeout: made up") for number in range(4)]
-    export = write_export(tmp_path / "export", {tables.FILE_ATTEMPTS: attempts, tables.FILE_MESSAGES: [message(1, "x")]})
+    content = {tables.FILE_ATTEMPTS: attempts, tables.FILE_MESSAGES: [message(1, "x")]}
+    export = write_export(tmp_path / "export", content)
     for _run in range(2):
         messaging.route_failed_deliveries(spark, export, output=warehouse.root.uri)
     posted = {queue: values_of(warehouse.read(outbox), "attempt_id") for queue, outbox in messages.OUTBOXES.items()}

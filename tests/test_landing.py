@@ -59,7 +59,8 @@ def test_expired_files_are_cleared_only_on_request(spark, landing):
         os.utime(upload(landing, key, "[]"), (moment, moment))
     registry = frame(spark, REGISTRY, [{"file_key": "loaded"}])
 
-    assert as_dict(expire_landing(landing, registry, ago()), "file_key", "processed") == {"loaded": True, "missed": False}
+    report = expire_landing(landing, registry, ago())
+    assert as_dict(report, "file_key", "processed") == {"loaded": True, "missed": False}
     assert landing.listing().count() == 3
     assert expire_landing(landing, registry, ago(), clear=True).count() == 2
     assert values_of(landing.listing(), "file_key") == ["young"]

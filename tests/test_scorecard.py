@@ -47,7 +47,8 @@ def test_a_healthy_warehouse_passes_every_check(spark, tmp_path, caplog):
 def test_an_error_fails_only_its_own_check(spark, tmp_path):
     legacy = replace(MEASUREMENTS, columns=LEGACY_MEASUREMENTS.columns)
     result = findings(spark, write_export(tmp_path, {legacy: [reading(), reading(source_id="ship-2")]}))
-    assert [result[check] for check in ("R2", "R3", "R4", "R7")] == [(2, True), (None, False), (None, False), (1, False)]
+    assert result["R3"] == result["R4"] == (None, False)
+    assert (result["R2"], result["R7"]) == ((2, True), (1, False))
 
 
 def test_file_stats_describe_the_files_as_stored(spark, export):
@@ -60,8 +61,9 @@ def test_file_stats_describe_the_files_as_stored(spark, export):
 def test_the_inspection_logs_schema_size_and_newest_rows(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "wakehouse"):
         audits.warehouse_inspection_report(spark, write_export(tmp_path, {MEASUREMENTS: map(reading, range(12))}))
-    assert "event_ts:timestamp" in caplog.text and "Rows: 12" in caplog.text
-    assert caplog.text.count('"source_id":"ship-1"') == 10
+    (report,) = caplog.messages
+    assert "event_ts:timestamp" in report and "Rows: 12" in report
+    assert report.count('"source_id":"ship-1"') == 10
 
 
 def test_a_lost_file_fails_the_audit(spark, fleet_export, caplog):
