@@ -22,14 +22,13 @@ JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseP
 def spark():
     session = build_session(
         "tests",
-        "local[4]",
+        "local[4, 2]",
         {
             "spark.sql.shuffle.partitions": "3",
             # Results must not depend on the session's time zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

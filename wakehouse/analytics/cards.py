@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.functions.times import HOUR, day_of, slot_no, slot_start, utc_day
+from wakehouse.operators.instants import latest_only
 from wakehouse.operators.shapes import fold, stack
 from wakehouse.session import run_together
 from wakehouse.sources.scratch import Scratch
@@ -107,16 +108,10 @@ def latest_positions(measurements: DataFrame) -> DataFrame:
 
 
 def newest_rows(measurements: DataFrame, limit: int = 10) -> DataFrame:
-    """The most recent readings. The other columns decide ties, so the result is repeatable.
-
-    The times alone are scanned first. The other columns are then read only where a time is recent enough.
-    """
-    newest = measurements.select("event_ts").dropna().orderBy(F.desc("event_ts")).limit(limit)
-    found, threshold = newest.agg(F.count("*"), F.unix_micros(F.min("event_ts"))).first()
-    if found == limit:
-        measurements = measurements.where(F.col("event_ts") >= F.timestamp_micros(F.lit(threshold)))
+    """The most recent readings. The other columns decide ties, so the result is repeatable."""
     others = (name for name in measurements.columns if name != "event_ts")
-    return measurements.orderBy(F.desc("event_ts"), *others).limit(limit)
+    recent = latest_only(measurements, measurements.select("event_ts"), limit)
+    return recent.orderBy(F.desc("event_ts"), *others).limit(limit)
 
 
 def publish_cards(tx: Transaction, measurements: DataFrame, registry: DataFrame, now: datetime) -> None:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from wakehouse.analytics.metrics import FLEET, MetricsView, Period
 from wakehouse.functions.times import DAY, slot_start, utc_day
+from wakehouse.operators.evaluation import split_group
+from wakehouse.operators.instants import latest_only
 from wakehouse.operators.shapes import fold, histogram
 
 KPIS = (
@@ -101,9 +103,10 @@ def ranked_sources(rows: DataFrame, limit: int = 10, view: MetricsView = FLEET)
 
 
 def latest_writes(measurements: DataFrame, limit: int = 200) -> DataFrame:
-    """Volume and speed of the most recently written groups of rows."""
+    """Volume and speed of the most recently written groups of rows. Older writes are not even grouped."""
     measures = ["total_rows", "distinct_event_timestamps", "avg_speed"]
-    return FLEET.query(measurements, WRITE_GROUP, measures, order=["-recorded_at"], limit=limit)
+    recent = latest_only(measurements, measurements.select("recorded_at").distinct(), limit)
+    return FLEET.query(recent, WRITE_GROUP, measures, order=["-recorded_at"], limit=limit)
 
 
 def rolling_distincts(measurements: DataFrame, days: int = 30, precision: int = 14) -> DataFrame:
@@ -123,7 +126,7 @@ def rolling_distincts(measurements: DataFrame, days: int = 30, precision: int =
     )
     daily = (
         measurements.where(F.col("event_ts").isNotNull())
-        .groupBy(utc_day("event_ts").alias("day"))
+        .groupBy(utc_day("event_ts").alias("day"), split_group())
         .agg(F.count("*").alias("row_count"), *sketches)
     )
     return (

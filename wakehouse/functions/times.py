@@ -58,6 +58,16 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     return floor_div(micros_between(start, end), MICROS_PER_SECOND)
 
 
+def seconds_span(instant: Column | str) -> Column:
+    """Aggregate: the earliest and the latest instant as seconds since 1970, both 0 if there is none."""
+    return F.array(*(F.zeroifnull(F.unix_seconds(end(instant))) for end in (F.min, F.max)))
+
+
+def within_seconds(instant: str, first: int, last: int) -> Column:
+    """Whether an instant falls in the whole seconds from `first` to `last`. The condition reaches a scan."""
+    return F.expr(f"`{instant}` >= timestamp_seconds({first}) AND `{instant}` < timestamp_seconds({last + 1})")
+
+
 def load_lag() -> Column:
     """Seconds from a reading to its load, both cut to whole seconds. Negative if the ship's clock is fast."""
     return F.unix_seconds("recorded_at") - F.unix_seconds("event_ts")

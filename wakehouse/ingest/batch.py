@@ -14,6 +14,7 @@ from wakehouse.ingest.bronze import BRONZE
 from wakehouse.ingest.merge import missing_rows
 from wakehouse.ingest.quarantine import quarantine_entries
 from wakehouse.ingest.records import OK, Volume
+from wakehouse.ingest.registry import entries_uploaded_in, upload_hours
 from wakehouse.ingest.sensors import is_loadable
 from wakehouse.operators.joins import narrow_to, not_in
 from wakehouse.operators.shapes import stack
@@ -22,7 +23,7 @@ from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction, labels_of
-from wakehouse.tables import BY_UPLOAD_WEEK, MEASUREMENTS, QUARANTINE, REGISTRY, Table
+from wakehouse.tables import MEASUREMENTS, QUARANTINE, REGISTRY, Table
 
 DUPLICATE = "duplicate"
 
@@ -64,7 +65,7 @@ class Offer:
     files: DataFrame
     made_at: datetime
     volume: Volume
-    upload_weeks: list[int]
+    upload_hours: list[int]
     first_upload_sec: int | None
 
     @classmethod
@@ -75,14 +76,14 @@ class Offer:
         files, seen = scratch.keep_and_measure(
             one_per_key.select("file_key", "copy.*"),
             volume=Volume.aggregate(),
-            upload_weeks=F.collect_set(BY_UPLOAD_WEEK.value()),
+            upload_hours=upload_hours(),
             first_upload=F.min(F.unix_seconds(key_upload_time(F.col("file_key")))),
         )
-        return cls(files, made_at, Volume(*seen["volume"]), seen["upload_weeks"], seen["first_upload"])
+        return cls(files, made_at, Volume(*seen["volume"]), seen["upload_hours"], seen["first_upload"])
 
     def entries_in(self, stored: Snapshot, table: Table) -> DataFrame:
         """The part of the registry or the quarantine that may be about the offered files."""
-        return self.narrow(stored.read(table, self.upload_weeks))
+        return self.narrow(entries_uploaded_in(stored, table, self.upload_hours))
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Leave out, during the scan, stored rows that are of other files."""

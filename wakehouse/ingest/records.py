@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wakehouse.functions.json_values import is_present, member, member_text
 from wakehouse.operators.evaluation import use_all_cores
 from wakehouse.operators.json_arrays import cut_into_blocks, parse_blocks, parse_texts
+from wakehouse.session import core_count
 from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.scratch import checkpoint
 
@@ -30,22 +31,11 @@ RECORD_FIELDS = {
 LANDED_FILE = ["bucket_name", "file_key"]
 OK = "ok"
 
-_TASK_BYTES = 128 << 20
+_MIN_TASK_BYTES = 4 << 20
+_MAX_TASK_BYTES = 128 << 20
 _FILE_OPEN_COST_BYTES = 64 << 10
 
 
-@dataclass(frozen=True)
-class ReadLimits:
-    """Files above `whole_file_bytes` are read by many tasks, in blocks of `block_bytes`."""
-
-    whole_file_bytes: int = 16 << 20
-    block_bytes: int = 2 << 20
-
-    def __post_init__(self) -> None:
-        if self.block_bytes < 2 or self.block_bytes % 2:
-            raise ValueError("block_bytes must be a positive even number")
-
-
 @dataclass(frozen=True)
 class Volume:
     """How much there is to read, which decides on the number of tasks."""
@@ -57,21 +47,44 @@ class Volume:
     @staticmethod
     def aggregate() -> Column:
         """The fields of a Volume, as a struct, over rows with `size_bytes`."""
-        return F.expr("struct(count(*), coalesce(sum(size_bytes), 0), coalesce(max(size_bytes), 0))")
+        return F.expr("struct(count(*), coalesce(try_sum(size_bytes), 0), coalesce(max(size_bytes), 0))")
 
     def tasks(self, spark: SparkSession) -> int:
-        """Enough tasks to use every core, and to give none of them much more than 128 MB."""
+        """A task for every core, as long as each gets between about 4 and 128 MB."""
         cost = self.total_bytes + self.files * _FILE_OPEN_COST_BYTES
-        return max(spark.sparkContext.defaultParallelism, math.ceil(cost / _TASK_BYTES))
+        return max(1, min(core_count(spark), cost // _MIN_TASK_BYTES), math.ceil(cost / _MAX_TASK_BYTES))
+
+
+@dataclass(frozen=True)
+class ReadLimits:
+    """Which files are parsed by one task, and which by many in blocks of `block_bytes`.
+
+    Blocks cost two shuffles, which pay off only for a file that is too large for a task's memory, or that would
+    keep one task busy while the others have nothing left to do.
+    """
+
+    always_whole_bytes: int = 16 << 20
+    never_whole_bytes: int = 64 << 20
+    block_bytes: int = 2 << 20
+
+    def __post_init__(self) -> None:
+        if self.block_bytes < 2 or self.block_bytes % 2:
+            raise ValueError("block_bytes must be a positive even number")
+
+    def whole_file_bytes(self, volume: Volume, tasks: int) -> int:
+        """The greatest size of a file that one task parses."""
+        return min(max(self.always_whole_bytes, volume.total_bytes // tasks), self.never_whole_bytes)
 
 
 def records_of_texts(
     files: DataFrame, keys: Sequence[str] = ("file_key",), limits: ReadLimits = ReadLimits()
 ) -> DataFrame:
     """The records of a table of files with `file_text` and `size_bytes`, in which `keys` name one file."""
-    is_large = F.col("size_bytes") > limits.whole_file_bytes
+    volume = Volume(*files.agg(Volume.aggregate()).first()[0])
+    whole_file_bytes = limits.whole_file_bytes(volume, volume.tasks(files.sparkSession))
+    is_large = F.col("size_bytes") > whole_file_bytes
     parsed = parse_texts(use_all_cores(files.where(~is_large).select(*keys, "file_text"), *keys))
-    if files.where(is_large).isEmpty():
+    if volume.largest_bytes <= whole_file_bytes:
         return _records(keys, parsed)
     blocks = cut_into_blocks(files.where(is_large), keys, limits.block_bytes)
     return _records(keys, parsed, parse_blocks(checkpoint(blocks), keys))
@@ -82,10 +95,11 @@ def records_of_landing(
 ) -> DataFrame:
     """The records of listed files. A file that cannot be read just now has no row."""
     keys, tasks = LANDED_FILE, volume.tasks(landing.spark)
-    is_large = F.col("size_bytes") > limits.whole_file_bytes
+    whole_file_bytes = limits.whole_file_bytes(volume, tasks)
+    is_large = F.col("size_bytes") > whole_file_bytes
     texts = landing.read_texts(files.where(~is_large).select(*keys).repartition(tasks, *keys))
     parsed = parse_texts(texts.where(F.col("file_text").isNotNull()))
-    if volume.largest_bytes <= limits.whole_file_bytes:
+    if volume.largest_bytes <= whole_file_bytes:
         return _records(keys, parsed)
     blocks = checkpoint(landing.read_blocks(files.where(is_large), limits.block_bytes, tasks))
     unreadable = checkpoint(blocks.where(F.col("content").isNull()).select(*keys))

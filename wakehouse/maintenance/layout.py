@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wakehouse.ingest.batch import REGISTERED
 from wakehouse.operators.evaluation import split_count
+from wakehouse.session import core_count
 from wakehouse.sources.folders import data_files
 from wakehouse.sources.layouts import clustered
 from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse, labels_of, partition_of
@@ -37,7 +38,7 @@ class CompactionReport:
 
 def store_clustered(warehouse: Warehouse, table: Table, scan: DataFrame) -> int:
     """Replace a table by the rows of a file scan, in data files that each cover a narrow range of its order."""
-    tasks = max(split_count(scan), warehouse.spark.sparkContext.defaultParallelism)
+    tasks = max(split_count(scan), core_count(warehouse.spark))
     return warehouse.replace(table, scan, clustered(tasks))
 
 
@@ -90,7 +91,7 @@ def _rewrite_small_files(tx: Transaction, table: Table, target_file_bytes: int)
         if partitions := _fragmented_partitions(table, alike, target_file_bytes):
             small = [size for partition in partitions for size in partition]
             full_files = math.ceil(sum(size.bytes for size in small) / target_file_bytes)
-            tasks = max(full_files, min(len(partitions) // 2, tx.base.spark.sparkContext.defaultParallelism))
+            tasks = max(full_files, min(len(partitions) // 2, core_count(tx.base.spark)))
             folders = [size.folder for size in small]
             tx.append(table, tx.base.read_folders(table, folders), clustered(tasks), labels)
             retired += folders

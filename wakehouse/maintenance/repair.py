@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wakehouse.ingest.merge import MERGE_KEY
 from wakehouse.operators.joins import narrow_to
 from wakehouse.operators.shapes import stack
+from wakehouse.sources.layouts import copied_from
 from wakehouse.sources.scratch import Scratch, checkpoint
 from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.tables import MEASUREMENTS, REGISTRY, Table
@@ -54,7 +55,7 @@ def remove_double_loads(tx: Transaction) -> int:
             affected = tx.base.read(table, seen["weeks"])
             same_key = [affected[name].eqNullSafe(doubled[name]) for name in MERGE_KEY]
             repaired = affected.join(doubled, [*same_key, F.expr("recorded_at > first_write")], "left_anti")
-            kept = tx.replace(table, repaired, seen["weeks"])
+            kept = tx.replace(table, repaired, seen["weeks"], copied_from(affected))
             removed = affected.count() - kept
     log.info("Removed %d rows of double loads", removed)
     return removed

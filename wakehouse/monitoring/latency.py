@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakehouse.functions.times import load_lag, utc_day
 from wakehouse.ingest.messages import naming_a_file
+from wakehouse.operators.evaluation import split_group
 from wakehouse.operators.running import integer_distribution
 from wakehouse.operators.shapes import stack
 
@@ -42,16 +43,22 @@ def late_arrivals(measurements: DataFrame, limit_sec: int = LATENCY_LIMIT_SEC) -
     )
 
 
-def lag_percentiles(measurements: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Each ship's median, 95th and 99th percentile of lag, off in rank by at most its rows over `accuracy`."""
-    percents = (50, 95, 99)
-    estimates = F.percentile_approx(load_lag(), [percent / 100 for percent in percents], accuracy)
-    columns = (F.col("estimates")[place].alias(f"p{percent}_sec") for place, percent in enumerate(percents))
+def lag_percentiles(measurements: DataFrame, sketch_size: int = 8000) -> DataFrame:
+    """Each ship's median, 95th and 99th percentile of lag, from KLL sketches.
+
+    They are exact up to `sketch_size` rows. Beyond, the default keeps their rank within about 0.04% of the rows.
+    """
+    estimates = (
+        F.kll_sketch_get_quantile_bigint("lags", F.lit(percent / 100)).alias(f"p{percent}_sec")
+        for percent in (50, 95, 99)
+    )
     return (
         _timed(measurements)
+        .groupBy("source_id", split_group())
+        .agg(F.kll_sketch_agg_bigint(load_lag(), sketch_size).alias("lags"))
         .groupBy("source_id")
-        .agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
-        .select("source_id", "row_count", *columns)
+        .agg(F.kll_merge_agg_bigint("lags", sketch_size).alias("lags"))
+        .select("source_id", F.kll_sketch_get_n_bigint("lags").alias("row_count"), *estimates)
     )
 
 

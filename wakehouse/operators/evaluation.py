@@ -7,6 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakehouse.session import core_count
+
+_MAX_TASKS_PER_SPLIT = 32
+_SPLITS_PER_GROUP = 1000
+
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, but later filters use the computed values.
@@ -23,10 +28,20 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
 
     JSON text compresses so well that a table of a few splits can hold minutes of parsing.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if split_count(scan) < cores else scan
+    splits = split_count(scan)
+    tasks = min(core_count(scan.sparkSession), splits * _MAX_TASKS_PER_SPLIT)
+    return scan.repartition(tasks, *keys) if splits < tasks else scan
 
 
 def split_count(scan: DataFrame) -> int:
     """The number of tasks that read a file scan, which is a measure of its size. No job is run."""
     return scan.rdd.getNumPartitions()
+
+
+def split_group() -> Column:
+    """An extra grouping key for sketches, so that they are merged in two steps.
+
+    Every task sends one sketch per key. For a key that occurs in a million splits, that is too much for one
+    task to merge, whereas a thousand at a time are not.
+    """
+    return F.floor(F.spark_partition_id() / _SPLITS_PER_GROUP).alias("split_group")

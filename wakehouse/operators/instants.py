@@ -1,4 +1,4 @@
-"""Exact counts of distinct timestamps that do not shuffle a row for each of them."""
+"""Questions about timestamps, answered without shuffling a whole row for each of them."""
 
 from __future__ import annotations
 
@@ -20,3 +20,14 @@ def count_instants(rows: DataFrame, keys: Sequence[str], time: str, into: str) -
     block = F.expr(f"unix_micros(`{time}`) - {second} * {MICROS_PER_SECOND} AS block_start")
     count = F.expr(f"bit_count(bit_or(shiftleft(1L, CAST({second} AS INT)))) AS `{into}`")
     return rows.groupBy(*keys, block).agg(count).drop("block_start")
+
+
+def latest_only(rows: DataFrame, times: DataFrame, count: int) -> DataFrame:
+    """The rows from the `count`-th latest of `times` on, which is one of their columns; all if there are fewer.
+
+    The times alone are scanned now. The other columns are then read only where a time is late enough.
+    """
+    (time,) = times.columns
+    latest = times.dropna().orderBy(F.desc(time)).limit(count)
+    found, threshold = latest.agg(F.count("*"), F.unix_micros(F.min(time))).first()
+    return rows.where(F.col(time) >= F.timestamp_micros(F.lit(threshold))) if found == count else rows

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 
 from wakehouse.functions.json_values import parse_elements
 from wakehouse.operators.evaluation import split_count
+from wakehouse.session import core_count
 from wakehouse.sources.scratch import checkpoint
 
 _NESTING = "struct<change: int, comma_depth: int, commas: int, first_comma: int, end_depth: int, ends: int>"
@@ -40,7 +41,7 @@ def cut_into_blocks(files: DataFrame, keys: Sequence[str], block_bytes: int) ->
     numbers = F.sequence(F.lit(0), F.floor(F.octet_length("content") / block_bytes).cast("int"))
     blocks = F.transform(numbers, lambda no: F.substring("content", no * block_bytes + 1, block_bytes))
     numbered = whole.select(*keys, F.posexplode(blocks).alias("block_no", "content"))
-    tasks = max(split_count(files), files.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(split_count(files), core_count(files.sparkSession))
     return numbered.repartition(tasks, *keys, "block_no")
 
 

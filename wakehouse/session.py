@@ -52,6 +52,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few Python rows whose size the optimizer knows and that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wakehouse.session import core_count
 from wakehouse.sources.object_store import arrow_location
 from wakehouse.sources.warehouse import MANIFEST, VERSIONS_FOLDER, Transaction, Warehouse
 from wakehouse.tables import Table
@@ -49,7 +50,7 @@ def follow(warehouse: Warehouse, table: Table, follower: str, columns: Sequence[
     new_folders = F.when(F.col("version") == first, F.col("folders")).otherwise(F.col("appended"))[table.name]
     folders = manifests.where(F.col("version") >= first).select(F.explode(new_folders).alias("folder"))
     files = folders.mapInArrow(list_files, "path string")
-    return files.repartition(spark.sparkContext.defaultParallelism, "path").mapInArrow(read_files, schema)
+    return files.repartition(core_count(spark), "path").mapInArrow(read_files, schema)
 
 
 def _first_version(warehouse: Warehouse, follower: str) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakehouse.session import prepare, small_frame
+from wakehouse.session import core_count, prepare, small_frame
 from wakehouse.sources.folders import Folder
 from wakehouse.sources.object_store import ARCHIVE_FOLDER, FLAT_BREAK, FLAT_PREFIX, ObjectStore
 
@@ -47,7 +47,7 @@ class LandingArea:
         folders = [name for name in self.root.subfolders() if name != ARCHIVE_FOLDER]
         buckets = [(self.store.original_name(name), "", None, None) for name in folders]
         top_level = _map_rows(small_frame(self.spark, buckets, LISTING), self.store.open_folders, LISTING)
-        spread = top_level.repartition(self.spark.sparkContext.defaultParallelism, "file_key")
+        spread = top_level.repartition(core_count(self.spark), "file_key")
         return _map_rows(spread, partial(self.store.open_folders, recursive=True), LISTING)
 
     def watch(self, files_per_batch: int) -> DataFrame:
@@ -55,7 +55,7 @@ class LandingArea:
         self.root.create()
         if self.spark.conf.get(_LISTING_TASKS, None) is None:
             # Spark looks up the files of each batch again, by default with a task of its own for every file.
-            self.spark.conf.set(_LISTING_TASKS, max(8, self.spark.sparkContext.defaultParallelism))
+            self.spark.conf.set(_LISTING_TASKS, max(8, core_count(self.spark)))
         files = (
             self.spark.readStream.format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")

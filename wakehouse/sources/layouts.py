@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakehouse.operators.evaluation import split_count
+from wakehouse.session import core_count
 from wakehouse.tables import Table
 
-# Takes rows that have their table's partition column, and gives them back ready to be written.
+# Takes rows that have the columns of their table's divisions, and gives them back ready to be written.
 Layout = Callable[[DataFrame, Table], DataFrame]
 
 # Fewer rows than the first are not worth a data file of their own, and the second fill one of about 128 MB.
 MIN_ROWS_PER_FILE = 50_000
 MAX_ROWS_PER_FILE = 4_000_000
 
+_SMALL_WRITE_TASKS = 4
+
 
 def as_given(rows: DataFrame, _table: Table) -> DataFrame:
     """No shuffle, for copies and rewrites of rows that come in tasks of a good size already."""
@@ -28,16 +31,15 @@ def balanced(rows: DataFrame, table: Table) -> DataFrame:
     """One sorted file for each small partition, while Spark splits a large partition over many tasks."""
     if not table.partitioning:
         return rows
-    partition = table.partitioning.column
-    return rows.hint("rebalance", partition).sortWithinPartitions(partition, *table.sort_by)
+    return rows.hint("rebalance", table.partitioning.column).sortWithinPartitions(*table.stored_order)
 
 
 def whole_partitions(rows: DataFrame, table: Table) -> DataFrame:
     """One sorted file for each partition, written side by side. Only for rows that are known to be few."""
     if not table.partitioning:
         return rows
-    partition, cores = table.partitioning.column, rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, partition).sortWithinPartitions(partition, *table.sort_by)
+    spread = rows.repartition(_SMALL_WRITE_TASKS, table.partitioning.column)
+    return spread.sortWithinPartitions(*table.stored_order)
 
 
 def clustered(tasks: int) -> Layout:
@@ -48,7 +50,7 @@ def clustered(tasks: int) -> Layout:
     """
 
     def arrange(rows: DataFrame, table: Table) -> DataFrame:
-        order = [*([table.partitioning.column] if table.partitioning else []), *table.sort_by]
+        order = table.stored_order
         ranged = rows.repartitionByRange(tasks, *order, F.spark_partition_id())
         return ranged.sortWithinPartitions(*order) if order else ranged
 
@@ -57,11 +59,11 @@ def clustered(tasks: int) -> Layout:
 
 def sized_for(spark: SparkSession, row_count: int) -> Layout:
     """A file per partition for a small load; clustered by all cores for a larger one, and in full files beyond."""
-    worthwhile = min(row_count // MIN_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
+    worthwhile = min(row_count // MIN_ROWS_PER_FILE, core_count(spark))
     tasks = max(worthwhile, math.ceil(row_count / MAX_ROWS_PER_FILE))
     return clustered(tasks) if tasks > 1 else whole_partitions
 
 
 def copied_from(scan: DataFrame) -> Layout:
     """For a copy of a file scan: no shuffle, unless the scan has too few splits to keep the cores busy."""
-    return as_given if split_count(scan) >= scan.sparkSession.sparkContext.defaultParallelism else balanced
+    return as_given if split_count(scan) >= core_count(scan.sparkSession) else balanced

@@ -10,17 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakehouse.functions.times import WEEK, seconds_span, within_seconds
 from wakehouse.ingest.loader import Loader
 from wakehouse.ingest.messages import RETRY_LIMIT, decode
-from wakehouse.ingest.records import OK
+from wakehouse.ingest.records import LANDED_FILE, OK, Volume
+from wakehouse.ingest.registry import entries_uploaded_in, upload_hours
 from wakehouse.operators.joins import narrow_to, not_in, with_flag
 from wakehouse.operators.shapes import stack
-from wakehouse.session import run_together
+from wakehouse.session import core_count, run_together
 from wakehouse.sources.landing import DEFAULT_BUCKET
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction
 from wakehouse.streaming.runner import start_stream
-from wakehouse.tables import BY_UPLOAD_WEEK, FILE_ATTEMPTS, FILE_MESSAGES, MEASUREMENTS, QUARANTINE, REGISTRY, Table
+from wakehouse.tables import FILE_ATTEMPTS, FILE_MESSAGES, MEASUREMENTS, QUARANTINE, REGISTRY, Table
 
 HANDLED_MESSAGES = replace(FILE_MESSAGES, columns={**FILE_MESSAGES.columns, "file_key": "string", "outcome": "string"})
 DEAD_LETTERS = Table("dead_letters", {**FILE_MESSAGES.columns, "error_text": "string"})
@@ -29,6 +31,43 @@ DEAD_LETTERS = Table("dead_letters", {**FILE_MESSAGES.columns, "error_text": "st
 OUTCOMES = ("loaded", "duplicate", "rejected", "not_found", "unreadable")
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """One batch of distinct messages with their `bucket_name` and `file_key`, and the times that they span."""
+
+    messages: DataFrame
+    received_at: datetime
+    count: int
+    upload_hours: list[int]
+    enqueued_sec: list[int]
+
+    @classmethod
+    def of(cls, messages: DataFrame, default_bucket: str, scratch: Scratch) -> Delivery:
+        """Decode the messages once."""
+        received_at = datetime.now(UTC)
+        decoded, seen = scratch.keep_and_measure(
+            decode(messages.distinct(), ["bucket_name", "file_key"], default_bucket),
+            upload_hours=upload_hours(),
+            enqueued=seconds_span("enqueued_at"),
+        )
+        return cls(decoded, received_at, seen["rows"], seen["upload_hours"], seen["enqueued"])
+
+    def entries_in(self, stored: Snapshot, table: Table) -> DataFrame:
+        """The part of the registry or the quarantine that may be about the announced files."""
+        return self.narrow(entries_uploaded_in(stored, table, self.upload_hours))
+
+    def not_handled_in(self, stored: Snapshot) -> DataFrame:
+        """The messages that are no copies of handled ones. A copy has the same time, so only that is searched."""
+        first, last = self.enqueued_sec
+        handled = stored.read(FILE_MESSAGES, range(first // WEEK, last // WEEK + 1))
+        handled = self.narrow(handled.where(within_seconds("enqueued_at", first, last)), "message_id")
+        return not_in(self.messages, handled, ["message_id"])
+
+    def narrow(self, rows: DataFrame, key: str = "file_key") -> DataFrame:
+        """Leave out, during the scan, stored rows whose key none of the messages has."""
+        return narrow_to(rows, self.messages, key, self.count)
+
+
 @dataclass(frozen=True)
 class Consumer:
     """Works off a stream of messages, a batch at a time. Consumers that share a warehouse need their own names.
@@ -51,41 +90,33 @@ class Consumer:
 
     def handle(self, messages: DataFrame) -> None:
         """Deal with one batch of messages. Handling a message again changes nothing."""
-        warehouse, started_at = self.loader.warehouse, datetime.now(UTC)
-        spark = warehouse.spark
+        warehouse, spark = self.loader.warehouse, self.loader.warehouse.spark
         with Scratch(spark) as scratch:
-            decoded, figures = scratch.keep_and_measure(
-                decode(messages.distinct(), ["bucket_name", "file_key"], self.default_bucket),
-                queue_weeks=F.collect_set(FILE_MESSAGES.partitioning.value()),
-                upload_weeks=F.collect_set(BY_UPLOAD_WEEK.value()),
-            )
-            narrow = partial(narrow_to, batch=decoded, key="file_key", batch_rows=figures["rows"])
-            seen = warehouse.snapshot()
-            sought = scratch.keep(self._look_up(decoded, narrow(seen.read(REGISTRY, figures["upload_weeks"]))))
+            delivery, seen = Delivery.of(messages, self.default_bucket, scratch), warehouse.snapshot()
+            sought = scratch.keep(self._look_up(delivery, seen))
             batch = self.loader.read(sought.where(F.isnotnull("size_bytes")), seen, scratch)
 
             def settle(tx: Transaction) -> None:
                 files = _file_outcomes(
                     sought,
                     batch.outcomes,
-                    registered_since=narrow(tx.base.read_added(REGISTRY, seen)),
-                    quarantined=narrow(tx.base.read(QUARANTINE, figures["upload_weeks"])),
+                    registered_since=delivery.narrow(tx.base.read_added(REGISTRY, seen)),
+                    quarantined=delivery.entries_in(tx.base, QUARANTINE),
                 )
-                earlier = narrow(tx.base.read(FILE_MESSAGES, figures["queue_weeks"]), key="message_id")
-                handled = not_in(decoded, earlier, ["message_id"]).join(files, F.expr("file_key <=> named_file"))
-                self._record(tx, scratch.keep(handled), started_at)
+                handled = delivery.not_handled_in(tx.base).join(files, F.expr("file_key <=> named_file"))
+                self._record(tx, scratch.keep(handled), delivery.received_at)
 
             warehouse.transact(lambda tx: run_together(spark, [partial(batch.write, tx), partial(settle, tx)]))
             batch.clear_landing()
 
-    def _look_up(self, decoded: DataFrame, registry: DataFrame) -> DataFrame:
+    def _look_up(self, delivery: Delivery, seen: Snapshot) -> DataFrame:
         """Look for each file once, however many messages name it. Nobody waits for one that is `registered`."""
         retries_left = self.retry_limit - F.coalesce("retry_count", F.lit(0))
-        wanted = decoded.groupBy("bucket_name", "file_key").agg(F.max(retries_left).alias("retries"))
-        wanted = with_flag(wanted, registry, "file_key", "registered")
+        wanted = delivery.messages.groupBy(*LANDED_FILE).agg(F.max(retries_left).alias("retries"))
+        wanted = with_flag(wanted, delivery.entries_in(seen, REGISTRY), "file_key", "registered")
         wanted = wanted.withColumn("retries", F.expr("IF(registered, 0, retries)"))
-        spread = wanted.repartition(wanted.sparkSession.sparkContext.defaultParallelism, "bucket_name", "file_key")
-        return self.loader.landing.look_up(spread, self.retry_pause_sec)
+        tasks = Volume(files=delivery.count, total_bytes=0, largest_bytes=0).tasks(seen.spark)
+        return self.loader.landing.look_up(wanted.repartition(tasks, *LANDED_FILE), self.retry_pause_sec)
 
     def _record(self, tx: Transaction, handled: DataFrame, started_at: datetime) -> None:
         failed, first_try = F.isnotnull("error_text"), F.coalesce("retry_count", F.lit(0))

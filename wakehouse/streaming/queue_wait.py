@@ -1,7 +1,7 @@
 """Live consumer lag: how long each delivery's message waited in the queue.
 
 A stream-stream join would either drop late rows at a watermark or hold both streams in state for ever. Here
-both sides are kept in weekly folders of the warehouse, and a batch reads only the weeks that it can match.
+both sides are kept in weekly folders of the warehouse, and a batch reads only the times that it can match.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakehouse.functions.times import DAY, MICROS_PER_SECOND, WEEK, micros_between, seconds_between
+from wakehouse.functions.times import DAY, MICROS_PER_SECOND, WEEK, micros_between, seconds_span, within_seconds
 from wakehouse.operators.joins import narrow_to
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
@@ -25,7 +25,9 @@ from wakehouse.tables import FILE_ATTEMPTS, FILE_MESSAGES, Table, weekly
 _IDENTITY = {"attempt_id": "bigint", "message_id": "bigint", "worker_id": "string"}
 
 # Every message and attempt seen so far, with the moment at which it was queued or started. Messages lack attempt_id.
-ARRIVALS = Table("queue_wait_arrivals", {**_IDENTITY, "moment": "timestamp"}, weekly("arrival_week", "moment"))
+ARRIVALS = Table(
+    "queue_wait_arrivals", {**_IDENTITY, "moment": "timestamp"}, weekly("arrival_week", "moment"), sort_by=("moment",)
+)
 
 QUEUE_WAITS = Table(
     "queue_waits", {**_IDENTITY, "started_at": "timestamp", "wait_sec": "double"}, weekly("start_week", "started_at")
@@ -47,21 +49,22 @@ def start_queue_waits(
         attempts.selectExpr(*_IDENTITY, "started_at AS moment"),
         messages.selectExpr("message_id", "enqueued_at AS moment"),
     )
-    second = F.unix_seconds("moment")
-    reach = F.sequence(F.floor((second - max_wait_sec) / WEEK), F.floor((second + max_wait_sec) / WEEK))
 
     def handle_batch(rows: DataFrame, batch_no: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            rows, batch = scratch.keep_and_measure(rows, weeks=F.flatten(F.collect_set(reach)))
+            rows, seen = scratch.keep_and_measure(rows, span=seconds_span("moment"))
+            first, last = seen["span"][0] - max_wait_sec, seen["span"][1] + max_wait_sec
 
             def match(tx: Transaction) -> None:
-                earlier = narrow_to(tx.base.read(ARRIVALS, set(batch["weeks"])), rows, "message_id", batch["rows"])
-                both = stack(earlier, rows.withColumn("is_new", F.lit(True)))
+                earlier = tx.base.read(ARRIVALS, range(first // WEEK, last // WEEK + 1))
+                earlier = earlier.where(within_seconds("moment", first, last))
+                both = stack(narrow_to(earlier, rows, "message_id", seen["rows"]), rows.selectExpr("*", "true is_new"))
                 known = scratch.keep(both.groupBy(*ARRIVALS.columns).agg(F.expr("every(is_new IS TRUE) AS is_new")))
                 outputs = {QUEUE_WAITS: _new_waits(known, max_wait_sec), ARRIVALS: known.where("is_new")}
                 run_together(warehouse.spark, [partial(tx.append, *output) for output in outputs.items()])
 
-            transact_once(warehouse, QUEUE_WAITS.name, batch_no, match)
+            if seen["rows"]:
+                transact_once(warehouse, QUEUE_WAITS.name, batch_no, match)
 
     return start_stream(arrivals, warehouse, QUEUE_WAITS.name, handle_batch, every)
 
@@ -78,6 +81,7 @@ def _new_waits(known: DataFrame, max_wait_sec: int) -> DataFrame:
     messages = known.where(F.isnull("attempt_id"))
     messages = messages.selectExpr("message_id", "moment AS enqueued_at", "is_new AS is_new_message")
     attempts = known.where(F.isnotnull("attempt_id")).withColumnRenamed("moment", "started_at")
-    in_time = micros_between("enqueued_at", "started_at").between(0, max_wait_sec * MICROS_PER_SECOND)
+    wait = micros_between("enqueued_at", "started_at")
+    in_time = wait.between(0, max_wait_sec * MICROS_PER_SECOND)
     pairs = attempts.join(messages, "message_id").where(in_time & F.expr("is_new OR is_new_message"))
-    return pairs.withColumn("wait_sec", seconds_between("enqueued_at", "started_at"))
+    return pairs.withColumn("wait_sec", wait / MICROS_PER_SECOND)

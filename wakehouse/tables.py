@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.functions.file_keys import key_upload_time
-from wakehouse.functions.times import WEEK, slot_no
+from wakehouse.functions.times import HOUR, WEEK, slot_no
 
 OTHER_PARTITION = -1
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A whole number, derived from each row, that names the folder in which the row is stored."""
+    """A whole number, derived from each row, that decides where the row is stored."""
 
     column: str
     rule: Callable[[], Column]
@@ -31,12 +31,15 @@ class Partitioning:
 class Table:
     """A table's name, its columns with their SQL types, and its stored layout.
 
+    `partitioning` names a row's folder. `sub_partitioning` divides the rows more finely without making more
+    folders: it is stored as an extra column by which rows are sorted, so that Parquet statistics can skip by it.
     `write_key` names a column whose values only one of two concurrent writers may add.
     """
 
     name: str
     columns: Mapping[str, str]
     partitioning: Partitioning | None = None
+    sub_partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     write_key: str | None = None
 
@@ -45,6 +48,16 @@ class Table:
         """An unpartitioned table with the columns of a DataFrame."""
         return cls(name, dict(rows.dtypes))
 
+    @property
+    def divisions(self) -> list[Partitioning]:
+        """The partitioning and the sub-partitioning, as far as the table has them."""
+        return [division for division in (self.partitioning, self.sub_partitioning) if division]
+
+    @property
+    def stored_order(self) -> list[str]:
+        """The columns by which the rows of a data file are sorted."""
+        return [*(division.column for division in self.divisions), *self.sort_by]
+
     @property
     def ddl(self) -> str:
         """The schema as text for `DataFrameReader.schema`."""
@@ -87,15 +100,16 @@ LEGACY_MEASUREMENTS = Table(
     {name: sql_type for name, sql_type in MEASUREMENTS.columns.items() if name != "file_key"},
 )
 
-# A key carries its upload time, so the folder in which to look it up follows from the key alone.
 BY_UPLOAD_WEEK = Partitioning("upload_week", lambda: slot_no(key_upload_time(F.col("file_key")), WEEK))
+BY_UPLOAD_HOUR = Partitioning("upload_hour", lambda: slot_no(key_upload_time(F.col("file_key")), HOUR))
 
-REGISTRY = Table("processed_files", {"file_key": "string"}, BY_UPLOAD_WEEK, write_key="file_key")
+REGISTRY = Table("processed_files", {"file_key": "string"}, BY_UPLOAD_WEEK, BY_UPLOAD_HOUR, write_key="file_key")
 
 QUARANTINE = Table(
     "quarantined_inputs",
     {"file_key": "string", "reason": "string", "raw_text": "string", "first_seen": "timestamp"},
     BY_UPLOAD_WEEK,
+    BY_UPLOAD_HOUR,
     write_key="file_key",
 )
 
@@ -119,6 +133,7 @@ FILE_MESSAGES = Table(
     "file_messages",
     {"message_id": "bigint", "enqueued_at": "timestamp", "message_json": "string", "retry_count": "int"},
     weekly("queue_week", "enqueued_at"),
+    sort_by=("enqueued_at",),
     write_key="message_id",
 )
 
