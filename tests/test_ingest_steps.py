@@ -108,6 +108,6 @@ def test_queued_messages_name_the_bucket_in_which_their_file_lies(spark, tmp_pat
     reannounce_landing_files(spark, export, "relay", ["gps", "engine"], queue)
     deliveries.redrive_dead_letters(spark, export, output=queue)
 
-    decoded = messages.decode(spark.read.parquet(queue)).where("published_at IS NOT NULL")
+    decoded = messages.decode(spark.read.parquet(f"{queue}/*")).where("published_at IS NOT NULL")
     fields = as_dict(decoded, "message_id", "file_key", "source_id", "measurement", "bucket_name", "size")
     assert list(fields.values()) == [(key, "ship-1", "engine", "relay", 2)] * 2

@@ -19,9 +19,9 @@ PATH_KEYS = ["ship-1/a.json", "ship-1/deep/b 100%+é.json", "loose.json", "ship-
 ANY_KEYS = [*PATH_KEYS, "ship-1", "", "../up", "a//b:c", "long/" + "é" * 300]
 
 
-@pytest.mark.parametrize(("flat", "keys"), [(False, PATH_KEYS), (True, ANY_KEYS)])
-def test_every_key_is_listed_read_and_archived(spark, tmp_path, flat, keys):
-    landing = LandingArea(spark, str(tmp_path), flat)
+@pytest.mark.parametrize(("encoded", "keys"), [(False, PATH_KEYS), (True, ANY_KEYS)])
+def test_every_key_is_listed_read_and_archived(spark, tmp_path, encoded, keys):
+    landing = LandingArea(spark, str(tmp_path), encoded)
     for key in keys:
         upload(landing, key, key)
     upload(landing, keys[0], "", bucket="relay")
@@ -49,7 +49,7 @@ def test_a_key_cannot_lead_out_of_its_bucket(spark, landing, tmp_path):
 def test_a_file_that_turns_up_during_the_retries_is_found(landing, monkeypatch):
     monkeypatch.setattr("time.sleep", lambda _seconds: upload(landing, "slow.json", "[]"))
     files = [{"bucket_name": "telemetry", "file_key": "slow.json", "retries": retries} for retries in (0, 3)]
-    hasty, patient = ObjectStore(landing.root.uri, flat=False).look_up(files, retry_pause_sec=1)
+    hasty, patient = ObjectStore(landing.root.uri, encoded=False).look_up(files, retry_pause_sec=1)
     assert "error_text" in hasty and patient["size_bytes"] == 2
 
 

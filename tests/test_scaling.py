@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import pytest
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 
 from tests.builders import ago, file_key, frame, records, upload
 from tests.comparison import values_of
-from wakehouse.ingest.records import ReadLimits, Volume
+from wakehouse.ingest.records import ReadLimits, Volume, records_of_texts
 from wakehouse.ingest.registry import entries_uploaded_in, upload_hours
 from wakehouse.monitoring.latency import lag_percentiles
 from wakehouse.monitoring.silence import last_loads, silent_ships
 from wakehouse.operators.joins import not_in
 from wakehouse.plans import audits, cards, dashboards, landing, timeliness
+from wakehouse.session import small_frame
 from wakehouse.sources.layouts import clustered
 from wakehouse.sources.warehouse import Snapshot
-from wakehouse.tables import MEASUREMENTS, REGISTRY, Table
+from wakehouse.tables import REGISTRY, Table
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -139,6 +141,16 @@ def test_only_a_file_that_would_hold_up_its_batch_is_read_in_blocks(spark):
     assert limits[0] < large < limits[1]
 
 
+@pytest.mark.parametrize("other_text", ["[]", "[" * 5000], ids=["all sound", "one broken"])
+def test_the_records_of_a_huge_file_stay_spread_over_tasks(spark, as_if_large, other_text):
+    texts = {"huge": json.dumps(records(6000)), "other": other_text}
+    rows = [(key, text, len(text)) for key, text in texts.items()]
+    files = small_frame(spark, rows, "file_key string, file_text string, size_bytes bigint")
+    read = records_of_texts(files, limits=ReadLimits(never_whole_bytes=1000, block_bytes=8192))
+    per_task = values_of(read.where("record_no >= 0").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 6000 and max(per_task) < 2000
+
+
 def test_tasks_that_die_midway_add_no_row_twice(spark, warehouse):
     def die_on_the_first_attempt(batches):
         yield from batches

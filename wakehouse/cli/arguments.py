@@ -39,10 +39,10 @@ def add_command(commands: Any, name: str, function: Callable) -> None:
     parser.set_defaults(command=function)
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         spelling = _spelling(hints[parameter.name])
-        if parameter.default is parameter.empty and spelling:
+        default = datetime.now(UTC) if parameter.name == "now" else parameter.default
+        if spelling and default is parameter.empty:
             parser.add_argument(parameter.name, **spelling)
         elif spelling:
-            default = datetime.now(UTC) if parameter.name == "now" else parameter.default
             flag = f"--{parameter.name.replace('_', '-')}"
             parser.add_argument(flag, default=default, help="default: %(default)s", **spelling)
 

@@ -11,7 +11,6 @@ from wakehouse.ingest.batch import LoadReport
 from wakehouse.ingest.loader import Loader
 from wakehouse.ingest.messages import RETRY_LIMIT, announcements
 from wakehouse.monitoring.landing import unsettled_files
-from wakehouse.plans.defaults import AS_OF
 from wakehouse.sources.catalog import Export, copy_tables
 from wakehouse.sources.landing import DEFAULT_BUCKET, LandingArea
 from wakehouse.sources.message_queue import MessageQueue
@@ -76,7 +75,8 @@ def announce(
     registered_types: Sequence[str] = ("gps",),
     warehouse: str | None = None,
     min_age_sec: int = 900,
-    now: datetime = AS_OF,
+    *,
+    now: datetime,
 ) -> None:
     """Put a message on a queue for the files that lie under a ship's prefix.
 

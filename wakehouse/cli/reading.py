@@ -13,7 +13,6 @@ from wakehouse.analytics.metrics import Between, Period
 from wakehouse.monitoring.scorecard import as_scorecard, run_checks, tally
 from wakehouse.plans.audits import warehouse_inspection_report
 from wakehouse.plans.dashboards import metrics_explore
-from wakehouse.plans.defaults import AS_OF
 from wakehouse.sources.catalog import open_tables, register_all_views
 
 
@@ -22,7 +21,7 @@ def inspect(spark: SparkSession, path: str) -> DataFrame:
     return warehouse_inspection_report(spark, path).orderBy("source_id")
 
 
-def check(spark: SparkSession, path: str, now: datetime = AS_OF) -> str:
+def check(spark: SparkSession, path: str, *, now: datetime) -> str:
     """Check the service requirements, and exit with status 1 unless all are met."""
     findings = run_checks(open_tables(spark, path), now)
     as_scorecard(spark, findings).show(truncate=False)
@@ -54,7 +53,8 @@ def metrics(
     grain: str | None = None,
     top_by: Sequence[str] = (),
     limit: int | None = None,
-    now: datetime = AS_OF,
+    *,
+    now: datetime,
 ) -> DataFrame:
     """Evaluate measures of the fleet view, by default all, by any of its dimensions.
 

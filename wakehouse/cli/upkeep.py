@@ -13,8 +13,7 @@ from wakehouse.analytics.rollup import advance_rollup
 from wakehouse.ingest import quarantine
 from wakehouse.ingest.batch import LOAD_LOG
 from wakehouse.maintenance import layout, repair, retention
-from wakehouse.maintenance.vacuum import DEFAULT_RETENTION, release_old_versions
-from wakehouse.plans.defaults import AS_OF
+from wakehouse.maintenance.vacuum import DEFAULT_RETENTION, folder_statuses
 from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.streaming.consumer import DEAD_LETTERS
@@ -24,7 +23,7 @@ from wakehouse.tables import CORE_TABLES, MEASUREMENTS, QUARANTINE, REGISTRY, we
 _APPENDED_TABLES = (*CORE_TABLES, LOAD_LOG, DEAD_LETTERS, ARRIVALS, QUEUE_WAITS)
 
 
-def refresh(spark: SparkSession, warehouse: str, longest_load_min: float = 60, now: datetime = AS_OF) -> None:
+def refresh(spark: SparkSession, warehouse: str, longest_load_min: float = 60, *, now: datetime) -> None:
     """Publish all dashboard cards and panels and the daily rollup, from one state of the warehouse.
 
     The rollup stays --longest-load-min behind the clock, so that it misses no load that is still under way.
@@ -50,12 +49,11 @@ def compact(spark: SparkSession, warehouse: str, target_mb: int = layout.TARGET_
 
 def vacuum(spark: SparkSession, warehouse: str, days: float = DEFAULT_RETENTION.days) -> DataFrame:
     """List the folders that no reader has needed for some days. They are safe to delete, but are left in place."""
-    report = release_old_versions(Warehouse(spark, warehouse), timedelta(days=days), dry_run=True)
-    return report.where("status = 'removable'")
+    return folder_statuses(Warehouse(spark, warehouse), timedelta(days=days)).where("status = 'removable'")
 
 
 def apply_retention(
-    spark: SparkSession, landing: str, warehouse: str, days: float = 30, now: datetime = AS_OF
+    spark: SparkSession, landing: str, warehouse: str, days: float = 30, *, now: datetime
 ) -> DataFrame:
     """Drop old registry and quarantine entries, and count what was kept and dropped."""
     listing = LandingArea(spark, landing).listing()
@@ -68,7 +66,7 @@ def apply_retention(
 
 
 def expire(
-    spark: SparkSession, landing: str, warehouse: str, hours: float = 24, clear: bool = False, now: datetime = AS_OF
+    spark: SparkSession, landing: str, warehouse: str, hours: float = 24, clear: bool = False, *, now: datetime
 ) -> DataFrame:
     """List the landed files whose lifetime is over; with --clear, move them to the archive."""
     registry = Warehouse(spark, warehouse).read(REGISTRY)

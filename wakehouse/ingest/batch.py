@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from wakehouse.functions.file_keys import key_upload_time
 from wakehouse.ingest.bronze import BRONZE
-from wakehouse.ingest.merge import missing_rows
+from wakehouse.ingest.merge import MERGE_KEY
 from wakehouse.ingest.quarantine import quarantine_entries
 from wakehouse.ingest.records import OK, Volume
 from wakehouse.ingest.registry import entries_uploaded_in, upload_hours
 from wakehouse.ingest.sensors import is_loadable
-from wakehouse.operators.joins import narrow_to, not_in
+from wakehouse.operators.joins import narrow_to, not_among_few
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together, small_frame
 from wakehouse.sources.landing import LandingArea
@@ -135,7 +135,8 @@ class FileBatch:
             return 0, 0
         rows = self._still_unregistered(self.records.where(is_loadable()), tx.base)
         if folders := self._folders_to_merge_with(tx.base):
-            rows = missing_rows(rows, self.offer.narrow(tx.base.read_folders(MEASUREMENTS, folders)), self.scratch)
+            stored = self.offer.narrow(tx.base.read_folders(MEASUREMENTS, folders))
+            rows = not_among_few(rows, stored, MERGE_KEY, self.scratch)
         rows = rows.withColumn("recorded_at", F.current_timestamp())
         added = tx.append(MEASUREMENTS, rows, sized_for(tx.base.spark, self.loadable_records), [REGISTERED])
         accepted = self._still_unregistered(self.outcomes.where(F.col("verdict") == OK), tx.base)
@@ -163,18 +164,22 @@ class FileBatch:
         entries = stack(
             quarantine_entries(files, "verdict", "file_text"), quarantine_entries(records, "fault", "raw_text")
         )
-        earlier = self.offer.entries_in(tx.base, QUARANTINE)
-        return tx.append(QUARANTINE, not_in(entries, earlier, ["file_key", "reason"]))
+        return tx.append(QUARANTINE, self._not_yet_quarantined(entries, tx.base, "file_key", "reason"))
 
     def _store_raw(self, tx: Transaction) -> None:
         """Add every record, good or bad, of the files that are here for the first time to the raw layer."""
         if self.keep_raw:
             records = self._still_unregistered(self.records.where(F.isnotnull("record_no")), tx.base)
-            records = not_in(records, self.offer.entries_in(tx.base, QUARANTINE), ["file_key"])
+            records = self._not_yet_quarantined(records, tx.base, "file_key")
             tx.append(BRONZE, records.withColumn("loaded_at", F.current_timestamp()))
 
     def _still_unregistered(self, rows: DataFrame, stored: Snapshot) -> DataFrame:
         return rows.join(stored.read_added(REGISTRY, since=self.seen), "file_key", "left_anti")
 
+    def _not_yet_quarantined(self, rows: DataFrame, stored: Snapshot, *keys: str) -> DataFrame:
+        if not stored.folders_of(QUARANTINE):
+            return rows
+        return not_among_few(rows, self.offer.entries_in(stored, QUARANTINE), keys, self.scratch)
+
     def _spread(self, files: DataFrame) -> DataFrame:
         return files.repartition(self.offer.volume.tasks(self.landing.spark), "file_key")

@@ -87,9 +87,9 @@ class Loader:
         )
 
 
-def load_landing(spark: SparkSession, landing_path: str, warehouse_path: str, flat: bool = False) -> LoadReport:
+def load_landing(spark: SparkSession, landing_path: str, warehouse_path: str, encoded: bool = False) -> LoadReport:
     """Load everything that lies in the landing area at one path into the warehouse at another."""
-    return Loader(LandingArea(spark, landing_path, flat), Warehouse(spark, warehouse_path)).load()
+    return Loader(LandingArea(spark, landing_path, encoded), Warehouse(spark, warehouse_path)).load()
 
 
 def load_concurrently(landing: LandingArea, warehouse_path: str, offers: Sequence[DataFrame]) -> list[LoadReport]:

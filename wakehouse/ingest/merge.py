@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakehouse.ingest.sensors import check_as_gps, is_loadable, with_payload
 from wakehouse.operators.evaluation import use_all_cores
-from wakehouse.operators.joins import narrow_to
+from wakehouse.operators.joins import narrow_to, not_among_few
 from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction
@@ -36,19 +36,9 @@ def merge_insert_only(tx: Transaction, rows: DataFrame) -> int:
         files, distinct = scratch.keep_and_measure(rows.select("file_key").distinct())
         stored = narrow_to(tx.base.read(MEASUREMENTS, batch["weeks"]), files, "file_key", distinct["rows"])
         guarded = replace(MEASUREMENTS, write_key="file_key")
-        return tx.append(guarded, missing_rows(rows, stored, scratch), sized_for(spark, batch["rows"]))
+        return tx.append(guarded, not_among_few(rows, stored, MERGE_KEY, scratch), sized_for(spark, batch["rows"]))
 
 
 def event_weeks() -> Column:
     """Aggregate: the partitions of the measurements table in which rows with a time could have a match."""
     return F.collect_set(F.when(F.isnotnull("event_ts"), MEASUREMENTS.partitioning.value()))
-
-
-def missing_rows(rows: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows whose MERGE_KEY is not among the stored ones, which have been narrowed to the rows' files.
-
-    That usually leaves few keys or none. They are written out first, so that Spark knows this and does not
-    shuffle the rows for the merge.
-    """
-    present, found = scratch.keep_and_measure(stored.select(*MERGE_KEY).distinct())
-    return rows.join(present, MERGE_KEY, "left_anti") if found["rows"] else rows

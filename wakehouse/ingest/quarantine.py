@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakehouse.ingest.merge import event_weeks, missing_rows
+from wakehouse.ingest.merge import MERGE_KEY, event_weeks
 from wakehouse.ingest.records import OK, file_verdicts, is_complete, records_of_texts
 from wakehouse.ingest.sensors import NO_FAULT, check_as_gps, is_loadable, with_payload
 from wakehouse.operators.evaluation import use_all_cores
-from wakehouse.operators.joins import narrow_to, not_in
+from wakehouse.operators.joins import narrow_to, not_among_few, not_in
 from wakehouse.session import run_together
 from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
@@ -95,7 +95,7 @@ def replay_quarantine(tx: Transaction) -> int:
             return 0
         if tx.base.folders_of(MEASUREMENTS, seen["weeks"]):
             stored = narrow_to(tx.base.read(MEASUREMENTS, seen["weeks"]), recovered, "file_key", distinct["rows"])
-            rows = missing_rows(rows, stored, scratch)
+            rows = not_among_few(rows, stored, MERGE_KEY, scratch)
 
         left_over = records.where(~is_loadable()).join(recovered, text_key, "left_semi")
         remaining = entries.join(recovered, text_key, "left_anti").unionByName(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakehouse.functions.json_values import is_present, member, member_text
-from wakehouse.operators.evaluation import use_all_cores
+from wakehouse.operators.evaluation import MAX_TASKS_PER_SPLIT, split_count, use_all_cores
 from wakehouse.operators.json_arrays import cut_into_blocks, parse_blocks, parse_texts
 from wakehouse.session import core_count
 from wakehouse.sources.landing import LandingArea
@@ -31,7 +31,6 @@ RECORD_FIELDS = {
 LANDED_FILE = ["bucket_name", "file_key"]
 OK = "ok"
 
-_MIN_TASK_BYTES = 4 << 20
 _MAX_TASK_BYTES = 128 << 20
 _FILE_OPEN_COST_BYTES = 64 << 10
 
@@ -49,10 +48,10 @@ class Volume:
         """The fields of a Volume, as a struct, over rows with `size_bytes`."""
         return F.expr("struct(count(*), coalesce(try_sum(size_bytes), 0), coalesce(max(size_bytes), 0))")
 
-    def tasks(self, spark: SparkSession) -> int:
-        """A task for every core, as long as each gets between about 4 and 128 MB."""
+    def tasks(self, spark: SparkSession, min_task_bytes: int = 4 << 20) -> int:
+        """A task for every core, as long as each gets between `min_task_bytes` and about 128 MB."""
         cost = self.total_bytes + self.files * _FILE_OPEN_COST_BYTES
-        return max(1, min(core_count(spark), cost // _MIN_TASK_BYTES), math.ceil(cost / _MAX_TASK_BYTES))
+        return max(1, min(core_count(spark), cost // min_task_bytes), math.ceil(cost / _MAX_TASK_BYTES))
 
 
 @dataclass(frozen=True)
@@ -71,6 +70,10 @@ class ReadLimits:
         if self.block_bytes < 2 or self.block_bytes % 2:
             raise ValueError("block_bytes must be a positive even number")
 
+    def tasks(self, spark: SparkSession, volume: Volume) -> int:
+        """How many tasks parse the files. One is worth starting for two blocks."""
+        return volume.tasks(spark, 2 * self.block_bytes)
+
     def whole_file_bytes(self, volume: Volume, tasks: int) -> int:
         """The greatest size of a file that one task parses."""
         return min(max(self.always_whole_bytes, volume.total_bytes // tasks), self.never_whole_bytes)
@@ -81,20 +84,23 @@ def records_of_texts(
 ) -> DataFrame:
     """The records of a table of files with `file_text` and `size_bytes`, in which `keys` name one file."""
     volume = Volume(*files.agg(Volume.aggregate()).first()[0])
-    whole_file_bytes = limits.whole_file_bytes(volume, volume.tasks(files.sparkSession))
+    tasks = limits.tasks(files.sparkSession, volume)
+    whole_file_bytes = limits.whole_file_bytes(volume, tasks)
     is_large = F.col("size_bytes") > whole_file_bytes
     parsed = parse_texts(use_all_cores(files.where(~is_large).select(*keys, "file_text"), *keys))
     if volume.largest_bytes <= whole_file_bytes:
         return _records(keys, parsed)
-    blocks = cut_into_blocks(files.where(is_large), keys, limits.block_bytes)
-    return _records(keys, parsed, parse_blocks(checkpoint(blocks), keys))
+    # A listed size may be wrong, but a split of the table cannot hold more than a few tasks' worth of text.
+    tasks = min(tasks, split_count(files) * MAX_TASKS_PER_SPLIT)
+    blocks = checkpoint(cut_into_blocks(files.where(is_large), keys, limits.block_bytes, tasks))
+    return _records(keys, parsed, parse_blocks(blocks, keys, tasks))
 
 
 def records_of_landing(
     landing: LandingArea, files: DataFrame, volume: Volume, limits: ReadLimits = ReadLimits()
 ) -> DataFrame:
     """The records of listed files. A file that cannot be read just now has no row."""
-    keys, tasks = LANDED_FILE, volume.tasks(landing.spark)
+    keys, tasks = LANDED_FILE, limits.tasks(landing.spark, volume)
     whole_file_bytes = limits.whole_file_bytes(volume, tasks)
     is_large = F.col("size_bytes") > whole_file_bytes
     texts = landing.read_texts(files.where(~is_large).select(*keys).repartition(tasks, *keys))
@@ -104,7 +110,7 @@ def records_of_landing(
     blocks = checkpoint(landing.read_blocks(files.where(is_large), limits.block_bytes, tasks))
     unreadable = checkpoint(blocks.where(F.col("content").isNull()).select(*keys))
     complete = blocks if unreadable.isEmpty() else blocks.join(unreadable, keys, "left_anti")
-    return _records(keys, parsed, parse_blocks(complete, keys))
+    return _records(keys, parsed, parse_blocks(complete, keys, tasks))
 
 
 def is_complete() -> Column:

@@ -51,18 +51,14 @@ def scan_time_range(stored: Snapshot, start: datetime, end: datetime, source_id:
     return rows if source_id is None else rows.where(F.col("source_id") == source_id)
 
 
-def folder_sizes(stored: Snapshot, folders: list[str]) -> list[Row]:
-    """For each data folder at or below the given ones: `folder`, `files`, `bytes` and `last_write_sec`."""
+def folder_sizes(stored: Snapshot, folders: list[str]) -> DataFrame:
+    """For each data folder at or below the given ones: `folder`, `files`, `bytes` and `last_write`."""
     folder = F.regexp_extract("path", r"/([^/]+/write=[^/]+(?:/[^/]+=-?\d+)?)/[^/]+$", 1).alias("folder")
     return (
         data_files(stored.spark, [stored.root.path(name) for name in folders])
         .groupBy(folder)
-        .agg(
-            F.count("*").alias("files"),
-            F.sum("length").alias("bytes"),
-            F.max("modificationTime").cast("double").alias("last_write_sec"),
-        )
-        .collect()
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), F.max("modificationTime").alias("last_write"))
+        .where(F.col("folder") != "")
     )
 
 
@@ -73,18 +69,18 @@ def compact(
 
     Only partitions that have gained small files since their last compaction are touched, and in those only
     the small files. The new files replace the old in one step, and loads may go on meanwhile. The old files
-    stay for the readers of older versions until a vacuum lets them go.
+    stay for the readers of older versions until `vacuum` lets them go.
     """
     before = warehouse.transact(lambda tx: _rewrite_small_files(tx, tx.base.as_stored(table), target_file_bytes))
     stored = warehouse.snapshot()
-    report = CompactionReport(*_totals(before), *_totals(folder_sizes(stored, stored.folders_of(table))))
+    report = CompactionReport(*_totals(before), *_totals(folder_sizes(stored, stored.folders_of(table)).collect()))
     log.info("%s: %s", table.name, report)
     return report
 
 
 def _rewrite_small_files(tx: Transaction, table: Table, target_file_bytes: int) -> list[Row]:
     """Returns the sizes of the table's folders before the rewrite."""
-    sizes, retired = folder_sizes(tx.base, tx.base.folders_of(table)), []
+    sizes, retired = folder_sizes(tx.base, tx.base.folders_of(table)).collect(), []
     # Rows that are known to be registered are kept apart from others, so that loads can go on skipping them.
     for labels in ([_COMPACTED, REGISTERED], [_COMPACTED]):
         alike = [size for size in sizes if (REGISTERED in labels_of(size.folder)) == (REGISTERED in labels)]

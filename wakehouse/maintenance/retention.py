@@ -14,7 +14,7 @@ from wakehouse.monitoring.landing import LANDING_LIFETIME, expired_files
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.landing import LandingArea
-from wakehouse.sources.scratch import checkpoint
+from wakehouse.sources.scratch import Scratch, checkpoint
 from wakehouse.sources.warehouse import Transaction
 from wakehouse.tables import QUARANTINE, REGISTRY
 
@@ -35,20 +35,21 @@ def apply_retention(
     cutoff = now - period
     tx.marks[REGISTRY_CUTOFF] = max(int(cutoff.timestamp()), tx.base.marks.get(REGISTRY_CUTOFF, 0))
     is_old = F.coalesce(key_upload_time(F.col("file_key")) < cutoff, F.lit(False))
-    still_landed = checkpoint(listing.where(is_old).select("file_key", F.lit(True).alias("landed")).distinct())
-    marked = {
-        REGISTRY: registry.join(still_landed, "file_key", "left").withColumn(
-            "expired", is_old & F.col("landed").isNull()
-        ),
-        QUARANTINE: quarantine.withColumn("expired", F.col("first_seen") < cutoff),
-    }
     kept = ~F.col("expired")
-    run_together(tx.base.spark, [partial(tx.replace, table, rows.where(kept)) for table, rows in marked.items()])
-    return (
-        stack(*(rows.withColumn("table_name", F.lit(table.name)) for table, rows in marked.items()))
-        .groupBy("table_name", "file_key")
-        .agg(F.count_if(kept).alias("kept_rows"), F.count_if("expired").alias("dropped_rows"))
-    )
+    with Scratch(tx.base.spark) as scratch:
+        still_landed = scratch.keep(listing.where(is_old).select("file_key", F.lit(True).alias("landed")).distinct())
+        entries = registry.join(still_landed, "file_key", "left")
+        marked = {
+            REGISTRY: entries.withColumn("expired", is_old & F.isnull("landed")),
+            QUARANTINE: quarantine.withColumn("expired", F.col("first_seen") < cutoff),
+        }
+        counts = (
+            stack(*(rows.withColumn("table_name", F.lit(table.name)) for table, rows in marked.items()))
+            .groupBy("table_name", "file_key")
+            .agg(F.count_if(kept).alias("kept_rows"), F.count_if("expired").alias("dropped_rows"))
+        )
+        writes = [partial(tx.replace, table, rows.where(kept)) for table, rows in marked.items()]
+        return run_together(tx.base.spark, [partial(checkpoint, counts), *writes])[0]
 
 
 def expire_landing(

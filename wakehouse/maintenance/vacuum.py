@@ -8,78 +8,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.maintenance.layout import folder_sizes
+from wakehouse.operators.joins import with_flag
 from wakehouse.operators.shapes import stack
 from wakehouse.session import small_frame
-from wakehouse.sources.warehouse import VERSIONS_FOLDER, Snapshot, Warehouse, version_folder
+from wakehouse.sources.scratch import checkpoint
+from wakehouse.sources.warehouse import VERSIONS_FOLDER, Snapshot, Warehouse
 
 DEFAULT_RETENTION = timedelta(days=7)
 
-_REPORT = "table_name string, folder string, status string, files bigint, bytes bigint"
 
-
-def release_old_versions(
-    warehouse: Warehouse, retention: timedelta = DEFAULT_RETENTION, dry_run: bool = False
-) -> DataFrame:
-    """Clear out what no reader needs, and return the `status` of every data folder and version.
+def folder_statuses(warehouse: Warehouse, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
+    """The `status`, `files` and `bytes` of the folder of every version and of every data folder.
 
     A version is needed until `retention` after it was superseded, which must exceed the longest query or load.
 
     - 'live': part of the latest version.
     - 'retained': part of an older version that is still needed, or written too lately to count as abandoned.
-    - 'removed': no longer needed, and deleted.
-    - 'removable': no longer needed, but left in place. The library deletes only what the running process wrote
-      itself, as a long-running loader does; the rest is listed for the owner of the storage to delete.
+    - 'removable': needed by no reader.
     """
-    cutoff = datetime.now(UTC) - retention
-    versions = warehouse.versions()
-    needed = _needed_versions(warehouse, versions, cutoff)
-    latest = needed[0]
-    live, retained = _data_folders(latest), set().union(*map(_data_folders, needed))
+    cutoff, history = datetime.now(UTC) - retention, warehouse.history()
+    current_at_cutoff = F.max(F.when(F.col("published_at") <= cutoff, F.col("version")))
+    latest, oldest_needed = history.agg(F.max("version"), F.zeroifnull(current_at_cutoff)).first()
+
+    uses = history.select("version", F.explode(F.flatten(F.map_values("folders"))).alias("folder"))
+    last_uses = uses.groupBy("folder").agg(F.max("version").alias("version"))
+    stored = warehouse.snapshot(latest)
+    data = folder_sizes(stored, [name for name in stored.names() if stored.root.exists(name)])
+    versions = history.selectExpr("folder", "version", "1L AS files", "bytes")
+    status = (
+        F.when(F.col("version") == latest, "live")
+        .when((F.col("version") >= oldest_needed) | (F.col("last_write") >= cutoff), "retained")
+        .otherwise("removable")
+    )
+    return stack(data.join(last_uses, "folder", "left"), versions).select(
+        F.substring_index("folder", "/", 1).alias("table_name"), "folder", status.alias("status"), "files", "bytes"
+    )
 
-    def release(folder: str) -> str:
-        return "removed" if not dry_run and warehouse.root.discard(folder) else "removable"
 
-    report = []
-    for version in versions:
-        folder = version_folder(version)
-        if version < needed[-1].version:
-            status = release(folder)
-        else:
-            status = "live" if version == latest.version else "retained"
-        report.append((VERSIONS_FOLDER, folder, status, 1, None))
+def vacuum(warehouse: Warehouse, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
+    """Delete removable folders, and return the `folder_statuses` with 'removed' for those that are gone.
 
-    for size in folder_sizes(latest, [name for name in latest.columns if warehouse.root.exists(name)]):
-        if size.folder in live:
-            status = "live"
-        elif size.folder in retained or size.last_write_sec >= cutoff.timestamp() or not size.folder:
-            status = "retained"
-        else:
-            status = release(size.folder)
-        report.append((size.folder.partition("/")[0], size.folder, status, size.files, size.bytes))
-    return small_frame(warehouse.spark, report, _REPORT)
+    The library deletes only what the running process wrote itself, as a long-running loader does. The rest stays
+    'removable', for the owner of the storage to delete. Versions go first, so none outlives its data.
+    """
+    report = checkpoint(folder_statuses(warehouse, retention))
+    removable = [folder for (folder,) in report.where("status = 'removable'").select("folder").collect()]
+    removable.sort(key=lambda folder: (not folder.startswith(VERSIONS_FOLDER), folder))
+    removed = [(folder,) for folder in removable if warehouse.root.discard(folder)]
+    flagged = with_flag(report, small_frame(warehouse.spark, removed, "folder string"), "folder", "gone")
+    return flagged.withColumn("status", F.expr("IF(gone, 'removed', status)")).select(*report.columns)
 
 
 def vacuum_summary(report: DataFrame, stored: Snapshot) -> DataFrame:
-    """Sum up a report of `release_old_versions` by table and status. Live rows are counted by reading them."""
+    """Sum up a report of `vacuum` by table and status. Live rows are counted by reading what is left."""
     readable = (
         stored.stored(name).agg(
             F.lit(name).alias("table_name"), F.lit("live").alias("status"), F.count("*").alias("row_count")
         )
-        for name in stored.columns
+        for name in stored.names()
     )
     totals = (F.sum(name).alias(name) for name in ("files", "bytes", "row_count"))
     return stack(report, *readable).groupBy("table_name", "status").agg(F.count("folder").alias("folders"), *totals)
-
-
-def _needed_versions(warehouse: Warehouse, versions: list[int], cutoff: datetime) -> list[Snapshot]:
-    """From the latest back to the one that was current at the cutoff."""
-    needed = []
-    for version in reversed(versions):
-        needed.append(warehouse.snapshot(version))
-        if needed[-1].published_at <= cutoff:
-            break
-    return needed or [warehouse.snapshot(0)]
-
-
-def _data_folders(stored: Snapshot) -> set[str]:
-    return {folder for folders in stored.folders.values() for folder in folders}

@@ -15,7 +15,7 @@ from wakehouse.functions.times import HOUR, floor_div, seconds_between, slot_no
 from wakehouse.ingest.messages import BYTES_PER_ROW, decode, is_announcement, naming_a_file
 from wakehouse.monitoring.deliveries import has_succeeded
 from wakehouse.operators.shapes import stack
-from wakehouse.sources.scratch import checkpoint
+from wakehouse.sources.scratch import Scratch, checkpoint
 
 # A group's own correction counts half when it has this many examples, and fully when it has many.
 _HALF_TRUST_EXAMPLES = 5
@@ -73,7 +73,7 @@ def timed_loads(attempts: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def predict_load_time(training: DataFrame, files: DataFrame) -> DataFrame:
+def predict_load_time(training: DataFrame, files: DataFrame, scratch: Scratch) -> DataFrame:
     """Add `predicted_sec` to files with a `size` and a `worker_id`, learning from `timed_loads`.
 
     Time grows as a power of size. The median miss of that law is then corrected per band of sizes and per
@@ -92,7 +92,7 @@ def predict_load_time(training: DataFrame, files: DataFrame) -> DataFrame:
     corrected = F.col("estimate") + F.coalesce("correction", F.lit(0.0))
     for factor in ("size_band", "worker_id"):
         miss = _median(log_time - F.col("estimate"))
-        corrections = known.groupBy(factor).agg((miss * trust).alias("correction"))
+        corrections = scratch.keep(known.groupBy(factor).agg((miss * trust).alias("correction")))
         known, wanted = (
             rows.join(corrections, factor, "left").withColumn("estimate", corrected).drop("correction")
             for rows in (known, wanted)
@@ -107,8 +107,9 @@ def backtest_load_time(attempts: DataFrame, messages: DataFrame, train_until: da
     """
     loads = checkpoint(timed_loads(attempts, messages))
     training = loads.where(F.col("started_at") < train_until)
-    predictions = predict_load_time(training, loads.where(F.col("started_at") >= train_until))
-    predictions = checkpoint(predictions.select("file_key", "size", "actual_sec", "predicted_sec"))
+    with Scratch(loads.sparkSession) as scratch:
+        predictions = predict_load_time(training, loads.where(F.col("started_at") >= train_until), scratch)
+        predictions = checkpoint(predictions.select("file_key", "size", "actual_sec", "predicted_sec"))
     compared = predictions.withColumn("baseline_sec", training.agg(_median(F.col("actual_sec"))).scalar())
     errors = (F.avg(F.abs(F.log(name) - F.log("actual_sec"))) for name in ("predicted_sec", "baseline_sec"))
     return Backtest(predictions, *compared.agg(*errors).first())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakehouse.session import core_count
 
-_MAX_TASKS_PER_SPLIT = 32
+MAX_TASKS_PER_SPLIT = 32
 _SPLITS_PER_GROUP = 1000
 
 
@@ -29,7 +29,7 @@ def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     JSON text compresses so well that a table of a few splits can hold minutes of parsing.
     """
     splits = split_count(scan)
-    tasks = min(core_count(scan.sparkSession), splits * _MAX_TASKS_PER_SPLIT)
+    tasks = min(core_count(scan.sparkSession), splits * MAX_TASKS_PER_SPLIT)
     return scan.repartition(tasks, *keys) if splits < tasks else scan
 
 

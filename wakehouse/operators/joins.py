@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakehouse.sources.scratch import Scratch
+
 # Keys are broadcast as hashes of eight bytes, so this many take some tens of MB however long they are.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -21,6 +23,15 @@ def not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(known, list(keys), "left_anti")
 
 
+def not_among_few(rows: DataFrame, others: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Like `not_in`, for another table that usually has few keys or none, but may have any number.
+
+    Its keys are written out first. Spark then knows their size, and shuffles the rows only if it has to.
+    """
+    known, found = scratch.keep_and_measure(others.select(*keys).distinct())
+    return rows.join(known, list(keys), "left_anti") if found["rows"] else rows
+
+
 def with_flag(rows: DataFrame, others: DataFrame, key: str, into: str) -> DataFrame:
     """Add to rows that rarely share a key the column `into`, which tells whether another table has the key."""
     found = others.select(key).distinct().withColumn(into, F.lit(True))

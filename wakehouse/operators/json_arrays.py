@@ -19,8 +19,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from wakehouse.functions.json_values import parse_elements
-from wakehouse.operators.evaluation import split_count
-from wakehouse.session import core_count
 from wakehouse.sources.scratch import checkpoint
 
 _NESTING = "struct<change: int, comma_depth: int, commas: int, first_comma: int, end_depth: int, ends: int>"
@@ -35,35 +33,40 @@ def parse_texts(files: DataFrame) -> DataFrame:
     return parse_elements(files, "file_text", "elements")
 
 
-def cut_into_blocks(files: DataFrame, keys: Sequence[str], block_bytes: int) -> DataFrame:
-    """Cut each `file_text` of a file scan into rows of `block_no` and `content`, spread over all tasks."""
-    whole = files.select(*keys, F.col("file_text").cast("binary").alias("content"))
-    numbers = F.sequence(F.lit(0), F.floor(F.octet_length("content") / block_bytes).cast("int"))
-    blocks = F.transform(numbers, lambda no: F.substring("content", no * block_bytes + 1, block_bytes))
-    numbered = whole.select(*keys, F.posexplode(blocks).alias("block_no", "content"))
-    tasks = max(split_count(files), core_count(files.sparkSession))
+def cut_into_blocks(files: DataFrame, keys: Sequence[str], block_bytes: int, tasks: int) -> DataFrame:
+    """Cut each `file_text` into rows of `block_no` and `content`, spread over a number of tasks."""
+
+    def blocks_of(content: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.octet_length(content) / block_bytes).cast("int"))
+        return F.transform(numbers, lambda no: F.substring(content, no * block_bytes + 1, block_bytes))
+
+    # As the argument of a lambda the text is copied once, and not once more for every block.
+    blocks = F.transform(F.array(F.col("file_text").cast("binary")), blocks_of)[0]
+    numbered = files.select(*keys, F.posexplode(blocks).alias("block_no", "content"))
     return numbered.repartition(tasks, *keys, "block_no")
 
 
-def parse_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+def parse_blocks(blocks: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """What `parse_texts` gives, for files in blocks of one even size, with several rows for a valid file.
 
     Each row holds some neighbouring `elements` and `first_element_no`, the place of the first in the file.
+    Pieces are dealt out to a set number of `tasks`, because their size in a shuffle says little about their cost.
     """
+    piece = [*keys, "first_element_no"]
     cuts = checkpoint(_find_cuts(_outline_blocks(blocks, keys), keys))
     # Spark cannot tell how large blocks are, and without the hint might choose to broadcast them.
-    pieces = _join_pieces(blocks.join(cuts.where("plausible").hint("shuffle_hash"), [*keys, "block_no"]), keys)
-    parsed = checkpoint(parse_texts(pieces))
+    parts = _cut_blocks(blocks.join(cuts.where("plausible").hint("shuffle_hash"), [*keys, "block_no"]), keys)
+    parsed = checkpoint(parse_texts(_join_parts(parts.repartition(tasks, *piece), piece)))
 
     stray_comma = (F.size("elements") == 0) & ~F.col("whole_file")
-    broken = (
-        parsed.where(F.col("elements").isNull() | stray_comma)
-        .select(*keys)
-        .unionByName(cuts.where(~F.col("plausible")).select(*keys))
-        .distinct()
-    )
-    sound = parsed.join(broken, list(keys), "left_anti").select(*keys, "first_element_no", "elements")
-    return sound.unionByName(broken, allowMissingColumns=True)
+    bad_pieces, implausible = parsed.where(F.isnull("elements") | stray_comma), cuts.where("NOT plausible")
+    broken = checkpoint(bad_pieces.select(*keys).unionByName(implausible.select(*keys)).distinct())
+    if broken.isEmpty():
+        return parsed.drop("whole_file")
+    # Joining the pieces with the broken files directly would gather all pieces of a file in one task.
+    spoiled = parsed.select(*piece).join(broken, list(keys), "left_semi")
+    sound = parsed.repartition(tasks, *piece).join(spoiled, piece, "left_anti")
+    return sound.drop("whole_file").unionByName(broken, allowMissingColumns=True)
 
 
 def _outline(content: bytes) -> dict:
@@ -149,8 +152,8 @@ def _find_cuts(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cuts.withColumn("head_piece", F.coalesce(F.max("tail_piece").over(before), F.lit(0)))
 
 
-def _join_pieces(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put the text between neighbouring cuts together, with a bracket in the place of each cut."""
+def _cut_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `part` of each block before its cut and that after it, with brackets in the place of the comma."""
     content, cut = F.col("content"), F.col("cut")
     head = F.coalesce(F.concat(F.substring(content, 1, cut), F.lit(b"]")), content)
     tail = F.concat(F.lit(b"["), F.substring(content, cut + 2, F.octet_length(content)))
@@ -158,14 +161,16 @@ def _join_pieces(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.struct(F.col("head_piece").alias("first_element_no"), head.alias("part")),
         F.struct(F.col("tail_piece").alias("first_element_no"), tail.alias("part")),
     )
-    # A character may be cut in two, so parts are only valid text once they are joined.
-    parts = F.array_sort(F.collect_list(F.struct("block_no", "part")))
-    return (
-        blocks.select(*keys, "block_no", "cut", F.inline(halves))
-        .where(F.col("part").isNotNull())
-        .groupBy(*keys, "first_element_no")
-        .agg(
-            F.array_join(parts["part"].cast("array<string>"), "").alias("file_text"),
-            (F.count("cut") == 0).alias("whole_file"),
-        )
+    return blocks.select(*keys, "block_no", "cut", F.inline(halves)).where(F.isnotnull("part"))
+
+
+def _join_parts(parts: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Put the parts between neighbouring cuts together: about a block, or one record if that is longer.
+
+    A character may be cut in two, so parts are only valid text once they are joined.
+    """
+    in_order = F.array_sort(F.collect_list(F.struct("block_no", "part")))
+    return parts.groupBy(*piece).agg(
+        F.array_join(in_order["part"].cast("array<string>"), "").alias("file_text"),
+        (F.count("cut") == 0).alias("whole_file"),
     )

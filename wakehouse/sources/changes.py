@@ -17,11 +17,9 @@ from pyspark.sql.types import StructType
 
 from wakehouse.session import core_count
 from wakehouse.sources.object_store import arrow_location
-from wakehouse.sources.warehouse import MANIFEST, VERSIONS_FOLDER, Transaction, Warehouse
+from wakehouse.sources.warehouse import ALL_MANIFESTS, MANIFEST_COLUMNS, Transaction, Warehouse
 from wakehouse.tables import Table
 
-_MANIFEST_FIELDS = "version bigint, folders map<string, array<string>>, appended map<string, array<string>>"
-
 
 def follow(warehouse: Warehouse, table: Table, follower: str, columns: Sequence[str] = ()) -> DataFrame:
     """A stream of the rows that the table held when `follower` first asked, and of all appended since.
@@ -45,8 +43,7 @@ def follow(warehouse: Warehouse, table: Table, follower: str, columns: Sequence[
         for path in (name for batch in batches for name in batch["path"].to_pylist()):
             yield from arrow_dataset.dataset(path, arrow_schema, "parquet", fs).to_batches(use_threads=False)
 
-    manifests = spark.readStream.schema(_MANIFEST_FIELDS).option("mode", "FAILFAST")
-    manifests = manifests.json(warehouse.root.path(f"{VERSIONS_FOLDER}/[0-9]*/{MANIFEST}"))
+    manifests = spark.readStream.json(warehouse.root.path(ALL_MANIFESTS), MANIFEST_COLUMNS, mode="FAILFAST")
     new_folders = F.when(F.col("version") == first, F.col("folders")).otherwise(F.col("appended"))[table.name]
     folders = manifests.where(F.col("version") >= first).select(F.explode(new_folders).alias("folder"))
     files = folders.mapInArrow(list_files, "path string")

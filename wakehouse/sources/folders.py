@@ -10,6 +10,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A writer option for folders of which no reader learns before they are complete.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _made_by_this_process: set[str] = set()
 
 
@@ -42,6 +45,11 @@ class Folder:
         """The sorted names of the folders directly inside an entry; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._list(name) if entry.isDirectory())
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name that sorts last of the entries that match a glob, however many they are."""
+        matches = self._fs.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._at(name))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from wakehouse.session import core_count, prepare, small_frame
 from wakehouse.sources.folders import Folder
-from wakehouse.sources.object_store import ARCHIVE_FOLDER, FLAT_BREAK, FLAT_PREFIX, ObjectStore
+from wakehouse.sources.object_store import ARCHIVE_FOLDER, NAME_BREAK, NAME_PREFIX, ObjectStore
 
 DEFAULT_BUCKET = "telemetry"
 LISTING = "bucket_name string, file_key string, size_bytes bigint, modified_at timestamp"
@@ -33,14 +33,14 @@ _ARROW_BATCH_ROWS = 10_000
 class LandingArea:
     """The files that ships have uploaded and that have not been cleared yet.
 
-    With `flat=True` each file lies directly in its bucket under its URL-quoted key. That suits file systems
-    which cannot hold every object key as a path, such as both `a` and `a/b`, or a key with a colon.
+    With `encoded=True` each file lies under its URL-quoted key, in a folder chosen by a hash. That suits file
+    systems which cannot hold every object key as a path, such as both `a` and `a/b`, or a key with a colon.
     """
 
-    def __init__(self, spark: SparkSession, path: str, flat: bool = False):
+    def __init__(self, spark: SparkSession, path: str, encoded: bool = False):
         self.spark = prepare(spark)
         self.root = Folder(spark, path)
-        self.store = ObjectStore(self.root.uri, flat)
+        self.store = ObjectStore(self.root.uri, encoded)
 
     def listing(self) -> DataFrame:
         """One LISTING row per file, without reading any. Ships' folders are listed in parallel."""
@@ -99,9 +99,9 @@ class LandingArea:
         moved.write.format("noop").mode("append").save()
 
     def _original_name(self, stored: Column) -> Column:
-        if not self.store.flat:
+        if not self.store.encoded:
             return stored
-        return F.try_url_decode(F.replace(F.substr(stored, F.lit(len(FLAT_PREFIX) + 1)), F.lit(FLAT_BREAK)))
+        return F.try_url_decode(F.replace(F.get(F.split(stored, NAME_PREFIX, 2), 1), F.lit(NAME_BREAK)))
 
 
 def _map_rows(rows: DataFrame, step: Callable[[list[dict]], Iterator[dict]], ddl: str) -> DataFrame:

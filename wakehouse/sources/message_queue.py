@@ -22,17 +22,17 @@ class MessageQueue:
         self.root = Folder(spark, path)
 
     def publish(self, bodies: DataFrame) -> None:
-        """Enqueue each `message_json` as a new announcement."""
+        """Enqueue each `message_json` as a new announcement, in a new folder so that producers never collide."""
         messages = bodies.select(
             F.xxhash64("message_json", F.current_timestamp()).alias("message_id"),
             F.current_timestamp().alias("enqueued_at"),
             "message_json",
             F.lit(None).cast("int").alias("retry_count"),
         )
-        messages.write.mode("append").parquet(self.root.uri)
+        messages.write.parquet(self.root.path(self.root.reserve("messages-")))
 
     def stream(self, files_per_batch: int = 1000) -> DataFrame:
         """The messages as a stream that takes a limited number of queue files at a time."""
         self.root.create()
-        reader = self.spark.readStream.schema(FILE_MESSAGES.ddl).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.root.uri)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+        return reader.schema(FILE_MESSAGES.ddl).parquet(self.root.uri)

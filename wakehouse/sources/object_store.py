@@ -9,17 +9,19 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 from urllib.parse import quote, unquote
+from zlib import crc32
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 
 ARCHIVE_FOLDER = "_archive"
 
-# In a flat store a name is URL-quoted behind this prefix, so that it is never empty or hidden. One that is then
-# too long for a file name goes on in a folder, after the break.
-FLAT_PREFIX = "name-"
-FLAT_BREAK = "+/"
+# An encoded name is URL-quoted behind this prefix, so that it is never empty or hidden. One that is then too long
+# for a file name goes on in a folder, after the break.
+NAME_PREFIX = "name-"
+NAME_BREAK = "+/"
 
+_HASH_FOLDERS = 256
 _MAX_VALUE_BYTES = 512 << 20
 
 
@@ -35,7 +37,7 @@ class ObjectStore:
     """The buckets below a root. Its generators take and give rows as dictionaries."""
 
     uri: str
-    flat: bool
+    encoded: bool
 
     @cached_property
     def location(self) -> tuple[arrow_fs.FileSystem, str]:
@@ -47,14 +49,14 @@ class ObjectStore:
         if file["file_key"] is None:
             raise FileNotFoundError("no file key was given")
         bucket, key = self._stored_as(file["bucket_name"]), self._stored_as(file["file_key"])
-        name = f"{bucket}/{key}"
+        name = f"{bucket}/{crc32(key.encode()) % _HASH_FOLDERS}/{key}" if self.encoded else f"{bucket}/{key}"
         if "/" in bucket or bucket == ARCHIVE_FOLDER or "\0" in name or {"", ".", ".."} & set(name.split("/")):
             raise FileNotFoundError(f"{name!r} is not the name of a file in a bucket")
         return name
 
     def original_name(self, stored: str) -> str:
         """The bucket or key that a path in the store stands for."""
-        return unquote(stored.removeprefix(FLAT_PREFIX).replace(FLAT_BREAK, "")) if self.flat else stored
+        return unquote(stored.partition(NAME_PREFIX)[2].replace(NAME_BREAK, "")) if self.encoded else stored
 
     def open_folders(self, entries: Iterable[dict], recursive: bool = False) -> Iterator[dict]:
         """Pass files on, and put its content in the place of each folder, which is an entry without size."""
@@ -117,9 +119,9 @@ class ObjectStore:
             yield file
 
     def _stored_as(self, name: str) -> str:
-        if not self.flat:
+        if not self.encoded:
             return name
-        return FLAT_PREFIX + FLAT_BREAK.join(re.findall(".{1,200}", quote(name, safe="")))
+        return NAME_PREFIX + NAME_BREAK.join(re.findall(".{1,200}", quote(name, safe="")))
 
     def _open(self, file: dict) -> pa.NativeFile:
         fs, root = self.location

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wakehouse.sources.folders import Folder
+from wakehouse.sources.folders import NO_SUCCESS_MARKER, Folder
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -58,7 +58,7 @@ class Scratch:
         """Write the rows and return them as read back."""
         name = self._shared.reserve("scratch-")
         self._names.append(name)
-        rows.write.parquet(self._shared.path(name))
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(self._shared.path(name))
         return self._spark.read.schema(rows.schema).parquet(self._shared.path(name))
 
     def keep_and_measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
