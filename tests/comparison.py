@@ -43,7 +43,7 @@ def as_dict(result: DataFrame, key: str, *columns: str) -> dict:
 
 
 def assert_same(
-    actual: DataFrame, expected: DataFrame | pa.Table, tolerances: Mapping[str, float] | None = None
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerances: Mapping[str, float] | None = None
 ) -> None:
     """Assert equal column names, types and rows. `tolerances` allows an absolute difference in some columns."""
     got, wanted = (result.toArrow() if isinstance(result, DataFrame) else result for result in (actual, expected))

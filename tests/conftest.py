@@ -56,7 +56,7 @@ def empty_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(), []))
 
 
-@pytest.fixture(params=["fleet", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["fleet", "awkward", "empty"])
 def export(request) -> str:
     """Each of the three exports in turn."""
     return request.getfixturevalue(f"{request.param}_export")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -12,21 +13,33 @@ from tests.plain_json import elements_of
 from wakehouse.cli.arguments import public_functions
 from wakehouse.plans import landing, loading, plan_modules
 
-PLANS_WITH_SQL = [
-    pytest.param(plan, getattr(module, f"{plan.__name__.upper()}_SQL"), id=plan.__name__)
+SQL_OF_PLANS = {
+    plan: sql
     for module in plan_modules()
     for plan in public_functions(module)
-    if hasattr(module, f"{plan.__name__.upper()}_SQL")
-]
+    if (sql := getattr(module, f"{plan.__name__.upper()}_SQL", None))
+}
 
 # A mean that lies on a rounding half may go either way, depending on the order of summing.
 ROUNDING_SLACK = {"position_card": {"latitude": 1e-4, "longitude": 1e-4, "avg_speed_knots": 0.1}}
 
 
-@pytest.mark.parametrize(("plan", "sql"), PLANS_WITH_SQL)
-def test_plan_equals_its_sql(spark, export, plan, sql):
-    result = plan(spark, export)
-    assert_same(result, run_sql(export, sql), ROUNDING_SLACK.get(plan.__name__))
+@pytest.fixture(scope="module")
+def result_of(spark, export):
+    """A plan's result on the export. Plans run a few at a time and ahead of their tests, to use all cores."""
+
+    def run(plan):
+        return plan(spark, export).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    ahead = {plan: pool.submit(run, plan) for plan in SQL_OF_PLANS}
+    yield lambda plan: run(plan) if ahead[plan].cancel() else ahead[plan].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("plan", SQL_OF_PLANS)
+def test_plan_equals_its_sql(result_of, export, plan):
+    assert_same(result_of(plan), run_sql(export, SQL_OF_PLANS[plan]), ROUNDING_SLACK.get(plan.__name__))
 
 
 def test_replay_recovers_the_loadable_records(spark, export):

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import ago, file_key, frame, records, upload
+from tests.builders import ago, file_key, frame, reading, record, records, upload
 from tests.comparison import values_of
 from wakehouse.ingest.records import ReadLimits, Volume, records_of_texts
 from wakehouse.ingest.registry import entries_uploaded_in, upload_hours
@@ -21,7 +21,7 @@ from wakehouse.plans import audits, cards, dashboards, landing, timeliness
 from wakehouse.session import small_frame
 from wakehouse.sources.layouts import clustered
 from wakehouse.sources.warehouse import Snapshot
-from wakehouse.tables import REGISTRY, Table
+from wakehouse.tables import MEASUREMENTS, REGISTRY, Table
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -134,6 +134,14 @@ def test_steady_loading_does_not_read_the_measurements(loader, monkeypatch):
     assert tables_read == {REGISTRY.name}
 
 
+def test_cards_skip_old_weeks_only_where_dates_are_known_to_follow_times(spark, loader, warehouse):
+    upload(loader.landing, file_key(1), [record(), record(timestamp="2025-06-01T00:00:00Z")])
+    loader.load()
+    warehouse.append(MEASUREMENTS, frame(spark, MEASUREMENTS, [reading(event_ts=ago(days=900), date=ago().date())]))
+    card = cards.records_per_day(spark, warehouse.root.uri)
+    assert values_of(card, "records") == [2] and len(card.inputFiles()) == 2
+
+
 def test_only_a_file_that_would_hold_up_its_batch_is_read_in_blocks(spark):
     large = 45 << 20
     alone, among_many = Volume(1, large, large), Volume(1000, 1000 * large, large)

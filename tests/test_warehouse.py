@@ -62,7 +62,7 @@ def test_only_a_conflicting_write_is_run_again(spark, warehouse, notes, rival, r
     assert values_of(warehouse.read(CLAIMS), "note") == claims
 
 
-def test_a_rewrite_does_not_lose_what_was_appended_meanwhile(warehouse, notes):
+def test_a_replacement_does_not_lose_what_was_appended_meanwhile(warehouse, notes):
     warehouse.append(NOTES, notes("a"))
 
     def shout(tx):

@@ -16,9 +16,10 @@ from wakehouse.functions.times import HOUR, day_of, slot_no, slot_start, utc_day
 from wakehouse.operators.instants import latest_only
 from wakehouse.operators.shapes import fold, stack
 from wakehouse.session import run_together
+from wakehouse.sources.catalog import Tables, measurements_dated_from
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction
-from wakehouse.tables import Table
+from wakehouse.tables import MEASUREMENTS, REGISTRY, Table, weeks_between
 
 CARDS = Table("dashboard_cards", {"card": "string", "label": "string", "amount": "bigint"})
 POSITION_CARD = Table(
@@ -114,27 +115,30 @@ def newest_rows(measurements: DataFrame, limit: int = 10) -> DataFrame:
     return recent.orderBy(F.desc("event_ts"), *others).limit(limit)
 
 
-def publish_cards(tx: Transaction, measurements: DataFrame, registry: DataFrame, now: datetime) -> None:
+def publish_cards(tx: Transaction, source: Tables, now: datetime, days: int = 30) -> None:
     """Replace CARDS, which holds every counting card in long form, and POSITION_CARD together."""
     today = day_of(now)
+    dated = measurements_dated_from(source, today - timedelta(days=days))
+    last_day = source.read(MEASUREMENTS, weeks_between(now - timedelta(days=1)))
 
     def card(name: str, rows: DataFrame, label: Column, amount: str) -> DataFrame:
         return rows.select(F.lit(name), label.cast("string"), amount).toDF(*CARDS.columns)
 
     with Scratch(tx.base.spark) as scratch:
-        recent = scratch.keep(ship_days(measurements, today))
-        headline, daily = headline_counts(measurements, registry, recent, today), daily_totals(recent)
+        recent = scratch.keep(ship_days(dated, today, days))
+        headline = headline_counts(source.read(MEASUREMENTS), source.read(REGISTRY), recent, today)
+        daily = daily_totals(recent)
         hour_of_day = F.pmod(slot_no("hour_start", HOUR), F.lit(24))
         hour_label = F.format_string("%s %02d:00", utc_day("hour_start").cast("string"), hour_of_day)
         single_numbers = fold(headline, [], {name: name for name in headline.columns}, "card", "amount")
         cards = stack(
             single_numbers.withColumn("label", F.lit("")),
-            card("records_per_hour", records_per_hour(measurements, now), hour_label, "records"),
+            card("records_per_hour", records_per_hour(last_day, now), hour_label, "records"),
             card("records_per_day", daily, F.col("date"), "records"),
             card("active_ships_per_day", daily, F.col("date"), "active_ships"),
             card("top_ships", top_ships(recent), F.col("source_id"), "records"),
         )
-        outputs = {CARDS: cards, POSITION_CARD: position_card(measurements, today)}
+        outputs = {CARDS: cards, POSITION_CARD: position_card(dated, today)}
         run_together(tx.base.spark, [partial(tx.replace, *output) for output in outputs.items()])
 
 

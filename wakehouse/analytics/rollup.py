@@ -75,8 +75,7 @@ def advance_rollup(tx: Transaction, measurements: DataFrame, until: datetime | N
             mark=F.unix_micros(F.max("last_recorded_at")),
         )
         if seen["rows"]:
-            stored = tx.base.read(DAILY_ROLLUP, seen["weeks"])
-            tx.replace(DAILY_ROLLUP, _combine(stored.unionByName(increment)), seen["weeks"])
+            tx.update(DAILY_ROLLUP, seen["weeks"], lambda stored: _combine(stored.unionByName(increment)))
             tx.marks[DAILY_ROLLUP.name] = seen["mark"]
     return seen["records"] or 0
 

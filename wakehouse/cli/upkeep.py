@@ -31,10 +31,9 @@ def refresh(spark: SparkSession, warehouse: str, longest_load_min: float = 60, *
     period = Period.last_days(now)
 
     def publish(tx: Transaction) -> None:
-        measurements = tx.base.read(MEASUREMENTS)
-        publish_cards(tx, measurements, tx.base.read(REGISTRY), now)
+        publish_cards(tx, tx.base, now)
         publish_dashboards(tx, tx.base.read(MEASUREMENTS, weeks_between(period.with_previous().start, now)), period)
-        advance_rollup(tx, measurements, now - timedelta(minutes=longest_load_min))
+        advance_rollup(tx, tx.base.read(MEASUREMENTS), now - timedelta(minutes=longest_load_min))
 
     Warehouse(spark, warehouse).transact(publish)
 

@@ -23,13 +23,10 @@ from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction, labels_of
-from wakehouse.tables import MEASUREMENTS, QUARANTINE, REGISTRY, Table
+from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, QUARANTINE, REGISTRY, Table
 
 DUPLICATE = "duplicate"
 
-# The label of measurement folders whose files were registered in the transaction that wrote their rows.
-REGISTERED = "registered"
-
 # The mark that holds the upload time, in seconds, before which retention may have dropped registry entries.
 REGISTRY_CUTOFF = "registry_cutoff"
 
@@ -138,7 +135,7 @@ class FileBatch:
             stored = self.offer.narrow(tx.base.read_folders(MEASUREMENTS, folders))
             rows = not_among_few(rows, stored, MERGE_KEY, self.scratch)
         rows = rows.withColumn("recorded_at", F.current_timestamp())
-        added = tx.append(MEASUREMENTS, rows, sized_for(tx.base.spark, self.loadable_records), [REGISTERED])
+        added = tx.append(MEASUREMENTS, rows, sized_for(tx.base.spark, self.loadable_records), [LOADER_LABEL])
         accepted = self._still_unregistered(self.outcomes.where(F.col("verdict") == OK), tx.base)
         return tx.append(REGISTRY, accepted), added
 
@@ -152,7 +149,7 @@ class FileBatch:
         first_upload, cutoff = self.offer.first_upload_sec, stored.marks.get(REGISTRY_CUTOFF)
         if first_upload is not None and cutoff is not None and first_upload <= cutoff:
             return folders
-        return [folder for folder in folders if REGISTERED not in labels_of(folder)]
+        return [folder for folder in folders if LOADER_LABEL not in labels_of(folder)]
 
     def _set_aside(self, tx: Transaction) -> int:
         """Quarantine rejected files with their whole text, and the bad records of the others, once."""

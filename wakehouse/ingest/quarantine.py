@@ -104,6 +104,6 @@ def replay_quarantine(tx: Transaction) -> int:
         writes = [
             partial(tx.append, MEASUREMENTS, rows, sized_for(tx.base.spark, seen["rows"])),
             partial(tx.append, REGISTRY, recovered.select("file_key").distinct()),
-            partial(tx.replace, QUARANTINE, remaining),
+            partial(tx.rewrite, QUARANTINE, tx.base.folders_of(QUARANTINE), remaining),
         ]
         return run_together(tx.base.spark, writes)[0]

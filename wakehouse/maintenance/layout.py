@@ -11,13 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wakehouse.ingest.batch import REGISTERED
 from wakehouse.operators.evaluation import split_count
 from wakehouse.session import core_count
 from wakehouse.sources.folders import data_files
 from wakehouse.sources.layouts import clustered
 from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse, labels_of, partition_of
-from wakehouse.tables import MEASUREMENTS, Table, weeks_between
+from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, Table, weeks_between
 
 log = logging.getLogger(__name__)
 
@@ -80,19 +79,16 @@ def compact(
 
 def _rewrite_small_files(tx: Transaction, table: Table, target_file_bytes: int) -> list[Row]:
     """Returns the sizes of the table's folders before the rewrite."""
-    sizes, retired = folder_sizes(tx.base, tx.base.folders_of(table)).collect(), []
-    # Rows that are known to be registered are kept apart from others, so that loads can go on skipping them.
-    for labels in ([_COMPACTED, REGISTERED], [_COMPACTED]):
-        alike = [size for size in sizes if (REGISTERED in labels_of(size.folder)) == (REGISTERED in labels)]
+    sizes = folder_sizes(tx.base, tx.base.folders_of(table)).collect()
+    # The loader's rows are kept apart from others, so that their label stays true.
+    for labels in ([_COMPACTED, LOADER_LABEL], [_COMPACTED]):
+        alike = [size for size in sizes if (LOADER_LABEL in labels_of(size.folder)) == (LOADER_LABEL in labels)]
         if partitions := _fragmented_partitions(table, alike, target_file_bytes):
             small = [size for partition in partitions for size in partition]
             full_files = math.ceil(sum(size.bytes for size in small) / target_file_bytes)
             tasks = max(full_files, min(len(partitions) // 2, core_count(tx.base.spark)))
             folders = [size.folder for size in small]
-            tx.append(table, tx.base.read_folders(table, folders), clustered(tasks), labels)
-            retired += folders
-    if retired:
-        tx.retire(table, retired)
+            tx.rewrite(table, folders, tx.base.read_folders(table, folders), clustered(tasks), labels)
     return sizes
 
 

@@ -51,11 +51,11 @@ def remove_double_loads(tx: Transaction) -> int:
 
         removed = 0
         if seen["rows"]:
-            table = tx.base.as_stored(MEASUREMENTS)
-            affected = tx.base.read(table, seen["weeks"])
+            table, folders = tx.base.as_stored(MEASUREMENTS), tx.base.folders_of(MEASUREMENTS, seen["weeks"])
+            affected = tx.base.read_folders(table, folders)
             same_key = [affected[name].eqNullSafe(doubled[name]) for name in MERGE_KEY]
             repaired = affected.join(doubled, [*same_key, F.expr("recorded_at > first_write")], "left_anti")
-            kept = tx.replace(table, repaired, seen["weeks"], copied_from(affected))
+            kept = tx.rewrite(table, folders, repaired, copied_from(affected))
             removed = affected.count() - kept
     log.info("Removed %d rows of double loads", removed)
     return removed
@@ -73,5 +73,5 @@ def rebuild_registry(tx: Transaction, measurements: DataFrame) -> DataFrame:
         .agg(F.min("recorded_at").alias("loaded_at"), (F.count("registered") > 0).alias("was_registered"))
         .dropna()
     )
-    tx.replace(REGISTRY, entries)
+    tx.rewrite(REGISTRY, tx.base.folders_of(REGISTRY), entries)
     return entries

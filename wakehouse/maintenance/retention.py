@@ -48,7 +48,7 @@ def apply_retention(
             .groupBy("table_name", "file_key")
             .agg(F.count_if(kept).alias("kept_rows"), F.count_if("expired").alias("dropped_rows"))
         )
-        writes = [partial(tx.replace, table, rows.where(kept)) for table, rows in marked.items()]
+        writes = [partial(tx.rewrite, table, tx.base.folders_of(table), marked[table].where(kept)) for table in marked]
         return run_together(tx.base.spark, [partial(checkpoint, counts), *writes])[0]
 
 

@@ -10,15 +10,15 @@ from wakehouse.analytics import cards
 from wakehouse.functions.times import day_of
 from wakehouse.plans.defaults import AS_OF, output_warehouse
 from wakehouse.plans.sql_parts import NOW, TODAY
-from wakehouse.sources.catalog import describe_views, open_tables, read_table, read_tables, register_views
+from wakehouse.sources.catalog import describe_views, measurements_dated_from, open_tables, read_table, register_views
 from wakehouse.tables import MEASUREMENTS, REGISTRY, weeks_between
 
 
 def headline_counts(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """All records, today's records, processed files and the ships active today."""
-    measurements, registry = read_tables(spark, path, MEASUREMENTS, REGISTRY)
-    today = day_of(now)
-    return cards.headline_counts(measurements, registry, cards.ship_days(measurements, today, days=0), today)
+    source, today = open_tables(spark, path), day_of(now)
+    recent = cards.ship_days(measurements_dated_from(source, today), today, days=0)
+    return cards.headline_counts(source.read(MEASUREMENTS), source.read(REGISTRY), recent, today)
 
 
 HEADLINE_COUNTS_SQL = f"""
@@ -42,9 +42,9 @@ FROM measurements WHERE event_ts >= {NOW} - INTERVAL 24 HOURS GROUP BY ALL
 """
 
 
-def records_per_day(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
+def records_per_day(spark: SparkSession, path: str, now: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Records per day for the last 30 days."""
-    return cards.records_per_day(read_table(spark, path, MEASUREMENTS), day_of(now))
+    return cards.records_per_day(_last_days(spark, path, now, days), day_of(now), days)
 
 
 RECORDS_PER_DAY_SQL = f"""
@@ -52,9 +52,10 @@ SELECT date, count(*) AS records FROM measurements WHERE date >= {TODAY} - 30 GR
 """
 
 
-def active_ships_per_day(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
+def active_ships_per_day(spark: SparkSession, path: str, now: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Reporting ships per day for the last 30 days."""
-    return cards.daily_totals(_last_30_days(spark, path, now)).select("date", "active_ships")
+    recent = cards.ship_days(_last_days(spark, path, now, days), day_of(now), days)
+    return cards.daily_totals(recent).select("date", "active_ships")
 
 
 ACTIVE_SHIPS_PER_DAY_SQL = f"""
@@ -62,9 +63,9 @@ SELECT date, count(DISTINCT source_id) AS active_ships FROM measurements WHERE d
 """
 
 
-def top_ships(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
+def top_ships(spark: SparkSession, path: str, now: datetime = AS_OF, days: int = 30, limit: int = 20) -> DataFrame:
     """The 20 ships with the most records in the last 30 days."""
-    return cards.top_ships(_last_30_days(spark, path, now))
+    return cards.top_ships(cards.ship_days(_last_days(spark, path, now, days), day_of(now), days), limit)
 
 
 TOP_SHIPS_SQL = f"""
@@ -73,9 +74,9 @@ GROUP BY source_id ORDER BY records DESC, source_id LIMIT 20
 """
 
 
-def position_card(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
+def position_card(spark: SparkSession, path: str, now: datetime = AS_OF, days: int = 1) -> DataFrame:
     """When each ship was last seen, with its mean position and speed since yesterday."""
-    return cards.position_card(read_table(spark, path, MEASUREMENTS), day_of(now))
+    return cards.position_card(_last_days(spark, path, now, days), day_of(now), days)
 
 
 POSITION_CARD_SQL = f"""
@@ -117,9 +118,8 @@ def refresh_card_dashboards(
     spark: SparkSession, path: str, now: datetime = AS_OF, output: str | None = None
 ) -> DataFrame:
     """Publish all cards from one state of the tables, and return the counting cards as stored."""
-    measurements, registry = read_tables(spark, path, MEASUREMENTS, REGISTRY)
-    warehouse = output_warehouse(spark, output)
-    warehouse.transact(lambda tx: cards.publish_cards(tx, measurements, registry, now))
+    source, warehouse = open_tables(spark, path), output_warehouse(spark, output)
+    warehouse.transact(lambda tx: cards.publish_cards(tx, source, now))
     return warehouse.read(cards.CARDS)
 
 
@@ -147,5 +147,5 @@ REGISTER_WAREHOUSE_TABLES_SQL = " UNION ALL ".join(
 )
 
 
-def _last_30_days(spark: SparkSession, path: str, now: datetime) -> DataFrame:
-    return cards.ship_days(read_table(spark, path, MEASUREMENTS), day_of(now))
+def _last_days(spark: SparkSession, path: str, now: datetime, days: int) -> DataFrame:
+    return measurements_dated_from(open_tables(spark, path), day_of(now) - timedelta(days=days))

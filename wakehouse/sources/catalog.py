@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Container, Iterable
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from wakehouse.session import prepare, run_together, small_frame
 from wakehouse.sources.folders import Folder, data_files
 from wakehouse.sources.layouts import copied_from
-from wakehouse.sources.warehouse import VERSIONS_FOLDER, Snapshot, Transaction, Warehouse
-from wakehouse.tables import MEASUREMENTS, REGISTRY, Table
+from wakehouse.sources.warehouse import VERSIONS_FOLDER, Snapshot, Transaction, Warehouse, labels_of, partition_of
+from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, REGISTRY, Table, weeks_between
 
 
 class Export:
@@ -66,6 +67,16 @@ def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFram
     return [source.read(table) for table in tables]
 
 
+def measurements_dated_from(source: Tables, first_day: date) -> DataFrame:
+    """The measurements, less those stored weeks that are known to hold no `date` from `first_day` on."""
+    if isinstance(source, Export):
+        return source.read(MEASUREMENTS)
+    weeks = weeks_between(datetime.combine(first_day - timedelta(days=1), time.min, UTC))
+    folders = source.folders_of(MEASUREMENTS)
+    wanted = [folder for folder in folders if partition_of(folder) in weeks or LOADER_LABEL not in labels_of(folder)]
+    return source.read_folders(MEASUREMENTS, wanted)
+
+
 def copy_tables(tx: Transaction, source: Tables, tables: Iterable[Table]) -> dict[str, int]:
     """Copy those of the tables that the warehouse does not have yet, and return the rows of each."""
     scans = {table: source.read(table) for table in tables if not tx.base.has(table.name)}

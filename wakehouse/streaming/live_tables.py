@@ -15,7 +15,7 @@ from wakehouse.functions.times import DAY, HOUR, WEEK, slot_no, slot_start
 from wakehouse.operators.intervals import merge_spans, slot_spans
 from wakehouse.sources.changes import follow
 from wakehouse.sources.scratch import Scratch
-from wakehouse.sources.warehouse import Transaction, Warehouse
+from wakehouse.sources.warehouse import Warehouse
 from wakehouse.streaming.runner import start_stream, start_upserts, transact_once
 from wakehouse.tables import MEASUREMENTS, OTHER_PARTITION, Partitioning, Table
 
@@ -94,12 +94,11 @@ def start_reporting_sessions(
             spans, seen = scratch.keep_and_measure(spans, weeks=reach)
             weeks = {*seen["weeks"], OTHER_PARTITION}
 
-            def merge(tx: Transaction) -> None:
-                sessions = merge_spans(tx.base.read(table, weeks).unionByName(spans), ship, pause_sec)
-                tx.replace(table, sessions, weeks)
+            def merge(sessions: DataFrame) -> DataFrame:
+                return merge_spans(sessions.unionByName(spans), ship, pause_sec)
 
             if seen["rows"]:
-                transact_once(warehouse, table.name, batch_no, merge)
+                transact_once(warehouse, table.name, batch_no, lambda tx: tx.update(table, weeks, merge))
 
     return start_stream(measurements.select(*ship, "event_ts"), warehouse, table.name, handle_batch, every)
 

@@ -75,11 +75,10 @@ def start_upserts(
             touched = F.collect_set(table.partitioning.value())
             changed, seen = scratch.keep_and_measure(changed, partitions=touched)
 
-            def upsert(tx: Transaction) -> None:
-                unchanged = tx.base.read(table, seen["partitions"]).join(changed, list(keys), "left_anti")
-                tx.replace(table, unchanged.unionByName(changed), seen["partitions"])
+            def upsert(stored: DataFrame) -> DataFrame:
+                return stored.join(changed, list(keys), "left_anti").unionByName(changed)
 
             if seen["rows"]:
-                transact_once(warehouse, table.name, batch_no, upsert)
+                transact_once(warehouse, table.name, batch_no, lambda tx: tx.update(table, seen["partitions"], upsert))
 
     return start_stream(aggregates, warehouse, table.name, handle_batch, every, "update")

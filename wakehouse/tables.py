@@ -95,6 +95,10 @@ MEASUREMENTS = Table(
     sort_by=("event_ts", "source_id"),
 )
 
+# The label of the measurement folders that the loader wrote. Their files were registered together with their rows,
+# and each row's date is at most a day from its time. Neither is taken for granted of rows from elsewhere.
+LOADER_LABEL = "loaded"
+
 LEGACY_MEASUREMENTS = Table(
     "legacy_measurements",
     {name: sql_type for name, sql_type in MEASUREMENTS.columns.items() if name != "file_key"},
