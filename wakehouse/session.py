@@ -22,6 +22,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A join splits up a very common key even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that copies rows into a few partitions keeps their order, and need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 RECOMMENDED_SETTINGS = {
