@@ -138,7 +138,7 @@ WITH crashes AS (
     SELECT *, lag(started_at) OVER (PARTITION BY worker_id ORDER BY started_at) AS previous
     FROM {ATTEMPTS} WHERE finished_at IS NULL AND started_at < {NOW} - INTERVAL 900 SECONDS),
 runs AS (
-    SELECT *, count(*) FILTER ({micros("previous", "started_at")} > 300000000)
+    SELECT *, sum(if({micros("previous", "started_at")} > 300000000, 1, 0))
               OVER (PARTITION BY worker_id ORDER BY started_at) AS run_no
     FROM crashes)
 SELECT worker_id, min(started_at) AS first_at, max(started_at) AS last_at,
