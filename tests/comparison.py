@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 def run_sql(folder: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL with every NAME.parquet of a folder as a view."""
     with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
+        connection.execute("SET TimeZone = 'UTC'; SET enable_progress_bar = false")
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")

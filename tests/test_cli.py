@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+import re
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -42,7 +43,7 @@ def test_options_follow_from_the_signature():
 def test_files_get_from_the_landing_area_to_the_dashboards(wakehouse, landing, warehouse, tmp_path):
     paths, queue = (landing.root.uri, warehouse.root.uri), tmp_path / "queue"
     upload(landing, file_key(1), records(3))
-    assert "added_rows=3" in wakehouse("load", *paths, "--keep-raw")
+    assert ": 3 rows added" in wakehouse("load", *paths, "--keep-raw")
     upload(landing, file_key(2), records(4))
     wakehouse("watch", *paths)
     upload(landing, file_key(3, "ship-2"), records(5, source_id="ship-2"))
@@ -83,6 +84,21 @@ def test_an_export_is_imported_and_repaired(wakehouse, awkward_export, landing,
     assert warehouse.read(REGISTRY).count() < loaded.count()
 
 
+def test_expired_files_are_cleared_only_on_request(wakehouse, landing, warehouse):
+    paths, later = (landing.root.uri, warehouse.root.uri), ("--now", datetime.now(UTC) + timedelta(days=2))
+    upload(landing, "second.json", "[]")
+    upload(landing, "first.json", "[]")
+    wakehouse("list-landing", *paths)
+    upload(landing, "unlisted.json", "[]")
+
+    printed = wakehouse("--order-by", "file_key", "expire", *paths, *later)
+    assert re.findall(r"(\w+)\.json", printed) == ["first", "second", "unlisted"]
+    wakehouse("run", "expire_landing_files", paths[1], "--clear-from", paths[0], *later)
+    assert values_of(landing.listing(), "file_key") == ["unlisted.json"]
+    wakehouse("expire", *paths, "--clear", *later)
+    assert landing.listing().isEmpty()
+
+
 def test_results_can_be_saved_whole(spark, wakehouse, fleet_export, tmp_path):
     wakehouse("--save", tmp_path / "plan", "run", "top_ships", fleet_export, *NOW)
     assert_same(spark.read.parquet(str(tmp_path / "plan")), run_sql(fleet_export, TOP_SHIPS_SQL))

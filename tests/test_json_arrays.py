@@ -69,7 +69,9 @@ def test_files_in_blocks(spark, block_bytes):
     assert_read_like_python(spark, SOUND + EMPTY + BROKEN, ReadLimits(never_whole_bytes=0, block_bytes=block_bytes))
 
 
-@settings(max_examples=4, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=4, derandomize=True, deadline=None, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 @given(texts=st.lists(array_texts(), min_size=60, max_size=60), half_block=st.integers(1, 8))
 def test_random_files_in_blocks(spark, texts, half_block):
     assert_read_like_python(spark, texts, ReadLimits(never_whole_bytes=0, block_bytes=2 * half_block))

@@ -59,8 +59,8 @@ def test_expired_files_are_cleared_only_on_request(spark, landing):
         os.utime(upload(landing, key, "[]"), (moment, moment))
     registry = frame(spark, REGISTRY, [{"file_key": "loaded"}])
 
-    report = expire_landing(landing, registry, ago())
+    report = expire_landing(landing.listing(), registry, ago())
     assert as_dict(report, "file_key", "processed") == {"loaded": True, "missed": False}
     assert landing.listing().count() == 3
-    assert expire_landing(landing, registry, ago(), clear=True).count() == 2
+    assert expire_landing(landing.listing(), registry, ago(), clear_from=landing).count() == 2
     assert values_of(landing.listing(), "file_key") == ["young"]

@@ -19,6 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("wakehouse", description=__doc__)
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of a result to print (default: 50)")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
+    parser.add_argument("--order-by", metavar="COLUMNS", help="sort a result by columns, joined by commas")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in public_functions(loading, reading, upkeep):
         add_command(commands, command.__name__.replace("_", "-"), command)
@@ -33,14 +34,16 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print or save its result."""
     options = vars(build_parser().parse_args(argv))
-    command, show, save = (options.pop(name) for name in ("command", "show", "save"))
+    command, show, save, order_by = (options.pop(name) for name in ("command", "show", "save", "order_by"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wakehouse").setLevel(logging.INFO)
 
     result = command(build_session(), **options)
-    if isinstance(result, DataFrame) and save:
-        result.write.parquet(save)
-    elif isinstance(result, DataFrame):
-        result.show(show, truncate=False)
+    if isinstance(result, DataFrame):
+        rows = result.orderBy(*order_by.split(",")) if order_by else result
+        if save:
+            rows.write.parquet(save)
+        else:
+            rows.show(show, truncate=False)
     elif result is not None:
         print(result)

@@ -68,8 +68,8 @@ def expire(
     spark: SparkSession, landing: str, warehouse: str, hours: float = 24, clear: bool = False, *, now: datetime
 ) -> DataFrame:
     """List the landed files whose lifetime is over; with --clear, move them to the archive."""
-    registry = Warehouse(spark, warehouse).read(REGISTRY)
-    return retention.expire_landing(LandingArea(spark, landing), registry, now, timedelta(hours=hours), clear)
+    area, registry = LandingArea(spark, landing), Warehouse(spark, warehouse).read(REGISTRY)
+    return retention.expire_landing(area.listing(), registry, now, timedelta(hours=hours), area if clear else None)
 
 
 def migrate(spark: SparkSession, warehouse: str) -> str:

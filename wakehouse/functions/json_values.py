@@ -8,6 +8,7 @@ itself, and a quoted number can be told from a number. Accessors take the SQL na
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def parse_elements(rows: DataFrame, text: str, into: str) -> DataFrame:
     The result is null unless the text is blank or exactly one complete array or object. Each element is a
     VARIANT of its own, so Spark's limit on the size of a VARIANT applies to records and not to files.
     """
-    rows = rows.withColumn("opener", F.regexp_extract(text, r"(?s)\A\s*+(.?)", 1))
+    rows = rows.withColumn("opener", F.substring(F.ltrim(text, F.lit(whitespace)), 1, 1))
     as_array = F.expr(f"CASE opener WHEN '[' THEN {text} WHEN '{{' THEN '[' || {text} || ']' WHEN '' THEN '[]' END")
     rows = rows.withColumn(into, _parse_before(as_array, f'["{_END_MARKER}"]', "array<variant>"))
     complete = as_text(f"get(get({into}, 1), 0)") == _END_MARKER

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -54,6 +55,12 @@ class LoadReport:
     added_rows: int
     quarantine_entries: int
 
+    def __str__(self) -> str:
+        return (
+            f"Loaded {self.loaded_files} of {self.offered_files} files in {self.duration_sec:.1f} s: "
+            f"{self.added_rows} rows added, {self.quarantine_entries} entries quarantined"
+        )
+
 
 @dataclass(frozen=True)
 class Offer:
@@ -102,10 +109,10 @@ class FileBatch:
     offer: Offer
     records: DataFrame
     outcomes: DataFrame
-    loadable_records: int
-    has_faults: bool
-    event_weeks: list[int]
-    keep_raw: bool
+    loadable_records: int = 0
+    has_faults: bool = False
+    event_weeks: Collection[int] = ()
+    keep_raw: bool = False
 
     def write(self, tx: Transaction) -> LoadReport:
         """Write rows, registry and quarantine, leaving out what other writers have dealt with meanwhile."""

@@ -19,7 +19,7 @@ from wakehouse.ingest.batch import DUPLICATE, FileBatch, LoadReport, Offer
 from wakehouse.ingest.bronze import payload_columns
 from wakehouse.ingest.merge import event_weeks
 from wakehouse.ingest.quarantine import rejected_text
-from wakehouse.ingest.records import LANDED_FILE, ReadLimits, file_verdicts, records_of_landing
+from wakehouse.ingest.records import LANDED_FILE, OK, ReadLimits, file_verdicts, records_of_landing
 from wakehouse.ingest.sensors import check_as_gps, is_loadable
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
@@ -59,6 +59,10 @@ class Loader:
     def read(self, listing: DataFrame, seen: Snapshot, scratch: Scratch) -> FileBatch:
         """Parse and check the listed files. Those in the registry of `seen` are not even opened."""
         offer = Offer.of(listing, scratch)
+        if not offer.volume.files:
+            nothing = offer.files.withColumn("verdict", F.lit(OK))
+            return FileBatch(self.landing, scratch, seen, offer, records=nothing, outcomes=nothing)
+
         registered = offer.entries_in(seen, REGISTRY).distinct()
         fresh = offer.files.join(registered, "file_key", "left_anti")
         known = offer.files.join(registered, "file_key", "left_semi")

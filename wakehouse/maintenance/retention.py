@@ -53,14 +53,15 @@ def apply_retention(
 
 
 def expire_landing(
-    landing: LandingArea,
+    listing: DataFrame,
     registry: DataFrame,
     now: datetime,
     lifetime: timedelta = LANDING_LIFETIME,
-    clear: bool = False,
+    clear_from: LandingArea | None = None,
 ) -> DataFrame:
-    """Report the landed files whose lifetime is over. Only with `clear` are they moved to the archive."""
-    expired = checkpoint(expired_files(landing.listing(), registry, now, lifetime))
-    if clear:
-        landing.archive(expired)
+    """Report the listed files whose lifetime is over. Only if a landing area is given, move them to its archive."""
+    expired = expired_files(listing, registry, now, lifetime)
+    if clear_from:
+        expired = checkpoint(expired)
+        clear_from.archive(expired)
     return expired

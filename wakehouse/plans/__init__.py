@@ -1,7 +1,7 @@
 """Ready-made reports and jobs over a folder of tables.
 
 A plan is a function of `(spark, path)` that reads the tables it needs from an export or a warehouse, applies the
-library's DataFrame functions with the usual settings, and returns a DataFrame. It never changes what it reads:
+library's DataFrame functions with the usual settings, and returns a DataFrame. It never changes those tables:
 a plan that writes does so in the warehouse at `output`, by default a new folder in the cluster's shared folder.
 
 Below most plans stands a DuckDB query that states the same result in plain SQL. The tests compare the two.

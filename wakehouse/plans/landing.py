@@ -8,11 +8,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wakehouse.ingest.messages import announcements
+from wakehouse.maintenance.retention import expire_landing
 from wakehouse.monitoring import landing
 from wakehouse.plans.defaults import AS_OF, output_queue
 from wakehouse.plans.sql_parts import MESSAGES, NOW, micros
 from wakehouse.sources.catalog import read_table, read_tables
-from wakehouse.sources.landing import DEFAULT_BUCKET
+from wakehouse.sources.landing import DEFAULT_BUCKET, LandingArea
 from wakehouse.tables import FILE_MESSAGES, LANDING_FILES, QUARANTINE, REGISTRY
 
 
@@ -60,9 +61,15 @@ WHERE modified_at < {NOW} - INTERVAL 900 SECONDS
 """
 
 
-def expire_landing_files(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
-    """The landed files that are a day old, and whether they were loaded. `expire_landing` can clear them."""
-    return landing.expired_files(*read_tables(spark, path, LANDING_FILES, REGISTRY), now)
+def expire_landing_files(
+    spark: SparkSession, path: str, now: datetime = AS_OF, clear_from: str | None = None
+) -> DataFrame:
+    """The landed files that are a day old, and whether they were loaded.
+
+    This only reports, unless `clear_from` names the landing area out of which to move them to its archive.
+    """
+    area = LandingArea(spark, clear_from) if clear_from else None
+    return expire_landing(*read_tables(spark, path, LANDING_FILES, REGISTRY), now, clear_from=area)
 
 
 EXPIRE_LANDING_FILES_SQL = f"""

@@ -31,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Jobs wait for figures that arrive as listener events, so a burst of task events must not crowd those out.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Micro-batches repeat the same few dozen plans: keep their generated code, and build them cheaply.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

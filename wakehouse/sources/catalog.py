@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Container, Iterable
 from datetime import UTC, date, datetime, time, timedelta
 from functools import partial, reduce
@@ -15,6 +16,8 @@ from wakehouse.sources.layouts import copied_from
 from wakehouse.sources.warehouse import VERSIONS_FOLDER, Snapshot, Transaction, Warehouse, labels_of, partition_of
 from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, REGISTRY, Table, weeks_between
 
+log = logging.getLogger(__name__)
+
 
 class Export:
     """A read-only folder that holds each table as a Parquet file or folder called NAME.parquet."""
@@ -58,12 +61,12 @@ def open_tables(spark: SparkSession, path: str) -> Tables:
 
 def read_table(spark: SparkSession, path: str, table: Table, partitions: Container[int] | None = None) -> DataFrame:
     """One table of a warehouse or an export. Rows outside the given partitions may or may not be left out."""
-    return open_tables(spark, path).read(table, partitions)
+    return _open_for(spark, path, table).read(table, partitions)
 
 
 def read_tables(spark: SparkSession, path: str, *tables: Table) -> list[DataFrame]:
     """Several tables of a warehouse or an export, all from the same state."""
-    source = open_tables(spark, path)
+    source = _open_for(spark, path, *tables)
     return [source.read(table) for table in tables]
 
 
@@ -117,3 +120,12 @@ def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, map(describe, names))
+
+
+def _open_for(spark: SparkSession, path: str, *tables: Table) -> Tables:
+    """A warehouse reads a table that it lacks as empty, which whoever reads the report should know."""
+    source = open_tables(spark, path)
+    for table in tables:
+        if isinstance(source, Snapshot) and not source.has(table.name):
+            log.warning("%s has no table %s yet; it is taken as empty", path, table.name)
+    return source
