@@ -63,6 +63,10 @@ def reading(second: int = 0, **columns: object) -> dict:
     }
 
 
+def landed(key: str, text: str = "[]", bucket: str = "telemetry") -> dict:
+    return {"file_key": key, "bucket_name": bucket, "size_bytes": len(text), "modified_at": ago(), "file_text": text}
+
+
 def message(message_id: int, body: object, **columns: object) -> dict:
     text = body if isinstance(body, str) else json.dumps(body)
     return {"message_id": message_id, "enqueued_at": ago(hours=1), "message_json": text, "retry_count": None, **columns}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from functools import partial
 
-from tests.builders import ago, attempt, file_key, frame, message, raw_record, record, records, write_export
+from tests.builders import ago, attempt, file_key, frame, landed, message, raw_record, record, records, write_export
 from tests.comparison import as_dict, rows_of, values_of
 from wakehouse import tables
 from wakehouse.ingest import messages, quarantine, silver
@@ -17,10 +17,6 @@ from wakehouse.tables import MEASUREMENTS, QUARANTINE, RAW_RECORDS, REGISTRY
 A, B, C, D = (file_key(number) for number in range(4))
 
 
-def landed(key: str, text: str, bucket: str = "telemetry") -> dict:
-    return {"file_key": key, "bucket_name": bucket, "size_bytes": len(text), "modified_at": ago(), "file_text": text}
-
-
 def test_json_lines_give_back_every_record_in_its_place(spark, tmp_path):
     contents = {A: [*records(5), None, 7, {"note": 'line\nbreak "é"', "values": {"lat": None}}], B: records(1)}
     files = [landed(key, json.dumps(content, indent=1)) for key, content in contents.items()]

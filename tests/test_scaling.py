@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import ago, file_key, frame, reading, record, records, upload
+from tests.builders import Feed, ago, file_key, frame, reading, record, records, upload
 from tests.comparison import values_of
 from wakehouse.ingest.records import ReadLimits, Volume, records_of_texts
 from wakehouse.ingest.registry import entries_uploaded_in, upload_hours
@@ -21,6 +21,7 @@ from wakehouse.plans import audits, cards, dashboards, landing, timeliness
 from wakehouse.session import small_frame
 from wakehouse.sources.layouts import clustered
 from wakehouse.sources.warehouse import Snapshot
+from wakehouse.streaming.live_tables import start_hourly_counts
 from wakehouse.tables import MEASUREMENTS, REGISTRY, Table
 
 
@@ -159,6 +160,15 @@ def test_the_records_of_a_huge_file_stay_spread_over_tasks(spark, as_if_large, o
     assert sum(per_task) == 6000 and max(per_task) < 2000
 
 
+def test_the_state_of_a_stream_is_not_divided_as_finely_as_the_table(spark, as_if_large, warehouse, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", MEASUREMENTS)
+    feed.deliver([reading()])
+    stream = start_hourly_counts(feed.stream(), warehouse)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == 8
+
+
 def test_tasks_that_die_midway_add_no_row_twice(spark, warehouse):
     def die_on_the_first_attempt(batches):
         yield from batches

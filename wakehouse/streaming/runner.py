@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakehouse.session import core_count
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.tables import Table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_STATE_PARTITIONS = 8
+_changing_settings = Lock()
+
 
 def start_stream(
     rows: DataFrame,
@@ -81,4 +88,20 @@ def start_upserts(
             if seen["rows"]:
                 transact_once(warehouse, table.name, batch_no, lambda tx: tx.update(table, seen["partitions"], upsert))
 
-    return start_stream(aggregates, warehouse, table.name, handle_batch, every, "update")
+    with _changing_settings, _few_state_partitions(aggregates.sparkSession):
+        return start_stream(aggregates, warehouse, table.name, handle_batch, every, "update")
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give streams that start in this block about one state partition per core.
+
+    A stream keeps the shuffle partitions of its first start for good, and saves a file for each in every batch.
+    A setting that suits the whole table would make that thousands of files, for one row per hour or ship.
+    """
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, max(_MIN_STATE_PARTITIONS, core_count(spark))))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
