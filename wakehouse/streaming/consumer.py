@@ -111,7 +111,7 @@ class Consumer:
 
     def _look_up(self, delivery: Delivery, seen: Snapshot) -> DataFrame:
         """Look for each file once, however many messages name it. Nobody waits for one that is `registered`."""
-        retries_left = self.retry_limit - F.coalesce("retry_count", F.lit(0))
+        retries_left = self.retry_limit - _retries_so_far()
         wanted = delivery.messages.groupBy(*LANDED_FILE).agg(F.max(retries_left).alias("retries"))
         wanted = with_flag(wanted, delivery.entries_in(seen, REGISTRY), "file_key", "registered")
         wanted = wanted.withColumn("retries", F.expr("IF(registered, 0, retries)"))
@@ -119,7 +119,7 @@ class Consumer:
         return self.loader.landing.look_up(wanted.repartition(tasks, *LANDED_FILE), self.retry_pause_sec)
 
     def _record(self, tx: Transaction, handled: DataFrame, started_at: datetime) -> None:
-        failed, first_try = F.isnotnull("error_text"), F.coalesce("retry_count", F.lit(0))
+        failed, first_try = F.isnotnull("error_text"), _retries_so_far()
         last_try = F.greatest(first_try, F.when(failed, self.retry_limit))
         attempts = handled.withColumn("retry_count", F.explode(F.sequence(first_try, last_try))).withColumns(
             {
@@ -173,6 +173,11 @@ def _file_outcomes(
     )
 
 
+def _retries_so_far() -> Column:
+    """A message's retry count. One that is missing or negative is 0, so that no message earns extra tries."""
+    return F.greatest("retry_count", F.lit(0))
+
+
 def _best_outcome() -> Column:
     """Aggregate: the `outcome` that comes first in OUTCOMES."""
     in_order = F.lit(list(OUTCOMES))
