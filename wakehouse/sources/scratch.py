@@ -54,12 +54,17 @@ class Scratch:
         for name in self._names:
             self._shared.discard(name)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write the rows and return them as read back."""
+    def new_folder(self) -> str:
+        """The path of a folder that does not exist yet, and that goes with the tables."""
         name = self._shared.reserve("scratch-")
         self._names.append(name)
-        rows.write.options(**NO_SUCCESS_MARKER).parquet(self._shared.path(name))
-        return self._spark.read.schema(rows.schema).parquet(self._shared.path(name))
+        return self._shared.path(name)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and return them as read back."""
+        path = self.new_folder()
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_and_measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like `keep`, and in the same pass evaluate aggregates over the rows and count them, as "rows"."""
