@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakehouse.session import prepare
@@ -49,11 +49,14 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return one_row_per(docs, "doc_id", "text")
 
 
+def as_bytes(text: Column) -> Column:
+    """A text as UTF-8 bytes, null being empty."""
+    return F.coalesce(text.cast("binary"), F.lit(b""))
+
+
 def document_bytes(docs: DataFrame) -> DataFrame:
-    """Each distinct document's `doc_id` and its `text` as UTF-8 bytes, null being empty, and no other column."""
-    return distinct_documents(docs).select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
-    )
+    """Each distinct document's `doc_id` and its `text` as bytes, and no other column."""
+    return distinct_documents(docs).select(F.col("doc_id").cast("long"), as_bytes(F.col("text")).alias("text"))
 
 
 def total_bytes(texts: DataFrame) -> int:

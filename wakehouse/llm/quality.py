@@ -8,17 +8,17 @@ is fitted on texts that the dictionaries had not seen (Platt, "Probabilistic Out
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakehouse.llm.corpus import document_bytes, one_row_per
-from wakehouse.llm.texts import text_blocks
+from wakehouse.llm.corpus import as_bytes, document_bytes, one_row_per
 from wakehouse.session import small_frame
 
 # Texts are compressed in pieces, because a long text soon learns more from itself than from any dictionary.
@@ -39,21 +39,26 @@ class QualityModel:
     slope: float
     intercept: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Each document's `doc_id` and `score`, the probability that its whole text is good.
-
-        A null or empty text scores like a typical one. Rows without `doc_id` are left out, rows that share one
-        count once, with the greatest text, and other columns are ignored.
-        """
+    def probability(self, text: Column) -> Column:
+        """The probability that a whole text is good. A null or empty text scores like a typical one."""
 
-        def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @F.arrow_udf("double")
+        def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             compressors = _compressors(self.good_dictionary, self.bad_dictionary)
-            for block in text_blocks(batches):
-                saved = _bytes_saved(block.rows["text"].to_pylist(), *compressors)
-                logits = self.slope * _savings(saved, np.diff(block.bounds), self.typical_saving) + self.intercept
-                yield pa.record_batch({"doc_id": block.doc_ids, "score": _sigmoid(logits)})
+            for texts in batches:
+                saved = _bytes_saved((text.as_py() for text in texts), *compressors)
+                savings = _savings(saved, pc.binary_length(texts).to_numpy(), self.typical_saving)
+                yield pa.array(_sigmoid(self.slope * savings + self.intercept))
+
+        return probabilities(as_bytes(text))
 
-        return document_bytes(docs).mapInArrow(scores, "doc_id long, score double")
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Each document's `doc_id` and its `probability` as `score`.
+
+        Rows without `doc_id` are left out, rows that share one count once, with the greatest text, and other
+        columns are ignored.
+        """
+        return document_bytes(docs).select("doc_id", self.probability(F.col("text")).alias("score"))
 
 
 def train_quality_model(
@@ -125,7 +130,7 @@ def _compressors(*dictionaries: bytes) -> list[zstandard.ZstdCompressor]:
     return [zstandard.ZstdCompressor(_LEVEL, content, write_dict_id=False) for content in contents]
 
 
-def _bytes_saved(texts: Sequence[bytes], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> np.ndarray:
+def _bytes_saved(texts: Iterable[bytes], good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> np.ndarray:
     """How many bytes fewer each text takes with the good dictionary than with the bad one."""
     return np.array([sum(len(bad.compress(p)) - len(good.compress(p)) for p in _pieces(text)) for text in texts])
 

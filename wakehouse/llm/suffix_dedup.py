@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.llm.arrays import (
@@ -34,7 +34,7 @@ from wakehouse.llm.arrays import (
     window_minima,
 )
 from wakehouse.llm.bwt import sort_suffixes
-from wakehouse.llm.corpus import SPANS, Workspace, document_bytes, shuffle_partitions, total_bytes
+from wakehouse.llm.corpus import SPANS, Workspace, as_bytes, document_bytes, shuffle_partitions, total_bytes
 from wakehouse.llm.exchange import Exchange, Sieve, bucket_count
 from wakehouse.llm.texts import Texts, eight_bytes, flat_bytes, slices, text_blocks
 from wakehouse.sources.scratch import checkpoint
@@ -56,6 +56,14 @@ def remove_repeated_bytes(
     A null text is empty, and a text shorter than the window stays. Rows without `doc_id` are left out, rows that
     share one count once, with the greatest text, and other columns are ignored.
     """
+    spans = find_repeated_bytes(docs, window, shard_segments)
+    marked = document_bytes(docs).join(spans, "doc_id", "left")
+    ddl = f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary"
+    return marked.mapInArrow(partial(_cut_spans, whole_characters=whole_characters), ddl)
+
+
+def find_repeated_bytes(docs: DataFrame, window: int = 50, shard_segments: int = 32_768) -> DataFrame:
+    """What `remove_repeated_bytes` removes: each `doc_id` that loses anything, with `spans` that may overlap."""
     if not 1 <= window <= 500:
         raise ValueError("The window must have from 1 to 500 bytes")
     texts = document_bytes(docs)
@@ -65,11 +73,23 @@ def remove_repeated_bytes(
         segments = work.keep(contested.mapInArrow(_cut_segments, "doc_id long, start int, anchor long, bytes binary"))
         found = _match_segments(segments, work, window, shard_segments).union(marks.select("doc_id", "copies"))
         spans = found.where("size(spans) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-        spans = checkpoint(work.keep(spans))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
-        partial(_cut_spans, whole_characters=whole_characters),
-        f"doc_id long, n_bytes long, n_removed long, spans {SPANS}, kept binary",
-    )
+        return checkpoint(spans)
+
+
+def text_without(text: Column, spans: Column) -> Column:
+    """A text less the whole characters in some spans of its bytes. Without spans it stays as it is, even null."""
+
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
+        kept = [pa.array([], pa.binary())]
+        for block in text_blocks([pa.record_batch({"text": texts, "spans": marks})]):
+            rows, starts, ends = _merged_spans(block, whole_characters=True)
+            kept.append(block.without(block.bounds[rows] + starts, block.bounds[rows] + ends))
+        return pa.concat_arrays(kept)
+
+    # Otherwise a later filter on the result would cut every text a second time.
+    once = cut.asNondeterministic()
+    return F.when(spans.isNull(), text).otherwise(once(as_bytes(text), spans).cast("string"))
 
 
 def _combine_segments(texts: DataFrame, window: int) -> DataFrame:
@@ -209,9 +229,7 @@ def _repeats_in_shard(shard: pa.Table, window: int, folder: str) -> pa.Table:
 
 def _cut_spans(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        rows, starts, ends = merge_ranges(*flat_fields(block.rows["spans"], "start", "end"))
-        if whole_characters:
-            rows, starts, ends = _between_characters(block, rows, starts, ends)
+        rows, starts, ends = _merged_spans(block, whole_characters)
         size = block.rows.num_rows
         yield pa.record_batch(
             {
@@ -224,8 +242,12 @@ def _cut_spans(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Ite
         )
 
 
-def _between_characters(block: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Shrink spans until neither end falls on one of the up to three continuation bytes of a character."""
+def _merged_spans(block: Texts, whole_characters: bool) -> tuple[np.ndarray, ...]:
+    """The row, start and end of each maximal span of a block."""
+    rows, starts, ends = merge_ranges(*flat_fields(block.rows["spans"], "start", "end"))
+    if not whole_characters:
+        return rows, starts, ends
+    # Neither end may fall on one of the up to three continuation bytes of a character.
     continues = np.append(block.data >> 6 == 0b10, False)
     continues[block.bounds] = False
     for _ in range(3):
