@@ -13,13 +13,14 @@ from wakehouse.llm.corpus import Workspace, distinct_documents
 from wakehouse.llm.decontamination import find_contamination
 from wakehouse.llm.queries import MIN_QUALITY, pack_documents, quality_model, read
 from wakehouse.llm.simhash import near_copies
-from wakehouse.llm.suffix_dedup import remove_repeated_bytes
+from wakehouse.llm.suffix_dedup import find_repeated_bytes, text_without
+from wakehouse.operators.joins import MAX_BROADCAST_KEYS
 from wakehouse.sources.scratch import checkpoint
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier, trained on the folder's labelled documents, rejects."""
-    return _without(docs, quality_model(spark, sf_dir).score(docs).where(F.col("score") < MIN_QUALITY))
+    return distinct_documents(docs).where(quality_model(spark, sf_dir).probability(F.col("text")) >= MIN_QUALITY)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,13 +30,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes or more that an earlier document has. A document of which nothing is left goes."""
-    cut = remove_repeated_bytes(docs, window=50).where("n_removed > 0").selectExpr("doc_id", "string(kept) AS kept")
-    rows = distinct_documents(docs).select("doc_id", F.struct("*").alias("row")).join(cut, "doc_id", "left")
+    rows = _whole_rows(docs).join(find_repeated_bytes(docs, window=50), "doc_id", "left")
+    rows = rows.withColumn("kept", text_without(F.col("row.text"), F.col("spans"))).where("spans IS NULL OR kept <> ''")
     shortened = F.col("row").withField("text", F.col("kept"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept").cast(docs.schema["n_chars"].dataType))
-    rows = rows.withColumn("row", F.when(F.isnull("kept"), F.col("row")).otherwise(shortened))
-    return rows.where("kept IS DISTINCT FROM ''").select("row.*")
+    return rows.withColumn("row", F.when(F.isnull("spans"), F.col("row")).otherwise(shortened)).select("row.*")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +66,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return checkpoint(docs)
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each document as one struct, so that none of its columns can clash with those of a stage."""
+    return distinct_documents(docs).select("doc_id", F.struct("*").alias("row"))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    kept = distinct_documents(docs).select("doc_id", F.struct("*").alias("row"))
-    return kept.join(rejected.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    """The other documents. They are shuffled only if the rejected ids are too many to broadcast."""
+    ids = rejected.select("doc_id")
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_KEYS else ids
+    return _whole_rows(docs).join(ids, "doc_id", "left_anti").select("row.*")
