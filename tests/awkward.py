@@ -49,7 +49,7 @@ TIMESTAMP_TEXTS = [
     None,
 ]
 PAYLOADS = [
-    *[{"lat": 32.08, "lon": 34.78, "speed_knots": 12}] * 5,
+    *[{"lat": 33.41, "lon": -41.27, "speed_knots": 12}] * 5,
     {"lat": None, "lon": 1e-7, "speed_knots": 1.5e300},
     {"lat": "3.5", "lon": 1},
     {"lat": True},

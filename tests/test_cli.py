@@ -54,13 +54,14 @@ def test_files_get_from_the_landing_area_to_the_dashboards(wakehouse, landing, w
 
     wakehouse("compact", paths[1])
     wakehouse("follow", paths[1])
-    wakehouse("refresh", paths[1], "--longest-load-min", 0)
+    wakehouse("refresh", paths[1])
     assert len(warehouse.read(MEASUREMENTS).inputFiles()) == 1
     assert values_of(warehouse.read(LATEST_POSITIONS), "positions_seen") == [5, 7]
     assert values_of(read_rollup(warehouse.snapshot()), "records") == [5, 7]
     assert warehouse.read(QUEUE_WAITS).count() == 1
     assert "removable" in wakehouse("vacuum", paths[1], "--days", 0)
     assert "ship-2" in wakehouse("inspect", paths[1])
+    assert "|ship-2   |5 " in wakehouse("cards", paths[1], *NOW)
 
     script = tmp_path / "cards.sql"
     script.write_text("-- rows\nSELECT count(*) FROM measurements;\n\nSELECT count(*) FROM raw_records;\n-- end\n")

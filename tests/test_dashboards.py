@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 import pytest
 
@@ -12,7 +11,10 @@ from tests.comparison import as_dict, assert_same, rows_of, run_sql
 from wakehouse.analytics.cards import CARDS, POSITION_CARD
 from wakehouse.analytics.dashboards import DASHBOARDS, panel_table_name
 from wakehouse.analytics.metrics import FLEET, Between, Period
+from wakehouse.analytics.panels import sparklines
 from wakehouse.analytics.rollup import DAILY_ROLLUP, advance_rollup, read_rollup
+from wakehouse.maintenance.layout import compact
+from wakehouse.maintenance.repair import remove_double_loads
 from wakehouse.plans import cards, dashboards
 from wakehouse.plans.sql_parts import NOW
 from wakehouse.tables import MEASUREMENTS
@@ -115,18 +117,29 @@ def test_a_refresh_replaces_all_cards(spark, awkward_export, warehouse):
     assert_same(warehouse.read(POSITION_CARD), cards.position_card(spark, awkward_export))
 
 
-def test_the_rollup_takes_each_increment_once_and_rewrites_only_its_weeks(spark, warehouse):
+def test_the_rollup_takes_each_write_once_whatever_its_times(spark, warehouse):
+    def load(*rows: dict) -> None:
+        warehouse.append(MEASUREMENTS, frame(spark, MEASUREMENTS, rows))
+
+    def summary() -> dict:
+        return as_dict(read_rollup(warehouse.snapshot()), "date", "records", "avg_speed")
+
     old_day, other_day = ago(days=20), ago(days=3)
-    rows = [
-        reading(10, event_ts=old_day, recorded_at=ago(days=20)),
-        reading(5, event_ts=other_day, recorded_at=ago(days=3)),
-        reading(20, event_ts=old_day, recorded_at=ago(days=1)),
-    ]
-    advance = partial(advance_rollup, measurements=frame(spark, MEASUREMENTS, rows))
-    added = [warehouse.transact(partial(advance, until=until)) for until in (ago(days=1), ago(days=1), None, None)]
-
-    assert added == [2, 0, 1, 0]
-    summary = as_dict(read_rollup(warehouse.snapshot()), "date", "records", "avg_speed")
-    assert summary == {old_day.date(): (2, 15.0), other_day.date(): (1, 5.0)}
-    before, after = (set(warehouse.snapshot(version).folders_of(DAILY_ROLLUP)) for version in warehouse.versions())
-    assert len(before & after) == 1
+    load(reading(10, event_ts=old_day), reading(5, event_ts=other_day))
+    assert [warehouse.transact(advance_rollup) for _run in range(2)] == [2, 0]
+    before = set(warehouse.snapshot().folders_of(DAILY_ROLLUP))
+
+    load(reading(20, event_ts=old_day, recorded_at=ago(days=20)))
+    compact(warehouse)
+    assert [warehouse.transact(advance_rollup) for _run in range(2)] == [1, 0]
+    assert summary() == {old_day.date(): (2, 15.0), other_day.date(): (1, 5.0)}
+    assert len(before & set(warehouse.snapshot().folders_of(DAILY_ROLLUP))) == 1
+
+    warehouse.transact(remove_double_loads)
+    warehouse.transact(advance_rollup)
+    assert summary() == {old_day.date(): (1, 20.0), other_day.date(): (1, 5.0)}
+
+
+def test_a_sparkline_has_every_day_of_a_long_period(spark):
+    rows = frame(spark, MEASUREMENTS, [reading(event_ts=ago(days=day)) for day in range(600)])
+    assert sparklines(rows).count() == 600

@@ -7,12 +7,11 @@ from datetime import timedelta
 
 import pytest
 
-from tests.builders import ago, frame, upload
+from tests.builders import ago, file_key, frame, upload
 from tests.comparison import as_dict, rows_of, values_of
 from wakehouse.maintenance.retention import expire_landing
 from wakehouse.session import small_frame
 from wakehouse.sources.landing import LandingArea
-from wakehouse.sources.object_store import ObjectStore
 from wakehouse.tables import REGISTRY
 
 PATH_KEYS = ["ship-1/a.json", "ship-1/deep/b 100%+é.json", "loose.json", "ship-2/_hidden", "ship-2/.dot"]
@@ -26,7 +25,7 @@ def test_every_key_is_listed_read_and_archived(spark, tmp_path, encoded, keys):
         upload(landing, key, key)
     upload(landing, keys[0], "", bucket="relay")
 
-    files = landing.read_texts(landing.listing()).drop("modified_at")
+    files = landing.read_texts(landing.listing()).drop("modified_at", "error_text")
     expected = [("telemetry", key, len(key.encode()), key) for key in keys] + [("relay", keys[0], 0, "")]
     assert rows_of(files) == sorted(expected)
 
@@ -40,17 +39,19 @@ def test_a_key_cannot_lead_out_of_its_bucket(spark, landing, tmp_path):
     upload(landing, "inside.json", "[]")
     wanted = [("telemetry", "inside.json"), ("telemetry", "../../outside.json"), ("..", "outside.json")]
     wanted += [("telemetry", None), ("telemetry", "nul\0")]
-    files = small_frame(spark, [(*file, 0) for file in wanted], "bucket_name string, file_key string, retries int")
+    files = small_frame(spark, wanted, "bucket_name string, file_key string")
     found = landing.look_up(files)
     assert values_of(found.where("size_bytes IS NOT NULL"), "file_key") == ["inside.json"]
     assert found.where("error_text LIKE 'FileNotFoundError:%'").count() == 4
 
 
-def test_a_file_that_turns_up_during_the_retries_is_found(landing, monkeypatch):
-    monkeypatch.setattr("time.sleep", lambda _seconds: upload(landing, "slow.json", "[]"))
-    files = [{"bucket_name": "telemetry", "file_key": "slow.json", "retries": retries} for retries in (0, 3)]
-    hasty, patient = ObjectStore(landing.root.uri, encoded=False).look_up(files, retry_pause_sec=1)
-    assert "error_text" in hasty and patient["size_bytes"] == 2
+def test_tasks_share_the_listing_of_one_very_busy_ship(landing):
+    keys = [file_key(number) for number in range(600)] + [file_key(1, "ship-2")]
+    for key in keys:
+        upload(landing, key, "[]")
+    listing = landing.listing().selectExpr("file_key", "spark_partition_id() AS task")
+    assert values_of(listing, "file_key") == keys
+    assert max(values_of(listing.groupBy("task").count(), "count")) < 200
 
 
 def test_expired_files_are_cleared_only_on_request(spark, landing):

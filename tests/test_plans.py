@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -12,6 +13,8 @@ from tests.comparison import assert_same, rows_of, run_sql, values_of
 from tests.plain_json import elements_of
 from wakehouse.cli.arguments import public_functions
 from wakehouse.plans import landing, loading, plan_modules
+from wakehouse.sources.message_queue import MessageQueue
+from wakehouse.sources.warehouse import Warehouse
 
 SQL_OF_PLANS = {
     plan: sql
@@ -42,6 +45,39 @@ def test_plan_equals_its_sql(result_of, export, plan):
     assert_same(result_of(plan), run_sql(export, SQL_OF_PLANS[plan]), ROUNDING_SLACK.get(plan.__name__))
 
 
+# Announcing again is what the one plan is for, and the other wants a new folder.
+WRITING_PLANS = [
+    plan
+    for plan in public_functions(*plan_modules())
+    if "output" in inspect.signature(plan).parameters
+    and plan not in (landing.reannounce_landing_files, loading.split_files_to_json_lines)
+]
+
+
+@pytest.fixture(scope="module")
+def two_runs_of(spark, awkward_export, tmp_path_factory):
+    """The rows that a plan has stored after a first run and after a second one into the same output."""
+
+    def run(plan, output: str) -> dict:
+        plan(spark, awkward_export, output=output)
+        stored = Warehouse(spark, output).snapshot()
+        tables = {name: stored.stored(name) for name in stored.names()}
+        return {name: rows.toArrow() for name, rows in (tables or {"": MessageQueue(spark, output).messages()}).items()}
+
+    pool, outputs = ThreadPoolExecutor(5), {plan: str(tmp_path_factory.mktemp("output")) for plan in WRITING_PLANS}
+    ahead = {plan: pool.submit(list, map(run, [plan] * 2, [output] * 2)) for plan, output in outputs.items()}
+    yield lambda plan: ahead[plan].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("plan", WRITING_PLANS)
+def test_a_second_run_into_the_same_output_changes_nothing(two_runs_of, plan):
+    first, second = two_runs_of(plan)
+    assert first.keys() == second.keys()
+    for name, rows in first.items():
+        assert_same(second[name], rows)
+
+
 def test_replay_recovers_the_loadable_records(spark, export):
     started = datetime.now(UTC)
     recovered = loading.replay_quarantine(spark, export)

@@ -160,13 +160,13 @@ def test_the_records_of_a_huge_file_stay_spread_over_tasks(spark, as_if_large, o
     assert sum(per_task) == 6000 and max(per_task) < 2000
 
 
-def test_the_state_of_a_stream_is_not_divided_as_finely_as_the_table(spark, as_if_large, warehouse, tmp_path):
+def test_a_live_table_keeps_no_state_that_grows_with_the_shuffle_partitions(spark, as_if_large, warehouse, tmp_path):
     feed = Feed(spark, tmp_path / "feed", MEASUREMENTS)
     feed.deliver([reading()])
     stream = start_hourly_counts(feed.stream(), warehouse)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
     stream.awaitTermination()
-    assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == 8
+    assert stream.lastProgress["stateOperators"] == []
 
 
 def test_tasks_that_die_midway_add_no_row_twice(spark, warehouse):

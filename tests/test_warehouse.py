@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 import pytest
 
-from tests.builders import Crash, crash
+from tests.builders import Crash, crash, frame, reading
 from tests.comparison import rows_of, values_of
+from wakehouse.maintenance.layout import compact
+from wakehouse.maintenance.vacuum import vacuum
 from wakehouse.session import run_together, small_frame
 from wakehouse.sources.catalog import describe_views, open_tables, register_views
 from wakehouse.sources.folders import Folder
 from wakehouse.sources.scratch import Scratch, shared_folder
 from wakehouse.sources.warehouse import Warehouse
-from wakehouse.tables import Table
+from wakehouse.tables import MEASUREMENTS, Table
 
 NOTES = Table("notes", {"note": "string"})
 CLAIMS = Table("claims", {"note": "string"}, write_key="note")
@@ -96,6 +99,22 @@ def test_views_can_be_registered_before_the_first_load(spark, warehouse):
     assert rows_of(described) == [("measurements", 0), ("processed_files", 0)]
 
 
+def test_names_registered_once_show_every_finished_load_to_another_session(spark, warehouse):
+    reader = spark.newSession()
+    register_views(open_tables(reader, warehouse.root.uri))
+    rows, counts = frame(spark, MEASUREMENTS, [reading(), reading(event_ts=None)]), []
+    steps = [
+        lambda: warehouse.begin().append(MEASUREMENTS, rows),
+        *[lambda: warehouse.append(MEASUREMENTS, rows)] * 2,
+        lambda: compact(warehouse),
+        lambda: vacuum(warehouse, timedelta(0)),
+    ]
+    for step in steps:
+        step()
+        counts.append(reader.sql("SELECT count(*) FROM measurements").first()[0])
+    assert counts == [0, 2, 4, 4, 4]
+
+
 def test_only_folders_of_this_process_are_deleted(spark, tmp_path):
     (tmp_path / "foreign").mkdir()
     root = Folder(spark, str(tmp_path))

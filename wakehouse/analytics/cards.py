@@ -62,6 +62,12 @@ def records_per_hour(measurements: DataFrame, now: datetime, hours: int = 24) ->
     )
 
 
+def hour_label() -> Column:
+    """An `hour_start` as a card shows it."""
+    hour_of_day = F.pmod(slot_no("hour_start", HOUR), F.lit(24))
+    return F.format_string("%s %02d:00", utc_day("hour_start").cast("string"), hour_of_day)
+
+
 def records_per_day(measurements: DataFrame, today: date, days: int = 30) -> DataFrame:
     """Records per date, from `days` before today on."""
     return _since(measurements, today, days).groupBy("date").agg(F.count("*").alias("records"))
@@ -79,7 +85,7 @@ def top_ships(recent: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def position_card(measurements: DataFrame, today: date, days: int = 1) -> DataFrame:
-    """When each ship was last seen, with its mean position and speed from `days` before today on."""
+    """When each ship was last seen, with its mean position and speed and its records from `days` before today on."""
     return (
         _since(measurements, today, days)
         .groupBy("source_id")
@@ -88,12 +94,18 @@ def position_card(measurements: DataFrame, today: date, days: int = 1) -> DataFr
             F.round(F.avg("latitude"), 4).alias("latitude"),
             F.round(F.avg("longitude"), 4).alias("longitude"),
             F.round(F.avg("speed_knots"), 1).alias("avg_speed_knots"),
+            F.count("*").alias("records"),
         )
     )
 
 
-def latest_positions(measurements: DataFrame) -> DataFrame:
-    """Each ship's newest reading that has a position, and its `positions_seen`. Also works on a stream.
+def last_seen_first(ships: DataFrame) -> DataFrame:
+    """The rows of a `position_card` in display order."""
+    return ships.orderBy(F.desc_nulls_last("last_seen"), "source_id")
+
+
+def latest_positions(measurements: DataFrame, seen: Column | None = None) -> DataFrame:
+    """Each ship's newest reading that has a position, and its `positions_seen`: by default its rows.
 
     Ties go to the later write, then to the greater values. This is an aggregate and not a window, so each
     task passes on one row per ship.
@@ -103,7 +115,7 @@ def latest_positions(measurements: DataFrame) -> DataFrame:
     return (
         measurements.where(located)
         .groupBy("source_id")
-        .agg(newest.alias("newest"), F.count("*").alias("positions_seen"))
+        .agg(newest.alias("newest"), (F.count("*") if seen is None else seen).alias("positions_seen"))
         .select("source_id", "newest.*", "positions_seen")
     )
 
@@ -128,12 +140,10 @@ def publish_cards(tx: Transaction, source: Tables, now: datetime, days: int = 30
         recent = scratch.keep(ship_days(dated, today, days))
         headline = headline_counts(source.read(MEASUREMENTS), source.read(REGISTRY), recent, today)
         daily = daily_totals(recent)
-        hour_of_day = F.pmod(slot_no("hour_start", HOUR), F.lit(24))
-        hour_label = F.format_string("%s %02d:00", utc_day("hour_start").cast("string"), hour_of_day)
         single_numbers = fold(headline, [], {name: name for name in headline.columns}, "card", "amount")
         cards = stack(
             single_numbers.withColumn("label", F.lit("")),
-            card("records_per_hour", records_per_hour(last_day, now), hour_label, "records"),
+            card("records_per_hour", records_per_hour(last_day, now), hour_label(), "records"),
             card("records_per_day", daily, F.col("date"), "records"),
             card("active_ships_per_day", daily, F.col("date"), "active_ships"),
             card("top_ships", top_ships(recent), F.col("source_id"), "records"),

@@ -62,7 +62,7 @@ def publish_dashboards(
         busiest = partial(panels.busiest, summary, view=FLEET_SUMMARY)
         results = {
             "kpi_grid": panels.kpi_comparison(history, period),
-            "kpi_sparklines": daily(panels.KPIS),
+            "kpi_sparklines": panels.sparklines(summary, FLEET_SUMMARY),
             "daily_volume_and_speed": daily(["total_rows", "avg_speed"]),
             "daily_volume": daily(["total_rows"]),
             "daily_speed_stats": panels.daily_speed_stats(summary, FLEET_SUMMARY),

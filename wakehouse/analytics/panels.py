@@ -67,6 +67,11 @@ def kpi_comparison(summary: DataFrame, period: Period, measures: Sequence[str] =
     )
 
 
+def sparklines(rows: DataFrame, view: MetricsView = FLEET) -> DataFrame:
+    """The KPIS of every UTC day."""
+    return view.query(rows, measures=KPIS, grain="day", order=["event_day"])
+
+
 def daily_series(rows: DataFrame, measures: Sequence[str], view: MetricsView = FLEET) -> DataFrame:
     """Measures per UTC day, for as many days as a chart shows."""
     return view.query(rows, measures=measures, grain="day", order=["event_day"], limit=MAX_CHART_DAYS)

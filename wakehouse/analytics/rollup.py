@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction
-from wakehouse.tables import Partitioning, Table
+from wakehouse.tables import MEASUREMENTS, Partitioning, Table
 
 # Sums and counts are stored in the place of means, because only they can be added to.
 DAILY_ROLLUP = Table(
@@ -23,7 +21,6 @@ DAILY_ROLLUP = Table(
         "min_speed": "double",
         "max_speed": "double",
         "last_seen": "timestamp",
-        "last_recorded_at": "timestamp",
     },
     Partitioning("week_no", lambda: F.floor(F.unix_date("date") / 7)),
     sort_by=("date", "source_id"),
@@ -37,24 +34,25 @@ _COMBINE = {
     "min_speed": F.min,
     "max_speed": F.max,
     "last_seen": F.max,
-    "last_recorded_at": F.max,
 }
 
+_VERSION_REACHED = "daily_rollup_version"
+
 
-def advance_rollup(tx: Transaction, measurements: DataFrame, until: datetime | None = None) -> int:
-    """Add the rows that were recorded since the last advance and before `until`. Returns their number.
+def advance_rollup(tx: Transaction, source: Table = MEASUREMENTS) -> int:
+    """Add the rows that were appended to a table of the same warehouse since the last advance, and count them.
 
-    The newest `recorded_at` that has been added is published with the summary, so repeating an advance changes
-    nothing. Late rows correct their old days, and weeks without new rows are not rewritten. While loads are
-    running, let `until` trail the clock by the longest load: rows are stamped before they become visible.
+    An increment is known by the writes that brought it, whatever times its rows carry, and only their folders are
+    read. The version reached is published with the summary, so repeating an advance changes nothing. Late rows
+    correct their old days, and other weeks are not rewritten. If stored rows were changed, the summary is made anew.
     """
-    rows = measurements.where(F.col("date").isNotNull())
-    if DAILY_ROLLUP.name in tx.base.marks:
-        rows = rows.where(F.col("recorded_at") > F.timestamp_micros(F.lit(tx.base.marks[DAILY_ROLLUP.name])))
-    if until:
-        rows = rows.where(F.col("recorded_at") < until)
+    reached = tx.base.marks.get(_VERSION_REACHED)
+    folders = None if reached is None else tx.base.appended_since(reached, source)
+    if folders == []:
+        return 0
+    rows = tx.base.read(source) if folders is None else tx.base.read_folders(source, folders)
     speed = F.col("speed_knots")
-    as_totals = rows.withColumns(
+    as_totals = rows.where(F.isnotnull("date")).withColumns(
         {
             "records": F.lit(1),
             "speed_count": speed.isNotNull().cast("int"),
@@ -62,21 +60,18 @@ def advance_rollup(tx: Transaction, measurements: DataFrame, until: datetime | N
             "min_speed": speed,
             "max_speed": speed,
             "last_seen": F.col("event_ts"),
-            "last_recorded_at": F.col("recorded_at"),
         }
     )
 
-    tx.declare(DAILY_ROLLUP)
     with Scratch(tx.base.spark) as scratch:
         increment, seen = scratch.keep_and_measure(
-            _combine(as_totals),
-            records=F.sum("records"),
-            weeks=F.collect_set(DAILY_ROLLUP.partitioning.value()),
-            mark=F.unix_micros(F.max("last_recorded_at")),
+            _combine(as_totals), records=F.sum("records"), weeks=F.collect_set(DAILY_ROLLUP.partitioning.value())
         )
-        if seen["rows"]:
+        if folders is None:
+            tx.replace(DAILY_ROLLUP, increment)
+        else:
             tx.update(DAILY_ROLLUP, seen["weeks"], lambda stored: _combine(stored.unionByName(increment)))
-            tx.marks[DAILY_ROLLUP.name] = seen["mark"]
+    tx.marks[_VERSION_REACHED] = tx.base.version
     return seen["records"] or 0
 
 

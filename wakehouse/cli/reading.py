@@ -10,6 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wakehouse.analytics.metrics import Between, Period
+from wakehouse.analytics.serving import LiveCards
 from wakehouse.monitoring.scorecard import as_scorecard, run_checks, tally
 from wakehouse.plans.audits import warehouse_inspection_report
 from wakehouse.plans.dashboards import metrics_explore
@@ -30,6 +31,13 @@ def check(spark: SparkSession, path: str, *, now: datetime) -> str:
     return tally(findings.values())
 
 
+def cards(spark: SparkSession, warehouse: str, rows: int = 50, *, now: datetime) -> None:
+    """Show the first rows of every card of a warehouse, with all loads that have finished."""
+    for name, card in LiveCards(spark, warehouse).read(now).items():
+        print(name)
+        card.show(rows, truncate=False)
+
+
 def sql(spark: SparkSession, path: str, statements: str) -> DataFrame:
     """Run Spark SQL over all tables, as they are at one moment.
 

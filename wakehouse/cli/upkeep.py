@@ -13,27 +13,25 @@ from wakehouse.analytics.rollup import advance_rollup
 from wakehouse.ingest import quarantine
 from wakehouse.ingest.batch import LOAD_LOG
 from wakehouse.maintenance import layout, repair, retention
+from wakehouse.maintenance.backfill import BackfillReport, backfill_values
 from wakehouse.maintenance.vacuum import DEFAULT_RETENTION, folder_statuses
 from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.streaming.consumer import DEAD_LETTERS
 from wakehouse.streaming.queue_wait import ARRIVALS, QUEUE_WAITS
-from wakehouse.tables import CORE_TABLES, MEASUREMENTS, QUARANTINE, REGISTRY, weeks_between
+from wakehouse.tables import CORE_TABLES, MEASUREMENTS, QUARANTINE, RAW_RECORDS, REGISTRY, weeks_between
 
 _APPENDED_TABLES = (*CORE_TABLES, LOAD_LOG, DEAD_LETTERS, ARRIVALS, QUEUE_WAITS)
 
 
-def refresh(spark: SparkSession, warehouse: str, longest_load_min: float = 60, *, now: datetime) -> None:
-    """Publish all dashboard cards and panels and the daily rollup, from one state of the warehouse.
-
-    The rollup stays --longest-load-min behind the clock, so that it misses no load that is still under way.
-    """
+def refresh(spark: SparkSession, warehouse: str, *, now: datetime) -> None:
+    """Publish all dashboard cards and panels and the daily rollup, from one state of the warehouse."""
     period = Period.last_days(now)
 
     def publish(tx: Transaction) -> None:
         publish_cards(tx, tx.base, now)
         publish_dashboards(tx, tx.base.read(MEASUREMENTS, weeks_between(period.with_previous().start, now)), period)
-        advance_rollup(tx, tx.base.read(MEASUREMENTS), now - timedelta(minutes=longest_load_min))
+        advance_rollup(tx)
 
     Warehouse(spark, warehouse).transact(publish)
 
@@ -82,6 +80,11 @@ def remove_double_loads(spark: SparkSession, warehouse: str) -> str:
     return f"{Warehouse(spark, warehouse).transact(repair.remove_double_loads)} rows removed"
 
 
+def backfill(spark: SparkSession, warehouse: str) -> BackfillReport:
+    """Fill in readings without values from the raw layer, whose payloads may spell the fields differently."""
+    return Warehouse(spark, warehouse).transact(lambda tx: backfill_values(tx, tx.base.read(RAW_RECORDS)))
+
+
 def rebuild_registry(spark: SparkSession, warehouse: str) -> DataFrame:
     """Replace the registry by one entry per file that has rows, and list the files that it lacked."""
     entries = Warehouse(spark, warehouse).transact(lambda tx: repair.rebuild_registry(tx, tx.base.read(MEASUREMENTS)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
 
+_MAX_PUSHED_RANGES = 50
+
 # yyyy-MM-ddTHH:mm:ss with an optional fraction and an optional zone.
 _ISO_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
 
@@ -58,14 +61,25 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     return floor_div(micros_between(start, end), MICROS_PER_SECOND)
 
 
-def seconds_span(instant: Column | str) -> Column:
-    """Aggregate: the earliest and the latest instant as seconds since 1970, both 0 if there is none."""
-    return F.array(*(F.zeroifnull(F.unix_seconds(end(instant))) for end in (F.min, F.max)))
+def touched_days(instant: Column | str) -> Column:
+    """Aggregate: the numbers of the UTC days that hold the instants."""
+    return F.collect_set(slot_no(instant, DAY))
+
+
+def on_days(instant: str, days: Collection[int]) -> Column:
+    """Holds for all instants of some numbered days, and reaches a scan. For very scattered days it always holds."""
+    days = set(days)
+    starts, ends = (sorted(day for day in days if day + step not in days) for step in (-1, 1))
+    if len(starts) > _MAX_PUSHED_RANGES:
+        return F.lit(True)
+    stretch = "(`{0}` >= timestamp_seconds({1}) AND `{0}` < timestamp_seconds({2}))"
+    stretches = [stretch.format(instant, first * DAY, (last + 1) * DAY) for first, last in zip(starts, ends)]
+    return F.expr(" OR ".join(stretches) or "false")
 
 
-def within_seconds(instant: str, first: int, last: int) -> Column:
-    """Whether an instant falls in the whole seconds from `first` to `last`. The condition reaches a scan."""
-    return F.expr(f"`{instant}` >= timestamp_seconds({first}) AND `{instant}` < timestamp_seconds({last + 1})")
+def weeks_of(days: Collection[int]) -> set[int]:
+    """The weekly slots that hold some numbered days."""
+    return {day * DAY // WEEK for day in days}
 
 
 def load_lag() -> Column:

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Collection
+from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.functions.file_keys import key_upload_time
 from wakehouse.ingest.bronze import BRONZE
 from wakehouse.ingest.merge import MERGE_KEY
-from wakehouse.ingest.quarantine import quarantine_entries
-from wakehouse.ingest.records import OK, Volume
+from wakehouse.ingest.quarantine import ENTRY_KEY, quarantine_entries, with_text_id
+from wakehouse.ingest.records import OK, Volume, spread_files
 from wakehouse.ingest.registry import entries_uploaded_in, upload_hours
 from wakehouse.ingest.sensors import is_loadable
 from wakehouse.operators.joins import narrow_to, not_among_few
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together, small_frame
 from wakehouse.sources.landing import LandingArea
-from wakehouse.sources.layouts import sized_for
+from wakehouse.sources.layouts import as_given, sized_for
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction, labels_of
-from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, QUARANTINE, REGISTRY, Table
+from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, QUARANTINE, QUARANTINED_PARTS, REGISTRY, Table
 
 DUPLICATE = "duplicate"
 
@@ -44,6 +44,11 @@ LOAD_LOG = Table(
 )
 
 
+def is_rejected() -> Column:
+    """Whether a file's `verdict` sends it to the quarantine."""
+    return ~F.col("verdict").isin(OK, DUPLICATE)
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What one batch did, as noted in LOAD_LOG. Offered files that were not loaded were known, bad or unreadable."""
@@ -93,14 +98,19 @@ class Offer:
         """Leave out, during the scan, stored rows that are of other files."""
         return narrow_to(rows, self.files, "file_key", self.volume.files)
 
+    def spread(self, files: DataFrame) -> DataFrame:
+        """Deal some of the files out to as many tasks as the offer is worth."""
+        return spread_files(files, self.volume.tasks(files.sparkSession))
+
 
 @dataclass(frozen=True)
 class FileBatch:
     """Files that were read and checked once, and can be written as often as conflicts require.
 
     `records` holds the checked records of the files that the registry of the snapshot `seen` lacked.
-    `outcomes` has a row for each file that is dealt with, whose `verdict` is 'ok', 'duplicate' or the reason
-    for rejecting it. A file that could not be read has none, and stays for a later batch.
+    `outcomes` has a row for each file, whose `verdict` is 'ok', 'duplicate' or the reason for rejecting it. A
+    rejected file has its `file_text` there or, if it was read `in_blocks`, its bytes in `blocks`. A file that could
+    not be read has an `error_text`, and stays for a later batch.
     """
 
     landing: LandingArea
@@ -109,6 +119,7 @@ class FileBatch:
     offer: Offer
     records: DataFrame
     outcomes: DataFrame
+    blocks: DataFrame | None = None
     loadable_records: int = 0
     has_faults: bool = False
     event_weeks: Collection[int] = ()
@@ -128,10 +139,18 @@ class FileBatch:
             tx.append(LOAD_LOG, small_frame(spark, [astuple(report)], LOAD_LOG.ddl))
         return report
 
-    def clear_landing(self) -> None:
-        """Move the files that are dealt with to the archive. Call this only after `write` was published."""
-        if self.offer.volume.files:
-            self.landing.archive(self._spread(self.outcomes))
+    @property
+    def readable(self) -> DataFrame:
+        """The outcomes of the files that the batch deals with."""
+        return self.outcomes.where(F.isnull("error_text"))
+
+    def only(self, select: Callable[[DataFrame], DataFrame]) -> FileBatch:
+        """The batch of some of the files. `select` picks rows by their `file_key`."""
+        return replace(self, records=select(self.records), outcomes=select(self.outcomes))
+
+    def clear_landing(self) -> DataFrame:
+        """Archive the files, and return those that could not be. Call this only after `write` was published."""
+        return self.landing.archive(self.offer.spread(self.readable))
 
     def _load(self, tx: Transaction) -> tuple[int, int]:
         """Write the loadable records and then register their files. Returns the numbers of files and rows."""
@@ -144,7 +163,7 @@ class FileBatch:
         rows = rows.withColumn("recorded_at", F.current_timestamp())
         added = tx.append(MEASUREMENTS, rows, sized_for(tx.base.spark, self.loadable_records), [LOADER_LABEL])
         accepted = self._still_unregistered(self.outcomes.where(F.col("verdict") == OK), tx.base)
-        return tx.append(REGISTRY, accepted), added
+        return tx.append(REGISTRY, accepted, sized_for(tx.base.spark, self.offer.volume.files)), added
 
     def _folders_to_merge_with(self, stored: Snapshot) -> list[str]:
         """The folders that may hold rows of the batch's files although the registry lacks them.
@@ -162,19 +181,40 @@ class FileBatch:
         """Quarantine rejected files with their whole text, and the bad records of the others, once."""
         if not self.has_faults:
             return 0
-        rejected = self.outcomes.where(~F.col("verdict").isin(OK, DUPLICATE))
-        files = self.landing.read_texts(self._spread(rejected))
-        records = self.records.where(~is_loadable()).join(rejected, "file_key", "left_anti")
+        rejected = self.readable.where(is_rejected())
+        files = rejected.where("NOT in_blocks")
+        if self.blocks is not None:
+            files = stack(files, rejected.where("in_blocks").drop("file_text").join(self._references(), "file_key"))
+        records = self.records.where(~is_loadable()).join(self.outcomes.where(is_rejected()), "file_key", "left_anti")
         entries = stack(
             quarantine_entries(files, "verdict", "file_text"), quarantine_entries(records, "fault", "raw_text")
         )
-        return tx.append(QUARANTINE, self._not_yet_quarantined(entries, tx.base, "file_key", "reason"))
+        entries = self._not_yet_quarantined(with_text_id(entries), tx.base, *ENTRY_KEY)
+        if self.blocks is not None:
+            entries = self.scratch.keep(entries)
+            self._store_parts(tx, entries.join(rejected.where("in_blocks"), "file_key", "left_semi"))
+        return tx.append(QUARANTINE, entries)
+
+    def _references(self) -> DataFrame:
+        """For each file in blocks a short `file_text` that stands for its bytes."""
+        reference = "format_string('%d bytes in parts, %016x', sum(length(content)), bit_xor(hashed))"
+        hashed = self.blocks.withColumn("hashed", F.xxhash64("block_no", "content"))
+        return hashed.groupBy("file_key").agg(F.expr(reference).alias("file_text"))
+
+    def _store_parts(self, tx: Transaction, entries: DataFrame) -> None:
+        """Store the blocks that new entries refer to. Joining block by block keeps a file spread over the tasks."""
+        wanted = self.blocks.select("file_key", "block_no").join(entries, "file_key")
+        wanted, found = self.scratch.keep_and_measure(wanted.withColumnRenamed("raw_text", "reference"))
+        if found["rows"]:
+            parts = self.blocks.join(wanted.hint("shuffle_hash"), ["file_key", "block_no"])
+            tx.append(QUARANTINED_PARTS, parts, as_given)
 
     def _store_raw(self, tx: Transaction) -> None:
         """Add every record, good or bad, of the files that are here for the first time to the raw layer."""
         if self.keep_raw:
             records = self._still_unregistered(self.records.where(F.isnotnull("record_no")), tx.base)
             records = self._not_yet_quarantined(records, tx.base, "file_key")
+            records = records.join(self.outcomes.where(F.isnotnull("error_text")), "file_key", "left_anti")
             tx.append(BRONZE, records.withColumn("loaded_at", F.current_timestamp()))
 
     def _still_unregistered(self, rows: DataFrame, stored: Snapshot) -> DataFrame:
@@ -183,7 +223,4 @@ class FileBatch:
     def _not_yet_quarantined(self, rows: DataFrame, stored: Snapshot, *keys: str) -> DataFrame:
         if not stored.folders_of(QUARANTINE):
             return rows
-        return not_among_few(rows, self.offer.entries_in(stored, QUARANTINE), keys, self.scratch)
-
-    def _spread(self, files: DataFrame) -> DataFrame:
-        return files.repartition(self.offer.volume.tasks(self.landing.spark), "file_key")
+        return not_among_few(rows, with_text_id(self.offer.entries_in(stored, QUARANTINE)), keys, self.scratch)

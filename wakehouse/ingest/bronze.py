@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from wakehouse.functions.json_values import all_members, json_type, member_text
 from wakehouse.functions.times import floor_div
 from wakehouse.ingest.sensors import GPS, with_payload
 from wakehouse.operators.evaluation import use_all_cores
+from wakehouse.operators.joins import not_among_few
+from wakehouse.sources.scratch import Scratch
+from wakehouse.sources.warehouse import Transaction
 from wakehouse.tables import RAW_RECORD_KEY, RAW_RECORDS, Table
 
 BRONZE = Table(RAW_RECORDS.name, {**RAW_RECORDS.columns, "value_fields": "int"})
@@ -24,6 +28,13 @@ def bronze_rows(records: DataFrame) -> DataFrame:
     return rows.select("*", *payload_columns()).select(*BRONZE.columns)
 
 
+def add_new_files(tx: Transaction, records: DataFrame) -> int:
+    """Add the records of the files that the raw record table has none of yet, and return their number."""
+    with Scratch(tx.base.spark) as scratch:
+        new = not_among_few(bronze_rows(records), tx.base.read(BRONZE), ["file_key"], scratch)
+        return tx.append(replace(BRONZE, write_key="file_key"), new)
+
+
 def payload_columns() -> list[Column]:
     """A record's payload as JSON text, and its number of fields if it is an object."""
     value_fields = F.array_size(F.map_keys(all_members("payload")))

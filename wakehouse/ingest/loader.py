@@ -11,26 +11,29 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakehouse.ingest.batch import DUPLICATE, FileBatch, LoadReport, Offer
+from wakehouse.ingest.batch import DUPLICATE, FileBatch, LoadReport, Offer, is_rejected
 from wakehouse.ingest.bronze import payload_columns
 from wakehouse.ingest.merge import event_weeks
 from wakehouse.ingest.quarantine import rejected_text
-from wakehouse.ingest.records import LANDED_FILE, OK, ReadLimits, file_verdicts, records_of_landing
+from wakehouse.ingest.records import LANDED_FILE, OK, READ_FILE, ReadLimits, file_verdicts, records_of_landing
 from wakehouse.ingest.sensors import check_as_gps, is_loadable
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.landing import LandingArea
+from wakehouse.sources.object_store import describe
 from wakehouse.sources.scratch import Scratch
-from wakehouse.sources.warehouse import Snapshot, Warehouse
+from wakehouse.sources.warehouse import Snapshot, Warehouse, WriteRefused
 from wakehouse.tables import MEASUREMENTS, REGISTRY
 
 log = logging.getLogger(__name__)
 
-_READING_COLUMNS = [name for name in MEASUREMENTS.columns if name != "recorded_at"]
+_HASH_BITS = 64
+_READING_COLUMNS = [name for name in MEASUREMENTS.columns if name not in ("file_key", "recorded_at")]
 
 
 @dataclass(frozen=True)
@@ -52,10 +55,22 @@ class Loader:
         with Scratch(self.warehouse.spark) as scratch:
             batch = self.read(listing, self.warehouse.snapshot(), scratch)
             report = self.warehouse.transact(batch.write)
-            batch.clear_landing()
+            if report.offered_files:
+                batch.clear_landing()
         log.info("%s", report)
         return report
 
+    def try_each(self, listing: DataFrame, seen: Snapshot, scratch: Scratch) -> DataFrame:
+        """Like `load`, but a file that cannot be read, written or cleared fails alone, and says why.
+
+        Returns rows of `file_key` with the `verdict` on a file that was written, or the `error_text` of a failure.
+        """
+        batch = self.read(listing, seen, scratch)
+        failures = [batch.outcomes.where(F.isnotnull("error_text")), *self._write_around_failures(batch)]
+        failed = stack(*(files.select("file_key", "error_text") for files in failures))
+        written = batch.only(lambda rows: rows.join(failed, "file_key", "left_anti")) if failures[1:] else batch
+        return stack(written.readable.select("file_key", "verdict"), failed, written.clear_landing())
+
     def read(self, listing: DataFrame, seen: Snapshot, scratch: Scratch) -> FileBatch:
         """Parse and check the listed files. Those in the registry of `seen` are not even opened."""
         offer = Offer.of(listing, scratch)
@@ -63,13 +78,14 @@ class Loader:
             nothing = offer.files.withColumn("verdict", F.lit(OK))
             return FileBatch(self.landing, scratch, seen, offer, records=nothing, outcomes=nothing)
 
-        registered = offer.entries_in(seen, REGISTRY).distinct()
+        registered = offer.entries_in(seen, REGISTRY)
         fresh = offer.files.join(registered, "file_key", "left_anti")
         known = offer.files.join(registered, "file_key", "left_semi")
 
         raw_columns = ["record_no", "timestamp_text", *payload_columns()] if self.keep_raw else []
-        checked = check_as_gps(records_of_landing(self.landing, fresh, offer.volume, self.limits)).select(
-            "bucket_name", "file_fault", "names_seen", "fault", rejected_text(), *_READING_COLUMNS, *raw_columns
+        records, blocks = records_of_landing(self.landing, fresh, offer.volume, self.limits)
+        checked = check_as_gps(records).select(
+            *READ_FILE, "file_fault", "names_seen", "fault", rejected_text(), *_READING_COLUMNS, *raw_columns
         )
         records, found = scratch.keep_and_measure(
             stack(checked, known.select(*LANDED_FILE, F.lit(DUPLICATE).alias("file_fault"))),
@@ -83,13 +99,57 @@ class Loader:
             seen,
             offer,
             records,
-            outcomes=scratch.keep(file_verdicts(records, is_loadable(), LANDED_FILE)),
+            self._outcomes(records, offer, scratch),
+            blocks,
             loadable_records=found["loadable"],
             has_faults=found["faults"] > 0,
             event_weeks=found["weeks"],
             keep_raw=self.keep_raw,
         )
 
+    def _outcomes(self, records: DataFrame, offer: Offer, scratch: Scratch) -> DataFrame:
+        """The verdict on each file. The few rejected ones are fetched again, so that no other text need be kept."""
+        if self.limits.tasks(self.landing.spark, offer.volume) == 1:
+            records = records.coalesce(1)
+        needs_text = is_rejected() & F.expr("error_text IS NULL AND in_blocks IS FALSE")
+        verdicts = file_verdicts(records, is_loadable(), READ_FILE)
+        verdicts, found = scratch.keep_and_measure(verdicts, rejected=F.count_if(needs_text))
+        others = verdicts.where(~needs_text).withColumn("file_text", F.lit(None).cast("string"))
+        if not found["rejected"]:
+            return others
+        rejected = offer.spread(verdicts.where(needs_text).drop("error_text"))
+        return stack(others, scratch.keep(self.landing.read_texts(rejected)))
+
+    def _write_around_failures(self, batch: FileBatch, halvings: int = 0) -> list[DataFrame]:
+        """Write all files of a batch that can be written, and return the others with their `error_text`.
+
+        If the error does not name its files, the batch is halved until they are alone. If the warehouse takes no
+        write at all, that is no file's fault, and the error is raised.
+        """
+        try:
+            log.info("%s", self.warehouse.transact(batch.write))
+            return []
+        except WriteRefused as refusal:
+            refused = refusal.files.join(batch.readable, "file_key", "left_semi")
+            if refused.isEmpty():
+                raise
+            rest = batch.only(lambda rows: rows.join(refused, "file_key", "left_anti"))
+            return [refused, *self._write_around_failures(rest, halvings)]
+        except Exception as error:
+            if not halvings:
+                self._write_nothing()
+            if batch.readable.count() <= 1 or halvings == _HASH_BITS:
+                return [batch.readable.withColumn("error_text", F.lit(describe(error)))]
+        side = F.getbit(F.xxhash64("file_key"), F.lit(halvings))
+        halves = [batch.only(methodcaller("where", side == bit)) for bit in (0, 1)]
+        halves = [half for half in halves if not half.readable.isEmpty()]
+        return [files for half in halves for files in self._write_around_failures(half, halvings + 1)]
+
+    def _write_nothing(self) -> None:
+        tx = self.warehouse.begin()
+        for table in (MEASUREMENTS, REGISTRY):
+            tx.append(table, tx.base.read_folders(table, []))
+
 
 def load_landing(spark: SparkSession, landing_path: str, warehouse_path: str, encoded: bool = False) -> LoadReport:
     """Load everything that lies in the landing area at one path into the warehouse at another."""

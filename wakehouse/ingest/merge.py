@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from wakehouse.ingest.sensors import check_as_gps, is_loadable, with_payload
 from wakehouse.operators.evaluation import use_all_cores
-from wakehouse.operators.joins import narrow_to, not_among_few
+from wakehouse.operators.joins import narrow_to, not_among_few, not_in
 from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction
-from wakehouse.tables import MEASUREMENTS, RAW_RECORD_KEY
+from wakehouse.tables import MEASUREMENTS, RAW_RECORD_KEY, REGISTRY
 
 MERGE_KEY = ["file_key", "source_id", "event_ts"]
 
@@ -39,6 +39,13 @@ def merge_insert_only(tx: Transaction, rows: DataFrame) -> int:
         return tx.append(guarded, not_among_few(rows, stored, MERGE_KEY, scratch), sized_for(spark, batch["rows"]))
 
 
+def append_and_register(tx: Transaction, rows: DataFrame) -> int:
+    """Add finished rows as they are, and register those of their files that are new. Returns the number of rows."""
+    files = rows.select("file_key").dropna().distinct()
+    tx.append(REGISTRY, not_in(files, tx.base.read(REGISTRY), ["file_key"]))
+    return tx.append(MEASUREMENTS, rows)
+
+
 def event_weeks() -> Column:
     """Aggregate: the partitions of the measurements table in which rows with a time could have a match."""
     return F.collect_set(F.when(F.isnotnull("event_ts"), MEASUREMENTS.partitioning.value()))

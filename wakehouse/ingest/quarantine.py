@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.ingest.merge import MERGE_KEY, event_weeks
-from wakehouse.ingest.records import OK, file_verdicts, is_complete, records_of_texts
+from wakehouse.ingest.records import OK, file_verdicts, is_complete, records_of_blocks, records_of_texts
 from wakehouse.ingest.sensors import NO_FAULT, check_as_gps, is_loadable, with_payload
 from wakehouse.operators.evaluation import use_all_cores
 from wakehouse.operators.joins import narrow_to, not_among_few, not_in
@@ -16,7 +16,7 @@ from wakehouse.session import run_together
 from wakehouse.sources.layouts import sized_for
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction, Warehouse
-from wakehouse.tables import MEASUREMENTS, QUARANTINE, RAW_RECORD_KEY, RAW_RECORDS, REGISTRY, Table
+from wakehouse.tables import MEASUREMENTS, QUARANTINE, QUARANTINED_PARTS, RAW_RECORD_KEY, RAW_RECORDS, REGISTRY, Table
 
 FILE_VERDICTS = Table(
     "file_verdicts",
@@ -25,6 +25,14 @@ FILE_VERDICTS = Table(
 GOOD_RECORDS = Table("good_records", RAW_RECORDS.columns)
 QUARANTINED_RECORDS = Table("quarantined_records", {**RAW_RECORDS.columns, "reason": "string"})
 
+# Input is set aside once. Another text under the same key is another entry.
+ENTRY_KEY = ["file_key", "reason", "text_id"]
+
+
+def with_text_id(entries: DataFrame) -> DataFrame:
+    """Add `text_id`, a digest of the `raw_text`."""
+    return entries.withColumn("text_id", F.sha2("raw_text", 256))
+
 
 def quarantine_entries(rows: DataFrame, reason: str, raw_text: str) -> DataFrame:
     """Rows of the quarantine table, seen now, from the named columns."""
@@ -45,20 +53,20 @@ def screen_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     def set_aside(tx: Transaction) -> None:
         bad = verdicts.where(F.col("verdict") != OK).select("file_key", F.col("verdict").alias("reason"))
         with Scratch(warehouse.spark) as scratch:
-            new = scratch.keep(not_in(bad, tx.base.read(QUARANTINE), ["file_key", "reason"]))
-            tx.append(QUARANTINE, quarantine_entries(files.join(new, "file_key"), "reason", "file_text"))
+            entries = quarantine_entries(files.join(scratch.keep(bad), "file_key"), "reason", "file_text")
+            tx.append(QUARANTINE, not_in(with_text_id(entries), with_text_id(tx.base.read(QUARANTINE)), ENTRY_KEY))
 
     warehouse.transact(set_aside)
     return verdicts
 
 
 def screen_records(tx: Transaction, raw_records: DataFrame) -> tuple[int, int]:
-    """Add each raw record to the good ones or, with its reason, to the quarantined. Returns both counts."""
+    """Replace the good records and, with their reasons, the quarantined ones. Returns both counts."""
     checked = check_as_gps(with_payload(use_all_cores(raw_records, *RAW_RECORD_KEY)))
     with Scratch(tx.base.spark) as scratch:
         judged = scratch.keep(checked.select(*RAW_RECORDS.columns, F.col("fault").alias("reason")))
-        keep = partial(tx.append, GOOD_RECORDS, judged.where(F.col("reason") == NO_FAULT))
-        set_aside = partial(tx.append, QUARANTINED_RECORDS, judged.where(F.col("reason") != NO_FAULT))
+        keep = partial(tx.replace, GOOD_RECORDS, judged.where(F.col("reason") == NO_FAULT))
+        set_aside = partial(tx.replace, QUARANTINED_RECORDS, judged.where(F.col("reason") != NO_FAULT))
         good, bad = run_together(tx.base.spark, [keep, set_aside])
     return good, bad
 
@@ -77,7 +85,7 @@ def replay_quarantine(tx: Transaction) -> int:
     nothing. Its other records stay behind as entries of their own. Returns the number of rows added.
     """
     text_key = ["file_key", "text_id"]
-    entries = tx.base.read(QUARANTINE).withColumn("text_id", F.sha2("raw_text", 256))
+    entries = with_text_id(tx.base.read(QUARANTINE))
     texts = (
         not_in(entries.where(F.isnotnull("raw_text")), tx.base.read(REGISTRY), ["file_key"])
         .groupBy(*text_key, F.col("raw_text").alias("file_text"))
@@ -85,25 +93,33 @@ def replay_quarantine(tx: Transaction) -> int:
         .withColumn("size_bytes", F.octet_length("file_text"))
     )
     with Scratch(tx.base.spark) as scratch:
-        checked = check_as_gps(records_of_texts(scratch.keep(texts), [*text_key, "first_seen"]))
-        checked = checked.select("*", rejected_text()).drop("record", "payload")
+        texts, keys = scratch.keep(texts), [*text_key, "first_seen"]
+        records = records_of_texts(texts, keys)
+        if tx.base.folders_of(QUARANTINED_PARTS):
+            parts = tx.base.read(QUARANTINED_PARTS).withColumn("text_id", F.sha2("reference", 256))
+            records = records.unionByName(records_of_blocks(parts.join(texts, keys, "left_semi"), keys))
+        checked = check_as_gps(records).select("*", rejected_text()).drop("record", "payload")
         records, seen = scratch.keep_and_measure(checked, weeks=event_weeks())
 
         rows = records.where(is_loadable()).withColumn("recorded_at", F.current_timestamp())
-        recovered, distinct = scratch.keep_and_measure(rows.select(*text_key).distinct())
+        recovered, distinct = scratch.keep_and_measure(
+            rows.select(*text_key).distinct(), weeks=F.collect_set(QUARANTINE.partitioning.value())
+        )
         if not distinct["rows"]:
             return 0
         if tx.base.folders_of(MEASUREMENTS, seen["weeks"]):
             stored = narrow_to(tx.base.read(MEASUREMENTS, seen["weeks"]), recovered, "file_key", distinct["rows"])
             rows = not_among_few(rows, stored, MERGE_KEY, scratch)
 
-        left_over = records.where(~is_loadable()).join(recovered, text_key, "left_semi")
+        folders = tx.base.folders_of(QUARANTINE, distinct["weeks"])
+        entries = with_text_id(tx.base.read_folders(QUARANTINE, folders))
+        left_over = records.where(~is_loadable() & F.isnull("file_fault")).join(recovered, text_key, "left_semi")
         remaining = entries.join(recovered, text_key, "left_anti").unionByName(
             left_over.withColumnRenamed("fault", "reason").select(*entries.columns)
         )
         writes = [
             partial(tx.append, MEASUREMENTS, rows, sized_for(tx.base.spark, seen["rows"])),
             partial(tx.append, REGISTRY, recovered.select("file_key").distinct()),
-            partial(tx.rewrite, QUARANTINE, tx.base.folders_of(QUARANTINE), remaining),
+            partial(tx.rewrite, QUARANTINE, folders, remaining),
         ]
         return run_together(tx.base.spark, writes)[0]

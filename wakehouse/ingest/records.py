@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wakehouse.functions.json_values import is_present, member, member_text
 from wakehouse.operators.evaluation import MAX_TASKS_PER_SPLIT, split_count, use_all_cores
 from wakehouse.operators.json_arrays import cut_into_blocks, parse_blocks, parse_texts
+from wakehouse.operators.shapes import stack
 from wakehouse.session import core_count
 from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.scratch import checkpoint
@@ -29,6 +30,7 @@ RECORD_FIELDS = {
     "values": "payload",
 }
 LANDED_FILE = ["bucket_name", "file_key"]
+READ_FILE = [*LANDED_FILE, "in_blocks", "error_text"]
 OK = "ok"
 
 _MAX_TASK_BYTES = 128 << 20
@@ -54,17 +56,24 @@ class Volume:
         return max(1, min(core_count(spark), cost // min_task_bytes), math.ceil(cost / _MAX_TASK_BYTES))
 
 
+def spread_files(files: DataFrame, tasks: int) -> DataFrame:
+    """Deal files out to so many tasks. For one task that takes no shuffle."""
+    return files.repartition(tasks, "file_key") if tasks > 1 else files.coalesce(1)
+
+
 @dataclass(frozen=True)
 class ReadLimits:
     """Which files are parsed by one task, and which by many in blocks of `block_bytes`.
 
     Blocks cost two shuffles, which pay off only for a file that is too large for a task's memory, or that would
-    keep one task busy while the others have nothing left to do.
+    keep one task busy while the others have nothing left to do. A file that goes on for `max_record_bytes` without a
+    place to cut it, such as one huge object, is not parsed at all.
     """
 
     always_whole_bytes: int = 16 << 20
     never_whole_bytes: int = 64 << 20
     block_bytes: int = 2 << 20
+    max_record_bytes: int = 64 << 20
 
     def __post_init__(self) -> None:
         if self.block_bytes < 2 or self.block_bytes % 2:
@@ -93,24 +102,35 @@ def records_of_texts(
     # A listed size may be wrong, but a split of the table cannot hold more than a few tasks' worth of text.
     tasks = min(tasks, split_count(files) * MAX_TASKS_PER_SPLIT)
     blocks = checkpoint(cut_into_blocks(files.where(is_large), keys, limits.block_bytes, tasks))
-    return _records(keys, parsed, parse_blocks(blocks, keys, tasks))
+    return _records(keys, parsed, parse_blocks(blocks, keys, tasks, limits.max_record_bytes))
+
+
+def records_of_blocks(blocks: DataFrame, keys: Sequence[str], limits: ReadLimits = ReadLimits()) -> DataFrame:
+    """The records of files that are given as rows of `block_no` and `content`."""
+    blocks = checkpoint(blocks.select(*keys, "block_no", "content"))
+    return _records(keys, parse_blocks(blocks, keys, max(split_count(blocks), 1), limits.max_record_bytes))
 
 
 def records_of_landing(
     landing: LandingArea, files: DataFrame, volume: Volume, limits: ReadLimits = ReadLimits()
-) -> DataFrame:
-    """The records of listed files. A file that cannot be read just now has no row."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """The records of listed files, and the blocks of those that were read `in_blocks`, if any.
+
+    A file that cannot be read just now has one row, with its `error_text`.
+    """
     keys, tasks = LANDED_FILE, limits.tasks(landing.spark, volume)
     whole_file_bytes = limits.whole_file_bytes(volume, tasks)
     is_large = F.col("size_bytes") > whole_file_bytes
-    texts = landing.read_texts(files.where(~is_large).select(*keys).repartition(tasks, *keys))
-    parsed = parse_texts(texts.where(F.col("file_text").isNotNull()))
+    texts = landing.read_texts(spread_files(files.where(~is_large).select(*keys), tasks))
+    parsed = parse_texts(texts).withColumn("in_blocks", F.lit(False))
     if volume.largest_bytes <= whole_file_bytes:
-        return _records(keys, parsed)
+        return _records(READ_FILE, parsed), None
     blocks = checkpoint(landing.read_blocks(files.where(is_large), limits.block_bytes, tasks))
-    unreadable = checkpoint(blocks.where(F.col("content").isNull()).select(*keys))
+    failed = blocks.where(F.isnotnull("error_text"))
+    unreadable = checkpoint(failed.groupBy(*keys).agg(F.min_by("error_text", "block_no").alias("error_text")))
     complete = blocks if unreadable.isEmpty() else blocks.join(unreadable, keys, "left_anti")
-    return _records(keys, parsed, parse_blocks(complete, keys, tasks))
+    pieces = stack(parse_blocks(complete, keys, tasks, limits.max_record_bytes), unreadable)
+    return _records(READ_FILE, parsed, pieces.withColumn("in_blocks", F.lit(True))), blocks
 
 
 def is_complete() -> Column:
@@ -121,8 +141,8 @@ def is_complete() -> Column:
 def file_verdicts(records: DataFrame, usable: Column, keys: Sequence[str] = ("file_key",)) -> DataFrame:
     """Per file its `verdict`, its `records` and those `usable_records` for which `usable` holds.
 
-    The verdict is 'empty_file', 'malformed_file', 'schema_mismatch' if one of the four field names occurs in
-    no record, 'no_valid_records' if none is usable, or else 'ok'.
+    The verdict is 'empty_file', 'malformed_file', 'oversized_record', 'schema_mismatch' if one of the four field
+    names occurs in no record, 'no_valid_records' if none is usable, or else 'ok'.
     """
     verdict = F.coalesce(
         F.col("file_fault"),
@@ -141,11 +161,13 @@ def file_verdicts(records: DataFrame, usable: Column, keys: Sequence[str] = ("fi
     )
 
 
-def _records(keys: Sequence[str], whole_files: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
-    parsed = whole_files.withColumn("first_element_no", F.expr("0L"))
-    if pieces is not None:
-        parsed = parsed.unionByName(pieces)
-    fault = "CASE WHEN elements IS NULL THEN 'malformed_file' WHEN size(elements) = 0 THEN 'empty_file' END"
+def _records(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """The records of parsed whole files, of pieces of files, or of both."""
+    parsed = stack(*parts)
+    for name, usual in {"first_element_no": F.lit(0).cast("bigint"), "oversized": F.lit(False)}.items():
+        parsed = parsed.withColumn(name, F.coalesce(name, usual) if name in parsed.columns else usual)
+    fault = """CASE WHEN oversized THEN 'oversized_record' WHEN elements IS NULL THEN 'malformed_file'
+                    WHEN size(elements) = 0 THEN 'empty_file' END"""
     placed = parsed.withColumn("file_fault", F.expr(fault)).selectExpr(
         *keys, "file_fault", "first_element_no", "posexplode_outer(elements) AS (place, record)"
     )

@@ -58,15 +58,16 @@ def payload_table(sensor: Sensor) -> Table:
     return Table(f"{sensor.name}_payloads", {**identity, **dict.fromkeys(sensor.columns, "double")})
 
 
-def append_payloads(tx: Transaction, raw_records: DataFrame, sensor: Sensor) -> int:
+def append_payloads(tx: Transaction, raw_records: DataFrame, sensor: Sensor, start_over: bool = False) -> int:
     """Append the payload objects of a type as its present declaration reads them, without rejecting any.
 
     Columns that the stored table lacks are added to it. Its old files are not touched, and read them as null.
+    With `start_over`, the rows take the place of the stored ones.
     """
     of_type = use_all_cores(raw_records.where(F.col("measurement") == sensor.name), *RAW_RECORD_KEY)
     parsed = compute_once(with_payload(of_type), {"fields": members("payload", sensor.field_names)})
     objects = parsed.where(F.col("fields").isNotNull())
-    return tx.append(payload_table(sensor), objects.withColumns(sensor.values()))
+    return (tx.replace if start_over else tx.append)(payload_table(sensor), objects.withColumns(sensor.values()))
 
 
 def _superseded_reads(raw_records: DataFrame) -> DataFrame:

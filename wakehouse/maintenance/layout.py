@@ -15,15 +15,13 @@ from wakehouse.operators.evaluation import split_count
 from wakehouse.session import core_count
 from wakehouse.sources.folders import data_files
 from wakehouse.sources.layouts import clustered
-from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse, labels_of, partition_of
+from wakehouse.sources.warehouse import COMPACTED_LABEL, Snapshot, Transaction, Warehouse, labels_of, partition_of
 from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, Table, weeks_between
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
-_COMPACTED = "compacted"
-
 
 @dataclass(frozen=True)
 class CompactionReport:
@@ -52,7 +50,7 @@ def scan_time_range(stored: Snapshot, start: datetime, end: datetime, source_id:
 
 def folder_sizes(stored: Snapshot, folders: list[str]) -> DataFrame:
     """For each data folder at or below the given ones: `folder`, `files`, `bytes` and `last_write`."""
-    folder = F.regexp_extract("path", r"/([^/]+/write=[^/]+(?:/[^/]+=-?\d+)?)/[^/]+$", 1).alias("folder")
+    folder = F.regexp_extract("path", r"/([^/]+/write=\w[^/]*(?:/[^/]+=-?\d+)?)/[^/]+$", 1).alias("folder")
     return (
         data_files(stored.spark, [stored.root.path(name) for name in folders])
         .groupBy(folder)
@@ -81,7 +79,7 @@ def _rewrite_small_files(tx: Transaction, table: Table, target_file_bytes: int)
     """Returns the sizes of the table's folders before the rewrite."""
     sizes = folder_sizes(tx.base, tx.base.folders_of(table)).collect()
     # The loader's rows are kept apart from others, so that their label stays true.
-    for labels in ([_COMPACTED, LOADER_LABEL], [_COMPACTED]):
+    for labels in ([COMPACTED_LABEL, LOADER_LABEL], [COMPACTED_LABEL]):
         alike = [size for size in sizes if (LOADER_LABEL in labels_of(size.folder)) == (LOADER_LABEL in labels)]
         if partitions := _fragmented_partitions(table, alike, target_file_bytes):
             small = [size for partition in partitions for size in partition]
@@ -105,5 +103,6 @@ def _fragmented_partitions(table: Table, sizes: list[Row], target_file_bytes: in
     return [
         folders
         for folders in small.values()
-        if sum(size.files for size in folders) > 1 and any(_COMPACTED not in labels_of(size.folder) for size in folders)
+        if sum(size.files for size in folders) > 1
+        and any(COMPACTED_LABEL not in labels_of(size.folder) for size in folders)
     ]

@@ -11,6 +11,9 @@ from wakehouse.functions.file_keys import key_ship, key_type
 from wakehouse.monitoring.deliveries import PERMANENT_ERRORS, delivery_status, error_type
 from wakehouse.operators.joins import not_in
 
+# The fields by which a redriven message is known. A file gets another one only after it has failed again.
+REDRIVE_IDENTITY = ("file_key", "after_failures")
+
 
 def redrive_messages(attempts: DataFrame, listing: DataFrame, registry: DataFrame, now: datetime) -> DataFrame:
     """A new `message_json` for each dead-lettered file that stands a chance.
@@ -27,6 +30,7 @@ def redrive_messages(attempts: DataFrame, listing: DataFrame, registry: DataFram
         F.lit(now.isoformat()).alias("timestamp"),
         F.col("size_bytes").alias("size"),
         F.col("bucket_name").alias("source_bucket"),
+        F.col("failures").alias("after_failures"),
     )
     return not_in(curable.join(listing, "file_key"), registry, ["file_key"]).select(
         "file_key", "bucket_name", "size_bytes", "failures", "error_type", F.to_json(body).alias("message_json")

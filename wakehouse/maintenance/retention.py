@@ -14,9 +14,10 @@ from wakehouse.monitoring.landing import LANDING_LIFETIME, expired_files
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.landing import LandingArea
+from wakehouse.sources.layouts import as_given
 from wakehouse.sources.scratch import Scratch, checkpoint
 from wakehouse.sources.warehouse import Transaction
-from wakehouse.tables import QUARANTINE, REGISTRY
+from wakehouse.tables import QUARANTINE, QUARANTINED_PARTS, REGISTRY
 
 
 def apply_retention(
@@ -49,6 +50,9 @@ def apply_retention(
             .agg(F.count_if(kept).alias("kept_rows"), F.count_if("expired").alias("dropped_rows"))
         )
         writes = [partial(tx.rewrite, table, tx.base.folders_of(table), marked[table].where(kept)) for table in marked]
+        if folders := tx.base.folders_of(QUARANTINED_PARTS):
+            parts = tx.base.read(QUARANTINED_PARTS).where(F.col("first_seen") >= cutoff)
+            writes.append(partial(tx.rewrite, QUARANTINED_PARTS, folders, parts, as_given))
         return run_together(tx.base.spark, [partial(checkpoint, counts), *writes])[0]
 
 

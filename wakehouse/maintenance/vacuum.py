@@ -51,12 +51,15 @@ def vacuum(warehouse: Warehouse, retention: timedelta = DEFAULT_RETENTION) -> Da
     The library deletes only what the running process wrote itself, as a long-running loader does. The rest stays
     'removable', for the owner of the storage to delete. Versions go first, so none outlives its data.
     """
-    report = checkpoint(folder_statuses(warehouse, retention))
-    removable = [folder for (folder,) in report.where("status = 'removable'").select("folder").collect()]
-    removable.sort(key=lambda folder: (not folder.startswith(VERSIONS_FOLDER), folder))
-    removed = [(folder,) for folder in removable if warehouse.root.discard(folder)]
-    flagged = with_flag(report, small_frame(warehouse.spark, removed, "folder string"), "folder", "gone")
-    return flagged.withColumn("status", F.expr("IF(gone, 'removed', status)")).select(*report.columns)
+    own = small_frame(warehouse.spark, zip(warehouse.root.own_folders()), "made string")
+    report = folder_statuses(warehouse, retention)
+    flagged = with_flag(report.withColumn("made", F.substring_index("folder", "/", 2)), own, "made", "is_own")
+    status = F.expr("IF(is_own AND status = 'removable', 'removed', status)")
+    report = checkpoint(flagged.withColumn("status", status).select(*report.columns))
+    for kind in (F.col("table_name") == VERSIONS_FOLDER, F.col("table_name") != VERSIONS_FOLDER):
+        for (folder,) in report.where(kind).where("status = 'removed'").select("folder").toLocalIterator():
+            warehouse.root.discard(folder)
+    return report
 
 
 def vacuum_summary(report: DataFrame, stored: Snapshot) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
 from functools import partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from wakehouse.operators.running import integer_distribution
 from wakehouse.operators.shapes import count_side_by_side
 from wakehouse.session import run_together, small_frame
 from wakehouse.sources.catalog import Tables
-from wakehouse.tables import MEASUREMENTS, REGISTRY
+from wakehouse.sources.scratch import Scratch
+from wakehouse.tables import MEASUREMENTS, REGISTRY, weeks_between
 
 log = logging.getLogger(__name__)
 
@@ -51,34 +53,48 @@ def busiest_load_minutes(measurements: DataFrame, limit: int = 10) -> DataFrame:
     return ships.orderBy(F.desc("ships"), "minute_start").limit(limit)
 
 
+class Uploads:
+    """One scan of the measurements for several checks: the `count` of rows per write, ship and file."""
+
+    def __init__(self, source: Tables, scratch: Scratch):
+        self._source, self._scratch, self._lock = source, scratch, Lock()
+        self._counts: DataFrame | None = None
+
+    def read(self) -> DataFrame:
+        """The counts, by those of the three columns that are stored. The first check that asks makes them."""
+        with self._lock:
+            if self._counts is None:
+                rows = self._source.stored(MEASUREMENTS.name)
+                keys = [name for name in ("recorded_at", "source_id", "file_key") if name in rows.columns]
+                self._counts = self._scratch.keep(rows.groupBy(*keys).count())
+            return self._counts
+
+
 def check_latency(source: Tables, now: datetime) -> Finding:
     """99% of the recent readings were loaded within the limit. With none it passes, and says so."""
-    rows, p99, mean = recent_latency(source.stored(MEASUREMENTS.name), now).first()
+    recent = source.stored(MEASUREMENTS.name, weeks_between(now - LATENCY_WINDOW))
+    rows, p99, mean = recent_latency(recent, now).first()
     detail = f"p99 lag {p99} s and mean lag {mean} s over {rows} recent rows; the limit is {LATENCY_LIMIT_SEC} s"
     return Finding(p99, p99 < LATENCY_LIMIT_SEC, detail if rows else f"{detail}; nothing recent to judge by")
 
 
-def check_parallel_loading(source: Tables) -> Finding:
+def check_parallel_loading(uploads: Uploads) -> Finding:
     """Several ships have been loaded within one minute."""
-    busiest = busiest_load_minutes(source.stored(MEASUREMENTS.name), limit=1).first()
+    busiest = busiest_load_minutes(uploads.read(), limit=1).first()
     ships = busiest.ships if busiest else 0
     return Finding(ships, ships >= 2, f"up to {ships} ships were loaded in one minute")
 
 
-def check_volume(source: Tables) -> Finding:
+def check_volume(uploads: Uploads) -> Finding:
     """There are rows from several ships and several files. Rows without a file key count as one file."""
-    uploads = source.stored(MEASUREMENTS.name).groupBy("source_id", "file_key").count()
-    rows, ships, files = uploads.agg(
-        F.coalesce(F.sum("count"), F.lit(0)),
-        F.count_distinct(F.struct("source_id")),
-        F.count_distinct(F.struct("file_key")),
-    ).first()
+    distincts = (F.count_distinct(F.struct(name)) for name in ("source_id", "file_key"))
+    rows, ships, files = uploads.read().agg(F.zeroifnull(F.sum("count")), *distincts).first()
     return Finding(rows, ships >= 2 and files >= 2, f"{rows} rows from {ships} ships and {files} files")
 
 
-def check_completeness(source: Tables) -> Finding:
+def check_completeness(source: Tables, uploads: Uploads) -> Finding:
     """The table and the registry know equally many files."""
-    tables = {"loaded": source.stored(MEASUREMENTS.name), "registered": source.stored(REGISTRY.name)}
+    tables = {"loaded": uploads.read(), "registered": source.stored(REGISTRY.name)}
     counts = count_side_by_side("file_key", tables)
     loaded, registered = counts.agg(*(F.count_if(F.col(name) > 0) for name in tables)).first()
     detail = f"{loaded} file keys in the table and {registered} in the registry"
@@ -102,15 +118,17 @@ def check_schema(source: Tables) -> Finding:
 
 def run_checks(source: Tables, now: datetime) -> dict[str, Finding]:
     """Run all checks side by side, by requirement number. An error fails its own check and no other."""
-    checks = {
-        "R1": partial(check_latency, now=now),
-        "R2": check_parallel_loading,
-        "R3": check_volume,
-        "R4": check_completeness,
-        "R5": check_file_size,
-        "R7": check_schema,
-    }
-    findings = run_together(source.spark, [partial(_guarded, check, source) for check in checks.values()])
+    with Scratch(source.spark) as scratch:
+        uploads = Uploads(source, scratch)
+        checks = {
+            "R1": partial(check_latency, source, now),
+            "R2": partial(check_parallel_loading, uploads),
+            "R3": partial(check_volume, uploads),
+            "R4": partial(check_completeness, source, uploads),
+            "R5": partial(check_file_size, source),
+            "R7": partial(check_schema, source),
+        }
+        findings = run_together(source.spark, [partial(_guarded, check) for check in checks.values()])
     log.info(tally(findings))
     return dict(zip(checks, findings))
 
@@ -126,9 +144,9 @@ def as_scorecard(spark: SparkSession, findings: dict[str, Finding]) -> DataFrame
     return small_frame(spark, rows, "check_id string, observed double, passed boolean, detail string")
 
 
-def _guarded(check: Callable[[Tables], Finding], source: Tables) -> Finding:
+def _guarded(check: Callable[[], Finding]) -> Finding:
     try:
-        return check(source)
+        return check()
     except Exception as error:
         log.warning("A check could not be run", exc_info=True)
         return Finding(None, False, f"{type(error).__name__}: {error}".splitlines()[0])

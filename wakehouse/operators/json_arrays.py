@@ -23,7 +23,7 @@ from wakehouse.sources.scratch import checkpoint
 
 _NESTING = "struct<change: int, comma_depth: int, commas: int, first_comma: int, end_depth: int, ends: int>"
 _OUTLINE = (
-    "first_byte int, quotes int, opens_with_quote boolean, ends_in_escape boolean, "
+    "size int, first_byte int, quotes int, opens_with_quote boolean, ends_in_escape boolean, "
     f"if_outside {_NESTING}, if_inside {_NESTING}"
 )
 
@@ -46,21 +46,23 @@ def cut_into_blocks(files: DataFrame, keys: Sequence[str], block_bytes: int, tas
     return numbered.repartition(tasks, *keys, "block_no")
 
 
-def parse_blocks(blocks: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+def parse_blocks(blocks: DataFrame, keys: Sequence[str], tasks: int, max_piece_bytes: int) -> DataFrame:
     """What `parse_texts` gives, for files in blocks of one even size, with several rows for a valid file.
 
     Each row holds some neighbouring `elements` and `first_element_no`, the place of the first in the file.
     Pieces are dealt out to a set number of `tasks`, because their size in a shuffle says little about their cost.
+    A file with a piece above `max_piece_bytes` is never put together: it has no elements, and is `oversized`.
     """
     piece = [*keys, "first_element_no"]
-    cuts = checkpoint(_find_cuts(_outline_blocks(blocks, keys), keys))
+    cuts = checkpoint(_find_cuts(_outline_blocks(blocks, keys), keys, max_piece_bytes))
+    workable = F.col("plausible") & ~F.col("oversized")
     # Spark cannot tell how large blocks are, and without the hint might choose to broadcast them.
-    parts = _cut_blocks(blocks.join(cuts.where("plausible").hint("shuffle_hash"), [*keys, "block_no"]), keys)
+    parts = _cut_blocks(blocks.join(cuts.where(workable).hint("shuffle_hash"), [*keys, "block_no"]), keys)
     parsed = checkpoint(parse_texts(_join_parts(parts.repartition(tasks, *piece), piece)))
 
     stray_comma = (F.size("elements") == 0) & ~F.col("whole_file")
-    bad_pieces, implausible = parsed.where(F.isnull("elements") | stray_comma), cuts.where("NOT plausible")
-    broken = checkpoint(bad_pieces.select(*keys).unionByName(implausible.select(*keys)).distinct())
+    bad_pieces = parsed.where(F.isnull("elements") | stray_comma).select(*keys, F.lit(False))
+    broken = checkpoint(cuts.where(~workable).select(*keys, "oversized").union(bad_pieces).distinct())
     if broken.isEmpty():
         return parsed.drop("whole_file")
     # Joining the pieces with the broken files directly would gather all pieces of a file in one task.
@@ -79,6 +81,7 @@ def _outline(content: bytes) -> dict:
     after_odd_quotes = np.cumsum(is_quote) % 2 == 1
     after_backslashes = content.lstrip(b"\\")
     return {
+        "size": len(content),
         "first_byte": next(iter(content.lstrip()), None),
         "quotes": int(is_quote.sum()),
         "opens_with_quote": after_backslashes.startswith(b'"'),
@@ -117,7 +120,7 @@ def _outline_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return blocks.mapInArrow(outline, schema).select(*keys, "block_no", "outline.*")
 
 
-def _find_cuts(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _find_cuts(outlines: DataFrame, keys: Sequence[str], max_piece_bytes: int) -> DataFrame:
     """Per block: where to cut it, if anywhere, and the pieces that its head and its tail belong to.
 
     A piece is named by the place of its first element. A file is `plausible` if it is blank or its brackets
@@ -135,7 +138,7 @@ def _find_cuts(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     blocks = outlines.withColumn("misread", (starts_in_escape & F.col("opens_with_quote")).cast("int"))
     inside_string = (sum_before(F.col("quotes") + F.col("misread")) + F.col("misread")) % 2 == 1
     nesting = F.when(inside_string, F.col("if_inside")).otherwise(F.col("if_outside"))
-    blocks = blocks.withColumn("nesting", nesting).select(*keys, "block_no", "first_byte", "nesting.*")
+    blocks = blocks.withColumn("nesting", nesting).select(*keys, "block_no", "size", "first_byte", "nesting.*")
     blocks = blocks.withColumns(
         {"depth": sum_before(F.col("change")), "opener": F.first("first_byte", True).over(whole_file)}
     )
@@ -145,11 +148,21 @@ def _find_cuts(outlines: DataFrame, keys: Sequence[str]) -> DataFrame:
     cuts = blocks.select(
         *keys,
         "block_no",
+        "size",
+        sum_before(F.col("size")).alias("offset"),
         F.when(has_cut, F.col("first_comma")).alias("cut"),
         F.when(has_cut, sum_before(F.when(has_cut, F.col("commas"))) + 1).alias("tail_piece"),
         (F.col("opener").isNull() | closings.eqNullSafe(1)).alias("plausible"),
     )
-    return cuts.withColumn("head_piece", F.coalesce(F.max("tail_piece").over(before), F.lit(0)))
+    head_start = F.zeroifnull(F.max(F.col("offset") + F.col("cut")).over(before))
+    heads = cuts.withColumns(
+        {
+            "head_piece": F.zeroifnull(F.max("tail_piece").over(before)),
+            "head_bytes": F.col("offset") + F.coalesce("cut", "size") - head_start,
+        }
+    )
+    oversized = F.col("plausible") & (F.max("head_bytes").over(whole_file) > max_piece_bytes)
+    return heads.withColumn("oversized", oversized).drop("size", "offset", "head_bytes")
 
 
 def _cut_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The cards of the health and ships dashboards."""
+"""The cards of the health and ships dashboards, each in display order."""
 
 from __future__ import annotations
 
@@ -33,7 +33,7 @@ FROM measurements
 def records_per_hour(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """Records per hour since this time yesterday."""
     recent = read_table(spark, path, MEASUREMENTS, weeks_between(now - timedelta(hours=24)))
-    return cards.records_per_hour(recent, now)
+    return cards.records_per_hour(recent, now).orderBy("hour_start")
 
 
 RECORDS_PER_HOUR_SQL = f"""
@@ -44,7 +44,7 @@ FROM measurements WHERE event_ts >= {NOW} - INTERVAL 24 HOURS GROUP BY ALL
 
 def records_per_day(spark: SparkSession, path: str, now: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Records per day for the last 30 days."""
-    return cards.records_per_day(_last_days(spark, path, now, days), day_of(now), days)
+    return cards.records_per_day(_last_days(spark, path, now, days), day_of(now), days).orderBy("date")
 
 
 RECORDS_PER_DAY_SQL = f"""
@@ -55,7 +55,7 @@ SELECT date, count(*) AS records FROM measurements WHERE date >= {TODAY} - 30 GR
 def active_ships_per_day(spark: SparkSession, path: str, now: datetime = AS_OF, days: int = 30) -> DataFrame:
     """Reporting ships per day for the last 30 days."""
     recent = cards.ship_days(_last_days(spark, path, now, days), day_of(now), days)
-    return cards.daily_totals(recent).select("date", "active_ships")
+    return cards.daily_totals(recent).select("date", "active_ships").orderBy("date")
 
 
 ACTIVE_SHIPS_PER_DAY_SQL = f"""
@@ -76,7 +76,8 @@ GROUP BY source_id ORDER BY records DESC, source_id LIMIT 20
 
 def position_card(spark: SparkSession, path: str, now: datetime = AS_OF, days: int = 1) -> DataFrame:
     """When each ship was last seen, with its mean position and speed since yesterday."""
-    return cards.position_card(_last_days(spark, path, now, days), day_of(now), days)
+    ships = cards.position_card(_last_days(spark, path, now, days), day_of(now), days)
+    return cards.last_seen_first(ships.drop("records"))
 
 
 POSITION_CARD_SQL = f"""

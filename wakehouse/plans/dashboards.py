@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakehouse.analytics import panels
 from wakehouse.analytics.dashboards import publish_dashboards, read_dashboards
@@ -15,9 +17,12 @@ from wakehouse.analytics.rollup import advance_rollup, read_rollup
 from wakehouse.plans.defaults import AS_OF, output_warehouse
 from wakehouse.plans.sql_parts import NOW
 from wakehouse.sources.catalog import read_table
-from wakehouse.tables import MEASUREMENTS, weeks_between
+from wakehouse.tables import MEASUREMENTS, Table, weeks_between
 
 ROLLUP_CUTS = tuple(datetime(2026, 3, day, 12, tzinfo=UTC) for day in (1, 15, 16))
+_ROLLUP_INPUT = Table(
+    "rollup_input", {name: MEASUREMENTS.columns[name] for name in ("date", "source_id", "event_ts", "speed_knots")}
+)
 
 _PERIOD = f"(SELECT * FROM measurements WHERE event_ts >= {NOW} - INTERVAL 30 DAYS AND event_ts < {NOW})"
 _SPEEDS = "avg(speed_knots) AS avg_speed, min(speed_knots) AS min_speed, max(speed_knots) AS max_speed"
@@ -142,7 +147,7 @@ GROUP BY measure
 
 def kpi_sparklines(spark: SparkSession, path: str, now: datetime = AS_OF) -> DataFrame:
     """The daily series drawn beside each KPI."""
-    return panels.daily_series(_period_rows(spark, path, now), panels.KPIS)
+    return panels.sparklines(_period_rows(spark, path, now))
 
 
 KPI_SPARKLINES_SQL = f"SELECT CAST(event_ts AS DATE) AS event_day, {_KPIS} FROM {_PERIOD} GROUP BY ALL"
@@ -275,10 +280,13 @@ def refresh_fleet_dashboards(
 def upsert_daily_rollup(
     spark: SparkSession, path: str, cuts: Sequence[datetime] = ROLLUP_CUTS, output: str | None = None
 ) -> DataFrame:
-    """Bring the daily summary per ship up to date, in increments that end at the `cuts` of write time."""
+    """Build the daily summary per ship, in increments that end at the `cuts` of write time."""
     measurements, warehouse = read_table(spark, path, MEASUREMENTS), output_warehouse(spark, output)
-    for until in (*cuts, None):
-        warehouse.transact(partial(advance_rollup, measurements=measurements, until=until))
+    for start, end in pairwise([None, *sorted(cuts), None]):
+        rows = measurements.where(F.col("recorded_at") >= start) if start else measurements
+        rows = rows.where(F.col("recorded_at") < end) if end else rows
+        (warehouse.append if start else warehouse.replace)(_ROLLUP_INPUT, rows)
+        warehouse.transact(partial(advance_rollup, source=_ROLLUP_INPUT))
     return read_rollup(warehouse.snapshot())
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakehouse.maintenance.redrive import redrive_messages
+from wakehouse.maintenance.redrive import REDRIVE_IDENTITY, redrive_messages
 from wakehouse.monitoring import deliveries
 from wakehouse.plans.defaults import AS_OF, output_queue, output_warehouse
 from wakehouse.plans.sql_parts import ATTEMPTS, NOW, micros
@@ -117,7 +117,7 @@ FROM (SELECT date_trunc('hour', finished_at) AS hour_start, count(*) AS dead_let
 def redrive_dead_letters(spark: SparkSession, path: str, now: datetime = AS_OF, output: str | None = None) -> DataFrame:
     """Queue the dead-lettered files that can still be loaded once more, at `output`, and list them."""
     messages = checkpoint(redrive_messages(*read_tables(spark, path, FILE_ATTEMPTS, LANDING_FILES, REGISTRY), now))
-    output_queue(spark, output).publish(messages)
+    output_queue(spark, output).publish_once(messages, REDRIVE_IDENTITY)
     return messages.drop("message_json")
 
 

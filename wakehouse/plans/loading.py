@@ -30,9 +30,9 @@ _PAYLOADS = "(SELECT *, TRY_CAST(values_json AS JSON) AS payload FROM raw_record
 
 
 def load_bronze_records(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
-    """Read every landed file into the raw record table, whatever its records hold."""
-    warehouse = output_warehouse(spark, output)
-    warehouse.append(bronze.BRONZE, bronze.bronze_rows(records_of_texts(read_table(spark, path, LANDING_FILES))))
+    """Read every landed file that is not yet there into the raw record table, whatever its records hold."""
+    files, warehouse = read_table(spark, path, LANDING_FILES), output_warehouse(spark, output)
+    warehouse.transact(partial(bronze.add_new_files, records=records_of_texts(files)))
     return warehouse.read(bronze.BRONZE).drop("loaded_at")
 
 
@@ -140,8 +140,8 @@ def evolve_table_schema(
     """Load GPS payloads by the old declaration up to `rollout` and by the new one from then, into one table."""
     raw_records, warehouse = read_table(spark, path, RAW_RECORDS), output_warehouse(spark, output)
     is_early = F.col("loaded_at") < rollout
-    for sensor, belongs in ((GPS, is_early), (GPS_WITH_HEADING, ~is_early)):
-        warehouse.transact(partial(silver.append_payloads, raw_records=raw_records.where(belongs), sensor=sensor))
+    warehouse.transact(lambda tx: silver.append_payloads(tx, raw_records.where(is_early), GPS, start_over=True))
+    warehouse.transact(lambda tx: silver.append_payloads(tx, raw_records.where(~is_early), GPS_WITH_HEADING))
     return warehouse.snapshot().stored(silver.payload_table(GPS).name)
 
 

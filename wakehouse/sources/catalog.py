@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wakehouse.session import prepare, run_together, small_frame
 from wakehouse.sources.folders import Folder, data_files
 from wakehouse.sources.layouts import copied_from
+from wakehouse.sources.live_views import register_live_view
 from wakehouse.sources.warehouse import VERSIONS_FOLDER, Snapshot, Transaction, Warehouse, labels_of, partition_of
 from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, REGISTRY, Table, weeks_between
 
@@ -38,7 +39,7 @@ class Export:
         """The declared columns of a table. An export has no partitions to leave out."""
         return self.spark.read.schema(table.ddl).parquet(self._path(table.name))
 
-    def stored(self, name: str) -> DataFrame:
+    def stored(self, name: str, partitions: Container[int] | None = None) -> DataFrame:
         """A table with the columns that it has in storage."""
         return self.spark.read.parquet(self._path(name))
 
@@ -91,20 +92,26 @@ def register_views(source: Tables, tables: Iterable[Table] = (MEASUREMENTS, REGI
     """Make tables available to the session's SQL under their plain names, without copying them.
 
     A table that has not been created yet is registered as empty, so dashboards can start before the first
-    load. Views show the state of `source`; register again to move them to a newer one.
+    load. The names of a warehouse follow it: every query sees the version that is the latest when it starts. A
+    path without any tables is taken for a warehouse to come.
     """
+    if isinstance(source, Export) and not source.names():
+        source = Warehouse(source.spark, source.root.uri).snapshot()
     names = []
     for table in tables:
-        exists = source.has(table.name)
-        rows = source.stored(table.name) if exists else small_frame(source.spark, [], table.ddl)
-        rows.createOrReplaceTempView(table.name)
+        if isinstance(source, Snapshot):
+            register_live_view(source, table)
+        else:
+            _register_as_it_is(source, table)
         names.append(table.name)
     return names
 
 
 def register_all_views(source: Tables) -> None:
-    """Like `register_views`, and also every other table that is stored, such as dashboard panels."""
-    for name in set(source.names()) - set(register_views(source)):
+    """Name every stored table, such as the dashboard panels, as it is in this one state."""
+    for table in (MEASUREMENTS, REGISTRY):
+        _register_as_it_is(source, table)
+    for name in set(source.names()) - {MEASUREMENTS.name, REGISTRY.name}:
         source.stored(name).createOrReplaceTempView(name)
 
 
@@ -122,6 +129,11 @@ def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, names))
 
 
+def _register_as_it_is(source: Tables, table: Table) -> None:
+    rows = source.stored(table.name) if source.has(table.name) else small_frame(source.spark, [], table.ddl)
+    rows.createOrReplaceTempView(table.name)
+
+
 def _open_for(spark: SparkSession, path: str, *tables: Table) -> Tables:
     """A warehouse reads a table that it lacks as empty, which whoever reads the report should know."""
     source = open_tables(spark, path)

@@ -6,48 +6,53 @@ time after a compaction. The stream is therefore one of manifests, each of which
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow import dataset as arrow_dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from wakehouse.session import core_count
-from wakehouse.sources.object_store import arrow_location
-from wakehouse.sources.warehouse import ALL_MANIFESTS, MANIFEST_COLUMNS, Transaction, Warehouse
+from wakehouse.sources.warehouse import ALL_MANIFESTS, MANIFEST_COLUMNS, Transaction, Warehouse, version_folder
 from wakehouse.tables import Table
 
+_VERSIONS_PER_BATCH = 1000
 
-def follow(warehouse: Warehouse, table: Table, follower: str, columns: Sequence[str] = ()) -> DataFrame:
-    """A stream of the rows that the table held when `follower` first asked, and of all appended since.
 
-    Rewrites, such as compactions and repairs, add nothing to the stream. Only the given columns are read, by
-    default all. A follower must not pause for longer than the retention of old versions.
+@dataclass(frozen=True)
+class Follower:
+    """Gets the rows that some tables held when it first asked under its `name`, and all appended since.
+
+    `combine` makes one DataFrame of the new rows of each table. Rewrites, such as compactions and repairs, bring
+    nothing. A follower that pauses for longer than old versions are kept fails, rather than miss their rows.
     """
-    spark, first = warehouse.spark, _first_version(warehouse, follower)
-    declared = StructType.fromDDL(table.ddl)
-    schema = StructType([declared[name] for name in columns or table.columns])
-    arrow_schema, uri = to_arrow_schema(schema), warehouse.root.uri
-
-    def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = arrow_location(uri)
-        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-            paths = arrow_dataset.dataset(f"{root}/{folder}", arrow_schema, "parquet", fs).files
-            yield pa.record_batch([pa.array(paths, pa.string())], names=["path"])
-
-    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, _root = arrow_location(uri)
-        for path in (name for batch in batches for name in batch["path"].to_pylist()):
-            yield from arrow_dataset.dataset(path, arrow_schema, "parquet", fs).to_batches(use_threads=False)
-
-    manifests = spark.readStream.json(warehouse.root.path(ALL_MANIFESTS), MANIFEST_COLUMNS, mode="FAILFAST")
-    new_folders = F.when(F.col("version") == first, F.col("folders")).otherwise(F.col("appended"))[table.name]
-    folders = manifests.where(F.col("version") >= first).select(F.explode(new_folders).alias("folder"))
-    files = folders.mapInArrow(list_files, "path string")
-    return files.repartition(core_count(spark), "path").mapInArrow(read_files, schema)
+
+    warehouse: Warehouse
+    name: str
+    tables: Sequence[Table]
+    combine: Callable[..., DataFrame] = lambda rows: rows
+
+    def versions(self) -> DataFrame:
+        """A stream of each `version` with the `new_folders` of every table."""
+        first, reader = _first_version(self.warehouse, self.name), self.warehouse.spark.readStream
+        reader = reader.option("maxFilesPerTrigger", _VERSIONS_PER_BATCH)
+        manifests = reader.json(self.warehouse.root.path(ALL_MANIFESTS), MANIFEST_COLUMNS, mode="FAILFAST")
+        new_folders = F.when(F.col("version") == first, F.col("folders")).otherwise(F.col("appended"))
+        return manifests.where(F.col("version") >= first).select("version", new_folders.alias("new_folders"))
+
+    def rows_of(self, batch: DataFrame) -> DataFrame:
+        """The rows that a batch of `versions` brought."""
+        versions, stored = dict(batch.collect()), self.warehouse.snapshot()
+        if versions:
+            self._check_for_gap(min(versions), max(versions))
+        folders = ([name for new in versions.values() for name in new.get(table.name, ())] for table in self.tables)
+        return self.combine(*map(stored.read_folders, self.tables, folders))
+
+    def _check_for_gap(self, first: int, last: int) -> None:
+        root, note = self.warehouse.root, f"_streams/{self.name}/reached"
+        reached = root.read_number(note)
+        if reached is not None and first > reached + 1 and not root.exists(version_folder(reached + 1)):
+            raise LookupError(f"{self.name} has paused too long: version {reached + 1} is no longer kept")
+        root.note_number(note, max(last, reached or 0))
 
 
 def _first_version(warehouse: Warehouse, follower: str) -> int:

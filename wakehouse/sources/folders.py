@@ -1,13 +1,15 @@
 """Folder operations on any file system that Spark can reach.
 
-This is the only module that deletes anything, and it deletes only folders that this process made.
+Only folders that this process made are ever deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # A writer option for folders of which no reader learns before they are complete.
@@ -58,9 +60,19 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small file that does not exist yet."""
-        stream = self._fs.create(self._at(name), False)
+    def read_number(self, name: str) -> int | None:
+        """The number that `note_number` left in a file; None if there is none, or if it is just being written."""
+        with suppress(Py4JJavaError, ValueError):
+            return int(self.read_text(name)) if self.exists(name) else None
+
+    def note_number(self, name: str, number: int) -> None:
+        """Leave a hint for later readers, who must be able to do without it."""
+        with suppress(Py4JJavaError):
+            self.write_text(name, str(number), overwrite=True)
+
+    def write_text(self, name: str, text: str, overwrite: bool = False) -> None:
+        """Write a small file."""
+        stream = self._fs.create(self._at(name), overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -92,13 +104,20 @@ class Folder:
 
     def discard(self, name: str) -> bool:
         """Delete a folder if this process made it, itself or as a direct part of a reserved folder."""
-        path = self.path(name)
+        path, parent = self.path(name), name.rpartition("/")[0]
         if _made_by_this_process.isdisjoint({path, path.rpartition("/")[0]}) or path.endswith("/.."):
             return False
         self._fs.delete(self._at(name), True)
         _made_by_this_process.discard(path)
+        if self.path(parent) in _made_by_this_process and not len(self._list(parent)):
+            self.discard(parent)
         return True
 
+    def own_folders(self) -> list[str]:
+        """The folders below the root that this process has made and not yet deleted."""
+        inside = self.path("")
+        return [path.removeprefix(inside) for path in list(_made_by_this_process) if path.startswith(inside)]
+
     def _list(self, name: str) -> Iterable:
         return self._fs.listStatus(self._at(name)) if self.exists(name) else []
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from wakehouse.session import core_count, prepare, small_frame
 from wakehouse.sources.folders import Folder
 from wakehouse.sources.object_store import ARCHIVE_FOLDER, NAME_BREAK, NAME_PREFIX, ObjectStore
+from wakehouse.sources.scratch import checkpoint
 
 DEFAULT_BUCKET = "telemetry"
 LISTING = "bucket_name string, file_key string, size_bytes bigint, modified_at timestamp"
@@ -43,12 +44,14 @@ class LandingArea:
         self.store = ObjectStore(self.root.uri, encoded)
 
     def listing(self) -> DataFrame:
-        """One LISTING row per file, without reading any. Ships' folders are listed in parallel."""
+        """One LISTING row per file, without reading any. Tasks share the ships, and then what each one has."""
         folders = [name for name in self.root.subfolders() if name != ARCHIVE_FOLDER]
         buckets = [(self.store.original_name(name), "", None, None) for name in folders]
-        top_level = _map_rows(small_frame(self.spark, buckets, LISTING), self.store.open_folders, LISTING)
-        spread = top_level.repartition(core_count(self.spark), "file_key")
-        return _map_rows(spread, partial(self.store.open_folders, recursive=True), LISTING)
+        entries = small_frame(self.spark, buckets, LISTING)
+        for _level in ("bucket", "ship"):
+            opened = _map_rows(entries, self.store.open_folders, LISTING)
+            entries = opened.repartition(core_count(self.spark), "file_key")
+        return _map_rows(entries, partial(self.store.open_folders, recursive=True), LISTING)
 
     def watch(self, files_per_batch: int) -> DataFrame:
         """A stream of LISTING rows for files as they appear. Spark leaves out empty and hidden files."""
@@ -70,33 +73,29 @@ class LandingArea:
             F.col("modificationTime").alias("modified_at"),
         ).where(F.col("file_key").isNotNull())
 
-    def look_up(self, wanted: DataFrame, retry_pause_sec: float = 0.0) -> DataFrame:
-        """Open each `bucket_name` and `file_key`, adding its `size_bytes` or else an `error_text`.
-
-        A file that cannot be opened is tried again as often as its `retries` column allows.
-        """
-        look_up = partial(self.store.look_up, retry_pause_sec=retry_pause_sec)
-        return _map_rows(wanted, look_up, f"{wanted.schema.toDDL()}, size_bytes bigint, error_text string")
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """Open each `bucket_name` and `file_key`, adding its `size_bytes` or else an `error_text`."""
+        return _map_rows(wanted, self.store.look_up, f"{wanted.schema.toDDL()}, size_bytes bigint, error_text string")
 
     def read_texts(self, files: DataFrame) -> DataFrame:
-        """Add `file_text` to listed files. It is null if a file cannot be read or does not fit in one value."""
-        contents = _map_rows(files, self.store.read, f"{files.schema.toDDL()}, content binary")
+        """Add `file_text`, or else an `error_text`, to listed files that each fit in one value."""
+        contents = _map_rows(files, self.store.read, f"{files.schema.toDDL()}, content binary, error_text string")
         return contents.withColumn("file_text", F.make_valid_utf8(F.col("content").cast("string"))).drop("content")
 
     def read_blocks(self, files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
-        """One row per block of each listed file, with `block_no` and `content`, which is null if unreadable."""
+        """One row per block of each listed file, with its `block_no` and its `content` or else an `error_text`."""
         last_block = F.floor(F.col("size_bytes") / block_bytes)
         block_no = F.explode(F.sequence(F.lit(0), last_block)).alias("block_no")
         blocks = files.select("bucket_name", "file_key", block_no).repartition(tasks, "file_key", "block_no")
         read = partial(self.store.read, block_bytes=block_bytes)
-        return _map_rows(blocks, read, "bucket_name string, file_key string, block_no bigint, content binary")
+        return _map_rows(blocks, read, f"{blocks.schema.toDDL()}, content binary, error_text string")
 
-    def archive(self, files: DataFrame) -> None:
-        """Clear files out of their buckets into a new folder of the archive. Nothing is deleted."""
+    def archive(self, files: DataFrame) -> DataFrame:
+        """Clear files into a new folder of the archive, deleting nothing. Returns those that stay, with the error."""
         folder = f"{ARCHIVE_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
         move = partial(self.store.move, folder=folder)
-        moved = _map_rows(files.select("bucket_name", "file_key"), move, "file_key string")
-        moved.write.format("noop").mode("append").save()
+        stuck = _map_rows(files.select("bucket_name", "file_key"), move, "file_key string, error_text string")
+        return checkpoint(stuck)
 
     def _original_name(self, stored: Column) -> Column:
         if not self.store.encoded:

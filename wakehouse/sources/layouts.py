@@ -20,6 +20,7 @@ MIN_ROWS_PER_FILE = 50_000
 MAX_ROWS_PER_FILE = 4_000_000
 
 _SMALL_WRITE_TASKS = 4
+_ROWS_NOT_WORTH_A_SHUFFLE = 500
 
 
 def as_given(rows: DataFrame, _table: Table) -> DataFrame:
@@ -42,6 +43,11 @@ def whole_partitions(rows: DataFrame, table: Table) -> DataFrame:
     return spread.sortWithinPartitions(*table.stored_order)
 
 
+def in_one_task(rows: DataFrame, table: Table) -> DataFrame:
+    """Sorted files without a shuffle. Only for a handful of rows."""
+    return rows.coalesce(1).sortWithinPartitions(*table.stored_order) if table.stored_order else rows
+
+
 def clustered(tasks: int) -> Layout:
     """Each task writes its own narrow range of the table's sort order.
 
@@ -59,6 +65,8 @@ def clustered(tasks: int) -> Layout:
 
 def sized_for(spark: SparkSession, row_count: int) -> Layout:
     """A file per partition for a small load; clustered by all cores for a larger one, and in full files beyond."""
+    if row_count <= _ROWS_NOT_WORTH_A_SHUFFLE:
+        return in_one_task
     worthwhile = min(row_count // MIN_ROWS_PER_FILE, core_count(spark))
     tasks = max(worthwhile, math.ceil(row_count / MAX_ROWS_PER_FILE))
     return clustered(tasks) if tasks > 1 else whole_partitions

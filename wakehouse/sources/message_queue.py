@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakehouse.operators.joins import not_in
 from wakehouse.session import prepare
 from wakehouse.sources.folders import Folder
 from wakehouse.tables import FILE_MESSAGES
@@ -31,6 +34,17 @@ class MessageQueue:
         )
         messages.write.parquet(self.root.path(self.root.reserve("messages-")))
 
+    def publish_once(self, bodies: DataFrame, fields: Sequence[str]) -> None:
+        """Like `publish`, but leave out bodies that agree in the given fields with a message on the queue."""
+        identity = F.struct(*(F.get_json_object("message_json", f"$.{name}").alias(name) for name in fields))
+        queued = self.messages().select(identity.alias("identity"))
+        self.publish(not_in(bodies.withColumn("identity", identity), queued, ["identity"]))
+
+    def messages(self) -> DataFrame:
+        """All messages that were put on the queue."""
+        self.root.create()
+        return self.spark.read.schema(FILE_MESSAGES.ddl).parquet(self.root.uri, recursiveFileLookup=True)
+
     def stream(self, files_per_batch: int = 1000) -> DataFrame:
         """The messages as a stream that takes a limited number of queue files at a time."""
         self.root.create()

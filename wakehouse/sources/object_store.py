@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+import os
 import re
-import time
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cache, cached_property
 from urllib.parse import quote, unquote
@@ -22,7 +23,17 @@ NAME_PREFIX = "name-"
 NAME_BREAK = "+/"
 
 _HASH_FOLDERS = 256
-_MAX_VALUE_BYTES = 512 << 20
+
+log = logging.getLogger(__name__)
+
+
+class StoreError(OSError):
+    """A failure that the store has already put into words, its kind included."""
+
+
+def describe(error: Exception) -> str:
+    """An error as it is noted with an attempt."""
+    return str(error) if isinstance(error, StoreError) else f"{type(error).__name__}: {error}"
 
 
 def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -34,7 +45,10 @@ def arrow_location(uri: str) -> tuple[arrow_fs.FileSystem, str]:
 
 @dataclass(frozen=True)
 class ObjectStore:
-    """The buckets below a root. Its generators take and give rows as dictionaries."""
+    """The buckets below a root. Its generators take and give rows as dictionaries.
+
+    Whatever goes wrong with one file becomes that file's `error_text`, and does not hold up the others.
+    """
 
     uri: str
     encoded: bool
@@ -59,15 +73,14 @@ class ObjectStore:
         return unquote(stored.partition(NAME_PREFIX)[2].replace(NAME_BREAK, "")) if self.encoded else stored
 
     def open_folders(self, entries: Iterable[dict], recursive: bool = False) -> Iterator[dict]:
-        """Pass files on, and put its content in the place of each folder, which is an entry without size."""
+        """Pass files on. An entry without size is looked at: a file gets one, a folder gives way to its content."""
         fs, root = self.location
         for entry in entries:
             if entry["size_bytes"] is not None:
                 yield entry
                 continue
             bucket = f"{root}/{self._stored_as(entry['bucket_name'])}/"
-            selector = arrow_fs.FileSelector(bucket + entry["file_key"], allow_not_found=True, recursive=recursive)
-            for found in fs.get_file_info(selector):
+            for found in _content_of(fs, bucket + entry["file_key"], recursive):
                 name = found.path.removeprefix(bucket)
                 if found.is_file:
                     key = self.original_name(name)
@@ -75,48 +88,43 @@ class ObjectStore:
                 elif not recursive:
                     yield {**entry, "file_key": name}
 
-    def look_up(self, files: Iterable[dict], retry_pause_sec: float) -> Iterator[dict]:
-        """Give each file's size or error. Failures wait together, so they do not hold up one another."""
-        while files:
-            failed = []
-            for file in files:
-                try:
-                    with self._open(file) as stream:
-                        yield {**file, "size_bytes": stream.size()}
-                except OSError as error:
-                    if file["retries"] > 0:
-                        failed.append({**file, "retries": file["retries"] - 1})
-                    else:
-                        yield {**file, "error_text": f"{type(error).__name__}: {error}"}
-            files = failed
-            time.sleep(retry_pause_sec if failed else 0)
+    def look_up(self, files: Iterable[dict]) -> Iterator[dict]:
+        """Add each file's `size_bytes`."""
+        for file in files:
+            with _noting_errors(file), self._open(file) as stream:
+                file["size_bytes"] = stream.size()
+            yield file
 
     def read(self, files: Iterable[dict], block_bytes: int | None = None) -> Iterator[dict]:
-        """Add the `content` of each file, or of its block `block_no`; None if it cannot be read."""
-        for file in files:
-            try:
-                with self._open(file) as stream:
-                    if block_bytes:
-                        stream.seek(file["block_no"] * block_bytes)
-                    fits = (block_bytes or stream.size()) <= _MAX_VALUE_BYTES
-                    content = stream.read(block_bytes) if fits else None
-            except OSError as error:
-                logging.getLogger(__name__).info("Cannot read %s: %s", file["file_key"], error)
-                content = None
-            yield {**file, "content": content}
+        """Add the `content` of each file, or of its block `block_no`."""
+        for file in map(dict, files):
+            with _noting_errors(file):
+                file["content"] = self.fetch(file, block_bytes)
+            yield file
 
     def move(self, files: Iterable[dict], folder: str) -> Iterator[dict]:
-        """Move files into a folder below the root, giving those that were still there to be moved."""
-        fs, root = self.location
-        create_folder = cache(fs.create_dir)
+        """Move files into a folder below the root, and give those that could not be. One that is gone is no error."""
+        create_folder = cache(self.location[0].create_dir)
         for file in files:
-            try:
-                name = self.name_of(file)
-                create_folder(f"{root}/{folder}/{name}".rpartition("/")[0])
-                fs.move(f"{root}/{name}", f"{root}/{folder}/{name}")
-            except FileNotFoundError:
-                continue
-            yield file
+            with _noting_errors(file), suppress(FileNotFoundError):
+                target = f"{self.location[1]}/{folder}/{self.name_of(file)}"
+                create_folder(target.rpartition("/")[0])
+                self.take_away(file, target)
+            if "error_text" in file:
+                log.warning("Cannot clear %s: %s", file["file_key"], file["error_text"])
+                yield file
+
+    def fetch(self, file: dict, block_bytes: int | None) -> bytes:
+        """One file's bytes, or those of one of its blocks."""
+        with self._open(file) as stream:
+            if block_bytes:
+                stream.seek(file["block_no"] * block_bytes)
+            return stream.read(block_bytes)
+
+    def take_away(self, file: dict, target: str) -> None:
+        """Move one file out of its bucket."""
+        fs, root = self.location
+        fs.move(f"{root}/{self.name_of(file)}", target)
 
     def _stored_as(self, name: str) -> str:
         if not self.encoded:
@@ -126,3 +134,26 @@ class ObjectStore:
     def _open(self, file: dict) -> pa.NativeFile:
         fs, root = self.location
         return fs.open_input_file(f"{root}/{self.name_of(file)}")
+
+
+def _content_of(fs: arrow_fs.FileSystem, path: str, recursive: bool) -> Iterator[arrow_fs.FileInfo]:
+    """A file itself, or what lies in a folder.
+
+    A mounted file system can stream bare names. Looking at each of them is the costly part, and is left to the
+    next step, so that all tasks share even one huge folder.
+    """
+    if (itself := fs.get_file_info(path)).is_file:
+        yield itself
+    elif isinstance(fs, arrow_fs.LocalFileSystem) and not recursive:
+        with suppress(FileNotFoundError), os.scandir(path) as entries:
+            yield from (arrow_fs.FileInfo(entry.path) for entry in entries)
+    else:
+        yield from fs.get_file_info(arrow_fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+
+
+@contextmanager
+def _noting_errors(file: dict) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        file["error_text"] = describe(error)

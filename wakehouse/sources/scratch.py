@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -66,6 +67,13 @@ class Scratch:
         rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_in_pages(self, rows: DataFrame, page_rows: int) -> Iterator[DataFrame]:
+        """Write the rows, and return them in one or more pages of at most so many."""
+        path, reader = self.new_folder(), self._spark.read.schema(rows.schema)
+        rows.hint("rebalance").write.options(maxRecordsPerFile=page_rows, **NO_SUCCESS_MARKER).parquet(path)
+        names = sorted(file.rpartition("/")[2] for file in reader.parquet(path).inputFiles())
+        return (reader.parquet(f"{path}/{name}") for name in names)
+
     def keep_and_measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Like `keep`, and in the same pass evaluate aggregates over the rows and count them, as "rows"."""
         seen, aggregates = Observation(), {"rows": F.count("*"), **aggregates}

@@ -5,41 +5,45 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
+from time import sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakehouse.functions.times import WEEK, seconds_span, within_seconds
+from wakehouse.functions.times import on_days, touched_days, weeks_of
+from wakehouse.ingest.batch import DUPLICATE
 from wakehouse.ingest.loader import Loader
 from wakehouse.ingest.messages import RETRY_LIMIT, decode
-from wakehouse.ingest.records import LANDED_FILE, OK, Volume
+from wakehouse.ingest.records import LANDED_FILE, OK, Volume, spread_files
 from wakehouse.ingest.registry import entries_uploaded_in, upload_hours
-from wakehouse.operators.joins import narrow_to, not_in, with_flag
+from wakehouse.operators.joins import narrow_to, not_in
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.landing import DEFAULT_BUCKET
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Snapshot, Transaction
-from wakehouse.streaming.runner import start_stream
+from wakehouse.streaming.landing import LOADED_TABLES
+from wakehouse.streaming.runner import Upkeep, start_stream
 from wakehouse.tables import FILE_ATTEMPTS, FILE_MESSAGES, MEASUREMENTS, QUARANTINE, REGISTRY, Table
 
 HANDLED_MESSAGES = replace(FILE_MESSAGES, columns={**FILE_MESSAGES.columns, "file_key": "string", "outcome": "string"})
 DEAD_LETTERS = Table("dead_letters", {**FILE_MESSAGES.columns, "error_text": "string"})
+_LOGS = (HANDLED_MESSAGES, FILE_ATTEMPTS, DEAD_LETTERS)
 
 # What became of a file. Where several messages name it, the first of these that applies to any counts.
-OUTCOMES = ("loaded", "duplicate", "rejected", "not_found", "unreadable")
+OUTCOMES = ("loaded", "duplicate", "rejected", "failed", "not_found", "unreadable")
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One batch of distinct messages with their `bucket_name` and `file_key`, and the times that they span."""
+    """One batch of distinct messages with their `bucket_name` and `file_key`, and the times that they touch."""
 
     messages: DataFrame
     received_at: datetime
     count: int
     upload_hours: list[int]
-    enqueued_sec: list[int]
+    enqueued_days: list[int]
 
     @classmethod
     def of(cls, messages: DataFrame, default_bucket: str, scratch: Scratch) -> Delivery:
@@ -48,7 +52,7 @@ class Delivery:
         decoded, seen = scratch.keep_and_measure(
             decode(messages.distinct(), ["bucket_name", "file_key"], default_bucket),
             upload_hours=upload_hours(),
-            enqueued=seconds_span("enqueued_at"),
+            enqueued=touched_days("enqueued_at"),
         )
         return cls(decoded, received_at, seen["rows"], seen["upload_hours"], seen["enqueued"])
 
@@ -58,9 +62,8 @@ class Delivery:
 
     def not_handled_in(self, stored: Snapshot) -> DataFrame:
         """The messages that are no copies of handled ones. A copy has the same time, so only that is searched."""
-        first, last = self.enqueued_sec
-        handled = stored.read(FILE_MESSAGES, range(first // WEEK, last // WEEK + 1))
-        handled = self.narrow(handled.where(within_seconds("enqueued_at", first, last)), "message_id")
+        handled = stored.read(FILE_MESSAGES, weeks_of(self.enqueued_days))
+        handled = self.narrow(handled.where(on_days("enqueued_at", self.enqueued_days)), "message_id")
         return not_in(self.messages, handled, ["message_id"])
 
     def narrow(self, rows: DataFrame, key: str = "file_key") -> DataFrame:
@@ -72,10 +75,10 @@ class Delivery:
 class Consumer:
     """Works off a stream of messages, a batch at a time. Consumers that share a warehouse need their own names.
 
-    A message is done when its row in HANDLED_MESSAGES is published, which happens in one transaction with
-    the rows of its file. One whose file cannot be fetched is tried again until its retry count reaches
-    `retry_limit`, and then goes to DEAD_LETTERS with its error. Every try is noted in FILE_ATTEMPTS, with the
-    times of its batch, so that the reports on queue and deliveries work on the warehouse.
+    A try fetches, writes and clears a message's file. A message whose try fails at any of these steps is tried
+    again until its retry count reaches `retry_limit`, and then goes to DEAD_LETTERS with its last error. Every try is
+    noted in FILE_ATTEMPTS with its own error. A message is done when its row in HANDLED_MESSAGES is published, which
+    happens last; after a stop before that, its file is found registered.
     """
 
     loader: Loader
@@ -83,56 +86,63 @@ class Consumer:
     default_bucket: str = DEFAULT_BUCKET
     retry_pause_sec: float = 1.0
     name: str = "consumer"
+    upkeep: Upkeep = Upkeep()
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start consuming a stream with the columns of FILE_MESSAGES."""
-        return start_stream(messages, self.loader.warehouse, self.name, lambda rows, _no: self.handle(rows), every)
+        warehouse, upkeep = self.loader.warehouse, replace(self.upkeep, tables=(*LOADED_TABLES, *_LOGS))
+        return start_stream(messages, warehouse, self.name, lambda rows, _no: self.handle(rows), every, upkeep)
 
     def handle(self, messages: DataFrame) -> None:
-        """Deal with one batch of messages. Handling a message again changes nothing."""
-        warehouse, spark = self.loader.warehouse, self.loader.warehouse.spark
-        with Scratch(spark) as scratch:
+        """Deal with one batch of messages. Failures wait together, and handling a message again changes nothing."""
+        warehouse = self.loader.warehouse
+        goes_again = F.isnotnull("error_text") & (F.col("retries") < self.retry_limit)
+        with Scratch(warehouse.spark) as scratch:
             delivery, seen = Delivery.of(messages, self.default_bucket, scratch), warehouse.snapshot()
-            sought = scratch.keep(self._look_up(delivery, seen))
-            batch = self.loader.read(sought.where(F.isnotnull("size_bytes")), seen, scratch)
-
-            def settle(tx: Transaction) -> None:
-                files = _file_outcomes(
-                    sought,
-                    batch.outcomes,
-                    registered_since=delivery.narrow(tx.base.read_added(REGISTRY, seen)),
-                    quarantined=delivery.entries_in(tx.base, QUARANTINE),
-                )
-                handled = delivery.not_handled_in(tx.base).join(files, F.expr("file_key <=> named_file"))
-                self._record(tx, scratch.keep(handled), delivery.received_at)
-
-            warehouse.transact(lambda tx: run_together(spark, [partial(batch.write, tx), partial(settle, tx)]))
-            batch.clear_landing()
-
-    def _look_up(self, delivery: Delivery, seen: Snapshot) -> DataFrame:
-        """Look for each file once, however many messages name it. Nobody waits for one that is `registered`."""
-        retries_left = self.retry_limit - _retries_so_far()
-        wanted = delivery.messages.groupBy(*LANDED_FILE).agg(F.max(retries_left).alias("retries"))
-        wanted = with_flag(wanted, delivery.entries_in(seen, REGISTRY), "file_key", "registered")
-        wanted = wanted.withColumn("retries", F.expr("IF(registered, 0, retries)"))
+            pending, tries = delivery.not_handled_in(seen).withColumn("retries", _retries_so_far()), []
+            while True:
+                tried = self._try(pending, delivery, scratch)
+                tried, found = scratch.keep_and_measure(tried, again=F.count_if(goes_again))
+                tries.append(tried)
+                if not found["again"]:
+                    break
+                sleep(self.retry_pause_sec)
+                pending = tried.where(goes_again).select(*pending.columns).withColumn("retries", F.col("retries") + 1)
+            warehouse.transact(lambda tx: self._record(tx, stack(*tries), seen))
+
+    def _try(self, pending: DataFrame, delivery: Delivery, scratch: Scratch) -> DataFrame:
+        """Try each message once, and add its `outcome`, its `error_text` and the times of the try."""
+        started_at, seen = datetime.now(UTC), self.loader.warehouse.snapshot()
         tasks = Volume(files=delivery.count, total_bytes=0, largest_bytes=0).tasks(seen.spark)
-        return self.loader.landing.look_up(wanted.repartition(tasks, *LANDED_FILE), self.retry_pause_sec)
-
-    def _record(self, tx: Transaction, handled: DataFrame, started_at: datetime) -> None:
-        failed, first_try = F.isnotnull("error_text"), _retries_so_far()
-        last_try = F.greatest(first_try, F.when(failed, self.retry_limit))
-        attempts = handled.withColumn("retry_count", F.explode(F.sequence(first_try, last_try))).withColumns(
+        wanted = spread_files(pending.select(*LANDED_FILE).distinct(), tasks)
+        sought, found = scratch.keep_and_measure(self.loader.landing.look_up(wanted), files=F.count("size_bytes"))
+        evidence = [
+            sought.selectExpr("file_key", "error_text", "IF(file_key IS NULL, 'unreadable', 'not_found') AS outcome"),
+            delivery.entries_in(seen, REGISTRY).selectExpr("file_key", "'duplicate' AS outcome"),
+            delivery.entries_in(seen, QUARANTINE).selectExpr("file_key", "'rejected' AS outcome"),
+        ]
+        if found["files"]:
+            results = self.loader.try_each(sought.where(F.isnotnull("size_bytes")), seen, scratch)
+            outcome = f"decode(verdict, NULL, 'failed', '{OK}', 'loaded', '{DUPLICATE}', 'duplicate', 'rejected')"
+            evidence.append(results.selectExpr("file_key", "error_text", f"{outcome} AS outcome"))
+        tried = pending.join(_file_outcomes(stack(*evidence)), F.expr("file_key <=> named_file")).drop("named_file")
+        return tried.withColumns({"started_at": F.lit(started_at), "finished_at": F.lit(datetime.now(UTC))})
+
+    def _record(self, tx: Transaction, tries: DataFrame, seen: Snapshot) -> None:
+        """Note all tries of the messages that no other consumer has handled since `seen`."""
+        tries = not_in(tries, tx.base.read_added(FILE_MESSAGES, seen), ["message_id"])
+        attempts = tries.withColumns(
             {
-                "attempt_id": F.xxhash64("message_id", "retry_count"),
+                "attempt_id": F.xxhash64("message_id", "retries"),
                 "worker_id": F.lit(self.name),
-                "started_at": F.lit(started_at),
-                "finished_at": F.current_timestamp(),
+                "retry_count": F.col("retries"),
             }
         )
+        exhausted = F.isnotnull("error_text") & (F.col("retries") >= self.retry_limit)
         outputs = {
-            HANDLED_MESSAGES: handled,
+            HANDLED_MESSAGES: tries.groupBy(*FILE_MESSAGES.columns, "file_key").agg(_best_outcome()),
             FILE_ATTEMPTS: attempts,
-            DEAD_LETTERS: handled.where(failed).withColumn("retry_count", last_try).hint("rebalance"),
+            DEAD_LETTERS: attempts.where(exhausted).hint("rebalance"),
         }
         run_together(tx.base.spark, [partial(tx.append, *output) for output in outputs.items()])
 
@@ -152,24 +162,39 @@ def outcome_per_file(stored: Snapshot) -> DataFrame:
     )
 
 
-def _file_outcomes(
-    sought: DataFrame, read: DataFrame, registered_since: DataFrame, quarantined: DataFrame
-) -> DataFrame:
-    """The `outcome` of each `named_file` of a batch, null standing for no file, and the `error_text` of failures."""
-    before_reading = "IF(registered, 'duplicate', IF(file_key IS NULL, 'unreadable', 'not_found'))"
-    evidence = stack(
-        sought.selectExpr("file_key", "error_text", f"{before_reading} AS outcome"),
-        read.selectExpr("file_key", f"IF(verdict = '{OK}', 'loaded', 'rejected') AS outcome"),
-        registered_since.selectExpr("file_key", "'duplicate' AS outcome"),
-        quarantined.selectExpr("file_key", "'rejected' AS outcome"),
+def tries_per_file(stored: Snapshot) -> DataFrame:
+    """For each tried file whether it is done or a dead letter, its tries, its last error and its rows in the table."""
+    attempts = stored.read(FILE_ATTEMPTS).select("file_key", "attempt_id", "started_at", "error_text")
+    dead = decode(stored.read(DEAD_LETTERS), ["file_key"]).select("file_key", F.lit(True).alias("dead"))
+    rows = stored.read(MEASUREMENTS).select("file_key", F.lit(True).alias("stored"))
+    return (
+        stack(attempts, dead, rows)
+        .groupBy("file_key")
+        .agg(
+            F.expr("IF(count(dead) > 0, 'dead_letter', 'done') AS outcome"),
+            F.count("attempt_id").alias("tries"),
+            F.expr("max_by(error_text, started_at) FILTER (WHERE error_text IS NOT NULL) AS last_error"),
+            F.count("stored").alias("table_rows"),
+        )
+        .where("tries > 0")
     )
-    error_text = """CASE outcome
-        WHEN 'unreadable' THEN 'SchemaError: the message names no file'
-        WHEN 'not_found' THEN coalesce(error_text, 'OSError: the file was there but could not be read') END"""
+
+
+def _file_outcomes(evidence: DataFrame) -> DataFrame:
+    """The `outcome` of each `named_file` of a try, null standing for no file, and the `error_text` if it failed.
+
+    That a file is not found is an error only if nothing else is known about it.
+    """
+    error_text = """CASE outcome WHEN 'unreadable' THEN 'SchemaError: the message names no file'
+                                 WHEN 'not_found' THEN any_error ELSE failure END"""
     return (
         evidence.groupBy(F.col("file_key").alias("named_file"))
-        .agg(_best_outcome(), F.max("error_text").alias("error_text"))
-        .withColumn("error_text", F.expr(error_text))
+        .agg(
+            F.max("error_text").alias("any_error"),
+            F.expr("max(IF(outcome = 'failed', error_text, NULL)) AS failure"),
+            _best_outcome(),
+        )
+        .select("named_file", "outcome", F.expr(error_text).alias("error_text"))
     )
 
 

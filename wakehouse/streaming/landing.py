@@ -2,38 +2,58 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql.streaming import StreamingQuery
 
+from wakehouse.ingest.batch import LOAD_LOG
+from wakehouse.ingest.bronze import BRONZE
 from wakehouse.ingest.loader import Loader
-from wakehouse.streaming.runner import start_stream
+from wakehouse.sources.scratch import Scratch
+from wakehouse.streaming.runner import Upkeep, start_stream
+from wakehouse.tables import MEASUREMENTS, QUARANTINE, REGISTRY
 
 FILES_PER_BATCH = 10_000
+LOADED_TABLES = (MEASUREMENTS, REGISTRY, QUARANTINE, BRONZE, LOAD_LOG)
 
 
-def start_loading(loader: Loader, files_per_batch: int = FILES_PER_BATCH, every: str | None = None) -> StreamingQuery:
+def start_loading(
+    loader: Loader, files_per_batch: int = FILES_PER_BATCH, every: str | None = None, upkeep: Upkeep = Upkeep()
+) -> StreamingQuery:
     """Load files as they appear, a limited number at a time. Each batch notes its figures in the load log.
 
     There is no watermark: a record is loaded however old it is. A batch that is repeated after a stop finds
     its files registered, and adds nothing.
     """
-    files = loader.landing.watch(files_per_batch)
-    return start_stream(files, loader.warehouse, "landing", lambda listing, _batch_no: loader.load(listing), every)
+    files, upkeep = loader.landing.watch(files_per_batch), replace(upkeep, tables=LOADED_TABLES)
+    return start_stream(files, loader.warehouse, "landing", lambda listing, _no: loader.load(listing), every, upkeep)
+
+
+def sweep(loader: Loader, files_per_batch: int = FILES_PER_BATCH) -> None:
+    """Load everything that lies in the landing area now, a limited number of files at a time."""
+    with Scratch(loader.warehouse.spark) as scratch:
+        for page in scratch.keep_in_pages(loader.landing.listing(), files_per_batch):
+            loader.load(page)
 
 
 def watch_landing(
-    loader: Loader, files_per_batch: int = FILES_PER_BATCH, every: str | None = None, sweep_every_sec: float = 600
+    loader: Loader,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    sweep_every_sec: float = 600,
+    upkeep: Upkeep = Upkeep(),
 ) -> None:
     """Run `start_loading` until the folder is worked off or, with an interval in `every`, until stopped.
 
-    The stream offers each file once, and never an empty or hidden one. A batch load of whatever is left
-    therefore sweeps up now and then, and at the end.
+    The stream offers each file once, and never an empty or hidden one. Whatever is left is therefore swept up
+    now and then, and at the end.
     """
-    stream = start_loading(loader, files_per_batch, every)
+    stream = start_loading(loader, files_per_batch, every, upkeep)
     try:
         ended = False
         while not ended:
             ended = stream.awaitTermination(sweep_every_sec)
             if ended or not stream.status["isDataAvailable"]:
-                loader.load()
+                sweep(loader, files_per_batch)
     finally:
         stream.stop()

@@ -1,23 +1,25 @@
 """Stored tables that follow a stream of measurements.
 
-Ships deliver days late and their clocks jump by years, so none of these streams has a watermark. Spark's
-state holds one row per hour or per ship; sessions, which grow with the data, are kept in their table instead.
+Ships deliver days late and their clocks jump by years, so none of these streams has a watermark. Without one,
+Spark's state would never shrink, so each batch is reduced to totals and merged into the table itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakehouse.analytics.cards import latest_positions
-from wakehouse.functions.times import DAY, HOUR, WEEK, slot_no, slot_start
+from wakehouse.functions.times import DAY, HOUR, slot_no, slot_start
 from wakehouse.operators.intervals import merge_spans, slot_spans
-from wakehouse.sources.changes import follow
+from wakehouse.sources.changes import Follower
 from wakehouse.sources.scratch import Scratch
-from wakehouse.sources.warehouse import Warehouse
-from wakehouse.streaming.runner import start_stream, start_upserts, transact_once
-from wakehouse.tables import MEASUREMENTS, OTHER_PARTITION, Partitioning, Table
+from wakehouse.sources.warehouse import Snapshot, Transaction, Warehouse
+from wakehouse.streaming.runner import Source, start_stream, start_upserts, transact_once
+from wakehouse.tables import MEASUREMENTS, Partitioning, Table
 
 HOURLY_COUNTS = Table(
     "hourly_counts",
@@ -39,79 +41,85 @@ LATEST_POSITIONS = Table(
     sort_by=("source_id",),
 )
 
-
-def _only_week() -> Column:
-    """The week in which a session lies, or null for the few that run from one week into another."""
-    return F.when(slot_no("first_ts", WEEK) == slot_no("last_ts", WEEK), slot_no("first_ts", WEEK))
-
-
 REPORTING_SESSIONS = Table(
     "reporting_sessions",
     {"source_id": "string", "first_ts": "timestamp", "last_ts": "timestamp", "readings": "bigint"},
-    Partitioning("session_week", _only_week),
+    Partitioning("end_day", lambda: slot_no("last_ts", DAY)),
     sort_by=("source_id", "first_ts"),
 )
 
+# The stored tables also have what it takes to merge more rows into them.
+_HOURLY_TOTALS = replace(HOURLY_COUNTS, columns={**HOURLY_COUNTS.columns, "speeds": "bigint", "speed_sum": "double"})
+_POSITIONS = replace(LATEST_POSITIONS, columns={**LATEST_POSITIONS.columns, "recorded_at": "timestamp"})
 
-def start_hourly_counts(measurements: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+
+def start_hourly_counts(measurements: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep HOURLY_COUNTS up to date: records and speed per UTC hour, corrected by every late record."""
-    hours = (
-        measurements.where(F.col("event_ts").isNotNull())
-        .groupBy(slot_start("event_ts", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("records"),
-            F.avg("speed_knots").alias("avg_speed"),
-            F.max("speed_knots").alias("max_speed"),
-        )
-    )
-    return start_upserts(hours, warehouse, HOURLY_COUNTS, ["hour_start"], every)
-
-
-def start_latest_positions(
-    measurements: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+
+    def combine(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("records", "speeds", "speed_sum"))
+        hours = totals.groupBy("hour_start").agg(*sums, F.max("max_speed").alias("max_speed"))
+        return hours.withColumn("avg_speed", F.try_divide("speed_sum", "speeds"))
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        speed, timed = F.col("speed_knots"), rows.where(F.isnotnull("event_ts"))
+        totals = {"records": F.lit(1), "speeds": speed.isNotNull().cast("int"), "speed_sum": speed, "max_speed": speed}
+        return combine(timed.withColumns({"hour_start": slot_start("event_ts", HOUR), **totals}))
+
+    return start_upserts(measurements, warehouse, _HOURLY_TOTALS, summarize, combine, every)
+
+
+def start_latest_positions(measurements: Source, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep LATEST_POSITIONS up to date: each ship's newest position, which a late file never sets back."""
-    positions = latest_positions(measurements).select(*LATEST_POSITIONS.columns)
-    return start_upserts(positions, warehouse, LATEST_POSITIONS, ["source_id"], every)
+
+    def combine(positions: DataFrame) -> DataFrame:
+        return latest_positions(positions, F.sum("positions_seen"))
+
+    return start_upserts(measurements, warehouse, _POSITIONS, latest_positions, combine, every)
 
 
 def start_reporting_sessions(
-    measurements: DataFrame, warehouse: Warehouse, pause_sec: int = 900, every: str | None = None
+    measurements: Source, warehouse: Warehouse, pause_sec: int = 900, every: str | None = None
 ) -> StreamingQuery:
     """Keep REPORTING_SESSIONS up to date: the stretches in which a ship pauses no longer than `pause_sec`.
 
-    A batch is reduced to spans, which are merged with the stored sessions of the weeks that they can reach.
-    So a late file joins the sessions on both its sides, and other weeks are neither read nor rewritten.
+    A batch is reduced to spans, which are merged with the stored sessions of the days that they can reach.
+    So a late file joins the sessions on both its sides, and other days are not rewritten.
     """
     ship, table = ["source_id"], REPORTING_SESSIONS
-    first_week = F.floor((F.unix_seconds("first_ts") - pause_sec) / WEEK)
-    last_week = F.floor((F.unix_seconds("last_ts") + pause_sec) / WEEK)
-    reach = F.flatten(F.collect_set(F.sequence(first_week, last_week)))
+    first_day = F.floor((F.unix_seconds("first_ts") - pause_sec) / DAY)
+    last_day = F.floor((F.unix_seconds("last_ts") + pause_sec) / DAY)
+    reach = F.array_distinct(F.flatten(F.collect_set(F.sequence(first_day, last_day))))
 
     def handle_batch(rows: DataFrame, batch_no: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             spans = slot_spans(rows, ship, "event_ts", pause_sec).drop("slot")
-            spans, seen = scratch.keep_and_measure(spans, weeks=reach)
-            weeks = {*seen["weeks"], OTHER_PARTITION}
+            spans, seen = scratch.keep_and_measure(spans, days=reach)
 
-            def merge(sessions: DataFrame) -> DataFrame:
-                return merge_spans(sessions.unionByName(spans), ship, pause_sec)
+            def merge(tx: Transaction) -> None:
+                days = _end_days_of_sessions_on(seen["days"], tx.base)
+                tx.update(table, days, lambda sessions: merge_spans(sessions.unionByName(spans), ship, pause_sec))
 
             if seen["rows"]:
-                transact_once(warehouse, table.name, batch_no, lambda tx: tx.update(table, weeks, merge))
+                transact_once(warehouse, table.name, batch_no, merge)
 
-    return start_stream(measurements.select(*ship, "event_ts"), warehouse, table.name, handle_batch, every)
+    return start_stream(measurements, warehouse, table.name, handle_batch, every)
 
 
 def follow_measurements(warehouse: Warehouse, every: str | None = None) -> list[StreamingQuery]:
     """Keep all three tables up to date with what is loaded into the warehouse that holds them."""
-
-    def loaded(follower: Table, *columns: str) -> DataFrame:
-        return follow(warehouse, MEASUREMENTS, follower.name, ["event_ts", *columns])
-
-    position = ("source_id", "latitude", "longitude", "speed_knots", "recorded_at")
-    return [
-        start_hourly_counts(loaded(HOURLY_COUNTS, "speed_knots"), warehouse, every),
-        start_latest_positions(loaded(LATEST_POSITIONS, *position), warehouse, every),
-        start_reporting_sessions(loaded(REPORTING_SESSIONS, "source_id"), warehouse, every=every),
-    ]
+    starts = {
+        HOURLY_COUNTS.name: start_hourly_counts,
+        LATEST_POSITIONS.name: start_latest_positions,
+        REPORTING_SESSIONS.name: start_reporting_sessions,
+    }
+    return [start(Follower(warehouse, name, [MEASUREMENTS]), warehouse, every=every) for name, start in starts.items()]
+
+
+def _end_days_of_sessions_on(days: list[int], stored: Snapshot) -> set[int]:
+    """The given days, and those on which a session ends that runs through one of them."""
+    later = stored.read(REPORTING_SESSIONS, range(min(days) + 1, 1 << 31))
+    begun = later.where(F.col("first_ts") < F.timestamp_seconds(F.lit((max(days) + 1) * DAY)))
+    first, last = slot_no("first_ts", DAY), slot_no("last_ts", DAY)
+    running = begun.where((first < last) & F.exists(F.lit(days), lambda day: day.between(first, last)))
+    return {*days, *running.agg(F.collect_set(last)).first()[0]}

@@ -1,25 +1,26 @@
 """Live consumer lag: how long each delivery's message waited in the queue.
 
 A stream-stream join would either drop late rows at a watermark or hold both streams in state for ever. Here
-both sides are kept in weekly folders of the warehouse, and a batch reads only the times that it can match.
+both sides are kept in weekly folders of the warehouse, and a batch reads only the days that it can match.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakehouse.functions.times import DAY, MICROS_PER_SECOND, WEEK, micros_between, seconds_span, within_seconds
+from wakehouse.functions.times import DAY, MICROS_PER_SECOND, micros_between, on_days, touched_days, weeks_of
 from wakehouse.operators.joins import narrow_to
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
-from wakehouse.sources.changes import follow
+from wakehouse.sources.changes import Follower
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction, Warehouse
-from wakehouse.streaming.runner import start_stream, transact_once
+from wakehouse.streaming.runner import Source, Upkeep, start_stream, transact_once
 from wakehouse.tables import FILE_ATTEMPTS, FILE_MESSAGES, Table, weekly
 
 _IDENTITY = {"attempt_id": "bigint", "message_id": "bigint", "worker_id": "string"}
@@ -45,19 +46,32 @@ def start_queue_waits(
 
     It does not matter which of the two arrives first, how much later the other comes, or how often.
     """
-    arrivals = stack(
+    return _start_matching(_arrivals(messages, attempts), warehouse, max_wait_sec, every)
+
+
+def follow_deliveries(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep QUEUE_WAITS up to date with the messages and attempts that consumers note in the same warehouse."""
+    arrivals = Follower(warehouse, QUEUE_WAITS.name, [FILE_MESSAGES, FILE_ATTEMPTS], _arrivals)
+    return _start_matching(arrivals, warehouse, DAY, every)
+
+
+def _arrivals(messages: DataFrame, attempts: DataFrame) -> DataFrame:
+    return stack(
         attempts.selectExpr(*_IDENTITY, "started_at AS moment"),
         messages.selectExpr("message_id", "enqueued_at AS moment"),
     )
 
+
+def _start_matching(arrivals: Source, warehouse: Warehouse, max_wait_sec: int, every: str | None) -> StreamingQuery:
+    reach = math.ceil(max_wait_sec / DAY)
+
     def handle_batch(rows: DataFrame, batch_no: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            rows, seen = scratch.keep_and_measure(rows, span=seconds_span("moment"))
-            first, last = seen["span"][0] - max_wait_sec, seen["span"][1] + max_wait_sec
+            rows, seen = scratch.keep_and_measure(rows, days=touched_days("moment"))
+            days = {day + step for day in seen["days"] for step in range(-reach, reach + 1)}
 
             def match(tx: Transaction) -> None:
-                earlier = tx.base.read(ARRIVALS, range(first // WEEK, last // WEEK + 1))
-                earlier = earlier.where(within_seconds("moment", first, last))
+                earlier = tx.base.read(ARRIVALS, weeks_of(days)).where(on_days("moment", days))
                 both = stack(narrow_to(earlier, rows, "message_id", seen["rows"]), rows.selectExpr("*", "true is_new"))
                 known = scratch.keep(both.groupBy(*ARRIVALS.columns).agg(F.expr("every(is_new IS TRUE) AS is_new")))
                 outputs = {QUEUE_WAITS: _new_waits(known, max_wait_sec), ARRIVALS: known.where("is_new")}
@@ -66,14 +80,8 @@ def start_queue_waits(
             if seen["rows"]:
                 transact_once(warehouse, QUEUE_WAITS.name, batch_no, match)
 
-    return start_stream(arrivals, warehouse, QUEUE_WAITS.name, handle_batch, every)
-
-
-def follow_deliveries(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep QUEUE_WAITS up to date with the messages and attempts that consumers note in the same warehouse."""
-    messages = follow(warehouse, FILE_MESSAGES, QUEUE_WAITS.name, ["message_id", "enqueued_at"])
-    attempts = follow(warehouse, FILE_ATTEMPTS, QUEUE_WAITS.name, [*_IDENTITY, "started_at"])
-    return start_queue_waits(messages, attempts, warehouse, every=every)
+    upkeep = Upkeep(tables=(ARRIVALS, QUEUE_WAITS))
+    return start_stream(arrivals, warehouse, QUEUE_WAITS.name, handle_batch, every, upkeep)
 
 
 def _new_waits(known: DataFrame, max_wait_sec: int) -> DataFrame:

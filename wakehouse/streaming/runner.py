@@ -2,45 +2,81 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakehouse.session import core_count
+from wakehouse.maintenance.layout import compact
+from wakehouse.maintenance.vacuum import vacuum
+from wakehouse.sources.changes import Follower
 from wakehouse.sources.scratch import Scratch
 from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.tables import Table
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_STATE_PARTITIONS = 8
-_changing_settings = Lock()
+log = logging.getLogger(__name__)
+
+# Any stream of rows, or the rows that are appended to tables of a warehouse.
+Source = DataFrame | Follower
+
+_one_upkeep_at_a_time = Lock()
+
+
+@dataclass(frozen=True)
+class Upkeep:
+    """Keeps a stream's folders and versions from piling up.
+
+    After every so many `batches` it compacts the `tables`, and deletes what this process wrote and nobody has needed
+    for the `retention`, which must outlast any query, load, or pause of a follower.
+    """
+
+    batches: int = 30
+    retention: timedelta = timedelta(days=1)
+    tables: Sequence[Table] = ()
+
+    def after_batch(self, warehouse: Warehouse, batch_no: int) -> None:
+        """Tidy up if it is time. A failure is logged and does not stop the stream, as the next turn makes up for it."""
+        if (batch_no + 1) % self.batches:
+            return
+        try:
+            with _one_upkeep_at_a_time:
+                stored = warehouse.snapshot()
+                for table in self.tables:
+                    if len(stored.folders_of(table)) > 1:
+                        compact(warehouse, table)
+                vacuum(warehouse, self.retention)
+        except Exception:
+            log.warning("The upkeep of %s failed", warehouse.root.uri, exc_info=True)
 
 
 def start_stream(
-    rows: DataFrame,
+    source: Source,
     warehouse: Warehouse,
     name: str,
     handle_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
-    output_mode: str = "append",
+    upkeep: Upkeep = Upkeep(),
 ) -> StreamingQuery:
     """Start a stream whose progress is saved under `name` in the warehouse, so that a new start resumes it.
 
     With an interval such as "30 seconds" in `every`, it runs until it is stopped. Without, it works off
     what is there and ends.
     """
+    follows = isinstance(source, Follower)
+
+    def handle_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        handle_batch(source.rows_of(batch) if follows else batch, batch_no)
+        upkeep.after_batch(warehouse, batch_no)
+
+    writer = (source.versions() if follows else source).writeStream
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.root.path(f"_streams/{name}"))
-        .trigger(**trigger)
-        .foreachBatch(handle_batch)
-        .start()
-    )
+    writer = writer.option("checkpointLocation", warehouse.root.path(f"_streams/{name}")).trigger(**trigger)
+    return writer.foreachBatch(handle_and_tidy).start()
 
 
 def await_streams(streams: Sequence[StreamingQuery]) -> None:
@@ -73,35 +109,26 @@ def transact_once(warehouse: Warehouse, name: str, batch_no: int, job: Callable[
 
 
 def start_upserts(
-    aggregates: DataFrame, warehouse: Warehouse, table: Table, keys: Sequence[str], every: str | None = None
+    source: Source,
+    warehouse: Warehouse,
+    table: Table,
+    summarize: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, rewriting only the partitions whose rows change."""
+    """Keep a table of totals up to date, rewriting only the partitions that a batch touches.
+
+    `summarize` turns a batch into rows of the table, and `combine` merges such rows where they have the same key.
+    """
 
-    def handle_batch(changed: DataFrame, batch_no: int) -> None:
+    def handle_batch(rows: DataFrame, batch_no: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            touched = F.collect_set(table.partitioning.value())
-            changed, seen = scratch.keep_and_measure(changed, partitions=touched)
+            new, seen = scratch.keep_and_measure(summarize(rows), partitions=F.collect_set(table.partitioning.value()))
 
-            def upsert(stored: DataFrame) -> DataFrame:
-                return stored.join(changed, list(keys), "left_anti").unionByName(changed)
+            def upsert(tx: Transaction) -> None:
+                tx.update(table, seen["partitions"], lambda stored: combine(stored.unionByName(new)))
 
             if seen["rows"]:
-                transact_once(warehouse, table.name, batch_no, lambda tx: tx.update(table, seen["partitions"], upsert))
-
-    with _changing_settings, _few_state_partitions(aggregates.sparkSession):
-        return start_stream(aggregates, warehouse, table.name, handle_batch, every, "update")
-
+                transact_once(warehouse, table.name, batch_no, upsert)
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Give streams that start in this block about one state partition per core.
-
-    A stream keeps the shuffle partitions of its first start for good, and saves a file for each in every batch.
-    A setting that suits the whole table would make that thousands of files, for one row per hour or ship.
-    """
-    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, max(_MIN_STATE_PARTITIONS, core_count(spark))))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    return start_stream(source, warehouse, table.name, handle_batch, every)

@@ -34,6 +34,7 @@ class Table:
     `partitioning` names a row's folder. `sub_partitioning` divides the rows more finely without making more
     folders: it is stored as an extra column by which rows are sorted, so that Parquet statistics can skip by it.
     `write_key` names a column whose values only one of two concurrent writers may add.
+    `max_rows_per_file` keeps readers of very long rows from taking too many at once; 0 sets no limit.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Table:
     sub_partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     write_key: str | None = None
+    max_rows_per_file: int = 0
 
     @classmethod
     def shaped_like(cls, name: str, rows: DataFrame) -> Table:
@@ -117,6 +119,14 @@ QUARANTINE = Table(
     write_key="file_key",
 )
 
+# The bytes of quarantined files that are too long for one value. Their entry's raw_text is the `reference`.
+QUARANTINED_PARTS = Table(
+    "quarantined_parts",
+    {"file_key": "string", "reference": "string", "block_no": "bigint", "content": "binary", "first_seen": "timestamp"},
+    BY_UPLOAD_WEEK,
+    max_rows_per_file=16,
+)
+
 LANDING_FILES = Table(
     "landing_files",
     {
