@@ -1,11 +1,12 @@
-"""Maps: readings by place, and anchorage areas."""
+"""Maps: readings by place, anchorage areas, and the tracks of ships."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakehouse.analytics import geo
+from wakehouse.analytics import geo, tracks
 from wakehouse.plans.defaults import output_warehouse
+from wakehouse.plans.sql_parts import micros
 from wakehouse.sources.catalog import read_table
 from wakehouse.tables import MEASUREMENTS
 
@@ -52,3 +53,33 @@ sizes AS (
 SELECT lat_cell, lon_cell, readings, area[1] AS area_lat_cell, area[2] AS area_lon_cell, area_cells, area_ships
 FROM cells JOIN areas USING (lat_cell, lon_cell) JOIN sizes USING (area)
 """
+
+
+def build_ship_tracks(
+    spark: SparkSession, path: str, max_knots: float = 50, max_gap_sec: float = 900, output: str | None = None
+) -> DataFrame:
+    """Store one clean track per ship, and report each day's fixes, impossible jumps and distance from it."""
+    measurements, warehouse = read_table(spark, path, MEASUREMENTS), output_warehouse(spark, output)
+    warehouse.replace(tracks.TRACKS, tracks.ship_tracks(measurements, max_knots, max_gap_sec))
+    return tracks.daily_distances(warehouse.read(tracks.TRACKS))
+
+
+BUILD_SHIP_TRACKS_SQL = f"""
+WITH fixes AS (
+    SELECT source_id, event_ts, radians(latitude) AS north, radians(longitude) AS east FROM measurements
+    WHERE event_ts IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    QUALIFY row_number() OVER (
+        PARTITION BY source_id, event_ts ORDER BY recorded_at DESC, latitude DESC, longitude DESC) = 1),
+legs AS (
+    SELECT source_id, event_ts, {micros("lag(event_ts) OVER track", "event_ts")} / 1e6 AS duration,
+           sin((north - lag(north) OVER track) / 2) ** 2
+           + cos(north) * cos(lag(north) OVER track) * sin((east - lag(east) OVER track) / 2) ** 2 AS haversine
+    FROM fixes WINDOW track AS (PARTITION BY source_id ORDER BY event_ts)),
+judged AS (
+    SELECT *, 2 * 3440.065 * asin(sqrt(if(haversine > 1, 1, haversine))) AS nm, nm * 3600 / duration > 50 AS jump
+    FROM legs)
+SELECT source_id, CAST(event_ts AS DATE) AS event_day, count(*) AS fixes, count(*) FILTER (jump) AS jumps,
+       coalesce(sum(nm) FILTER (NOT jump AND duration <= 900), 0) AS tracked_nm,
+       coalesce(sum(nm) FILTER (NOT jump AND duration > 900), 0) AS bridged_nm
+FROM judged GROUP BY ALL
+"""

@@ -8,11 +8,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wakehouse.maintenance import layout, repair, retention
+from wakehouse.maintenance.backfill import OTHER_NAMES, OtherNames, backfill_values
 from wakehouse.plans.defaults import AS_OF, output_warehouse, working_copy
-from wakehouse.plans.sql_parts import NOW
+from wakehouse.plans.sql_parts import NOW, iso_instant, json_number
 from wakehouse.sources.catalog import open_tables, read_table, read_tables
 from wakehouse.sources.layouts import copied_from
-from wakehouse.tables import LANDING_FILES, LEGACY_MEASUREMENTS, MEASUREMENTS, QUARANTINE, REGISTRY
+from wakehouse.tables import LANDING_FILES, LEGACY_MEASUREMENTS, MEASUREMENTS, QUARANTINE, RAW_RECORDS, REGISTRY
 
 
 def migrate_legacy_table(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
@@ -61,6 +62,35 @@ QUALIFY file_key IS NULL OR recorded_at = min(recorded_at) OVER (PARTITION BY fi
 """
 
 
+def backfill_from_bronze(
+    spark: SparkSession, path: str, other_names: OtherNames = OTHER_NAMES, output: str | None = None
+) -> DataFrame:
+    """Fill in, in a copy of the table, the readings without values from their raw records, and return the copy."""
+    source = open_tables(spark, path)
+    warehouse = working_copy(source, output, MEASUREMENTS)
+    warehouse.transact(lambda tx: backfill_values(tx, source.read(RAW_RECORDS), other_names))
+    return warehouse.read(MEASUREMENTS)
+
+
+BACKFILL_FROM_BRONZE_SQL = f"""
+WITH parsed AS (
+    SELECT file_key, source_id, measurement, {iso_instant("timestamp_text")} AS event_ts, loaded_at, record_no,
+           coalesce({json_number("payload", "lat")}, {json_number("payload", "latitude")}) AS lat,
+           coalesce({json_number("payload", "lon")}, {json_number("payload", "longitude")}) AS lon,
+           coalesce({json_number("payload", "speed_knots")}, {json_number("payload", "speed")}) AS speed
+    FROM (SELECT *, TRY_CAST(values_json AS JSON) AS payload FROM raw_records)),
+best AS (
+    SELECT * FROM parsed WHERE coalesce(lat, lon, speed) IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY file_key, source_id, measurement, event_ts
+        ORDER BY loaded_at DESC, record_no, lat DESC NULLS LAST, lon DESC NULLS LAST, speed DESC NULLS LAST) = 1)
+SELECT file_key, measurement, source_id, event_ts, date, if(blank, lat, latitude) AS latitude,
+       if(blank, lon, longitude) AS longitude, if(blank, speed, speed_knots) AS speed_knots, recorded_at
+FROM (SELECT *, coalesce(latitude, longitude, speed_knots) IS NULL AS blank FROM measurements)
+LEFT JOIN best USING (file_key, source_id, measurement, event_ts)
+"""
+
+
 def rebuild_registry(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """Replace a copy of the registry by one entry per loaded file, and return the new entries."""
     source = open_tables(spark, path)
