@@ -69,7 +69,8 @@ def judge_urls(
         F.struct("*").alias("row"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")
     )
     hosts = host_reputation(rows.select("host"), outcomes, deviations, suffixes)
-    rows = rows.join(hosts.join(_rules_by_host(hosts, rules), "host", "left"), "host")
+    # Spark shares out the pages of a very large host only if the other side is a plain table.
+    rows = rows.join(checkpoint(hosts.join(_rules_by_host(hosts, rules), "host", "left")), "host")
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")
     return (
         rows.withColumn("best", F.expr("array_max(filter(rules, rule -> startswith(path, rule.path)))"))
