@@ -56,7 +56,7 @@ def test_changed_repeated_and_similar_notices(spark):
             3: "Released under the Invented License.",
             4: "This work is licensed under the GNU General Public License, version 9.",
             5: grant[: len(grant) // 2],
-            6: "語 " * 300_000 + "Licensed under CC BY-NC 4.0",
+            6: "語 " * 300_000 + "so it is. Licensed under CC BY-NC 4.0",
         },
     )
     ((name, coverage, spans),) = found[1]

@@ -132,6 +132,8 @@ class _Index:
             score, places = align(notice.tolist(), near.tolist(), diagonal - low, band)
             coverage = len(places) / len(notice)
             if places and coverage >= min_coverage and self._keys[number] in near[places[0] : places[-1] + 1].tobytes():
+                # Words of the notice that are missing count against it, so that a shorter, whole one wins.
+                score += _EDIT * (len(notice) - len(places))
                 yield _Match(number, score, coverage, [low + place for place in places])
                 taken_to = low + places[-1] + 1
 
