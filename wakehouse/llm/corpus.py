@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,21 +12,31 @@ from wakehouse.sources.scratch import Scratch
 
 SPANS = "array<struct<start: int, end: int>>"
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A step's shuffle files go as soon as its table is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a megabyte at a time, so larger batches only take memory, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class Workspace(Scratch):
-    """Scratch tables for a job of many steps. A step's shuffle files go as soon as its table is written."""
+    """Scratch tables for a job of many steps, with settings that suit such steps for as long as the block lasts."""
 
     def __enter__(self) -> Workspace:
-        self._setting_before = prepare(self._spark).conf.get(_RELEASE_SHUFFLES)
-        self._spark.conf.set(_RELEASE_SHUFFLES, "true")
+        self._settings_before = {name: self._spark.conf.get(name) for name in _STEP_SETTINGS}
+        prepare(self._spark)
+        self._apply(_STEP_SETTINGS)
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._spark.conf.set(_RELEASE_SHUFFLES, self._setting_before)
+        self._apply(self._settings_before)
         super().__exit__(*error)
 
+    def _apply(self, settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            self._spark.conf.set(name, value)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session deals a shuffle."""

@@ -78,6 +78,9 @@ class Texts:
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Texts]:
     """The rows of a task, whose `text` must not be null, in blocks of about BLOCK_BYTES."""
+    # Workers are reused, and their allocators would sit on the peak of every earlier task.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for first, count in zip(*runs(starts // BLOCK_BYTES)):
