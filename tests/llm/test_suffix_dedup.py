@@ -28,6 +28,13 @@ def test_exactly_the_bytes_of_earlier_windows_go(spark):
     assert by_id(result) == brute_force(texts, 50)
 
 
+def test_the_result_is_the_same_with_more_buckets_than_a_block_can_fill(spark, monkeypatch):
+    monkeypatch.setattr("wakehouse.llm.exchange.RECORDS_PER_BUCKET", 60)
+    monkeypatch.setattr("wakehouse.llm.exchange._MOST_LOAD", 500)
+    texts = mixed_texts(seed=2)
+    assert by_id(remove_repeated_bytes(documents(spark, texts), whole_characters=False)) == brute_force(texts, 50)
+
+
 @pytest.mark.parametrize(("window", "shard_segments"), [(1, 1_000), (13, 30), (20, 1_000)])
 def test_other_windows_and_crowded_anchors_give_the_same_as_brute_force(spark, window, shard_segments):
     rng = random.Random(window)

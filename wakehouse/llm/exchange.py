@@ -7,31 +7,52 @@ by bucket, and there are so many buckets that each fits a task. `Sieve` keeps fr
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from wakehouse.llm.arrays import least_by_group, runs
 from wakehouse.llm.corpus import shuffle_partitions
 from wakehouse.llm.texts import Texts, binary_column, flat_bytes, text_blocks
 
 RECORDS_PER_BUCKET = 600_000
+# How many buckets' worth of records a task is started for, and how many it is given at most.
+_LEAST_LOAD, _MOST_LOAD = 1 / 64, 8
+# A task holds records back until its packed rows are this full, but never more than so many.
+_RECORDS_PER_ROW, _MOST_WAITING = 64, 1_000_000
 
+# Some records as one array for each of their fields, and one for their `routes`.
+Records = dict[str, np.ndarray]
 
-def bucket_count(spark: SparkSession, records: float) -> int:
-    """Enough buckets for so many records, and for every partition of a shuffle."""
-    return max(math.ceil(records / RECORDS_PER_BUCKET), shuffle_partitions(spark))
+
+@dataclass(frozen=True)
+class Buckets:
+    """A `count` of groups of bounded size, of which each of so many `tasks` takes equally many."""
+
+    count: int
+    tasks: int
+
+    @classmethod
+    def sized_for(cls, spark: SparkSession, records: float, capacity: int | None = None) -> Buckets:
+        """Buckets of up to `capacity` records. There is a task per shuffle partition, unless that is far off."""
+        load = max(records, 1) / (capacity or RECORDS_PER_BUCKET)
+        tasks = max(min(shuffle_partitions(spark), math.ceil(load / _LEAST_LOAD)), math.ceil(load / _MOST_LOAD))
+        return cls(tasks * math.ceil(load / tasks), tasks)
+
+    def group(self, rows: DataFrame) -> GroupedData:
+        """Group rows by their `bucket`. Buckets are dealt out in turn: by hash, some task would get four shares."""
+        return rows.repartitionById(self.tasks, "bucket").groupBy("bucket")
 
 
 @dataclass(frozen=True)
 class Exchange:
-    """Records with the given `fields`, each with its numpy type, on their way to one of so many `buckets`."""
+    """Records with the given `fields`, each with its numpy type, on their way to one of the `buckets`."""
 
     fields: Mapping[str, str]
-    buckets: int
+    buckets: Buckets
 
     @property
     def ddl(self) -> str:
@@ -40,7 +61,8 @@ class Exchange:
 
     def pack(self, routes: np.ndarray, **columns: np.ndarray) -> pa.Table:
         """Packed rows for some records. The upper bits of a record's route, a hash, choose its bucket."""
-        buckets = ((routes >> 32) * np.uint64(self.buckets) >> 32).astype(np.min_scalar_type(self.buckets))
+        count = self.buckets.count
+        buckets = ((routes >> 32) * np.uint64(count) >> 32).astype(np.min_scalar_type(count))
         order = np.argsort(buckets, kind="stable")
         starts, _ = runs(buckets[order])
         packed = {"bucket": buckets[order[starts]].astype(np.int32)}
@@ -50,7 +72,19 @@ class Exchange:
             packed[name] = binary_column(values.view(np.uint8), bounds).cast(pa.binary())
         return pa.table(packed)
 
-    def send(self, texts: DataFrame, records_of: Callable[[Iterator[Texts]], Iterator[pa.Table]]) -> DataFrame:
+    def pack_all(self, parts: Iterable[Records]) -> Iterator[pa.Table]:
+        """Pack several parts at a time where the buckets are so many that one part would make nearly empty rows."""
+        enough, waiting, size = min(_RECORDS_PER_ROW * self.buckets.count, _MOST_WAITING), [], 0
+        for part in parts:
+            waiting.append(part)
+            size += len(part["routes"])
+            if size >= enough:
+                yield self.pack(**_joined(waiting))
+                waiting, size = [], 0
+        if size:
+            yield self.pack(**_joined(waiting))
+
+    def send(self, texts: DataFrame, records_of: Callable[[Iterator[Texts]], Iterator[Records]]) -> DataFrame:
         """Turn documents into packed rows.
 
         Where a sieved record goes depends on what its task saw before. The documents are therefore sorted, so
@@ -58,7 +92,7 @@ class Exchange:
         """
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in records_of(text_blocks(batches)):
+            for rows in self.pack_all(records_of(text_blocks(batches))):
                 yield from rows.to_batches()
 
         return texts.sortWithinPartitions("doc_id").mapInArrow(packed, self.ddl)
@@ -70,7 +104,13 @@ class Exchange:
             columns = {name: flat_bytes(rows[name].combine_chunks())[0] for name in self.fields}
             return reduce(**{name: columns[name].view(kind) for name, kind in self.fields.items()})
 
-        return packed.groupBy("bucket").applyInArrow(unpacked, ddl)
+        return self.buckets.group(packed).applyInArrow(unpacked, ddl)
+
+
+def _joined(parts: list[Records]) -> Records:
+    if len(parts) == 1:
+        return parts[0]
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
 
 class Sieve:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wakehouse.llm.arrays import ODD_B, flat_fields, lists, merge_ranges, mix, runs, spread, window_hashes
 from wakehouse.llm.corpus import SPANS, Workspace, document_bytes, total_bytes
-from wakehouse.llm.exchange import Exchange, Sieve, bucket_count
+from wakehouse.llm.exchange import Buckets, Exchange, Records, Sieve
 from wakehouse.llm.texts import PLAIN_WORDS, Texts, Words, text_blocks
 from wakehouse.sources.scratch import checkpoint
 
@@ -71,7 +71,7 @@ def _levels(texts: DataFrame, work: Workspace, length: int, goal: int | None) ->
     candidates, words = texts, total_bytes(texts) / _BYTES_PER_WORD
     while True:
         spans, seen = work.keep_and_measure(
-            _repeated_spans(candidates, length, goal or length, bucket_count(texts.sparkSession, words)),
+            _repeated_spans(candidates, length, goal or length, Buckets.sized_for(texts.sparkSession, words)),
             words=F.expr("sum(aggregate(spans, 0L, (total, span) -> total + span.end - span.start))"),
         )
         yield length, spans
@@ -81,13 +81,13 @@ def _levels(texts: DataFrame, work: Workspace, length: int, goal: int | None) ->
         length = min(2 * length, goal or math.inf)
 
 
-def _repeated_spans(candidates: DataFrame, length: int, min_words: int, buckets: int) -> DataFrame:
+def _repeated_spans(candidates: DataFrame, length: int, min_words: int, buckets: Buckets) -> DataFrame:
     """One level: bring equal windows together, and send the places of repeated ones back to their documents."""
     decisive = length == min_words
     by_window = Exchange({"key": "u8" if decisive else "u4", "repeated": "?", "doc_id": "i8", "start": "i4"}, buckets)
     by_document = Exchange({"doc_id": "i8", "start": "i4"}, buckets)
 
-    def windows(blocks: Iterator[Texts]) -> Iterator[pa.Table]:
+    def windows(blocks: Iterator[Texts]) -> Iterator[Records]:
         sieve = Sieve()
         for block in blocks:
             words = Words(block, PLAIN_WORDS)
@@ -97,7 +97,7 @@ def _repeated_spans(candidates: DataFrame, length: int, min_words: int, buckets:
             keys = window_hashes(hashes, length, multiplier=ODD_B)[places] if decisive else routes
             repeated, surplus = sieve.repeats(routes)
             routes = np.where(surplus, routes ^ mix(block.doc_ids)[rows], routes)
-            yield by_window.pack(routes, key=keys, repeated=repeated, doc_id=block.doc_ids[rows], start=starts)
+            yield {"routes": routes, "key": keys, "repeated": repeated, "doc_id": block.doc_ids[rows], "start": starts}
 
     def repeated_places(key: np.ndarray, repeated: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> pa.Table:
         _, groups, sizes = np.unique(key, return_inverse=True, return_counts=True)

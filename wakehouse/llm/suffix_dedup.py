@@ -13,7 +13,6 @@ into short overlapping segments such that equal windows always meet in the same
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -34,13 +33,12 @@ from wakehouse.llm.arrays import (
     window_minima,
 )
 from wakehouse.llm.bwt import sort_suffixes
-from wakehouse.llm.corpus import SPANS, Workspace, as_bytes, document_bytes, shuffle_partitions, total_bytes
-from wakehouse.llm.exchange import Exchange, Sieve, bucket_count
+from wakehouse.llm.corpus import SPANS, Workspace, as_bytes, document_bytes, total_bytes
+from wakehouse.llm.exchange import Buckets, Exchange, Records, Sieve
 from wakehouse.llm.texts import Texts, eight_bytes, flat_bytes, slices, text_blocks
 from wakehouse.sources.scratch import checkpoint
 
 _HASHED_AT_ONCE = 1 << 15
-_LEAST_SHARD = 2_000
 
 
 def remove_repeated_bytes(
@@ -95,11 +93,11 @@ def text_without(text: Column, spans: Column) -> Column:
 def _combine_segments(texts: DataFrame, window: int) -> DataFrame:
     """By document, the `copies` of earlier documents' segments, and the `contested` segments that share an anchor."""
     # A new anchor takes over about four times in the length of a window.
-    buckets = bucket_count(texts.sparkSession, total_bytes(texts) * min(1, 4 / window))
+    buckets = Buckets.sized_for(texts.sparkSession, total_bytes(texts) * min(1, 4 / window))
     place = {"doc_id": "i8", "start": "i4", "windows": "u1", "anchor": "i4", "copy": "?"}
     by_anchor, by_document = Exchange({**place, "digest": "u8", "shared": "?"}, buckets), Exchange(place, buckets)
 
-    def segments(blocks: Iterator[Texts]) -> Iterator[pa.Table]:
+    def segments(blocks: Iterator[Texts]) -> Iterator[Records]:
         digests_seen, anchors_seen = Sieve(), Sieve()
         for block in blocks:
             rows, starts, windows, anchors, digests = _segments_of(block, window)
@@ -109,7 +107,7 @@ def _combine_segments(texts: DataFrame, window: int) -> DataFrame:
             shared[~copy], settled[~copy] = anchors_seen.repeats(anchors[~copy])
             routes = np.where(settled, anchors ^ mix(doc_ids), anchors)
             place = {"doc_id": doc_ids, "start": starts, "windows": windows, "anchor": anchors, "copy": copy}
-            yield by_anchor.pack(routes, digest=digests, shared=shared, **place)
+            yield {"routes": routes, "digest": digests, "shared": shared, **place}
 
     def judge(digest: np.ndarray, shared: np.ndarray, **place: np.ndarray) -> pa.Table:
         twins = np.unique(digest, return_inverse=True)[1]
@@ -188,15 +186,12 @@ def _match_segments(segments: DataFrame, work: Workspace, window: int, shard_seg
         segments, seen = work.keep_and_measure(split, total=F.approx_count_distinct("bytes"))
         total = seen["total"]
 
-    for_every_task = min(shuffle_partitions(segments.sparkSession), total // _LEAST_SHARD)
-    shards = max(math.ceil(total / shard_segments), for_every_task, 1)
-    distinct = segments.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"), "bytes")
+    shards = Buckets.sized_for(segments.sparkSession, total, shard_segments)
+    home = F.pmod("anchor", F.lit(shards.count)).cast("int").alias("bucket")
+    distinct = segments.groupBy(home, "bytes").agg(F.min("doc_id").alias("first_doc"))
     sort_shard = partial(_repeats_in_shard, window=window, folder=work.new_folder())
-    repeats = (
-        distinct.agg(F.min("doc_id").alias("first_doc"))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: sort_shard(shard), "bytes binary, first_doc long, low int, high int")
-    )
+    ddl = "bytes binary, first_doc long, low int, high int"
+    repeats = shards.group(distinct).applyInArrow(lambda shard: sort_shard(shard), ddl)
     first = F.col("doc_id") == F.col("first_doc")
     low, high = F.when(first, F.col("low")).otherwise(0), F.when(first, F.col("high")).otherwise(F.length("bytes"))
     span = F.struct((F.col("start") + low).alias("start"), (F.col("start") + high).alias("end"))
