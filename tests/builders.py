@@ -18,6 +18,7 @@ from wakehouse.tables import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "timestamp": pa.timestamp("us", "UTC"),
     "date": pa.date32(),
     "double": pa.float64(),

@@ -19,7 +19,7 @@ from wakehouse.sources.landing import LandingArea
 from wakehouse.sources.warehouse import Transaction, Warehouse
 from wakehouse.streaming.consumer import DEAD_LETTERS
 from wakehouse.streaming.queue_wait import ARRIVALS, QUEUE_WAITS
-from wakehouse.tables import CORE_TABLES, MEASUREMENTS, QUARANTINE, RAW_RECORDS, REGISTRY, weeks_between
+from wakehouse.tables import CORE_TABLES, MEASUREMENTS, RAW_RECORDS, REGISTRY, weeks_between
 
 _APPENDED_TABLES = (*CORE_TABLES, LOAD_LOG, DEAD_LETTERS, ARRIVALS, QUEUE_WAITS)
 
@@ -54,12 +54,10 @@ def apply_retention(
 ) -> DataFrame:
     """Drop old registry and quarantine entries, and count what was kept and dropped."""
     listing = LandingArea(spark, landing).listing()
-
-    def drop_old(tx: Transaction) -> DataFrame:
-        registry, entries = tx.base.read(REGISTRY), tx.base.read(QUARANTINE)
-        return retention.apply_retention(tx, registry, entries, listing, now, timedelta(days=days))
-
-    return Warehouse(spark, warehouse).transact(drop_old).groupBy("table_name").sum("kept_rows", "dropped_rows")
+    counts = Warehouse(spark, warehouse).transact(
+        lambda tx: retention.apply_retention(tx, listing, now, timedelta(days=days))
+    )
+    return counts.groupBy("table_name").sum("kept_rows", "dropped_rows")
 
 
 def expire(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakehouse.functions.file_keys import key_upload_time
@@ -14,46 +16,39 @@ from wakehouse.monitoring.landing import LANDING_LIFETIME, expired_files
 from wakehouse.operators.shapes import stack
 from wakehouse.session import run_together
 from wakehouse.sources.landing import LandingArea
-from wakehouse.sources.layouts import as_given
+from wakehouse.sources.layouts import as_given, balanced
 from wakehouse.sources.scratch import Scratch, checkpoint
 from wakehouse.sources.warehouse import Transaction
-from wakehouse.tables import QUARANTINE, QUARANTINED_PARTS, REGISTRY
+from wakehouse.tables import BY_UPLOAD_WEEK, QUARANTINE, QUARANTINED_PARTS, REGISTRY, Table
 
 
 def apply_retention(
-    tx: Transaction,
-    registry: DataFrame,
-    quarantine: DataFrame,
-    listing: DataFrame,
-    now: datetime,
-    period: timedelta = timedelta(days=30),
+    tx: Transaction, listing: DataFrame, now: datetime, period: timedelta = timedelta(days=30)
 ) -> DataFrame:
-    """Replace registry and quarantine by their entries of the last `period`, and count both kinds per file.
+    """Drop the registry and quarantine entries from before the last `period`, and count both kinds per file.
 
     A registry entry is as old as the upload time in its key. It stays if the key has no such time, or if its
-    file still lies in the landing area, from where it would otherwise be loaded again.
+    file is still in the `listing` of the landing area, from where it would otherwise be loaded again.
+    Only the weeks that lose an entry are rewritten.
     """
-    cutoff = now - period
-    tx.marks[REGISTRY_CUTOFF] = max(int(cutoff.timestamp()), tx.base.marks.get(REGISTRY_CUTOFF, 0))
-    is_old = F.coalesce(key_upload_time(F.col("file_key")) < cutoff, F.lit(False))
-    kept = ~F.col("expired")
     with Scratch(tx.base.spark) as scratch:
-        still_landed = scratch.keep(listing.where(is_old).select("file_key", F.lit(True).alias("landed")).distinct())
-        entries = registry.join(still_landed, "file_key", "left")
-        marked = {
-            REGISTRY: entries.withColumn("expired", is_old & F.isnull("landed")),
-            QUARANTINE: quarantine.withColumn("expired", F.col("first_seen") < cutoff),
-        }
-        counts = (
-            stack(*(rows.withColumn("table_name", F.lit(table.name)) for table, rows in marked.items()))
-            .groupBy("table_name", "file_key")
-            .agg(F.count_if(kept).alias("kept_rows"), F.count_if("expired").alias("dropped_rows"))
-        )
-        writes = [partial(tx.rewrite, table, tx.base.folders_of(table), marked[table].where(kept)) for table in marked]
-        if folders := tx.base.folders_of(QUARANTINED_PARTS):
-            parts = tx.base.read(QUARANTINED_PARTS).where(F.col("first_seen") >= cutoff)
-            writes.append(partial(tx.rewrite, QUARANTINED_PARTS, folders, parts, as_given))
-        return run_together(tx.base.spark, [partial(checkpoint, counts), *writes])[0]
+        expiry = _Expiry.begin(tx, listing, now - period, scratch)
+        count = partial(expiry.count, {table: tx.base.read(table) for table in (REGISTRY, QUARANTINE)})
+        writes = [partial(expiry.drop_from, tx, table) for table in (REGISTRY, QUARANTINE, QUARANTINED_PARTS)]
+        return run_together(tx.base.spark, [count, *writes])[0]
+
+
+def store_retained(
+    tx: Transaction, registry: DataFrame, quarantine: DataFrame, listing: DataFrame, now: datetime, period: timedelta
+) -> DataFrame:
+    """Like `apply_retention` for tables from elsewhere, whose kept entries take the place of the stored ones."""
+    tables = {REGISTRY: registry, QUARANTINE: quarantine}
+    with Scratch(tx.base.spark) as scratch:
+        expiry = _Expiry.begin(tx, listing, now - period, scratch)
+        jobs = [partial(expiry.count, tables), partial(expiry.drop_from, tx, QUARANTINED_PARTS)]
+        for table, rows in tables.items():
+            jobs.append(partial(tx.rewrite, table, tx.base.folders_of(table), expiry.kept(table, rows)))
+        return run_together(tx.base.spark, jobs)[0]
 
 
 def expire_landing(
@@ -69,3 +64,48 @@ def expire_landing(
         expired = checkpoint(expired)
         clear_from.archive(expired)
     return expired
+
+
+@dataclass(frozen=True)
+class _Expiry:
+    """Which entries are too old: those from before the `cutoff`, save registered files that are `still_landed`."""
+
+    cutoff: datetime
+    still_landed: DataFrame
+
+    @classmethod
+    def begin(cls, tx: Transaction, listing: DataFrame, cutoff: datetime, scratch: Scratch) -> _Expiry:
+        """Fix the listing, and tell later loads up to when the registry may have forgotten files."""
+        tx.marks[REGISTRY_CUTOFF] = max(int(cutoff.timestamp()), tx.base.marks.get(REGISTRY_CUTOFF, 0))
+        old_files = listing.where(_uploaded_before(cutoff)).select("file_key", F.lit(True).alias("landed"))
+        return cls(cutoff, scratch.keep(old_files.distinct()))
+
+    def mark(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the column `expired`."""
+        if table is not REGISTRY:
+            return rows.withColumn("expired", F.col("first_seen") < self.cutoff)
+        entries = rows.join(self.still_landed, "file_key", "left")
+        return entries.withColumn("expired", _uploaded_before(self.cutoff) & F.isnull("landed"))
+
+    def kept(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows that stay."""
+        return self.mark(table, rows).where("NOT expired")
+
+    def count(self, tables: Mapping[Table, DataFrame]) -> DataFrame:
+        """The `kept_rows` and `dropped_rows` of each `table_name` and `file_key`."""
+        marked = (self.mark(table, rows).withColumn("table_name", F.lit(table.name)) for table, rows in tables.items())
+        counts = F.expr("count_if(NOT expired) AS kept_rows"), F.expr("count_if(expired) AS dropped_rows")
+        return checkpoint(stack(*marked).groupBy("table_name", "file_key").agg(*counts))
+
+    def drop_from(self, tx: Transaction, table: Table) -> None:
+        """Rewrite those weeks of a stored table that hold an expired row."""
+        if not tx.base.folders_of(table):
+            return
+        expired = self.mark(table, tx.base.read(table)).where("expired")
+        if folders := tx.base.folders_of(table, set(expired.agg(F.collect_set(BY_UPLOAD_WEEK.value())).first()[0])):
+            layout = as_given if table is QUARANTINED_PARTS else balanced
+            tx.rewrite(table, folders, self.kept(table, tx.base.read_folders(table, folders)), layout)
+
+
+def _uploaded_before(cutoff: datetime) -> Column:
+    return F.coalesce(key_upload_time(F.col("file_key")) < cutoff, F.lit(False))

@@ -111,7 +111,7 @@ def apply_retention(
     """Store registry and quarantine without their entries older than `days`, and count both kinds per file."""
     tables = read_tables(spark, path, REGISTRY, QUARANTINE, LANDING_FILES)
     warehouse = output_warehouse(spark, output)
-    return warehouse.transact(lambda tx: retention.apply_retention(tx, *tables, now, timedelta(days=days)))
+    return warehouse.transact(lambda tx: retention.store_retained(tx, *tables, now, timedelta(days=days)))
 
 
 APPLY_RETENTION_SQL = rf"""
