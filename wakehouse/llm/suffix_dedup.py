@@ -181,12 +181,13 @@ def _match_segments(segments: DataFrame, work: Workspace, window: int, shard_seg
     variants = segments.groupBy("anchor").agg(F.count_distinct(F.xxhash64("bytes")).alias("variants"))
     variants, seen = work.keep_and_measure(variants, total=F.sum("variants"), most=F.max("variants"))
     total = seen["total"] or 0
-    if (seen["most"] or 0) > shard_segments:
-        split = _split_crowds(segments, variants.where(F.col("variants") > shard_segments), window)
+    shards = Buckets.sized_for(segments.sparkSession, total, shard_segments)
+    crowd = min(2 * total / shards.count, shard_segments)
+    if (seen["most"] or 0) > crowd:
+        split = _split_crowds(segments, variants.where(F.col("variants") > crowd), window)
         segments, seen = work.keep_and_measure(split, total=F.approx_count_distinct("bytes"))
-        total = seen["total"]
+        shards = Buckets.sized_for(segments.sparkSession, seen["total"], shard_segments)
 
-    shards = Buckets.sized_for(segments.sparkSession, total, shard_segments)
     home = F.pmod("anchor", F.lit(shards.count)).cast("int").alias("bucket")
     distinct = segments.groupBy(home, "bytes").agg(F.min("doc_id").alias("first_doc"))
     sort_shard = partial(_repeats_in_shard, window=window, folder=work.new_folder())
@@ -199,7 +200,7 @@ def _match_segments(segments: DataFrame, work: Workspace, window: int, shard_seg
 
 
 def _split_crowds(segments: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
-    """Cut the segments of an anchor that would overfill a shard into single windows, each its own anchor."""
+    """Cut the segments of an anchor that would overfill or unbalance a shard into single windows, each its own anchor."""
     flagged = segments.join(crowded, "anchor", "left").withColumn("crowded", F.isnotnull("variants"))
     windows = flagged.withColumn("offset", F.expr(f"explode(sequence(0, IF(crowded, length(bytes) - {window}, 0)))"))
     windows = windows.withColumn("bytes", F.expr(f"IF(crowded, substring(bytes, offset + 1, {window}), bytes)"))
