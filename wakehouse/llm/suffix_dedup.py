@@ -200,7 +200,7 @@ def _match_segments(segments: DataFrame, work: Workspace, window: int, shard_seg
 
 
 def _split_crowds(segments: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
-    """Cut the segments of an anchor that would overfill or unbalance a shard into single windows, each its own anchor."""
+    """Cut the segments of an anchor that would crowd a shard into single windows, each its own anchor."""
     flagged = segments.join(crowded, "anchor", "left").withColumn("crowded", F.isnotnull("variants"))
     windows = flagged.withColumn("offset", F.expr(f"explode(sequence(0, IF(crowded, length(bytes) - {window}, 0)))"))
     windows = windows.withColumn("bytes", F.expr(f"IF(crowded, substring(bytes, offset + 1, {window}), bytes)"))
