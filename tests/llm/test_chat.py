@@ -14,7 +14,9 @@ from tests.llm.samples import by_id
 from wakehouse.llm.chat_format import HEADINGS, SPECIAL_TOKENS, Template, format_conversations, read_back
 from wakehouse.llm.chat_layouts import Layout, Turns, as_records, canonical_turns, layout_census
 from wakehouse.session import small_frame
+from wakehouse.sources.scratch import checkpoint
 
+MERGE_SMALL_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
 TURN_ROWS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = [*"\\#: \nu{}é😀", "3c", "### ", "</turn>", "</", "<|im_end|>", "<|im_start|>", r"\u{3c}"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
@@ -89,5 +91,24 @@ def test_odd_and_very_long_conversations_are_read_back_whole(spark):
     assert by_id(read_back(formatted), "conv_id") == expected
 
 
+def test_only_a_conversation_of_one_row_is_marked_whole_and_the_mark_changes_no_digest(spark):
+    sizes = {conv_id: {10: 5_000, 20: 200}.get(conv_id, 2) for conv_id in range(40)}
+    said = {conv_id: [("assistant", f"{conv_id}.{turn}") for turn in range(size)] for conv_id, size in sizes.items()}
+    rows = [(conv_id, turn, *words) for conv_id, turns in said.items() for turn, words in enumerate(turns)]
+    turns = small_frame(spark, rows, TURN_ROWS).selectExpr("*", "0 AS step")
+    spark.conf.set(MERGE_SMALL_TASKS, "false")
+    try:
+        by_task, by_size = (checkpoint(format_conversations(turns, part_chars=size)) for size in (1 << 30, 1_000))
+    finally:
+        spark.conf.unset(MERGE_SMALL_TASKS)
+
+    expected = {conv_id: audit_of(turns) for conv_id, turns in said.items()}
+    for formatted, cut in ((by_task, {10}), (by_size, {10, 20})):
+        assert {row.conv_id for row in formatted.groupBy("conv_id").count().where("count > 1").collect()} == cut
+        whole = {row.conv_id for row in formatted.where("whole").collect()}
+        assert len(whole) > 30 and not whole & cut
+        assert by_id(read_back(formatted), "conv_id") == expected
+
+
 def test_no_rows_make_no_conversations(spark):
     assert read_back(format_conversations(canonical_turns(as_records(small_frame(spark, [], TURN_ROWS))))).isEmpty()

@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from wakehouse.llm.corpus import SPANS
 
 _ROWS_PER_BATCH = 64
+_AUDIT = "struct<n_turns: long, turns_sha256: binary, loss_chars: long, loss_sha256: binary, formatted_chars: long>"
 
 
 @dataclass(frozen=True)
@@ -73,23 +74,24 @@ def format_conversations(turns: DataFrame, template: Template = HEADINGS, part_c
     """Render canonical turns: rows of `conv_id`, `part`, `text` and the `loss_spans` of character positions in it.
 
     A conversation is one row, unless it is longer than `part_chars` or has so many turns that tasks share it. Then
-    it is cut between turns, and `part` rises from row to row. Turns go by `turn`, nulls last, then by `step`, role
-    and text; repeated turns are all rendered. Null roles and texts are empty, rows without `conv_id` or `step` are
-    left out, and other columns are ignored.
+    it is cut between turns, and `part` rises from row to row. A row marked `whole` is known to be its conversation's
+    only one. Turns go by `turn`, nulls last, then by `step`, role and text; repeated turns are all rendered. Null
+    roles and texts are empty, rows without `conv_id` or `step` are left out, and other columns are ignored.
     """
 
-    def parts(conv_id: int, rows: Iterable[tuple]) -> Iterator[tuple]:
-        pieces, spans, size = [], [], 0
-        for _, role, text in rows:
-            if size >= part_chars:
-                yield conv_id, "".join(pieces), spans
-                pieces, spans, size = [], [], 0
-            head, body, tail = template.render(role, text)
-            if role in template.learned_roles:
-                spans.append((size + len(head), size + len(head) + len(body)))
-            pieces += (head, body, tail)
-            size += len(head) + len(body) + len(tail)
-        yield conv_id, "".join(pieces), spans
+    def parts(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for conv_id, conversation in groupby(rows, itemgetter(0)):
+            pieces, spans, size = [], [], 0
+            for _, role, text in conversation:
+                if size >= part_chars:
+                    yield conv_id, "".join(pieces), spans
+                    pieces, spans, size = [], [], 0
+                head, body, tail = template.render(role, text)
+                if role in template.learned_roles:
+                    spans.append((size + len(head), size + len(head) + len(body)))
+                pieces += (head, body, tail)
+                size += len(head) + len(body) + len(tail)
+            yield conv_id, "".join(pieces), spans
 
     said = turns.select("conv_id", "turn", "step", "role", "text").dropna(subset=["conv_id", "step"]).fillna("")
     # Ranges of turns stay together, so that only very long conversations are shared out.
@@ -97,48 +99,64 @@ def format_conversations(turns: DataFrame, template: Template = HEADINGS, part_c
     ordered = said.repartitionByRange("conv_id", stretch).sortWithinPartitions(
         "conv_id", F.asc_nulls_last("turn"), "step", "role", "text"
     )
-    ddl = f"conv_id long, text string, loss_spans {SPANS}"
-    rendered = _stream_conversations(ordered.select("conv_id", "role", "text"), parts, ddl)
-    return rendered.select("conv_id", F.monotonically_increasing_id().alias("part"), "text", "loss_spans")
+    ddl = f"conv_id long, text string, loss_spans {SPANS}, whole boolean"
+    rendered = _stream_rows(ordered.select("conv_id", "role", "text"), lambda rows: _mark_whole(parts(rows)), ddl)
+    return rendered.select("conv_id", F.monotonically_increasing_id().alias("part"), "text", "loss_spans", "whole")
 
 
 def read_back(formatted: DataFrame, template: Template = HEADINGS) -> DataFrame:
     """Audit formatted conversations from their text and mask alone, for comparison with their source.
 
     Returns `conv_id`, `n_turns`, `turns_sha256` (of role, newline, text, newline for each turn), `loss_chars` and
-    `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`. Parts are digested one at a time.
+    `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`. Rows marked `whole` are digested where
+    they lie, so their text is not shuffled. The parts of the others are brought in order and digested one at a time.
     """
 
-    def digests(conv_id: int, rows: Iterable[tuple]) -> Iterator[tuple]:
+    def audit(parts: Iterable[tuple[str, list[dict]]]) -> tuple:
         of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
         turns = loss_chars = chars = 0
-        for _, text, spans in rows:
+        for text, spans in parts:
             said = [f"{role}\n{words}\n" for role, words in template.parse(text)]
             learned = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
             of_turns.update("".join(said).encode())
             of_loss.update(learned.encode())
             turns, loss_chars, chars = turns + len(said), loss_chars + len(learned), chars + len(text)
-        yield conv_id, turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars
+        return turns, of_turns.digest(), loss_chars, of_loss.digest(), chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    ddl = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return _stream_conversations(ordered.select("conv_id", "text", "loss_spans"), digests, ddl)
+    def audit_whole(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for conv_id, part, text, spans, whole in rows:
+            yield (conv_id, part, audit([(text, spans)]), None, None) if whole else (conv_id, part, None, text, spans)
+
+    def audit_others(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for (conv_id, done), parts in groupby(rows, itemgetter(0, 2)):
+            yield conv_id, tuple(done.values()) if done else audit(part[3:] for part in parts)
+
+    stored = formatted.select("conv_id", "part", "text", "loss_spans", "whole")
+    begun = _stream_rows(stored, audit_whole, f"conv_id long, part long, audit {_AUDIT}, text string, spans {SPANS}")
+    ordered = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    audits = _stream_rows(ordered, audit_others, f"conv_id long, audit {_AUDIT}").select("conv_id", "audit.*")
+    return audits.withColumns({name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")})
 
 
 def _escaped(found: re.Match) -> str:
     return r"\\" if found[0] == "\\" else f"\\u{{{ord(found[0]):x}}}"
 
 
-def _stream_conversations(
-    ordered: DataFrame, convert: Callable[[int, Iterable[tuple]], Iterator[tuple]], ddl: str
-) -> DataFrame:
-    """Feed `convert` the adjacent rows of each conversation one by one, so that no conversation is held whole."""
+def _mark_whole(parts: Iterable[tuple]) -> Iterator[tuple]:
+    """A task has one range of ids, so a part between those of two other conversations has no sibling anywhere."""
+    before = None
+    for part, after in pairwise(chain(parts, [None])):
+        yield *part, bool(before and after) and before[0] != part[0] != after[0]
+        before = part
+
+
+def _stream_rows(rows: DataFrame, convert: Callable[[Iterable[tuple]], Iterator[tuple]], ddl: str) -> DataFrame:
+    """Feed `convert` the rows of each task one by one, so that no conversation has to be held whole."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        results = (result for conv_id, group in groupby(rows, itemgetter(0)) for result in convert(conv_id, group))
+        results = convert(row for batch in batches for row in zip(*batch.to_pydict().values()))
         for some in batched(results, _ROWS_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*some))), schema)
 
-    return ordered.mapInArrow(converted, ddl)
+    return rows.mapInArrow(converted, ddl)
