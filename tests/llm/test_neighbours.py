@@ -45,5 +45,17 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(found) == [(0, 1, 1, 0.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0)]
 
 
+def test_floats_are_stored_as_floats_and_measured_in_double_precision(spark):
+    # The squares of these numbers are too large for floats.
+    vectors = (np.random.default_rng(2).normal(size=(30, 8)) * 1e30).astype(np.float32).astype(np.float64)
+    doubles = embeddings(spark, enumerate(vectors.tolist()))
+    graph = build_graph(doubles.selectExpr("vec_id", "CAST(embedding AS array<float>) AS embedding"))
+    assert dict(graph.nodes.dtypes)["vector"] == "array<float>"
+    found = rows_of(search_graph(graph, doubles.where("vec_id = 0")))
+    distances = np.linalg.norm(vectors - vectors[0], axis=1)
+    assert [row[2] for row in found] == np.argsort(distances)[1:11].tolist()
+    assert [row[3] for row in found] == pytest.approx(np.sort(distances)[1:11], rel=1e-12)
+
+
 def test_no_vectors_have_no_neighbours(spark):
     assert search_graph(build_graph(embeddings(spark, [])), embeddings(spark, [(1, [1.0])])).isEmpty()

@@ -41,11 +41,13 @@ class NeighbourGraph:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """The `vec_id` and, in double precision, the `vector` of each row whose `embedding` is finite and not zero.
+    """The `vec_id` and the `vector` of each row whose `embedding` is finite and not zero.
 
-    Rows without an id are left out, and of rows that share one the greatest vector counts.
+    Rows without an id are left out, and of rows that share one the greatest vector counts. Floats stay floats until
+    a task computes with them, which halves their size in a shuffle; other numbers become doubles.
     """
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    number = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS array<{number}>) AS vector")
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return one_row_per(typed.where(f"{finite} AND exists(vector, x -> x <> 0)"), "vec_id", "vector")
 
@@ -90,8 +92,8 @@ def build_graph(
 
 
 def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """One or more vectors of equal length as the rows of a matrix."""
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+    """One or more vectors of equal length as the rows of a matrix of doubles."""
+    return vectors.combine_chunks().flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def _both_ways(graph: DataFrame) -> DataFrame:
