@@ -67,5 +67,21 @@ def test_changed_repeated_and_similar_notices(spark):
     assert found[6] == [("CC-BY-NC-4.0", 1.0, ["Licensed under CC BY-NC 4.0"])]
 
 
+def test_tags_footers_and_headers_are_told_from_their_relatives(spark):
+    texts = {
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["LGPL-2.1"],
+        "# SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "# SPDX-License-Identifier: Invented-1.0\n# MIT wrote none of this": [],
+        "This blog is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License": [
+            "CC-BY-NC-4.0"
+        ],
+        " * This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU "
+        "Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of "
+        "the License, or (at your option) any later version.": ["LGPL-2.1"],
+    }
+    found = scan(spark, dict(enumerate(texts)))
+    assert [[match[0] for match in found[doc_id]] for doc_id in range(len(texts))] == list(texts.values())
+
+
 def test_no_documents_have_no_matches(spark):
     assert scan_licenses(documents(spark, {})).isEmpty()

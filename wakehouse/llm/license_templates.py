@@ -35,12 +35,38 @@ _NAMES = {
     "MPL-2.0": "the Mozilla Public License, version 2.0",
 }
 
-_GPL_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation, either version {0} of the License, or (at your "
-    "option) any later version."
-)
-_GPL_KEY = "GNU General Public License as published by the Free Software Foundation, either version {0}"
+# Licenses that are looked for in SPDX tags besides those named above.
+_OTHER_TAGS = ("0BSD", "BSL-1.0", "EPL-2.0", "ISC", "LGPL-2.1", "MIT-0", "Unlicense", "Zlib")
+
+# The terms of the Creative Commons licenses, as their footers spell them out.
+_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+
+# The name and the version in the header of each GNU license.
+_GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+
+
+def _spdx_tag(license_id: str) -> Notice:
+    return Notice(license_id, f"SPDX-License-Identifier: {license_id}", f"Identifier: {license_id}")
+
+
+def _creative_commons_footer(license_id: str) -> Notice:
+    _, *terms, version = license_id.split("-")
+    name = f"Creative Commons {'-'.join(_CC_TERMS[term] for term in terms)} {version}"
+    return Notice(license_id, f"Licensed under a {name} International License.", name)
+
+
+def _gnu_header(license_id: str) -> Notice:
+    kind, version = _GNU_LICENSES[license_id]
+    name = f"GNU {kind} Public License as published by the Free Software Foundation, either version {version}"
+    opening = "This program is free software: you can redistribute it and/or modify it under the terms of the"
+    return Notice(license_id, f"{opening} {name} of the License, or (at your option) any later version.", name)
+
 
 # The standard headers and granting paragraphs, in the words of the licenses themselves.
 _HEADERS = (
@@ -56,7 +82,7 @@ _HEADERS = (
         "that the following conditions are met: Redistributions of source code must retain the above copyright "
         "notice, this list of conditions and the following disclaimer.",
     ),
-    *(Notice(f"GPL-{version}.0", _GPL_HEADER.format(version), _GPL_KEY.format(version)) for version in (2, 3)),
+    *map(_gnu_header, _GNU_LICENSES),
     Notice(
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -87,5 +113,7 @@ NOTICES = (
         for license_id, name in _NAMES.items()
         for opening in _OPENINGS
     ),
+    *map(_spdx_tag, (*_NAMES, *_OTHER_TAGS)),
+    *(_creative_commons_footer(license_id) for license_id in _NAMES if license_id.startswith("CC-BY")),
     *_HEADERS,
 )
