@@ -27,13 +27,14 @@ _FOUND = pa.schema({"query_id": pa.int64(), "score": pa.float64(), "ids": pa.lis
 
 
 def search_graph(
-    graph: NeighbourGraph, queries: DataFrame, count: int = 10, beam: int = 192, block_size: int = 2_048
+    graph: NeighbourGraph, queries: DataFrame, count: int = 10, beam: int = 192, block_size: int = 16_384
 ) -> DataFrame:
     """The `count` nearest rows found for each row of `vec_id` and `embedding`, other than that with its own id.
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`, the exact Euclidean distance; ties go to the smaller
-    id. A wider `beam` finds more of the true nearest. A task answers about `block_size` queries. Queries that are
-    not `usable_vectors`, or that have no candidate of their length, get no rows. Other columns are ignored.
+    id. A wider `beam` finds more of the true nearest. A task answers about `block_size` queries; the graph is
+    shuffled once per block, so blocks should be as large as shards. Queries that are not `usable_vectors`, or that
+    have no candidate of their length, get no rows. Other columns are ignored.
     """
     if count > graph.max_results:
         raise ValueError(f"The graph was built for at most {graph.max_results} results")
