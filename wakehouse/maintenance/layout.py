@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wakehouse.operators.evaluation import split_count
 from wakehouse.session import core_count
 from wakehouse.sources.folders import data_files
 from wakehouse.sources.layouts import clustered
-from wakehouse.sources.warehouse import COMPACTED_LABEL, Snapshot, Transaction, Warehouse, labels_of, partition_of
+from wakehouse.sources.warehouse import COMPACTED_LABEL, Snapshot, Transaction, Warehouse, labels_of
 from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, Table, weeks_between
 
 log = logging.getLogger(__name__)
@@ -60,49 +62,52 @@ def folder_sizes(stored: Snapshot, folders: list[str]) -> DataFrame:
 
 
 def compact(
-    warehouse: Warehouse, table: Table = MEASUREMENTS, target_file_bytes: int = TARGET_FILE_BYTES
+    warehouse: Warehouse,
+    table: Table = MEASUREMENTS,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    folders_per_step: int = 10_000,
 ) -> CompactionReport:
     """Rewrite a table's small files into few clustered ones, without changing a row.
 
     Only partitions that have gained small files since their last compaction are touched, and in those only
-    the small files. The new files replace the old in one step, and loads may go on meanwhile. The old files
-    stay for the readers of older versions until `vacuum` lets them go.
+    the small files. Each step replaces at most `folders_per_step` folders at once, so a job that stops keeps the
+    steps that it finished, and loads may go on meanwhile. The old files stay for the readers of older versions
+    until `vacuum` lets them go.
     """
-    before = warehouse.transact(lambda tx: _rewrite_small_files(tx, tx.base.as_stored(table), target_file_bytes))
-    stored = warehouse.snapshot()
-    report = CompactionReport(*_totals(before), *_totals(folder_sizes(stored, stored.folders_of(table)).collect()))
+    before = warehouse.snapshot()
+    sizes = folder_sizes(before, before.folders_of(table))
+    totals_before = _totals(sizes)
+    for step in batched(_fragments(table, sizes, target_file_bytes).toLocalIterator(), folders_per_step):
+        warehouse.transact(partial(_rewrite_fragments, table, step, target_file_bytes))
+    after = warehouse.snapshot()
+    report = CompactionReport(*totals_before, *_totals(folder_sizes(after, after.folders_of(table))))
     log.info("%s: %s", table.name, report)
     return report
 
 
-def _rewrite_small_files(tx: Transaction, table: Table, target_file_bytes: int) -> list[Row]:
-    """Returns the sizes of the table's folders before the rewrite."""
-    sizes = folder_sizes(tx.base, tx.base.folders_of(table)).collect()
-    # The loader's rows are kept apart from others, so that their label stays true.
-    for labels in ([COMPACTED_LABEL, LOADER_LABEL], [COMPACTED_LABEL]):
-        alike = [size for size in sizes if (LOADER_LABEL in labels_of(size.folder)) == (LOADER_LABEL in labels)]
-        if partitions := _fragmented_partitions(table, alike, target_file_bytes):
-            small = [size for partition in partitions for size in partition]
-            full_files = math.ceil(sum(size.bytes for size in small) / target_file_bytes)
-            tasks = max(full_files, min(len(partitions) // 2, core_count(tx.base.spark)))
-            folders = [size.folder for size in small]
-            tx.rewrite(table, folders, tx.base.read_folders(table, folders), clustered(tasks), labels)
-    return sizes
+def _totals(sizes: DataFrame) -> Row:
+    return sizes.agg(F.zeroifnull(F.sum("files")), F.zeroifnull(F.sum("bytes"))).first()
 
 
-def _totals(sizes: list[Row]) -> tuple[int, int]:
-    return sum(size.files for size in sizes), sum(size.bytes for size in sizes)
+def _fragments(table: Table, sizes: DataFrame, target_file_bytes: int) -> DataFrame:
+    """The folders of small files, by `partition`, where one has several such files and some not yet compacted."""
+    partition = F.substring_index("folder", "=", -1).cast("long") if table.partitioning else F.lit(0)
+    compacted, loaded = (F.col("folder").rlike(rf"/write=(\w+-)*{label}-") for label in (COMPACTED_LABEL, LOADER_LABEL))
+    small = sizes.where(F.col("bytes") / F.col("files") < target_file_bytes / 2).withColumn("partition", partition)
+    siblings = Window.partitionBy("partition", loaded)
+    fragmented = (F.sum("files").over(siblings) > 1) & F.bool_or(~compacted).over(siblings)
+    return small.withColumn("fragmented", fragmented).where("fragmented").sortWithinPartitions("partition", "folder")
 
 
-def _fragmented_partitions(table: Table, sizes: list[Row], target_file_bytes: int) -> list[list[Row]]:
-    """The folders of small files, for each partition that has several such files and some not yet compacted."""
-    small = defaultdict(list)
-    for size in sizes:
-        if size.bytes / size.files < target_file_bytes / 2:
-            small[partition_of(size.folder) if table.partitioning else None].append(size)
-    return [
-        folders
-        for folders in small.values()
-        if sum(size.files for size in folders) > 1
-        and any(COMPACTED_LABEL not in labels_of(size.folder) for size in folders)
-    ]
+def _rewrite_fragments(table: Table, fragments: Sequence[Row], target_file_bytes: int, tx: Transaction) -> None:
+    """Rewrite those of some folders that no other job has replaced meanwhile."""
+    table, live = tx.base.as_stored(table), set(tx.base.folders_of(table))
+    fragments = [size for size in fragments if size.folder in live]
+    # The loader's rows are kept apart from others, so that their label stays true.
+    for labels in ([COMPACTED_LABEL, LOADER_LABEL], [COMPACTED_LABEL]):
+        alike = [size for size in fragments if (LOADER_LABEL in labels_of(size.folder)) == (LOADER_LABEL in labels)]
+        if alike:
+            full_files = math.ceil(sum(size.bytes for size in alike) / target_file_bytes)
+            tasks = max(full_files, min(len({size.partition for size in alike}) // 2, core_count(tx.base.spark)))
+            folders = [size.folder for size in alike]
+            tx.rewrite(table, folders, tx.base.read_folders(table, folders), clustered(tasks), labels)
