@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import as_dict
@@ -76,6 +77,15 @@ def test_json_values_keep_their_own_type(spark):
     assert as_dict(parsed.withColumns(columns), "text", *columns) == expected
 
 
+@pytest.mark.parametrize(("kind", "opening", "closing"), [("array", "[", "]"), ("object", '{"a":', "}")])
+def test_whatever_depth_is_parsed_can_also_be_printed_and_typed(spark, kind, opening, closing):
+    texts = {depth: f"{opening * depth}1{closing * depth}" for depth in (1, 250, 255, 256, 990, 100_000)}
+    parsed = json_values.with_json_value(texts_frame(spark, texts.values()), "text", "value")
+    columns = {"kind": json_values.json_type("value"), "printed": json_values.as_text("value")}
+    expected = {text: (kind, text) if depth < 256 else (None, None) for depth, text in texts.items()}
+    assert as_dict(parsed.withColumns(columns), "text", *columns) == expected
+
+
 def test_fields_come_from_the_top_level_of_one_complete_object(spark):
     expected = {
         '{"size": 1}': 1,

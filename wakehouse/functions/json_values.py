@@ -18,7 +18,14 @@ from wakehouse.operators.evaluation import compute_once
 # Spark's parser stops after the first value and ignores what follows it. Text is therefore parsed as the first
 # element of an array whose second is this marker: it is one complete value only if the marker is in its place.
 _END_MARKER = "end_7f3a9c1e"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # Spark prints values by recursion. At the 1,000 levels that it would parse, a stack overflow ends the executor.
+    "maxNestingDepth": "256",
+    # One number of over 1,000 digits would spoil the whole text. Some bound stays, as long ones are slow to read.
+    "maxNumLen": "100000",
+}
 
 # The JSON type that each SQL type of a parsed value stands for, by the start of its name.
 _JSON_TYPES = {
