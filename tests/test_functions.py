@@ -86,6 +86,19 @@ def test_whatever_depth_is_parsed_can_also_be_printed_and_typed(spark, kind, ope
     assert as_dict(parsed.withColumns(columns), "text", *columns) == expected
 
 
+def test_half_characters_become_question_marks_even_where_names_then_clash(spark):
+    payloads = {
+        r'{"\ud800": 1, "\udc00": 2, "?": 3}': '{"?":3}',
+        r'"\ud83d\uDE00 \ude00\ud83d \u00e9"': "😀 ?? é",
+        r'"\\ud800 \\\ud800 \\ud83d\ude00 \\\""': r'\ud800 \? \ud83d? \"',
+        r'"\ud8"': None,
+    }
+    expected = {f'{{"values": {payload}}}': text for payload, text in payloads.items()}
+    parsed = json_values.with_json_value(texts_frame(spark, expected), "text", "record")
+    printed = json_values.as_text(json_values.member("record", "values"))
+    assert as_dict(parsed.withColumn("printed", printed), "text", "printed") == expected
+
+
 def test_fields_come_from_the_top_level_of_one_complete_object(spark):
     expected = {
         '{"size": 1}': 1,

@@ -27,6 +27,10 @@ _STRICT_JSON = {
     "maxNumLen": "100000",
 }
 
+# The escapes of the two halves of a character beyond 16 bits, and of one half without the other.
+_HIGH, _LOW = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]\p{XDigit}{2}"
+_HALF_CHARACTER = f"{_HIGH}(?!{_LOW})|(?<!{_HIGH}){_LOW}"
+
 # The JSON type that each SQL type of a parsed value stands for, by the start of its name.
 _JSON_TYPES = {
     "BIG": "number",
@@ -120,7 +124,14 @@ def as_number(value: str) -> Column:
 
 
 def _parse_before(text: Column, marker: str, sql_type: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{marker}]")), f"array<{sql_type}>", _STRICT_JSON)
+    marked = F.concat(F.lit("["), _without_half_characters(text), F.lit(f",{marker}]"))
+    return F.from_json(marked, f"array<{sql_type}>", _STRICT_JSON)
+
+
+def _without_half_characters(text: Column) -> Column:
+    """Write `?` for each. Spark would do so only after comparing field names, and fail on two that became equal."""
+    only_escapes = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
+    return F.when(text.contains(r"\u"), F.regexp_replace(only_escapes, _HALF_CHARACTER, "?")).otherwise(text)
 
 
 def _struct_of(names: Iterable[str]) -> str:
