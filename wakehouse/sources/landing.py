@@ -13,20 +13,21 @@ from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakehouse.session import core_count, prepare, small_frame
 from wakehouse.sources.folders import Folder
-from wakehouse.sources.object_store import ARCHIVE_FOLDER, NAME_BREAK, NAME_PREFIX, ObjectStore
+from wakehouse.sources.object_store import ARCHIVE_FOLDER, ObjectStore
 from wakehouse.sources.scratch import checkpoint
 
 DEFAULT_BUCKET = "telemetry"
 LISTING = "bucket_name string, file_key string, size_bytes bigint, modified_at timestamp"
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# The paths that Spark's readers take for hidden, or for still being copied.
+_HIDDEN_PATH = r"(^|/)(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)"
 _ARROW_BATCH_BYTES = 16 << 20
 _ARROW_BATCH_ROWS = 10_000
 
@@ -53,25 +54,11 @@ class LandingArea:
             entries = opened.repartition(core_count(self.spark), "file_key")
         return _map_rows(entries, partial(self.store.open_folders, recursive=True), LISTING)
 
-    def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream of LISTING rows for files as they appear. Spark leaves out empty and hidden files."""
-        self.root.create()
-        if self.spark.conf.get(_LISTING_TASKS, None) is None:
-            # Spark looks up the files of each batch again, by default with a task of its own for every file.
-            self.spark.conf.set(_LISTING_TASKS, max(8, core_count(self.spark)))
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(recursiveFileLookup=True, ignoreMissingFiles=True, maxFilesPerTrigger=files_per_batch)
-            .load(self.root.uri)
-        )
-        parts = F.split(F.substr(F.col("path"), F.lit(len(self.root.uri) + 2)), "/", 2)
-        return files.select(
-            self._original_name(F.get(parts, 0)).alias("bucket_name"),
-            self._original_name(F.get(parts, 1)).alias("file_key"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        ).where(F.col("file_key").isNotNull())
+    def visible_files(self) -> DataFrame:
+        """The `listing` without empty and hidden files, which may be uploads that have only begun."""
+        files = self.listing().where(F.col("size_bytes") > 0)
+        hidden = F.concat_ws("/", "bucket_name", "file_key").rlike(_HIDDEN_PATH)
+        return files if self.store.encoded else files.where(~hidden)
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """Open each `bucket_name` and `file_key`, adding its `size_bytes` or else an `error_text`."""
@@ -97,11 +84,6 @@ class LandingArea:
         stuck = _map_rows(files.select("bucket_name", "file_key"), move, "file_key string, error_text string")
         return checkpoint(stuck)
 
-    def _original_name(self, stored: Column) -> Column:
-        if not self.store.encoded:
-            return stored
-        return F.try_url_decode(F.replace(F.get(F.split(stored, NAME_PREFIX, 2), 1), F.lit(NAME_BREAK)))
-
 
 def _map_rows(rows: DataFrame, step: Callable[[list[dict]], Iterator[dict]], ddl: str) -> DataFrame:
     """Run a step of ObjectStore in the tasks, handing its output back in Arrow batches of bounded size."""

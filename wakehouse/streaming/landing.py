@@ -2,20 +2,59 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
+from threading import Event, Thread
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wakehouse.ingest.batch import LOAD_LOG
 from wakehouse.ingest.bronze import BRONZE
 from wakehouse.ingest.loader import Loader
+from wakehouse.sources.backlog import Backlog
 from wakehouse.sources.scratch import Scratch
 from wakehouse.streaming.runner import Upkeep, start_stream
 from wakehouse.tables import MEASUREMENTS, QUARANTINE, REGISTRY
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 10_000
 LOADED_TABLES = (MEASUREMENTS, REGISTRY, QUARANTINE, BRONZE, LOAD_LOG)
 
+_LOOK_FOR_PAGES_EVERY = "1 second"
+
+
+class _EndlessLoad(StreamingQuery):
+    """A stream of pages for which the landing area is listed again after every pause, unless it is still busy."""
+
+    def __init__(self, stream: StreamingQuery, backlog: Backlog, pause_sec: float):
+        super().__init__(stream._jsq)
+        self._backlog, self._pause_sec, self._stopped = backlog, pause_sec, Event()
+        self._lister = Thread(target=inheritable_thread_target(backlog.spark)(self._keep_listing), daemon=True)
+        self._lister.start()
+
+    def processAllAvailable(self) -> None:
+        """Wait until the files that are in the landing area now are dealt with."""
+        self._backlog.add_new_files()
+        super().processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop loading and listing."""
+        self._stopped.set()
+        super().stop()
+        self._lister.join()
+
+    def _keep_listing(self) -> None:
+        while not self._stopped.wait(self._pause_sec) and self.isActive:
+            try:
+                if not self.status["isDataAvailable"]:
+                    self._backlog.add_new_files()
+            except Exception:
+                log.warning("Cannot list %s just now", self._backlog.landing.root.uri, exc_info=True)
+
 
 def start_loading(
     loader: Loader, files_per_batch: int = FILES_PER_BATCH, every: str | None = None, upkeep: Upkeep = Upkeep()
@@ -23,17 +62,32 @@ def start_loading(
     """Load files as they appear, a limited number at a time. Each batch notes its figures in the load log.
 
     There is no watermark: a record is loaded however old it is. A batch that is repeated after a stop finds
-    its files registered, and adds nothing.
+    its files registered, and adds nothing. With an interval in `every`, the landing area is listed that often.
     """
-    files, upkeep = loader.landing.watch(files_per_batch), replace(upkeep, tables=LOADED_TABLES)
-    return start_stream(files, loader.warehouse, "landing", lambda listing, _no: loader.load(listing), every, upkeep)
+    warehouse, upkeep = loader.warehouse, replace(upkeep, tables=LOADED_TABLES)
+    pause_sec = _seconds_in(warehouse.spark, every) if every else None
+    backlog = Backlog(loader.landing, warehouse.root.path("_streams/landing_backlog"), files_per_batch)
+
+    def load_page(listing: DataFrame, _batch_no: int) -> None:
+        page, files = listing.agg(F.max("page"), F.count("*")).first()
+        if files > files_per_batch:
+            # An earlier start, with a higher limit, has left this page.
+            _load_in_pages(loader, listing, files_per_batch)
+        else:
+            loader.load(listing)
+        if page:
+            backlog.strike_off(page)
+
+    loader.landing.root.create()
+    backlog.add_new_files()
+    trigger = _LOOK_FOR_PAGES_EVERY if every else None
+    stream = start_stream(backlog.stream(), warehouse, "landing_pages", load_page, trigger, upkeep)
+    return _EndlessLoad(stream, backlog, pause_sec) if every else stream
 
 
 def sweep(loader: Loader, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Load everything that lies in the landing area now, a limited number of files at a time."""
-    with Scratch(loader.warehouse.spark) as scratch:
-        for page in scratch.keep_in_pages(loader.landing.listing(), files_per_batch):
-            loader.load(page)
+    _load_in_pages(loader, loader.landing.listing(), files_per_batch)
 
 
 def watch_landing(
@@ -45,8 +99,8 @@ def watch_landing(
 ) -> None:
     """Run `start_loading` until the folder is worked off or, with an interval in `every`, until stopped.
 
-    The stream offers each file once, and never an empty or hidden one. Whatever is left is therefore swept up
-    now and then, and at the end.
+    The stream never offers an empty or hidden file. Whatever is left is therefore swept up now and then, and at
+    the end.
     """
     stream = start_loading(loader, files_per_batch, every, upkeep)
     try:
@@ -57,3 +111,13 @@ def watch_landing(
                 sweep(loader, files_per_batch)
     finally:
         stream.stop()
+
+
+def _load_in_pages(loader: Loader, listing: DataFrame, files_per_batch: int) -> None:
+    with Scratch(loader.warehouse.spark) as scratch:
+        for page in scratch.keep_in_pages(listing, files_per_batch):
+            loader.load(page)
+
+
+def _seconds_in(spark: SparkSession, interval: str) -> float:
+    return spark.sql("SELECT unix_millis(timestamp_millis(0) + CAST(? AS INTERVAL)) / 1e3", [interval]).first()[0]
