@@ -10,13 +10,13 @@ from datetime import datetime
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from wakehouse.operators.evaluation import split_count
 from wakehouse.session import core_count
 from wakehouse.sources.folders import data_files
-from wakehouse.sources.layouts import clustered
+from wakehouse.sources.layouts import SORT_BYTES_PER_TASK, clustered, sort_bytes
 from wakehouse.sources.warehouse import COMPACTED_LABEL, Snapshot, Transaction, Warehouse, labels_of
 from wakehouse.tables import LOADER_LABEL, MEASUREMENTS, Table, weeks_between
 
@@ -52,10 +52,9 @@ def scan_time_range(stored: Snapshot, start: datetime, end: datetime, source_id:
 
 def folder_sizes(stored: Snapshot, folders: list[str]) -> DataFrame:
     """For each data folder at or below the given ones: `folder`, `files`, `bytes` and `last_write`."""
-    folder = F.regexp_extract("path", r"/([^/]+/write=\w[^/]*(?:/[^/]+=-?\d+)?)/[^/]+$", 1).alias("folder")
     return (
         data_files(stored.spark, [stored.root.path(name) for name in folders])
-        .groupBy(folder)
+        .groupBy(_folder_of("path"))
         .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), F.max("modificationTime").alias("last_write"))
         .where(F.col("folder") != "")
     )
@@ -66,6 +65,7 @@ def compact(
     table: Table = MEASUREMENTS,
     target_file_bytes: int = TARGET_FILE_BYTES,
     folders_per_step: int = 10_000,
+    task_bytes: int = SORT_BYTES_PER_TASK,
 ) -> CompactionReport:
     """Rewrite a table's small files into few clustered ones, without changing a row.
 
@@ -73,18 +73,24 @@ def compact(
     the small files. Each step replaces at most `folders_per_step` folders at once, so a job that stops keeps the
     steps that it finished, and loads may go on meanwhile. The old files stay for the readers of older versions
     until `vacuum` lets them go.
+
+    A file is full at `target_file_bytes`, or sooner if its rows take `task_bytes` of memory to sort.
     """
     before = warehouse.snapshot()
     sizes = folder_sizes(before, before.folders_of(table))
     totals_before = _totals(sizes)
     for step in batched(_fragments(table, sizes, target_file_bytes).toLocalIterator(), folders_per_step):
-        warehouse.transact(partial(_rewrite_fragments, table, step, target_file_bytes))
+        warehouse.transact(partial(_rewrite_fragments, table, step, target_file_bytes, task_bytes))
     after = warehouse.snapshot()
     report = CompactionReport(*totals_before, *_totals(folder_sizes(after, after.folders_of(table))))
     log.info("%s: %s", table.name, report)
     return report
 
 
+def _folder_of(path: str) -> Column:
+    return F.regexp_extract(path, r"/([^/]+/write=\w[^/]*(?:/[^/]+=-?\d+)?)/[^/]+$", 1).alias("folder")
+
+
 def _totals(sizes: DataFrame) -> Row:
     return sizes.agg(F.zeroifnull(F.sum("files")), F.zeroifnull(F.sum("bytes"))).first()
 
@@ -99,15 +105,33 @@ def _fragments(table: Table, sizes: DataFrame, target_file_bytes: int) -> DataFr
     return small.withColumn("fragmented", fragmented).where("fragmented").sortWithinPartitions("partition", "folder")
 
 
-def _rewrite_fragments(table: Table, fragments: Sequence[Row], target_file_bytes: int, tx: Transaction) -> None:
-    """Rewrite those of some folders that no other job has replaced meanwhile."""
+def _sort_bytes_per_folder(stored: Snapshot, table: Table, folders: list[str]) -> dict[str, int]:
+    if not folders:
+        return {}
+    rows = stored.read_folders(table, folders)
+    files = rows.groupBy(F.col("_metadata.file_path").alias("uri")).agg(sort_bytes(rows).alias("bytes"))
+    files = files.withColumn("path", F.expr("url_decode(replace(uri, '+', '%2B'))"))
+    return dict.fromkeys(folders, 0) | dict(files.groupBy(_folder_of("path")).sum("bytes").collect())
+
+
+def _rewrite_fragments(
+    table: Table, fragments: Sequence[Row], target_file_bytes: int, task_bytes: int, tx: Transaction
+) -> None:
+    """Rewrite those of some folders that no other job has replaced meanwhile, and that no compaction has filled."""
     table, live = tx.base.as_stored(table), set(tx.base.folders_of(table))
     fragments = [size for size in fragments if size.folder in live]
+    in_memory = _sort_bytes_per_folder(tx.base, table, [size.folder for size in fragments])
+    fragments = [
+        size
+        for size in fragments
+        if COMPACTED_LABEL not in labels_of(size.folder) or in_memory[size.folder] / size.files < task_bytes / 2
+    ]
     # The loader's rows are kept apart from others, so that their label stays true.
     for labels in ([COMPACTED_LABEL, LOADER_LABEL], [COMPACTED_LABEL]):
         alike = [size for size in fragments if (LOADER_LABEL in labels_of(size.folder)) == (LOADER_LABEL in labels)]
         if alike:
             full_files = math.ceil(sum(size.bytes for size in alike) / target_file_bytes)
-            tasks = max(full_files, min(len({size.partition for size in alike}) // 2, core_count(tx.base.spark)))
-            folders = [size.folder for size in alike]
+            full_tasks = math.ceil(sum(in_memory[size.folder] for size in alike) / task_bytes)
+            side_by_side = min(len({size.partition for size in alike}) // 2, core_count(tx.base.spark))
+            tasks, folders = max(full_files, full_tasks, side_by_side), [size.folder for size in alike]
             tx.rewrite(table, folders, tx.base.read_folders(table, folders), clustered(tasks), labels)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakehouse.operators.evaluation import split_count
@@ -19,6 +19,11 @@ Layout = Callable[[DataFrame, Table], DataFrame]
 MIN_ROWS_PER_FILE = 50_000
 MAX_ROWS_PER_FILE = 4_000_000
 
+# How much one task sorts. Rows take ten times their stored size in memory, and far more if they compress well.
+SORT_BYTES_PER_TASK = 384 << 20
+
+_SORT_BYTES_PER_ROW = 40
+_SORT_BYTES_PER_VALUE = 8
 _SMALL_WRITE_TASKS = 4
 _ROWS_NOT_WORTH_A_SHUFFLE = 500
 
@@ -63,6 +68,15 @@ def clustered(tasks: int) -> Layout:
     return arrange
 
 
+def sort_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about how much memory it takes to sort the rows."""
+    size = F.lit(_SORT_BYTES_PER_ROW + _SORT_BYTES_PER_VALUE * len(rows.columns)).cast("bigint")
+    for name, sql_type in rows.dtypes:
+        if sql_type.startswith(("string", "binary", "variant", "array", "map", "struct")):
+            size += F.zeroifnull(F.octet_length(F.col(f"`{name}`").cast("string")))
+    return F.zeroifnull(F.sum(size))
+
+
 def sized_for(spark: SparkSession, row_count: int) -> Layout:
     """A file per partition for a small load; clustered by all cores for a larger one, and in full files beyond."""
     if row_count <= _ROWS_NOT_WORTH_A_SHUFFLE:
