@@ -35,6 +35,11 @@ def parse_texts(files: DataFrame) -> DataFrame:
 
 def cut_into_blocks(files: DataFrame, keys: Sequence[str], block_bytes: int, tasks: int) -> DataFrame:
     """Cut each `file_text` into rows of `block_no` and `content`, spread over a number of tasks."""
+    return blocks_in_order(files, keys, block_bytes).repartition(tasks, *keys, "block_no")
+
+
+def blocks_in_order(files: DataFrame, keys: Sequence[str], block_bytes: int) -> DataFrame:
+    """Cut each `file_text` into rows of `block_no` and `content`, which follow each other in the file's task."""
 
     def blocks_of(content: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.floor(F.octet_length(content) / block_bytes).cast("int"))
@@ -42,8 +47,7 @@ def cut_into_blocks(files: DataFrame, keys: Sequence[str], block_bytes: int, tas
 
     # As the argument of a lambda the text is copied once, and not once more for every block.
     blocks = F.transform(F.array(F.col("file_text").cast("binary")), blocks_of)[0]
-    numbered = files.select(*keys, F.posexplode(blocks).alias("block_no", "content"))
-    return numbered.repartition(tasks, *keys, "block_no")
+    return files.select(*keys, F.posexplode(blocks).alias("block_no", "content"))
 
 
 def parse_blocks(blocks: DataFrame, keys: Sequence[str], tasks: int, max_piece_bytes: int) -> DataFrame:

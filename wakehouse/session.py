@@ -24,6 +24,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that copies rows into a few partitions keeps their order, and need not sort them first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Python workers get the blocks of a huge file a few at a time, so that their memory does not follow its size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
 }
 
 RECOMMENDED_SETTINGS = {
