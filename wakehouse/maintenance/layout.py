@@ -35,9 +35,13 @@ class CompactionReport:
     bytes_after: int
 
 
-def store_clustered(warehouse: Warehouse, table: Table, scan: DataFrame) -> int:
-    """Replace a table by the rows of a file scan, in data files that each cover a narrow range of its order."""
-    tasks = max(split_count(scan), core_count(warehouse.spark))
+def store_clustered(warehouse: Warehouse, table: Table, scan: DataFrame, task_bytes: int = SORT_BYTES_PER_TASK) -> int:
+    """Replace a table by the rows of a file scan, in data files that each cover a narrow range of its order.
+
+    No task gets much more to sort than `task_bytes` of memory hold, however well the scanned files are compressed.
+    """
+    full_tasks = math.ceil(scan.agg(sort_bytes(scan)).first()[0] / task_bytes)
+    tasks = max(full_tasks, split_count(scan), core_count(warehouse.spark))
     return warehouse.replace(table, scan, clustered(tasks))
 
 
