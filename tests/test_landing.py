@@ -34,6 +34,26 @@ def test_every_key_is_listed_read_and_archived(spark, tmp_path, encoded, keys):
     assert sorted(path.read_text() for path in (tmp_path / "_archive").rglob("*") if path.is_file()) == sorted(keys)
 
 
+def test_a_worker_hands_back_a_few_megabytes_or_one_file_at_a_time(landing, monkeypatch):
+    sizes = {file_key(number): megabytes << 20 for number, megabytes in enumerate([1, 1, 1, 6, 3, 3, 0, 1])}
+    for key, size in sizes.items():
+        upload(landing, key, " " * size)
+    files = landing.listing().coalesce(1).sortWithinPartitions("file_key")
+    map_in_arrow = type(files).mapInArrow
+
+    def checked(batch):
+        if batch.num_rows > 1 and batch.nbytes > 5 << 20:
+            raise MemoryError(f"a worker gathered {batch.nbytes} bytes")
+        return batch
+
+    def map_checked(rows, step, schema):
+        return map_in_arrow(rows, lambda batches: map(checked, step(batches)), schema)
+
+    monkeypatch.setattr(type(files), "mapInArrow", map_checked)
+    texts = landing.read_texts(files).selectExpr("file_key", "length(file_text) AS size")
+    assert rows_of(texts) == sorted(sizes.items())
+
+
 def test_a_key_cannot_lead_out_of_its_bucket(spark, landing, tmp_path):
     (tmp_path / "outside.json").write_text("[]")
     upload(landing, "inside.json", "[]")

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# How much passes between Spark and a Python worker at once, in either direction.
+ARROW_BATCH_BYTES = 4 << 20
+
 # The jobs rely on these, so they are also applied to sessions that were built elsewhere.
 REQUIRED_SETTINGS = {
     # A name that occurs twice in a JSON object keeps its last value and does not spoil the record.
@@ -25,7 +28,7 @@ REQUIRED_SETTINGS = {
     # A task that copies rows into a few partitions keeps their order, and need not sort them first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Python workers get the blocks of a huge file a few at a time, so that their memory does not follow its size.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES),
 }
 
 RECOMMENDED_SETTINGS = {

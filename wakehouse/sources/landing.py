@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wakehouse.session import core_count, prepare, small_frame
+from wakehouse.session import ARROW_BATCH_BYTES, core_count, prepare, small_frame
 from wakehouse.sources.folders import Folder
 from wakehouse.sources.object_store import ARCHIVE_FOLDER, ObjectStore
 from wakehouse.sources.scratch import checkpoint
@@ -28,7 +28,6 @@ LISTING = "bucket_name string, file_key string, size_bytes bigint, modified_at t
 
 # The paths that Spark's readers take for hidden, or for still being copied.
 _HIDDEN_PATH = r"(^|/)(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)"
-_ARROW_BATCH_BYTES = 16 << 20
 _ARROW_BATCH_ROWS = 10_000
 
 
@@ -86,7 +85,10 @@ class LandingArea:
 
 
 def _map_rows(rows: DataFrame, step: Callable[[list[dict]], Iterator[dict]], ddl: str) -> DataFrame:
-    """Run a step of ObjectStore in the tasks, handing its output back in Arrow batches of bounded size."""
+    """Run a step of ObjectStore in the tasks, handing its output back in Arrow batches of bounded size.
+
+    A batch is closed before the row that would overfill it, so a row above the limit travels alone.
+    """
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
@@ -94,11 +96,12 @@ def _map_rows(rows: DataFrame, step: Callable[[list[dict]], Iterator[dict]], ddl
         pending, pending_bytes = [], 0
         for batch in batches:
             for row in step(batch.to_pylist()):
-                pending.append(row)
-                pending_bytes += len(row.get("content") or b"")
-                if pending_bytes >= _ARROW_BATCH_BYTES or len(pending) >= _ARROW_BATCH_ROWS:
+                row_bytes = len(row.get("content") or b"")
+                if pending and (pending_bytes + row_bytes > ARROW_BATCH_BYTES or len(pending) >= _ARROW_BATCH_ROWS):
                     yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                     pending, pending_bytes = [], 0
+                pending.append(row)
+                pending_bytes += row_bytes
         if pending:
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
