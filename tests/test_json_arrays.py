@@ -6,6 +6,7 @@ The texts, many of them corrupted on purpose, are made up for the tests.
 from __future__ import annotations
 
 import json
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tests.builders import records
 from tests.plain_json import elements_of
 from wakehouse.ingest.records import ReadLimits, records_of_texts
+from wakehouse.operators.json_arrays import _outline
 from wakehouse.session import small_frame
 
 TRICKY_STRINGS = ['",', "\\", '\\"', "\\" * 9 + '"', "],[", "}{", "é😀é😀", '"' * 5]
@@ -80,3 +82,15 @@ def test_random_files_in_blocks(spark, texts, half_block):
 def test_blocks_must_be_of_even_size():
     with pytest.raises(ValueError, match="even"):
         ReadLimits(block_bytes=3)
+
+
+def test_outlining_a_block_takes_only_a_few_times_its_size():
+    block = json.dumps([{"source_id": "ship-1", "values": {"lat": 51.5123, "lon": -0.1256}}] * 30_000).encode()
+    tracemalloc.start()
+    try:
+        outline = _outline(block)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (outline["quotes"], outline["if_outside"]["commas"]) == (300_000, 29_999)
+    assert peak_bytes < 7 * len(block)

@@ -26,6 +26,7 @@ _OUTLINE = (
     "size int, first_byte int, quotes int, opens_with_quote boolean, ends_in_escape boolean, "
     f"if_outside {_NESTING}, if_inside {_NESTING}"
 )
+_IS_MARK = bytes(byte in b'"[]{},' for byte in range(256))
 
 
 def parse_texts(files: DataFrame) -> DataFrame:
@@ -76,13 +77,13 @@ def parse_blocks(blocks: DataFrame, keys: Sequence[str], tasks: int, max_piece_b
 
 
 def _outline(content: bytes) -> dict:
-    """The quotes, brackets and commas of a block, summed up as in _OUTLINE."""
+    """The quotes, brackets and commas of a block, summed up as in _OUTLINE. Narrow types keep the worker small."""
     unescaped = content.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
-    data = np.frombuffer(unescaped, np.uint8)
-    places = np.flatnonzero(np.isin(data, list(b'"[]{},'), kind="table"))
-    marks = data[places]
+    is_mark = np.frombuffer(unescaped.translate(_IS_MARK), np.bool_)
+    places = np.flatnonzero(is_mark).astype(np.int32)
+    marks = np.frombuffer(unescaped, np.uint8)[places]
     is_quote = marks == ord('"')
-    after_odd_quotes = np.cumsum(is_quote) % 2 == 1
+    after_odd_quotes = np.logical_xor.accumulate(is_quote)
     after_backslashes = content.lstrip(b"\\")
     return {
         "size": len(content),
@@ -97,8 +98,9 @@ def _outline(content: bytes) -> dict:
 
 def _nesting(places: np.ndarray, marks: np.ndarray) -> dict:
     """How the depth changes over a block, and its least deep commas and closing brackets."""
-    closing = np.isin(marks, list(b"]}"))
-    depth = np.cumsum(np.isin(marks, list(b"[{")).astype(np.int32) - closing)
+    opening = (marks == ord("[")) | (marks == ord("{"))
+    closing = (marks == ord("]")) | (marks == ord("}"))
+    depth = np.cumsum(opening.astype(np.int8) - closing, dtype=np.int32)
     nesting = {"change": int(depth[-1]) if len(depth) else 0}
     if (is_comma := marks == ord(",")).any():
         least = depth[is_comma].min()
